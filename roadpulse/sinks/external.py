@@ -1,0 +1,74 @@
+"""Sinks outside the file system: a key-value server, a SQL database and the console."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import islice
+from typing import Protocol
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from roadpulse import schemas
+from roadpulse.operators import state
+from roadpulse.session import configure
+from roadpulse.sinks.epochs import Epoch
+from roadpulse.sinks.history import as_stored
+
+
+class KeyValueClient(Protocol):
+    def mset(self, entries: Mapping[str, str]) -> object: ...
+
+    def close(self) -> object: ...
+
+
+@dataclass(frozen=True)
+class KeyValueState:
+    """Sets each road's newest window on a key-value server, from the executors. A retry sets the same values."""
+
+    connect: Callable[[], KeyValueClient]
+    entries_per_call: int = 1000
+
+    def write_epoch(self, updates: DataFrame, epoch: Epoch) -> None:
+        connect, entries_per_call = self.connect, self.entries_per_call
+
+        def send(entries: Iterator[Row]) -> None:
+            client = connect()
+            try:
+                while chunk := dict(islice(entries, entries_per_call)):
+                    client.mset(chunk)
+            finally:
+                client.close()
+
+        state.encode(state.newest_windows(updates)).foreachPartition(send)
+
+
+@dataclass(frozen=True)
+class JdbcHistory:
+    """History in a SQL database.
+
+    A batch that is retried is inserted again. Summaries with ``latest_only`` are not affected by that.
+    """
+
+    url: str
+    table: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def write_epoch(self, updates: DataFrame, epoch: Epoch) -> None:
+        revisions = as_stored(updates.select(*schemas.STATUS_COLUMNS))
+        revisions.write.jdbc(self.url, self.table, "append", dict(self.options))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Filters reach the database. Spark's ``partitionColumn`` options spread the read over tasks."""
+        return configure(spark).read.jdbc(self.url, self.table, properties=dict(self.options))
+
+
+@dataclass(frozen=True)
+class ConsolePreview:
+    """Prints the first updates of each batch, untruncated."""
+
+    rows: int = 50
+
+    def write_epoch(self, updates: DataFrame, epoch: Epoch) -> None:
+        print(f"Batch {epoch.number}")
+        updates.show(self.rows, truncate=False)

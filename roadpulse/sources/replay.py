@@ -1,0 +1,68 @@
+"""Replay a stored table as a stream whose batches the caller chooses."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from roadpulse.files import Folder
+from roadpulse.operators.ordered import SLICE, with_position
+from roadpulse.operators.quality import offset_slice
+
+
+class Replay:
+    """Splits rows into numbered deliveries, and hands them to a file stream one batch each.
+
+    A delivery is a folder of any number of files. One move makes all of them visible together.
+    """
+
+    def __init__(self, rows: DataFrame, delivery: Column, path: str) -> None:
+        self._rows = rows
+        self._folder = Folder(rows.sparkSession, path)
+        numbered = rows.withColumn("delivery", delivery.cast("long"))
+        numbered.write.partitionBy("delivery").parquet(f"{path}/waiting")
+        self._folder.create("delivered")
+
+    def waiting(self) -> list[int]:
+        """The numbers of the deliveries still to be made, in order."""
+        return sorted({int(file.split("/")[1].removeprefix("delivery=")) for file in self._folder.data_files("waiting")})
+
+    def stream(self) -> DataFrame:
+        reader = self._rows.sparkSession.readStream.schema(self._rows.drop("delivery").schema)
+        return reader.parquet(f"{self._folder.path}/delivered", recursiveFileLookup=True)
+
+    def deliver(self, number: int) -> None:
+        """Make a delivery visible; a number without rows delivers nothing."""
+        if self._folder.exists(f"waiting/delivery={number}"):
+            self._folder.move(f"waiting/delivery={number}", f"delivered/{number}")
+
+    def play(self, query: StreamingQuery, numbers: Sequence[int] | None = None) -> None:
+        """Let a running query work off deliveries one by one, by default all that wait, and then stop it."""
+        try:
+            for number in self.waiting() if numbers is None else numbers:
+                self.deliver(number)
+                # The first wait can be ended by a look at the folder that began before the move.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def replay_in_order(rows: DataFrame, order: Column, deliveries: int, path: str) -> Replay:
+    """A replay that cuts the range of an integer expression into at most so many equal parts."""
+    least, greatest = rows.agg(F.min(order).alias("least"), F.max(order).alias("greatest")).fillna(0).first()
+    width = math.ceil((greatest - least + 1) / deliveries)
+    return Replay(rows, F.floor((order - least) / width), path)
+
+
+def replay_capped(messages: DataFrame, max_messages: int, path: str) -> Replay:
+    """A replay of a topic in deliveries of at most so many messages, each partition in the order of its offsets."""
+    if max_messages < 1:
+        raise ValueError("the cap must be at least one message")
+    sliced = messages.withColumn(SLICE, F.struct(offset_slice(messages.count()).alias("offsets"), "msg_partition"))
+    numbered = with_position(sliced, [], ["msg_offset"], "delivery").drop(SLICE)
+    return Replay(numbered, F.floor(F.col("delivery") / max_messages), path)
