@@ -1,0 +1,14 @@
+"""Control over how often Spark evaluates a costly expression."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value as a new column that later filters can test without computing it again.
+
+    Spark pushes a filter down by copying the expressions behind its columns, but never through a generator.
+    """
+    return F.explode(F.array(value))

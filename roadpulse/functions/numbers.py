@@ -13,6 +13,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """The nearest value from ``low`` to ``high``; ``low`` for null and ``high`` for NaN."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def round_to_hundredths(value: Column) -> Column:
     """Two decimals of the binary value, ties to even.
 

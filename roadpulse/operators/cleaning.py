@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.evaluation import evaluated_once
 from roadpulse.functions.geo import is_on_globe
 from roadpulse.functions.status import PLAUSIBLE_ABOVE, PLAUSIBLE_BELOW, is_plausible
 from roadpulse.functions.times import parse_iso
@@ -12,8 +13,7 @@ from roadpulse.functions.times import parse_iso
 
 def normalise(pings: DataFrame) -> DataFrame:
     """Replace ``timestamp_text`` by ``event_time``, null if unreadable, and narrow the speed to a float."""
-    # Exploding a one-element array keeps later filters from repeating the parse.
-    timed = pings.withColumn("event_time", F.explode(F.array(parse_iso(F.col("timestamp_text")))))
+    timed = pings.withColumn("event_time", evaluated_once(parse_iso(F.col("timestamp_text"))))
     types = {"latitude": "double", "longitude": "double", "speed": "float"}
     return timed.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()}).drop("timestamp_text")
 

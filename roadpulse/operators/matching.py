@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.functions.evaluation import evaluated_once
 from roadpulse.functions.geo import arc_km, haversine
 from roadpulse.functions.status import or_unknown
 from roadpulse.operators import grid
@@ -119,8 +120,7 @@ class RoadIndex:
 
         unrolled = F.array(*(away(F.get("candidates", i)) for i in range(_UNROLLED)))
         aways = F.when(F.size("candidates") <= _UNROLLED, unrolled).otherwise(F.transform("candidates", away))
-        # Exploding a one-element array keeps later filters from repeating the search.
-        rows = rows.withColumn("aways", F.explode(F.array(aways)))
+        rows = rows.withColumn("aways", evaluated_once(aways))
         # Lists are in the order of ``ord``, so the first minimum settles ties.
         nearest = F.get("candidates", (F.array_position("aways", F.array_min("aways")) - 1).cast("int"))
         return rows.select(

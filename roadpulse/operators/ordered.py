@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadpulse.functions.times import period_number, seconds_between
+from roadpulse.functions.times import MICROS, period_number, plus_seconds, seconds_between
 
 SLICE = "slice"
 
@@ -76,6 +76,28 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return with_running(rows, keys, order, F.sum, F.lit(1), lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), name)
 
 
+def with_trailing(
+    rows: DataFrame, keys: Sequence[str], time: str, aggregates: Mapping[str, tuple[Column, int]], slice_seconds: int
+) -> DataFrame:
+    """Add aggregates, each over the key's rows that are less than its number of seconds older, this row included.
+
+    This cuts its own slices, and lends the rows at the end of each to the next.
+    """
+    own_slice = period_number(time, slice_seconds)
+    last_slice = period_number(plus_seconds(time, max(seconds for _, seconds in aggregates.values())), slice_seconds)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy("micros")
+    trailing = {
+        name: aggregate.over(in_slice.rangeBetween(1 - seconds * MICROS, Window.currentRow))
+        for name, (aggregate, seconds) in aggregates.items()
+    }
+    return (
+        rows.withColumns({"micros": F.unix_micros(time), SLICE: F.explode(F.sequence(own_slice, last_slice))})
+        .withColumns(trailing)
+        .where(F.col(SLICE) == own_slice)
+        .drop("micros", SLICE)
+    )
+
+
 def with_session_number(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, name: str) -> DataFrame:
     """Number each key's sessions from 1; a pause strictly longer than the gap starts a new one.
 

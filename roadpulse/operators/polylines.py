@@ -10,8 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.functions.evaluation import evaluated_once
 from roadpulse.functions.geo import EARTH_RADIUS_KM, degrees_east
-from roadpulse.functions.numbers import is_finite
+from roadpulse.functions.numbers import clamp, is_finite
 from roadpulse.functions.status import or_unknown
 from roadpulse.operators import grid
 from roadpulse.rules import DEFAULT_RULES
@@ -22,6 +23,7 @@ KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 TIE_KM = 1e-6
 # The plane means nothing for a piece with an end further east or west than this.
 MAX_DEGREES_EAST = 90
+_EDGE_KM = 0.75
 
 
 def road_pieces(segments: DataFrame) -> DataFrame:
@@ -67,25 +69,32 @@ def _piece_cells(pieces: DataFrame, radius_km: float, edge_km: float) -> DataFra
     return grid.cells_in_reach(reaching, F.col("reach_km"), edge_km).select(*grid.CELL, *pieces.columns).distinct()
 
 
-def _distance_to_piece() -> Column:
-    """Kilometres from the ping to the nearest point of the piece; null if an end is too far east or west."""
-    east = [degrees_east(F.col("longitude"), F.col(end)["lon"]) for end in ("tail", "head")]
-    x, head_x = (degrees * KM_PER_DEGREE * F.cos(F.radians("latitude")) for degrees in east)
-    y, head_y = ((F.col(end)["lat"] - F.col("latitude")) * KM_PER_DEGREE for end in ("tail", "head"))
-    dx, dy = head_x - x, head_y - y
-    along = F.least(F.greatest(F.try_divide(-(x * dx + y * dy), dx * dx + dy * dy), F.lit(0.0)), F.lit(1.0))
-    in_view = F.greatest(*map(F.abs, east)) <= MAX_DEGREES_EAST
-    return F.when(in_view, F.sqrt((x + along * dx) ** 2 + (y + along * dy) ** 2))
-
-
-def pieces_within(positions: DataFrame, segments: DataFrame, radius_km: float) -> DataFrame:
+def pieces_within(positions: DataFrame, pieces: DataFrame, radius_km: float) -> DataFrame:
     """Each position paired with every piece strictly inside the radius, with ``distance_km``."""
-    edge_km = radius_km / 2
-    cells = materialise(_piece_cells(road_pieces(segments), radius_km, edge_km))
+    cells = materialise(_piece_cells(pieces, radius_km, _EDGE_KM))
+    pairs = positions.withColumns(
+        {
+            "km_per_degree_east": KM_PER_DEGREE * F.cos(F.radians("latitude")),
+            **grid.own_cell(F.col("latitude"), F.col("longitude"), _EDGE_KM),
+        }
+    ).join(cells, [*grid.CELL])
+
+    x, y, dx, dy, along = (F.col(name) for name in ("x", "y", "dx", "dy", "along"))
+    in_view = F.greatest(F.abs("tail_east"), F.abs("head_east")) <= MAX_DEGREES_EAST
+    foot = F.try_divide(-(x * dx + y * dy), dx * dx + dy * dy)
+    distance = F.when(in_view, F.sqrt((x + along * dx) ** 2 + (y + along * dy) ** 2))
     return (
-        positions.withColumns(grid.own_cell(F.col("latitude"), F.col("longitude"), edge_km))
-        .join(cells, [*grid.CELL])
-        .select(*positions.columns, "segment_id", "ord", _distance_to_piece().alias("distance_km"))
+        pairs.withColumns({f"{end}_east": degrees_east(F.col("longitude"), F.col(end)["lon"]) for end in ("tail", "head")})
+        .withColumns(
+            {
+                "x": F.col("tail_east") * F.col("km_per_degree_east"),
+                "y": (F.col("tail.lat") - F.col("latitude")) * KM_PER_DEGREE,
+                "dx": (F.col("head_east") - F.col("tail_east")) * F.col("km_per_degree_east"),
+                "dy": (F.col("head.lat") - F.col("tail.lat")) * KM_PER_DEGREE,
+            }
+        )
+        .withColumn("along", clamp(foot, 0.0, 1.0))
+        .select(*positions.columns, *pieces.columns, evaluated_once(distance).alias("distance_km"))
         .where(F.col("distance_km") < radius_km)
     )
 
@@ -96,7 +105,7 @@ def match_to_course(pings: DataFrame, segments: DataFrame, radius_km: float = DE
     Each position is searched once, so a depot with millions of equal pings costs no more than one.
     """
     position = ["latitude", "longitude"]
-    near = pieces_within(pings.select(position).distinct(), segments, radius_km)
+    near = pieces_within(pings.select(position).distinct(), road_pieces(segments), radius_km)
     best = (
         near.withColumn("least_km", F.min("distance_km").over(Window.partitionBy(*position)))
         .where(F.col("distance_km") <= F.col("least_km") + TIE_KM)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.numbers import ratio_to_positive, share_of, weighted_mean
 from roadpulse.functions.status import CONGESTED, classify
-from roadpulse.functions.times import DAY, MICROS, MINUTE, instant, into_period, period_number, plus_seconds, seconds_between
-from roadpulse.operators.ordered import SLICE, slice_by_time, with_previous
+from roadpulse.functions.times import DAY, MINUTE, instant, into_period, plus_seconds, seconds_between
+from roadpulse.operators.ordered import slice_by_time, with_previous, with_trailing
 from roadpulse.operators.quantiles import exact_quantiles
 from roadpulse.rules import DEFAULT_RULES, StatusRules
 from roadpulse.session import materialise
@@ -100,28 +100,21 @@ def volume_fit(windows: DataFrame, min_windows: int = 10) -> DataFrame:
 
 
 def rolling(windows: DataFrame, span_seconds: int = 15 * MINUTE, rules: StatusRules = DEFAULT_RULES) -> DataFrame:
-    """Each window with the weighted mean speed, and its status, over the span that ends at it.
-
-    A road is worked on in slices. The windows at the end of one are lent to the next.
-    """
-    slice_seconds = max(DAY, span_seconds)
-    own_slice = period_number("window_start", slice_seconds)
-    last_slice = period_number(plus_seconds("window_start", span_seconds), slice_seconds)
-    span = (
-        Window.partitionBy("segment_id", SLICE)
-        .orderBy("start_micros")
-        .rangeBetween(1 - span_seconds * MICROS, Window.currentRow)
-    )
-    speed_sum = F.sum(F.col("avg_speed").cast("double") * F.col("vehicle_count")).over(span)
-    return (
-        windows.withColumn("start_micros", F.unix_micros("window_start"))
-        .withColumn(SLICE, F.explode(F.sequence(own_slice, last_slice)))
-        .withColumns(
-            {"span_windows": F.count("*").over(span), "rolling_speed": speed_sum / F.sum("vehicle_count").over(span)}
-        )
-        .where(F.col(SLICE) == own_slice)
-        .select("segment_id", "window_start", "avg_speed", "span_windows", "rolling_speed")
-        .withColumn("rolling_status", classify(F.col("rolling_speed"), rules))
+    """Each window with the weighted mean speed, and its status, over the span that ends at it."""
+    sums = {
+        "span_windows": F.count("*"),
+        "speed_sum": F.sum(F.col("avg_speed").cast("double") * F.col("vehicle_count")),
+        "pings": F.sum("vehicle_count"),
+    }
+    spans = {name: (aggregate, span_seconds) for name, aggregate in sums.items()}
+    speed = F.col("speed_sum") / F.col("pings")
+    return with_trailing(windows, ["segment_id"], "window_start", spans, DAY).select(
+        "segment_id",
+        "window_start",
+        "avg_speed",
+        "span_windows",
+        speed.alias("rolling_speed"),
+        classify(speed, rules).alias("rolling_status"),
     )
 
 

@@ -1 +1,50 @@
-"""Models."""
+"""Models. Those that predict are trained before ``train_before`` and score what comes after it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roadpulse.models import forecasts, incidents, profiles, road_courses, thresholds, travel_times
+from roadpulse.plans.inputs import Inputs
+
+HELD_OUT_MONTH = "2024-12-01"
+HELD_OUT_DAY = "2025-01-01"
+
+
+def speed_forecast(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_MONTH) -> DataFrame:
+    """Each road's predicted and actual speed five minutes ahead."""
+    return forecasts.forecast_speed(Inputs(spark, data_dir).measured_windows, train_before)
+
+
+def congestion_onset_risk(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_MONTH) -> DataFrame:
+    """The chance that a road which is moving now will be congested in two minutes."""
+    return forecasts.onset_risk(Inputs(spark, data_dir).measured_windows, train_before)
+
+
+def incident_detection(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_MONTH) -> DataFrame:
+    """Jams sorted into sudden incidents, such as crashes and closures, and recurring congestion."""
+    inputs = Inputs(spark, data_dir)
+    return incidents.detect_incidents(inputs.measured_windows, inputs.segments, train_before)
+
+
+def travel_time_model(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_DAY) -> DataFrame:
+    """How long each vehicle that enters a road is predicted to take to the next one, and how long it took."""
+    return travel_times.predict_travel_times(Inputs(spark, data_dir).passages, train_before)
+
+
+def learned_map_matcher(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_DAY) -> DataFrame:
+    """Pings matched by where labelled pings show the roads to run, beside their nearest road."""
+    inputs = Inputs(spark, data_dir)
+    pings = inputs.clean_pings.select("vehicle_id", "event_time", "latitude", "longitude", "segment_id_actual")
+    return road_courses.match_by_learning(pings, inputs.segments, inputs.roads, train_before)
+
+
+def segment_profile_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
+    """Roads grouped by their daily rhythm, such as morning jams, evening jams or free flow."""
+    return profiles.cluster_profiles(profiles.daily_profiles(Inputs(spark, data_dir).measured_windows), clusters)
+
+
+def learned_status_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's own two speed limits between congested, slow and clear."""
+    inputs = Inputs(spark, data_dir)
+    return thresholds.learn_thresholds(inputs.latest_windows, inputs.segments)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import congestion, network, tracks
+from roadpulse.operators import bottlenecks, congestion, network, tracks, zones
 from roadpulse.plans.inputs import Inputs
 
 
@@ -14,6 +14,28 @@ def jam_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.jam_clusters(congestion.episodes(inputs.latest_windows), inputs.segments)
 
 
+def _local_links(inputs: Inputs) -> DataFrame:
+    return network.local_links(tracks.flow_volumes(inputs.moves), inputs.segments)
+
+
+def jam_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every jam with its delay, the jam that it spread from and the jam that began it all."""
+    inputs = Inputs(spark, data_dir)
+    jams = bottlenecks.jams_with_delay(inputs.latest_windows)
+    return bottlenecks.trace_spread(jams, _local_links(inputs), inputs.segments)
+
+
+def jam_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottlenecks ranked by the delay that their jams cause on other roads."""
+    return bottlenecks.rank_bottlenecks(jam_propagation(spark, data_dir), Inputs(spark, data_dir).segments)
+
+
+def traffic_zones(spark: SparkSession, data_dir: str, *, resolution: float = 1.0) -> DataFrame:
+    """Every road with its zone: a part of the network within which most driving stays."""
+    inputs = Inputs(spark, data_dir)
+    return zones.traffic_zones(_local_links(inputs), inputs.segments, resolution)
+
+
 def travel_time_reach(spark: SparkSession, data_dir: str, *, budget_seconds: int = 300) -> DataFrame:
     """Every road that can be reached from each road within a budget, at observed travel times."""
     return network.reach(tracks.timed_flows(Inputs(spark, data_dir).moves), budget_seconds)

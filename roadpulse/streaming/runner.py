@@ -16,6 +16,7 @@ from roadpulse.sinks.epochs import Epoch
 BatchHandler = Callable[[DataFrame, Epoch], object]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_ANY_NUMBER_OF_PARTITIONS = 1 << 24
 _SETTINGS_BY_MODE = {
     "update": {
         # With one stateful step, late rows can be judged by the current watermark instead of the one
@@ -56,7 +57,8 @@ class StreamRun:
             session = batch.sparkSession
             # Stateful queries switch adaptive execution off, but the work on a finished batch needs it.
             with overriding(session, {"spark.sql.adaptive.enabled": "true"}):
-                batch.persist()
+                # Spark 4.1 cannot cache a batch that claims a sort order. This drops the claim and merges nothing.
+                batch = batch.coalesce(_ANY_NUMBER_OF_PARTITIONS).persist()
                 try:
                     if batch.count():
                         handle(batch, Epoch(number, session.sparkContext.getLocalProperty("sql.streaming.queryId")))
