@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,11 @@ class Folder:
             else:
                 yield child
 
+    def file_size(self) -> int | None:
+        """The size in bytes if the path is a single file, else None."""
+        status = self._fs.getFileStatus(self._resolve(""))
+        return status.getLen() if status.isFile() else None
+
     def move(self, source: str, target: str) -> None:
         destination = self._resolve(target)
         self._fs.mkdirs(destination.getParent())
@@ -52,12 +58,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small file; one that already exists is an error."""
-        stream = self._fs.create(self._resolve(name), False)
+        """Create a small file. It appears whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, name)
 
 
 class WorkFolder(Folder):

@@ -1,51 +1,52 @@
-"""Distances on a spherical Earth. Coordinates are degrees, latitude first."""
+"""Distances on a spherical Earth. Coordinates are degrees, latitude first.
+
+Arguments are column names or other SQL expressions. The formulas are written as SQL because Spark
+parses a long one many times faster than PySpark assembles it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadpulse.functions.numbers import is_finite
-
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 
 
-def haversine(lat1: Column, lon1: Column, lat2: Column, lon2: Column, cosines: Column | None = None) -> Column:
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, cosines: str | None = None) -> str:
     """The haversine of the angle between two points, which rises with their distance.
 
     ``cosines`` is the product of the cosines of both latitudes, for callers that already have it.
     """
-    if cosines is None:
-        cosines = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
-    return F.sin(F.radians(lat2 - lat1) / 2) ** 2 + cosines * F.sin(F.radians(lon2 - lon1) / 2) ** 2
+    cosines = cosines or f"cos(radians({lat1})) * cos(radians({lat2}))"
+    return f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + {cosines} * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
 
 
-def arc_km(haversine_of_angle: Column) -> Column:
-    """The length of the arc with that haversine, which arithmetic can push just outside 0 to 1."""
-    within_range = F.least(F.abs(haversine_of_angle), F.lit(1.0))
-    return F.when(is_finite(haversine_of_angle), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(within_range)))
+def arc_km(haversine: str) -> Column:
+    """The length of the arc with that haversine, which arithmetic can push just outside 0 to 1.
+
+    Null and NaN give half the globe's circumference, which is inside no radius.
+    """
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least(abs({haversine}), 1)))")
 
 
-def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """The great-circle distance, null unless all four coordinates are finite."""
-    return arc_km(haversine(lat1, lon1, lat2, lon2))
+def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """The great-circle distance between two finite points."""
+    return arc_km(haversine_sql(lat1, lon1, lat2, lon2))
 
 
-def cartesian_km(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
-    """The point in space, measured from the Earth's centre."""
-    from_axis = EARTH_RADIUS_KM * F.cos(F.radians(lat))
+def cartesian_sql(lat: str, lon: str) -> tuple[str, str, str]:
+    """The point in space, in kilometres from the Earth's centre."""
     return (
-        from_axis * F.cos(F.radians(lon)),
-        from_axis * F.sin(F.radians(lon)),
-        EARTH_RADIUS_KM * F.sin(F.radians(lat)),
+        f"{EARTH_RADIUS_KM} * cos(radians({lat})) * cos(radians({lon}))",
+        f"{EARTH_RADIUS_KM} * cos(radians({lat})) * sin(radians({lon}))",
+        f"{EARTH_RADIUS_KM} * sin(radians({lat}))",
     )
 
 
-def degrees_east(from_lon: Column, to_lon: Column) -> Column:
+def degrees_east(from_lon: str, to_lon: str) -> Column:
     """The difference in longitude by the shorter way, from -180 to 180."""
-    difference = to_lon - from_lon
-    return difference - 360 * F.rint(difference / 360)
+    return F.expr(f"{to_lon} - {from_lon} - 360 * rint(({to_lon} - {from_lon}) / 360)")
 
 
-def is_on_globe(lat: Column, lon: Column) -> Column:
-    return lat.between(-90, 90) & lon.between(-180, 180)
+def is_on_globe(lat: str, lon: str) -> Column:
+    return F.expr(f"{lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180")

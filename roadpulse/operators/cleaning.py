@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.evaluation import evaluated_once
 from roadpulse.functions.geo import is_on_globe
 from roadpulse.functions.status import PLAUSIBLE_ABOVE, PLAUSIBLE_BELOW, is_plausible
 from roadpulse.functions.times import parse_iso
+from roadpulse.operators.evaluation import with_costly_column
 
 
 def normalise(pings: DataFrame) -> DataFrame:
     """Replace ``timestamp_text`` by ``event_time``, null if unreadable, and narrow the speed to a float."""
-    timed = pings.withColumn("event_time", evaluated_once(parse_iso(F.col("timestamp_text"))))
+    timed = with_costly_column(pings, "event_time", parse_iso(F.col("timestamp_text")))
     types = {"latitude": "double", "longitude": "double", "speed": "float"}
     return timed.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()}).drop("timestamp_text")
 
@@ -44,7 +44,7 @@ def has_label() -> Column:
 
 
 def keep_on_globe(pings: DataFrame) -> DataFrame:
-    return pings.where(is_on_globe(F.col("latitude"), F.col("longitude")))
+    return pings.where(is_on_globe("latitude", "longitude"))
 
 
 def keep_plausible(pings: DataFrame, above: float = PLAUSIBLE_ABOVE, below: float = PLAUSIBLE_BELOW) -> DataFrame:

@@ -9,67 +9,65 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
+from roadpulse.functions.geo import EARTH_RADIUS_KM, cartesian_sql, distance_km
 from roadpulse.functions.numbers import is_finite
 
 AXES = ("x", "y", "z")
 CELL = ("cell_x", "cell_y", "cell_z")
-# A millimetre, far more than rounding can move a point. Every test errs towards keeping a cell.
+# A millimetre, far more than arithmetic can move a point. Every test errs towards keeping a cell.
 SLACK_KM = 1e-6
 
 
-def own_cell(lat: Column, lon: Column, edge_km: float) -> dict[str, Column]:
-    """The cell in which a point lies; null for a point that is not finite."""
-    finite = is_finite(lat) & is_finite(lon)
-    return {
-        cell: F.when(finite, F.floor(axis / edge_km)).cast("int") for cell, axis in zip(CELL, cartesian_km(lat, lon))
-    }
+def sum_over_axes(term: str) -> str:
+    """The sum of a SQL term over the three axes, for which ``@`` stands."""
+    return "(" + " + ".join(term.replace("@", axis) for axis in AXES) + ")"
 
 
-def place(points: DataFrame) -> DataFrame:
-    """The rows with finite ``lat`` and ``lon``, with their position in space."""
-    finite = points.where(is_finite("lat") & is_finite("lon"))
-    return finite.withColumns(dict(zip(AXES, cartesian_km(F.col("lat"), F.col("lon")))))
+def centre_sql(edge_km: float) -> str:
+    """The centre of a row's cell on axis ``@``."""
+    return f"((cell_@ + 0.5D) * {edge_km}D)"
 
 
-def cells_in_reach(placed: DataFrame, reach_km: Column | float, edge_km: float) -> DataFrame:
-    """One copy of each placed row for every surface cell that comes within reach of it."""
+def with_own_cell(points: DataFrame, edge_km: float) -> DataFrame:
+    """Add the cell of each ``latitude`` and ``longitude``; it has a null part unless both are finite."""
+    axes = cartesian_sql("latitude", "longitude")
+    return points.withColumns(
+        {cell: F.expr(f"int(floor(nanvl({axis} / {edge_km}D, NULL)))") for cell, axis in zip(CELL, axes)}
+    )
+
+
+def cells_in_reach(sites: DataFrame, reach_km: float | str, edge_km: float) -> DataFrame:
+    """One copy of each finite ``lat`` and ``lon`` for every surface cell within reach, with its position in space.
+
+    The reach is a number or the name of a column.
+    """
+    copies = sites.where(is_finite("lat") & is_finite("lon"))
+    copies = copies.withColumns(dict(zip(AXES, map(F.expr, cartesian_sql("lat", "lon")))))
     for axis, cell in zip(AXES, CELL):
-        first = F.floor((F.col(axis) - reach_km - SLACK_KM) / edge_km).cast("int")
-        last = F.floor((F.col(axis) + reach_km + SLACK_KM) / edge_km).cast("int")
-        placed = placed.withColumn(cell, F.explode(F.sequence(first, last)))
-    return placed.where(_is_in_reach(reach_km, edge_km))
+        first, last = (f"int(floor(({axis} {sign} ({reach_km} + {SLACK_KM}D)) / {edge_km}D))" for sign in "-+")
+        copies = copies.withColumn(cell, F.expr(f"explode(sequence({first}, {last}))"))
+    return _keep_in_reach(copies, reach_km, edge_km)
 
 
 def split_cells(copies: DataFrame, parts: int, reach_km: float, new_edge_km: float) -> DataFrame:
     """Hand the rows of ``cells_in_reach`` down to cells that are ``parts`` times smaller."""
     for cell in CELL:
-        copies = copies.withColumn(cell, F.explode(F.sequence(F.col(cell) * parts, (F.col(cell) + 1) * parts - 1)))
-    return copies.where(_is_in_reach(reach_km, new_edge_km))
-
-
-def cell_centre(edge_km: float) -> list[Column]:
-    return [(F.col(cell) + 0.5) * edge_km for cell in CELL]
-
-
-def squared_length(vector: Sequence[Column]) -> Column:
-    x, y, z = vector
-    return x * x + y * y + z * z
-
-
-def _is_in_reach(reach_km: Column | float, edge_km: float) -> Column:
-    """The cell touches both the ball around the row's point and the surface of the globe."""
-    centre, half, zero = cell_centre(edge_km), edge_km / 2, F.lit(0.0)
-    to_point = squared_length([F.greatest(F.abs(F.col(axis) - mid) - half, zero) for axis, mid in zip(AXES, centre)])
-    innermost = squared_length([F.abs(mid) - half for mid in centre])
-    outermost = squared_length([F.abs(mid) + half for mid in centre])
-    return (
-        (to_point <= (reach_km + SLACK_KM) ** 2)
-        & (innermost <= (EARTH_RADIUS_KM + SLACK_KM) ** 2)
-        & (outermost >= (EARTH_RADIUS_KM - SLACK_KM) ** 2)
+        copies = copies.withColumn(cell, F.expr(f"explode(sequence({cell} * {parts}, ({cell} + 1) * {parts} - 1))"))
+    return _keep_in_reach(copies, reach_km, new_edge_km)
+
+
+def _keep_in_reach(copies: DataFrame, reach_km: float | str, edge_km: float) -> DataFrame:
+    """The copies whose cell touches both the ball about their point and the surface of the globe."""
+    centre, half = centre_sql(edge_km), f"{edge_km / 2}D"
+    to_point = sum_over_axes(f"pow(greatest(abs(@ - {centre}) - {half}, 0), 2)")
+    innermost, outermost = (sum_over_axes(f"pow(abs({centre}) {sign} {half}, 2)") for sign in "-+")
+    return copies.where(
+        f"sqrt({to_point}) <= {reach_km} + {SLACK_KM}D"
+        f" AND sqrt({innermost}) <= {EARTH_RADIUS_KM + SLACK_KM}D"
+        f" AND sqrt({outermost}) >= {EARTH_RADIUS_KM - SLACK_KM}D"
     )
 
 
@@ -79,12 +77,10 @@ def join_within(points: DataFrame, sites: DataFrame, radius_km: float, also_equa
     Only the sites are copied, about a dozen times, so they should be the smaller side. The result
     has the columns of both and ``distance_km``.
     """
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    copies = cells_in_reach(place(sites), radius_km, radius_km).drop(*AXES)
     return (
-        points.withColumns(own_cell(latitude, longitude, radius_km))
-        .join(copies, [*CELL, *also_equal])
-        .withColumn("distance_km", distance_km(latitude, longitude, F.col("lat"), F.col("lon")))
+        with_own_cell(points, radius_km)
+        .join(cells_in_reach(sites, radius_km, radius_km).drop(*AXES), [*CELL, *also_equal])
+        .withColumn("distance_km", distance_km("latitude", "longitude", "lat", "lon"))
         .where(F.col("distance_km") < radius_km)
         .drop(*CELL)
     )

@@ -59,10 +59,10 @@ def summarise(
     superseded ones, and ``weighted`` weights each mean by its pings.
     """
     agg_time = cut_to_level("window_start", level).alias("agg_time")
-    rows = for_segment(within(history, start, end), segment_id)
+    rows = for_segment(history, segment_id)
     speed = weighted_mean("avg_speed", "vehicle_count") if weighted else F.avg("avg_speed")
     return (
-        (latest_revisions(rows) if latest_only else rows)
+        within(latest_revisions(rows) if latest_only else rows, start, end)
         .groupBy(agg_time, "segment_id", "status")
         .agg(round_to_hundredths(speed).alias("avg_speed_agg"), F.sum("vehicle_count").alias("total_vehicles"))
         .orderBy("agg_time", "segment_id", "status")

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.evaluation import evaluated_once
-from roadpulse.functions.geo import arc_km, haversine
+from roadpulse.functions.geo import arc_km, haversine_sql
 from roadpulse.functions.status import or_unknown
 from roadpulse.operators import grid
+from roadpulse.operators.evaluation import with_costly_column
+from roadpulse.operators.ordered import up_to_here
 from roadpulse.rules import DEFAULT_RULES
 from roadpulse.session import materialise, materialise_and_measure
 
@@ -31,10 +32,10 @@ _STREAM_SALTS = 16
 _UNROLLED = 8
 
 
-def distinct_sites(segments: DataFrame) -> DataFrame:
-    """One road per position: the first listed, since the others lose every tie."""
-    first = segments.groupBy("lat", "lon").agg(F.min(F.struct("ord", "segment_id")).alias("first"))
-    return first.select("first.*", "lat", "lon")
+def distinct_sites(roads: DataFrame) -> DataFrame:
+    """Of rows that differ only in ``ord`` and ``segment_id``, the first listed; the others lose every tie."""
+    site = roads.drop("ord", "segment_id").columns
+    return roads.groupBy(site).agg(F.min(F.struct("ord", "segment_id")).alias("first")).select("first.*", *site)
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class _Layer:
 
     def look_up(self, pings: DataFrame) -> DataFrame:
         """Fill ``candidates`` for the pings that lie in one of this layer's cells."""
-        pings = pings.withColumns(grid.own_cell(F.col("latitude"), F.col("longitude"), self.edge_km))
+        pings = grid.with_own_cell(pings, self.edge_km)
         keys, cells = [*grid.CELL], self.cells
         if pings.isStreaming and not self.broadcast:
             keys.append("salt")
@@ -78,21 +79,18 @@ class RoadIndex:
         self.radius_km = radius_km
         self.layers: list[_Layer] = []
         edge_km = radius_km / 2
-        copies = grid.cells_in_reach(grid.place(distinct_sites(segments)), radius_km, edge_km)
+        copies = grid.cells_in_reach(segments.select("ord", "segment_id", "lat", "lon"), radius_km, edge_km)
         while True:
-            may_split = len(self.layers) < MAX_SPLITS
-            crowded = copies.groupBy(*grid.CELL).count().where((F.col("count") > crowded_above) & F.lit(may_split))
-            lists = _candidate_lists(copies.join(crowded, [*grid.CELL], "anti"), edge_km)
-            cells, size, cells_to_split = materialise_and_measure(
-                lists.unionByName(crowded, allowMissingColumns=True), F.sum("bytes"), F.count("count")
-            )
-            self.layers.append(_Layer(edge_km, cells.select(*grid.CELL, "in_cell"), (size or 0) <= broadcast_limit_bytes))
-            if not cells_to_split:
+            lists = _candidate_lists(copies, edge_km, crowded_above if len(self.layers) < MAX_SPLITS else None)
+            is_crowded = F.col("in_cell").isNull()
+            cells, size, crowded = materialise_and_measure(lists, F.sum("bytes"), F.count_if(is_crowded))
+            self.layers.append(_Layer(edge_km, cells.drop("bytes"), (size or 0) <= broadcast_limit_bytes))
+            if not crowded:
                 break
             edge_km /= SPLIT_PARTS
-            in_crowded = copies.join(cells.where(F.col("in_cell").isNull()), [*grid.CELL], "semi")
+            in_crowded = distinct_sites(copies.join(cells.where(is_crowded), [*grid.CELL], "semi"))
             parts = grid.split_cells(in_crowded, SPLIT_PARTS, radius_km, edge_km)
-            leaders = parts.groupBy(*grid.CELL).agg(F.min(_from_centre(edge_km)).alias("leader"))
+            leaders = parts.groupBy(*grid.CELL).agg(F.min_by(F.struct(*grid.AXES), _from_centre(edge_km)).alias("leader"))
             copies = materialise(parts.join(leaders, [*grid.CELL]).where(_can_beat_leader(edge_km)).drop("leader"))
 
     def match(self, pings: DataFrame) -> DataFrame:
@@ -110,28 +108,25 @@ class RoadIndex:
         return self._nearest(pings).where(F.col("distance_km") < self.radius_km)
 
     def _nearest(self, pings: DataFrame) -> DataFrame:
-        rows = pings.withColumns({"candidates": F.lit(None), "cos_latitude": F.cos(F.radians("latitude"))})
+        rows = pings.selectExpr("*", "NULL AS candidates", "cos(radians(latitude)) AS cos_latitude")
         for layer in self.layers:
             rows = layer.look_up(rows)
 
-        def away(road: Column) -> Column:
-            cosines = F.col("cos_latitude") * road["cos_lat"]
-            return haversine(F.col("latitude"), F.col("longitude"), road["lat"], road["lon"], cosines)
+        def away(road: str) -> str:
+            return haversine_sql("latitude", "longitude", f"{road}.lat", f"{road}.lon", f"cos_latitude * {road}.cos_lat")
 
-        unrolled = F.array(*(away(F.get("candidates", i)) for i in range(_UNROLLED)))
-        aways = F.when(F.size("candidates") <= _UNROLLED, unrolled).otherwise(F.transform("candidates", away))
-        rows = rows.withColumn("aways", evaluated_once(aways))
+        unrolled = ", ".join(away(f"get(candidates, {i})") for i in range(_UNROLLED))
+        aways = f"if(size(candidates) <= {_UNROLLED}, array({unrolled}), transform(candidates, road -> {away('road')}))"
         # Lists are in the order of ``ord``, so the first minimum settles ties.
-        nearest = F.get("candidates", (F.array_position("aways", F.array_min("aways")) - 1).cast("int"))
-        return rows.select(
-            *pings.columns, nearest["segment_id"].alias("segment_id"), arc_km(F.array_min("aways")).alias("distance_km")
+        nearest = F.expr("get(candidates, int(array_position(aways, array_min(aways))) - 1).segment_id")
+        return with_costly_column(rows, "aways", F.expr(aways)).select(
+            *pings.columns, nearest.alias("segment_id"), arc_km("array_min(aways)").alias("distance_km")
         )
 
 
-def _from_centre(edge_km: float) -> Column:
-    """A road's position, ordered by its squared distance from the centre of the cell."""
-    offset = [F.col(axis) - mid for axis, mid in zip(grid.AXES, grid.cell_centre(edge_km))]
-    return F.struct(grid.squared_length(offset).alias("squared_km"), *grid.AXES)
+def _from_centre(edge_km: float, point: str = "@") -> Column:
+    """The squared distance from the centre of the cell."""
+    return F.expr(grid.sum_over_axes(f"pow({point} - {grid.centre_sql(edge_km)}, 2)"))
 
 
 def _can_beat_leader(edge_km: float) -> Column:
@@ -139,18 +134,27 @@ def _can_beat_leader(edge_km: float) -> Column:
 
     The difference of two squared distances is linear in space, so it is least in a corner.
     """
-    handicap = _from_centre(edge_km)["squared_km"] - F.col("leader.squared_km")
-    x, y, z = (F.abs(F.col(axis) - F.col("leader")[axis]) for axis in grid.AXES)
-    return handicap <= (x + y + z + grid.SLACK_KM) * edge_km
-
-
-def _candidate_lists(copies: DataFrame, edge_km: float) -> DataFrame:
-    leader = F.min(_from_centre(edge_km)).over(Window.partitionBy(*grid.CELL))
-    candidate = F.struct("ord", "segment_id", "lat", "lon", F.cos(F.radians("lat")).alias("cos_lat"))
-    contenders = copies.withColumn("leader", leader).where(_can_beat_leader(edge_km))
-    return contenders.groupBy(*grid.CELL).agg(
-        F.sort_array(F.collect_list(candidate)).alias("in_cell"),
-        F.sum(F.octet_length("segment_id") + _CANDIDATE_BYTES).alias("bytes"),
+    handicap = _from_centre(edge_km) - _from_centre(edge_km, "leader.@")
+    return handicap <= (F.expr(grid.sum_over_axes("abs(@ - leader.@)")) + grid.SLACK_KM) * edge_km
+
+
+def _candidate_lists(copies: DataFrame, edge_km: float, crowded_above: int | None) -> DataFrame:
+    """Per cell, the roads that can win in it and their size in ``bytes``; ``in_cell`` is null if it is crowded."""
+    outwards = Window.partitionBy(*grid.CELL).orderBy("from_centre")
+    ranked = copies.withColumn("from_centre", _from_centre(edge_km)).withColumn("rank", F.row_number().over(outwards))
+    is_surplus = F.lit(False)
+    if crowded_above is not None:
+        # One road too many proves a cell crowded. Spark drops the others before the shuffle.
+        ranked, is_surplus = ranked.where(F.col("rank") <= crowded_above + 1), F.col("rank") > crowded_above
+    contenders = ranked.withColumn("leader", F.first(F.struct(*grid.AXES)).over(up_to_here(outwards)))
+    in_cell = F.expr("sort_array(collect_list(struct(ord, segment_id, lat, lon, cos(radians(lat)) AS cos_lat)))")
+    return (
+        contenders.where(is_surplus | _can_beat_leader(edge_km))
+        .groupBy(*grid.CELL)
+        .agg(
+            F.when(~F.bool_or(is_surplus), in_cell).alias("in_cell"),
+            F.sum(F.octet_length("segment_id") + _CANDIDATE_BYTES).alias("bytes"),
+        )
     )
 
 

@@ -75,7 +75,7 @@ def jam_clusters(jams: DataFrame, segments: DataFrame, within_km: float = 2 * DE
 def local_links(volumes: DataFrame, segments: DataFrame, max_km: float = 3.0) -> DataFrame:
     """The links between roads that lie near each other. The rest come from position jumps and shared ids."""
     points = segments.select("segment_id", "lat", "lon")
-    length = distance_km(F.col("from_lat"), F.col("from_lon"), F.col("to_lat"), F.col("to_lon"))
+    length = distance_km("from_lat", "from_lon", "to_lat", "to_lon")
     return (
         volumes.join(points.toDF("from_segment", "from_lat", "from_lon"), "from_segment")
         .join(points.toDF("to_segment", "to_lat", "to_lon"), "to_segment")

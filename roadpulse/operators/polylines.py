@@ -10,11 +10,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.evaluation import evaluated_once
 from roadpulse.functions.geo import EARTH_RADIUS_KM, degrees_east
-from roadpulse.functions.numbers import clamp, is_finite
+from roadpulse.functions.numbers import is_finite
 from roadpulse.functions.status import or_unknown
 from roadpulse.operators import grid
+from roadpulse.operators.evaluation import with_costly_column
 from roadpulse.rules import DEFAULT_RULES
 from roadpulse.session import materialise
 
@@ -23,7 +23,7 @@ KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 TIE_KM = 1e-6
 # The plane means nothing for a piece with an end further east or west than this.
 MAX_DEGREES_EAST = 90
-_EDGE_KM = 0.75
+_LEAST_EDGE_KM = 0.4
 
 
 def road_pieces(segments: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def _piece_cells(pieces: DataFrame, radius_km: float, edge_km: float) -> DataFra
     A piece is cut into steps no longer than a cell, and each step reaches out from its middle.
     """
     tail_lat, tail_lon = F.col("tail.lat"), F.col("tail.lon")
-    north, east = F.col("head.lat") - tail_lat, degrees_east(tail_lon, F.col("head.lon"))
+    north, east = F.col("head.lat") - tail_lat, degrees_east("tail.lon", "head.lon")
 
     # Only the part between the poles can be near a ping, however wild a vertex is.
     pole = 90 + radius_km / KM_PER_DEGREE
@@ -65,54 +65,57 @@ def _piece_cells(pieces: DataFrame, radius_km: float, edge_km: float) -> DataFra
     # Near a pole the plane understates distances, by a factor that the ping's turn in longitude bounds.
     from_axis = EARTH_RADIUS_KM * F.abs(F.cos(F.radians("lat"))) - F.col("half_km") - radius_km
     turn = radius_km / F.greatest(from_axis, F.lit(radius_km / math.radians(MAX_DEGREES_EAST)))
-    reaching = grid.place(middles.withColumn("reach_km", F.col("half_km") + radius_km * F.sqrt(1 + turn / 2)))
-    return grid.cells_in_reach(reaching, F.col("reach_km"), edge_km).select(*grid.CELL, *pieces.columns).distinct()
+    reaching = middles.withColumn("reach_km", F.col("half_km") + radius_km * F.sqrt(1 + turn / 2))
+    return grid.cells_in_reach(reaching, "reach_km", edge_km).select(*grid.CELL, *pieces.columns).distinct()
 
 
 def pieces_within(positions: DataFrame, pieces: DataFrame, radius_km: float) -> DataFrame:
     """Each position paired with every piece strictly inside the radius, with ``distance_km``."""
-    cells = materialise(_piece_cells(pieces, radius_km, _EDGE_KM))
-    pairs = positions.withColumns(
-        {
-            "km_per_degree_east": KM_PER_DEGREE * F.cos(F.radians("latitude")),
-            **grid.own_cell(F.col("latitude"), F.col("longitude"), _EDGE_KM),
-        }
-    ).join(cells, [*grid.CELL])
-
-    x, y, dx, dy, along = (F.col(name) for name in ("x", "y", "dx", "dy", "along"))
-    in_view = F.greatest(F.abs("tail_east"), F.abs("head_east")) <= MAX_DEGREES_EAST
-    foot = F.try_divide(-(x * dx + y * dy), dx * dx + dy * dy)
-    distance = F.when(in_view, F.sqrt((x + along * dx) ** 2 + (y + along * dy) ** 2))
-    return (
-        pairs.withColumns({f"{end}_east": degrees_east(F.col("longitude"), F.col(end)["lon"]) for end in ("tail", "head")})
-        .withColumns(
-            {
-                "x": F.col("tail_east") * F.col("km_per_degree_east"),
-                "y": (F.col("tail.lat") - F.col("latitude")) * KM_PER_DEGREE,
-                "dx": (F.col("head_east") - F.col("tail_east")) * F.col("km_per_degree_east"),
-                "dy": (F.col("head.lat") - F.col("tail.lat")) * KM_PER_DEGREE,
-            }
+    edge_km = max(radius_km, _LEAST_EDGE_KM)
+    cells = materialise(_piece_cells(pieces, radius_km, edge_km))
+    located = grid.with_own_cell(positions, edge_km).withColumn("scale", KM_PER_DEGREE * F.cos(F.radians("latitude")))
+    in_plane = (
+        located.join(cells, [*grid.CELL])
+        .withColumns({f"{end}_east": degrees_east("longitude", f"{end}.lon") for end in ("tail", "head")})
+        .selectExpr(
+            "*",
+            "tail_east * scale AS x",
+            "(head_east - tail_east) * scale AS dx",
+            f"(tail.lat - latitude) * {KM_PER_DEGREE}D AS y",
+            f"(head.lat - tail.lat) * {KM_PER_DEGREE}D AS dy",
         )
-        .withColumn("along", clamp(foot, 0.0, 1.0))
-        .select(*positions.columns, *pieces.columns, evaluated_once(distance).alias("distance_km"))
-        .where(F.col("distance_km") < radius_km)
+        .selectExpr("*", "least(greatest(try_divide(-(x * dx + y * dy), dx * dx + dy * dy), 0), 1) AS along")
+    )
+    in_view = F.expr("greatest(abs(tail_east), abs(head_east))") <= MAX_DEGREES_EAST
+    distance = F.when(in_view, F.expr("sqrt(pow(x + along * dx, 2) + pow(y + along * dy, 2))"))
+    near = with_costly_column(in_plane, "distance_km", distance).where(F.col("distance_km") < radius_km)
+    return near.select(*positions.columns, *pieces.columns, "distance_km")
+
+
+def _nearest_course(positions: DataFrame, pieces: DataFrame, radius_km: float) -> DataFrame:
+    """The positions that have a road inside the radius, with its ``segment_id`` and ``least_km``."""
+    return (
+        pieces_within(positions, pieces, radius_km)
+        .withColumn("least_km", F.min("distance_km").over(Window.partitionBy(*positions.columns)))
+        .where(F.col("distance_km") <= F.col("least_km") + TIE_KM)
+        .groupBy(positions.columns)
+        .agg(F.min_by("segment_id", "ord").alias("segment_id"), F.min("least_km").alias("least_km"))
     )
 
 
 def match_to_course(pings: DataFrame, segments: DataFrame, radius_km: float = DEFAULT_RULES.radius_km) -> DataFrame:
     """Pings on the globe with ``segment_id`` and ``distance_m``; 'unknown' and null if no road is near.
 
-    Each position is searched once, so a depot with millions of equal pings costs no more than one.
+    Each position is searched once, so a depot with millions of equal pings costs no more than one. Nearly
+    all lie close by a road, where few pieces compete; only the others are searched to the full radius.
     """
-    position = ["latitude", "longitude"]
-    near = pieces_within(pings.select(position).distinct(), road_pieces(segments), radius_km)
-    best = (
-        near.withColumn("least_km", F.min("distance_km").over(Window.partitionBy(*position)))
-        .where(F.col("distance_km") <= F.col("least_km") + TIE_KM)
-        .groupBy(*position)
-        .agg(
-            F.min_by("segment_id", "ord").alias("segment_id"),
-            F.floor(F.min("distance_km") * 1000 + 0.5).cast("int").alias("distance_m"),
-        )
+    position, pieces, close_km = ["latitude", "longitude"], road_pieces(segments), radius_km / 10
+    positions = materialise(pings.select(position).distinct())
+    close = materialise(_nearest_course(positions, pieces, close_km).where(F.col("least_km") + TIE_KM < close_km))
+    further = _nearest_course(positions.join(close, position, "anti"), pieces, radius_km + 2 * TIE_KM)
+    best = close.unionByName(further.where(F.col("least_km") < radius_km))
+    return pings.join(best, position, "left").select(
+        *pings.columns,
+        or_unknown("segment_id").alias("segment_id"),
+        F.floor(F.col("least_km") * 1000 + 0.5).cast("int").alias("distance_m"),
     )
-    return pings.join(best, position, "left").withColumn("segment_id", or_unknown("segment_id"))

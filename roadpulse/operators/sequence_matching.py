@@ -45,7 +45,8 @@ def match_trips(
     """Each track point that has a road inside the radius, with its ``segment_id`` and its ``trip_cost``."""
     block = F.floor(F.col("position") / block_size)
     numbered = with_position(materialise(with_trip_number(points.drop("speed"))), TRIP, ["event_time"], "position")
-    candidates = grid.join_within(numbered, distinct_sites(segments), radius_km).withColumns(
+    sites = distinct_sites(segments.select("ord", "segment_id", "lat", "lon"))
+    candidates = grid.join_within(numbered, sites, radius_km).withColumns(
         {"block": block, "entry": F.col("ord"), "exit": F.col("ord"), "cost": F.col("distance_km")}
     )
     # Two changes of road lead to the nearest candidate and back, so nothing further off can be best.

@@ -47,9 +47,11 @@ def steps(points: DataFrame, slice_seconds: int = TRIP_GAP_SECONDS) -> DataFrame
     linked = with_previous(
         slice_by_time(points, "event_time", slice_seconds), ["vehicle_id"], "event_time", ["latitude", "longitude"]
     )
-    step = distance_km(F.col("previous.latitude"), F.col("previous.longitude"), F.col("latitude"), F.col("longitude"))
+    step = distance_km("previous.latitude", "previous.longitude", "latitude", "longitude")
     measured = linked.select(
-        *points.columns, seconds_between("previous.event_time", "event_time").alias("gap_seconds"), step.alias("step_km")
+        *points.columns,
+        seconds_between("previous.event_time", "event_time").alias("gap_seconds"),
+        F.when(F.col("previous").isNotNull(), step).alias("step_km"),
     )
     implied_speed = F.col("step_km") / F.col("gap_seconds") * HOUR
     return measured.withColumn("is_jump", F.coalesce(implied_speed >= PLAUSIBLE_BELOW, F.lit(False)))

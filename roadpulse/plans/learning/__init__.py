@@ -29,7 +29,8 @@ def incident_detection(spark: SparkSession, data_dir: str, *, train_before: str
 
 def travel_time_model(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_DAY) -> DataFrame:
     """How long each vehicle that enters a road is predicted to take to the next one, and how long it took."""
-    return travel_times.predict_travel_times(Inputs(spark, data_dir).passages, train_before)
+    inputs = Inputs(spark, data_dir)
+    return travel_times.predict_travel_times(inputs.track_points, inputs.roads, train_before)
 
 
 def learned_map_matcher(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_DAY) -> DataFrame:

@@ -96,6 +96,14 @@ def stream_window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read()
 
 
+def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many windows and roads each batch updates when pings arrive in six-hour deliveries."""
+    inputs, (run, root) = Inputs(spark, data_dir), _replay_run(spark, "batch_metrics")
+    replay, metrics = _ping_deliveries(inputs, root), TrafficStores(spark, root).metrics
+    replay.play(run.start(live_status(inputs.roads.matched(clean(replay.stream()))), metrics.write_epoch, "update"))
+    return metrics.read()
+
+
 def stream_late_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings that come too late for a window when they arrive in six-hour deliveries."""
     inputs, (run, root) = Inputs(spark, data_dir), _replay_run(spark, "late_pings")

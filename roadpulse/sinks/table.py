@@ -116,8 +116,7 @@ class ParquetTable:
             for file in old_files
         ]
         moves += [(f"{staged}/{file}", file) for file in new_files]
-        staging.write_text(_PENDING, json.dumps({"label": label or change_id, "moves": moves}))
-        self.folder.move(f"{staged}/{_PENDING}", _PENDING)
+        self.folder.write_text(_PENDING, json.dumps({"label": label or change_id, "moves": moves}))
         self.recover()
         staging.remove()
         return new_files

@@ -5,17 +5,35 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.files import Folder
 from roadpulse.session import configure
 
+# Decoding or matching a row of these costs far more than moving it.
+_COSTLY_TABLES = ("pings", "avro_messages", "json_messages")
+_ROW_GROUP_BYTES = 128 << 20
+_BYTES_PER_TASK = 256 << 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = configure(spark).read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread(rows, data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream whose first batch is everything stored so far."""
     # A file stream takes a single file only if it is named by a pattern.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
-    return configure(spark).readStream.schema(schemas.TABLES[name]).parquet(f"{literal_dir}/{{{name}}}.parquet")
+    rows = configure(spark).readStream.schema(schemas.TABLES[name]).parquet(f"{literal_dir}/{{{name}}}.parquet")
+    return _spread(rows, data_dir, name)
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Share out a costly table that is one small file, which a single task would read. Others are left alone."""
+    size = Folder(rows.sparkSession, f"{data_dir}/{name}.parquet").file_size() if name in _COSTLY_TABLES else None
+    if size is None or not 2 * _BYTES_PER_TASK <= size <= _ROW_GROUP_BYTES:
+        return rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    return rows.repartition(tasks, F.expr("_metadata.row_index DIV 256"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.functions.times import instant
 from roadpulse.session import configure
 
 START_POSITIONS = ("earliest", "latest")
@@ -59,9 +61,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder that gains Parquet files of messages. It is always read from its start."""
+    """A folder that gains Parquet files of messages. A stream passes over the files written before ``since``."""
 
     path: str
+    since: datetime | None = None
     max_files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -71,7 +74,10 @@ class FolderTopic:
         reader = configure(spark).readStream.schema(schemas.MESSAGE)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        messages = reader.parquet(self.path, recursiveFileLookup=True)
+        if self.since is None:
+            return messages
+        return messages.where(F.col("_metadata.file_modification_time") >= instant(self.since))
 
     def write(self, messages: DataFrame) -> None:
         messages.write.parquet(self.path, mode="append")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.status import UNKNOWN, or_unknown
+from roadpulse.functions.times import instant
 from roadpulse.operators import state
 from roadpulse.operators.ordered import count_so_far
 from roadpulse.sinks.epochs import Epoch
@@ -54,6 +57,18 @@ class SnapshotFeed(ParquetTable):
         self.last_sent.rewrite(lambda _: sent.orderBy(F.desc("message_no")).limit(1), label=epoch.label)
 
 
+class StateWatcher:
+    """A sink to put after a state store: it reads the store after each batch, for a snapshot feed."""
+
+    def __init__(self, store: ParquetTable, feed: SnapshotFeed) -> None:
+        self.store = store
+        self.feed = feed
+
+    def write_epoch(self, updates: DataFrame, epoch: Epoch) -> None:
+        polled_at = instant(datetime.now(timezone.utc)).alias("polled_at")
+        self.feed.write_epoch(self.store.read().select(polled_at, "state_key", "state_value"), epoch)
+
+
 class StatusChangeFeed(ParquetTable):
     """Takes batches of window updates with their ``epoch_id``, and appends a row for each road that changes status."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from roadpulse.sinks.epochs import Epoch
 
 BatchHandler = Callable[[DataFrame, Epoch], object]
 
+_FIRST_START = "first_started_at"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 _SETTINGS_BY_MODE = {
@@ -50,6 +52,13 @@ class StreamRun:
     def checkpoint(self) -> str:
         return f"{self.checkpoint_root}/{self.name}"
 
+    def first_started_at(self, spark: SparkSession) -> datetime:
+        """The moment at which this was first asked, which the checkpoint keeps over restarts."""
+        folder = Folder(spark, self.checkpoint)
+        if not folder.exists(_FIRST_START):
+            folder.write_text(_FIRST_START, datetime.now(timezone.utc).isoformat())
+        return datetime.fromisoformat(folder.read_text(_FIRST_START))
+
     def start(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with every batch that has rows. An error in it stops the query."""
 
@@ -96,8 +105,8 @@ class EndOfInput:
 
     def announce(self) -> None:
         """Nothing that arrives after the next batch will be taken in."""
-        self._folder.write_text("_end", "end\n")
-        self._folder.move("_end", "end")
+        if not self._folder.exists("end"):
+            self._folder.write_text("end", "end\n")
 
     def watermark(self, stream: DataFrame, time: str, lateness_seconds: int | None, **keys: Column) -> DataFrame:
         """``withWatermark`` that also heeds the end. Without a lateness allowance, nothing is ever late.

@@ -20,6 +20,7 @@ from roadpulse.sinks.history import HistoryTable
 from roadpulse.sinks.state import StateStore
 from roadpulse.sinks.table import ParquetTable
 from roadpulse.sources.formats import MessageFormat
+from roadpulse.streaming.feeds import SnapshotFeed, StateWatcher
 from roadpulse.streaming.runner import StreamRun
 
 DEFAULT_TRIGGER_SECONDS = 90
@@ -47,6 +48,7 @@ class TrafficStores:
         self.history = HistoryTable(spark, f"{root}/history")
         self.archive = Archive(spark, f"{root}/archive", f"{root}/quarantine")
         self.metrics = BatchMetrics(spark, f"{root}/metrics")
+        self.snapshots = StateWatcher(self.state, SnapshotFeed(spark, f"{root}/snapshots"))
 
     def sinks(self, *, archive: bool = True) -> list[EpochSink]:
         """State comes first, because dashboards are waiting for it."""
