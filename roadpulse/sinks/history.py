@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
@@ -47,14 +47,10 @@ class HistoryTable(ParquetTable):
         self.rewrite(lambda _: _by_month(revisions).withColumn("epoch_id", F.lit(None)))
 
     def write_epoch(self, updates: DataFrame, epoch: Epoch, now: datetime | None = None) -> int:
-        """Append a batch once, its identical rows as one, and return how many rows this call rejected."""
-        if self.has_applied(epoch.label):
-            return 0
-        checked = Observation()
-        updates = updates.observe(checked, F.count_if(~is_storable()).alias("rejected"))
+        """Append a batch once, its identical rows as one, and return how many of its rows are rejected."""
         revisions = as_stored(updates.select(*schemas.STATUS_COLUMNS).distinct(), now)
         self.append(_by_month(revisions).withColumn("epoch_id", F.lit(epoch.number)), epoch.label)
-        rejected = checked.get["rejected"]
+        rejected = updates.where(~is_storable()).count()
         if rejected:
             log.warning("epoch %d: rejected %d rows that lack a required column", epoch.number, rejected)
         return rejected

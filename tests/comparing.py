@@ -17,7 +17,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return pa.table(connection.sql(sql))
+        return _with_plain_types(pa.table(connection.sql(sql)))
 
 
 def defined_result(name: str, data_dir: str) -> pa.Table:
@@ -30,6 +30,10 @@ def _plain_type(kind: pa.DataType) -> pa.DataType:
     return pa.string() if pa.types.is_large_string(kind) or pa.types.is_string_view(kind) else kind
 
 
+def _with_plain_types(table: pa.Table) -> pa.Table:
+    return table.cast(pa.schema((field.name, _plain_type(field.type)) for field in table.schema))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Exact columns decide the order first, so that a last-digit difference cannot change it."""
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -45,10 +49,7 @@ def _close(a, b, tolerance: float) -> bool:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows; floating-point values may differ in their last digits."""
-    actual, expected = (
-        table.cast(pa.schema((field.name, _plain_type(field.type)) for field in table.schema))
-        for table in (actual, expected)
-    )
+    actual = _with_plain_types(actual)
     assert actual.schema == expected.schema, f"{actual.schema}\n--- expected ---\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     tolerances = [2e-7 if field.type == pa.float32() else 1e-9 for field in actual.schema]
