@@ -16,6 +16,7 @@ from roadpulse.functions.times import SUMMARY_LEVELS, as_utc
 from roadpulse.operators import history, state
 from roadpulse.operators.cleaning import clean
 from roadpulse.operators.matching import RoadIndex
+from roadpulse.operators.speeds import usual_speeds
 from roadpulse.operators.windows import window_status
 from roadpulse.plans.catalogue import PLANS
 from roadpulse.rules import StatusRules
@@ -23,10 +24,13 @@ from roadpulse.session import build_session
 from roadpulse.sinks.external import ConsolePreview, JdbcHistory
 from roadpulse.sinks.history import RETENTION_MONTHS, WindowTable
 from roadpulse.sinks.publish import publish
+from roadpulse.sinks.table import EpochTable
 from roadpulse.sources.formats import FRAMINGS, AvroFormat, JsonFormat, MessageFormat
 from roadpulse.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic
-from roadpulse.streaming.runner import StreamRun
+from roadpulse.streaming.runner import EndOfInput, StreamRun
+from roadpulse.streaming.topics import PAIR, Landing, pair_topics
 from roadpulse.streaming.traffic import DEFAULT_TRIGGER_SECONDS, TrafficStores, start_traffic_job
+from roadpulse.streaming.views import VIEW_NAMES, PingViews
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -43,25 +47,51 @@ def json_job(spark: SparkSession, args: Namespace) -> None:
 
 def _run_job(spark: SparkSession, args: Namespace, wire_format: MessageFormat) -> None:
     rules, stores = _rules(args), TrafficStores(spark, args.stores, args.state_policy)
-    run = StreamRun(args.name, args.checkpoints, None if args.once else args.trigger_seconds)
-    if args.brokers:
-        topic = KafkaTopic(args.brokers, args.topic, args.start, args.max_per_batch)
-    else:
-        since = run.first_started_at(spark) if args.start == "latest" else None
-        topic = FolderTopic(args.topic, since, args.max_per_batch)
+    if args.changes:
+        stores.changes.seed(stores.state.states())
     optional_sinks = (
         (args.jdbc_url, JdbcHistory(args.jdbc_url, args.jdbc_table)),
         (args.snapshots, stores.snapshots),
+        (args.changes, stores.changes),
         (args.metrics, stores.metrics),
         (args.console, ConsolePreview()),
     )
     sinks = [*stores.sinks(archive=args.archive), *(sink for wanted, sink in optional_sinks if wanted)]
-    roads = RoadIndex(_segments(spark, args), rules.radius_km)
-    messages = topic.stream(spark)
+    roads, run = RoadIndex(_segments(spark, args), rules.radius_km), _stream_run(args, args.command.__name__)
+    messages = _messages(spark, args, run, args.topic)
     query = start_traffic_job(messages, wire_format, roads, sinks, run, rules, plausible_only=args.plausible_only)
     query.awaitTermination()
 
 
+def live_view(spark: SparkSession, args: Namespace) -> None:
+    """Keep one further view of a topic up to date, such as alerts or vehicle positions."""
+    run = _stream_run(args, args.view)
+    pings = clean(_wire_format(args).decode(_messages(spark, args, run, args.topic)))
+    views = PingViews(pings, _segments(spark, args), args.stores, _rules(args))
+    if args.view == "speeds":
+        measured = history.measured_windows(TrafficStores(spark, args.stores).history.read())
+        view = views.speeds(usual_speeds(measured, run.first_started_at(spark)))
+    else:
+        view = getattr(views, args.view)()
+    view.start(run).awaitTermination()
+
+
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Store the clean pings of a topic exactly once; --max-per-batch paces a backlog."""
+    run, landing = _stream_run(args, "landing"), Landing(spark, f"{args.stores}/landed", _wire_format(args))
+    run.start(_messages(spark, args, run, args.topic), landing.write_epoch).awaitTermination()
+
+
+def reconcile_topics(spark: SparkSession, args: Namespace) -> None:
+    """Pair the pings of a JSON topic with those of an Avro topic as they arrive."""
+    run, root = _stream_run(args, "topic_pairs"), f"{args.stores}/topic_pairs"
+    avro = AvroFormat.from_file(args.schema_file, args.framing)
+    json_pings = clean(JsonFormat().decode(_messages(spark, args, run, args.json_topic)))
+    avro_pings = clean(avro.decode(_messages(spark, args, run, args.topic)))
+    pairs = pair_topics(json_pings, avro_pings, EndOfInput(spark, f"{root}/end"))
+    run.start(pairs, EpochTable(spark, f"{root}/pairs", PAIR).write_epoch).awaitTermination()
+
+
 def publish_pings(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of pings as Avro messages keyed by vehicle."""
     topic = KafkaTopic(args.brokers, args.topic) if args.brokers else FolderTopic(args.topic)
@@ -116,11 +146,26 @@ def rebuild_state(spark: SparkSession, args: Namespace) -> None:
     stores.state.load(state.entries_as_of(stores.history.read(), args.moment))
 
 
-def run(spark: SparkSession, args: Namespace) -> DataFrame:
+def plan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made plans over a data folder."""
     return PLANS[args.plan](spark, args.data, **args.parameters)
 
 
+def _stream_run(args: Namespace, default_name: str) -> StreamRun:
+    return StreamRun(args.name or default_name, args.checkpoints, None if args.once else args.trigger_seconds)
+
+
+def _messages(spark: SparkSession, args: Namespace, run: StreamRun, topic: str) -> DataFrame:
+    if args.brokers:
+        return KafkaTopic(args.brokers, topic, args.start, args.max_per_batch).stream(spark)
+    since = run.first_started_at(spark) if args.start == "latest" else None
+    return FolderTopic(topic, since, args.max_per_batch).stream(spark)
+
+
+def _wire_format(args: Namespace) -> MessageFormat:
+    return JsonFormat() if args.format == "json" else AvroFormat.from_file(args.schema_file, args.framing)
+
+
 def _segments(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.SEGMENT).parquet(args.segments)
 
@@ -170,19 +215,30 @@ def _add_avro(parser: ArgumentParser) -> None:
     parser.add_argument("--framing", choices=FRAMINGS, default="framed")
 
 
-def _add_job(parser: ArgumentParser) -> None:
-    for add in (_add_topic, _add_segments, _add_stores, _add_rules):
-        add(parser)
+def _add_format(parser: ArgumentParser) -> None:
+    parser.add_argument("--format", choices=("avro", "json"), default="avro")
+    _add_avro(parser)
+
+
+def _add_stream(parser: ArgumentParser) -> None:
+    _add_topic(parser)
+    _add_stores(parser)
     parser.add_argument("--checkpoints", required=True, help="the job resumes from the folder with its name in here")
     parser.add_argument("--name", help="name of the streaming query")
-    parser.add_argument("--start", choices=START_POSITIONS, help="where the very first run begins to read")
-    parser.add_argument("--trigger-seconds", type=float, help="time between batches; default: %(default)s")
+    parser.add_argument("--start", choices=START_POSITIONS, default="earliest", help="where the very first run begins")
+    parser.add_argument("--trigger-seconds", type=float, default=DEFAULT_TRIGGER_SECONDS, help="default: %(default)s")
     parser.add_argument("--once", action="store_true", help="work off what is there, then stop")
     parser.add_argument("--max-per-batch", type=int, help="messages from Kafka, or files from a folder")
+
+
+def _add_job(parser: ArgumentParser) -> None:
+    for add in (_add_stream, _add_segments, _add_rules):
+        add(parser)
     parser.add_argument("--state-policy", choices=state.POLICIES, default=state.LAST_WRITE)
     parser.add_argument("--plausible-only", action="store_true", help="leave out implausible speeds")
     parser.add_argument("--archive", action=BooleanOptionalAction)
     parser.add_argument("--snapshots", action="store_true", help="also keep a feed of changed state snapshots")
+    parser.add_argument("--changes", action="store_true", help="also keep a feed of the roads that change status")
     parser.add_argument("--metrics", action="store_true", help="also keep a row of metrics per batch")
     parser.add_argument("--console", action="store_true", help="also print the first 50 updates of each batch")
     parser.add_argument("--jdbc-url", help="also append history to this database")
@@ -200,9 +256,11 @@ def build_parser() -> ArgumentParser:
             add(added)
         return added
 
-    options = command(avro_job, _add_job, _add_avro)
-    options.set_defaults(name="avro_traffic", start="earliest", trigger_seconds=DEFAULT_TRIGGER_SECONDS, archive=True)
-    command(json_job, _add_job).set_defaults(name="json_traffic", start="latest", trigger_seconds=0, archive=False)
+    command(avro_job, _add_job, _add_avro).set_defaults(archive=True)
+    command(json_job, _add_job).set_defaults(archive=False, start="latest", trigger_seconds=0)
+    command(live_view, _add_stream, _add_format, _add_segments, _add_rules).add_argument("view", choices=VIEW_NAMES)
+    command(land, _add_stream, _add_format)
+    command(reconcile_topics, _add_stream, _add_avro).add_argument("--json-topic", required=True)
     command(publish_pings, _add_pings, _add_topic, _add_avro)
 
     options = command(summary, _add_stores, _add_range, _add_output)
@@ -223,7 +281,7 @@ def build_parser() -> ArgumentParser:
     command(compact_history, _add_stores)
     command(rebuild_state, _add_stores).add_argument("--moment", required=True, type=as_utc)
 
-    options = command(run, _add_output)
+    options = command(plan, _add_output)
     options.add_argument("plan", choices=PLANS, metavar="PLAN", help="one of: %(choices)s")
     options.add_argument("--data", required=True, help="folder that holds the input tables")
     options.add_argument("--parameters", type=json.loads, default={}, help="the plan's keyword arguments, as JSON")

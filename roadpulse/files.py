@@ -39,10 +39,12 @@ class Folder:
             else:
                 yield child
 
-    def file_size(self) -> int | None:
-        """The size in bytes if the path is a single file, else None."""
-        status = self._fs.getFileStatus(self._resolve(""))
-        return status.getLen() if status.isFile() else None
+    def size_if_few(self, max_files: int) -> int | None:
+        """The bytes in a path that is a file, or a flat folder of at most so many; otherwise None."""
+        entries = self._fs.listStatus(self._resolve(""))
+        if len(entries) > max_files or any(entry.isDirectory() for entry in entries):
+            return None
+        return sum(entry.getLen() for entry in entries)
 
     def move(self, source: str, target: str) -> None:
         destination = self._resolve(target)

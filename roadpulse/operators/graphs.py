@@ -16,7 +16,9 @@ from roadpulse.session import materialise, materialise_and_measure, send_with_ta
 send_with_tasks(__name__)
 
 EDGES_PER_BLOCK = 1_000_000
-_STEPS_PER_PASS = 8
+_RANK_STEPS_PER_PASS = 10
+_HOPS_PER_PASS = 5
+_HOPS_PER_COST = 1 << 31
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -75,29 +77,28 @@ def _label_block(edges: pa.RecordBatch) -> pa.RecordBatch:
 def cheapest_routes(links: DataFrame, budget: int) -> DataFrame:
     """All pairs ``origin``, ``destination`` within a budget, with the least ``cost`` and the fewest ``hops`` at it.
 
-    Links go from ``source`` to ``target`` at a ``cost`` of 0 or more. Pass n extends only the routes
+    Links go from ``source`` to ``target`` at a whole ``cost`` of 0 or more. Step n extends only the routes
     of n hops that beat every shorter one, so the work follows the size of the result.
     """
-    links = materialise(links.where(F.col("cost") <= budget).select("source", "target", F.col("cost").alias("toll")))
-    pair = ["origin", "destination"]
-    found = frontier = links.toDF(*pair, "cost").withColumn("hops", F.lit(1))
-    for hops in count(2):
-        extended = frontier.join(links, F.col("destination") == F.col("source")).select(
-            "origin", "target", F.col("cost") + F.col("toll"), F.lit(hops)
+    # Cost and hops share one number, ``length``, so that the best route is a plain minimum.
+    length, limit = F.col("length"), (budget + 1) * _HOPS_PER_COST
+    weighted = links.where(F.col("cost") <= budget).withColumn("toll", F.col("cost").cast("long") * _HOPS_PER_COST + 1)
+    links = materialise(weighted.select("source", "target", "toll"))
+    routes = links.toDF("origin", "destination", "length")
+    for hops in count(1):
+        extends = (F.col("destination") == F.col("source")) & (length % _HOPS_PER_COST == hops)
+        routes = (
+            routes.join(links, extends & (length + F.col("toll") < limit), "left")
+            .selectExpr("origin", "stack(2, destination, length, target, length + toll) AS (destination, length)")
+            .where(F.col("origin") != F.col("destination"))
+            .groupBy("origin", "destination")
+            .agg(F.min(length).alias("length"))
         )
-        costs = (
-            found.union(extended)
-            .where((F.col("cost") <= budget) & (F.col("origin") != F.col("destination")))
-            .groupBy(*pair)
-            .agg(F.min("cost").alias("cost"), F.min(F.when(F.col("hops") < hops, F.col("cost"))).alias("before"))
-        )
-        improved = costs.where(~F.col("cost").eqNullSafe(F.col("before"))).select(*pair, "cost", F.lit(hops).alias("hops"))
-        frontier, size = materialise_and_measure(improved, F.count("*"))
-        if not size:
-            break
-        found = found.union(frontier)
-    best = found.where(F.col("origin") != F.col("destination")).groupBy(*pair).agg(F.min(F.struct("cost", "hops")).alias("best"))
-    return best.select(*pair, "best.*")
+        if hops % _HOPS_PER_PASS == 0:
+            routes, extended = materialise_and_measure(routes, F.count_if(length % _HOPS_PER_COST > hops))
+            if not extended:
+                parts = (f"length DIV {_HOPS_PER_COST} AS cost", f"int(length % {_HOPS_PER_COST}) AS hops")
+                return routes.selectExpr("origin", "destination", *parts)
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
@@ -117,11 +118,10 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     # Where nothing leaks away, this is the mean score, so little is left to travel far.
     scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
     while True:
-        for _ in range(_STEPS_PER_PASS - 1):
+        for _ in range(_RANK_STEPS_PER_PASS - 1):
             scores = step(scores)
-        before = materialise(scores)
         scores, change, total = materialise_and_measure(
-            step(before).join(before.withColumnRenamed("score", "before"), "node"),
+            step(scores).join(scores.withColumnRenamed("score", "before"), "node"),
             F.max(F.abs(F.col("score") - F.col("before"))),
             F.sum("score"),
         )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import EARTH_RADIUS_KM, cartesian_sql, distance_km
 from roadpulse.functions.numbers import is_finite
+from roadpulse.session import materialise
 
 AXES = ("x", "y", "z")
 CELL = ("cell_x", "cell_y", "cell_z")
@@ -77,9 +78,11 @@ def join_within(points: DataFrame, sites: DataFrame, radius_km: float, also_equa
     Only the sites are copied, about a dozen times, so they should be the smaller side. The result
     has the columns of both and ``distance_km``.
     """
+    # Spark's estimates ignore copying. Once written, the copies are broadcast only if they really are small.
+    copies = materialise(cells_in_reach(sites, radius_km, radius_km).drop(*AXES))
     return (
         with_own_cell(points, radius_km)
-        .join(cells_in_reach(sites, radius_km, radius_km).drop(*AXES), [*CELL, *also_equal])
+        .join(copies, [*CELL, *also_equal])
         .withColumn("distance_km", distance_km("latitude", "longitude", "lat", "lon"))
         .where(F.col("distance_km") < radius_km)
         .drop(*CELL)

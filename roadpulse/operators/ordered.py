@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import MICROS, period_number, plus_seconds, seconds_between
+from roadpulse.session import materialise
 
 SLICE = "slice"
 
@@ -111,56 +112,56 @@ def with_session_number(rows: DataFrame, keys: Sequence[str], time: str, gap_sec
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
         .select(*keys, SLICE, count_so_far(~continues.eqNullSafe(True), along).cast("int").alias(name))
     )
-    return rows.join(sessions, [*keys, SLICE])
+    # Joining by shuffle leaves the rows partitioned by slice, as further ordered work needs them.
+    return rows.join(sessions.hint("shuffle_hash"), [*keys, SLICE])
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, label: str, columns: Sequence[str] = ()) -> DataFrame:
-    """One row per longest run of a key's successive rows that share a label. Times must be unique in a key.
+    """One row per longest run of a key's successive rows that share a label.
 
+    Times must be unique within a key, and labels not null.
     Besides the keys and the label, a run has ``first`` (a struct of the time, the label and
     ``columns`` in its first row), ``last_time``, ``row_count`` and ``following``, which is the
     ``first`` of the key's next run.
     """
-
-    def changes(ordered: WindowSpec) -> Column:
-        return ~F.col(label).eqNullSafe(F.lag(label).over(ordered))
-
-    in_slice = Window.partitionBy(*keys, SLICE)
-    pieces = (
-        rows.withColumn("piece", count_so_far(changes(in_slice.orderBy(time)), in_slice.orderBy(time)))
-        .groupBy(*keys, SLICE, "piece", label)
-        .agg(
-            F.min(F.struct(time, label, *columns)).alias("first"),
-            F.max(time).alias("last_time"),
-            F.count("*").alias("row_count"),
-        )
-        .withColumns(
-            {
-                "opens_slice": F.row_number().over(in_slice.orderBy("piece")) == 1,
-                "following": F.lead("first").over(in_slice.orderBy("piece")),
-            }
-        )
+    single_rows = rows.select(
+        *keys,
+        SLICE,
+        time,
+        label,
+        F.struct(time, label, *columns).alias("first"),
+        F.col(time).alias("last_time"),
+        F.lit(1).alias("row_count"),
     )
+    in_slice, in_key = Window.partitionBy(*keys, SLICE).orderBy(time), Window.partitionBy(*keys).orderBy(time)
+    pieces = _join_pieces(single_rows, in_slice, F.col(label) == F.lag(label).over(in_slice))
+    surroundings = {"opens_slice": F.lag(time).over(in_slice).isNull(), "following": F.lead("first").over(in_slice)}
+    pieces = materialise(pieces.withColumns(surroundings))
     on_edge = F.col("opens_slice") | F.col("following").isNull()
-    along = Window.partitionBy(*keys).orderBy("last_time")
-    stitched = (
-        pieces.where(on_edge)
+    edges = pieces.where(on_edge).withColumn("following", F.coalesce("following", F.lead("first").over(in_key)))
+    stitched = _join_pieces(edges, in_key, F.col("opens_slice") & (F.col(label) == F.lag(label).over(in_key)))
+    return stitched.unionByName(pieces.where(~on_edge)).drop(SLICE, time, "opens_slice")
+
+
+def _join_pieces(pieces: DataFrame, ordered: WindowSpec, continues: Column) -> DataFrame:
+    """Keep the last piece of each run, with the ``first`` and ``row_count`` of the whole run.
+
+    All steps use the same order, so the rows are sorted once and never grouped.
+    """
+    so_far = up_to_here(ordered)
+    return (
+        pieces.withColumn("starts", ~continues.eqNullSafe(True))
         .withColumns(
             {
-                "following": F.coalesce("following", F.lead("first").over(along)),
-                "run": count_so_far(~F.col("opens_slice") | changes(along), along),
+                "first": F.last(F.when(F.col("starts"), F.col("first")), ignorenulls=True).over(so_far),
+                "row_count": F.sum("row_count").over(so_far),
+                "ends": F.lead("starts", 1, True).over(ordered),
             }
         )
-        .groupBy(*keys, "run", label)
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last_time").alias("last_time"),
-            F.sum("row_count").alias("row_count"),
-            F.max_by("following", "last_time").alias("following"),
-        )
-        .drop("run")
+        .where("ends")
+        .withColumn("row_count", F.col("row_count") - F.lag("row_count", 1, 0).over(ordered))
+        .drop("starts", "ends")
     )
-    return stitched.unionByName(pieces.where(~on_edge).select(stitched.columns))
 
 
 def merge_intervals(

@@ -1,8 +1,13 @@
-"""The streaming jobs, each run over a stored table until that is used up."""
+"""The streaming jobs, each run over a stored table until that is used up.
+
+The command line runs the same jobs without end, over a topic and with a lasting checkpoint.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
@@ -11,16 +16,19 @@ from roadpulse.operators.cleaning import clean
 from roadpulse.operators.speeds import usual_speeds
 from roadpulse.operators.state import NEWEST_ORDER, newest_windows
 from roadpulse.plans.inputs import Inputs
+from roadpulse.rules import StatusRules
 from roadpulse.session import scratch_folder
-from roadpulse.sinks.table import LogTable
+from roadpulse.sinks.table import EpochTable
 from roadpulse.sources.formats import AvroFormat, JsonFormat
-from roadpulse.sources.replay import Replay, replay_capped, replay_in_order
-from roadpulse.streaming import alerts, feeds, status, summary, topics, vehicles
-from roadpulse.streaming.runner import EndOfInput, StreamRun
-from roadpulse.streaming.traffic import TrafficStores, live_status, start_traffic_job
+from roadpulse.streaming import feeds, summary, topics
+from roadpulse.streaming.replay import Replay, replay_capped, replay_in_order
+from roadpulse.streaming.runner import NEVER_LATE_SECONDS, EndOfInput, StreamRun
+from roadpulse.streaming.traffic import TrafficStores, start_traffic_job
+from roadpulse.streaming.views import PingViews, View
 
 DELIVERY_SECONDS = 6 * HOUR
 MIN_BATCH_CAP = 10_000
+NOTHING_LATE = StatusRules(lateness_seconds=NEVER_LATE_SECONDS)
 
 
 def _backlog_run(spark: SparkSession, name: str) -> tuple[StreamRun, str]:
@@ -35,25 +43,34 @@ def _replay_run(spark: SparkSession, name: str) -> tuple[StreamRun, str]:
     return StreamRun(name, f"{root}/checkpoints", trigger_seconds=0), root
 
 
-def _ended_input(spark: SparkSession, root: str) -> EndOfInput:
-    end = EndOfInput(spark, f"{root}/end")
-    end.announce()
-    return end
+def _view_of_backlog(inputs: Inputs, build: Callable[..., View], *arguments: DataFrame) -> DataFrame:
+    """The table of a view that has been given all stored pings at once, and then the end of its input."""
+    run, root = _backlog_run(inputs.spark, build.__name__)
+    views = PingViews(clean(inputs.stream("pings")), inputs.segments, root, inputs.rules)
+    views.end.announce()
+    view = build(views, *arguments)
+    view.start(run).awaitTermination()
+    return view.table.read()
 
 
-def _delivery_start() -> Column:
-    return period_start("received_at", DELIVERY_SECONDS).alias("delivery_start")
+def _view_of_deliveries(inputs: Inputs, build: Callable[[PingViews], View]) -> DataFrame:
+    """The table of a view that has been given the stored pings in six-hour deliveries, by their arrival."""
+    run, root = _replay_run(inputs.spark, build.__name__)
+    replay = Replay(inputs.table("pings"), period_number("received_at", DELIVERY_SECONDS), f"{root}/input")
+    view = build(PingViews(clean(replay.stream()), inputs.segments, root, inputs.rules))
+    replay.play(view.start(run))
+    return view.table.read()
 
 
-def _ping_deliveries(inputs: Inputs, root: str) -> Replay:
-    return Replay(inputs.table("pings"), period_number("received_at", DELIVERY_SECONDS), f"{root}/input")
+def _by_delivery(rows: DataFrame) -> DataFrame:
+    return rows.select(period_start("received_at", DELIVERY_SECONDS).alias("delivery_start"), "*").drop("received_at")
 
 
 def avro_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the traffic job over the Avro topic, and show each window's last revision in the archive."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "avro_traffic")
-    stores = TrafficStores(spark, root)
-    messages = inputs.stream("avro_messages")
+    inputs = Inputs(spark, data_dir)
+    run, root = _backlog_run(spark, "avro_traffic")
+    stores, messages = TrafficStores(spark, root), inputs.stream("avro_messages")
     start_traffic_job(messages, AvroFormat.from_file(), inputs.roads, stores.sinks(), run).awaitTermination()
     last = newest_windows(stores.archive.read(), schemas.WINDOW_KEY, ("epoch_id", *NEWEST_ORDER))
     return last.select(*schemas.STATUS_COLUMNS)
@@ -61,9 +78,9 @@ def avro_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the traffic job over the JSON topic without an archive, and show each road's final state."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "json_traffic")
-    stores = TrafficStores(spark, root)
-    messages = inputs.stream("json_messages")
+    inputs = Inputs(spark, data_dir)
+    run, root = _backlog_run(spark, "json_traffic")
+    stores, messages = TrafficStores(spark, root), inputs.stream("json_messages")
     start_traffic_job(messages, JsonFormat(), inputs.roads, stores.sinks(archive=False), run).awaitTermination()
     stored = stores.history.read().groupBy("segment_id").agg(F.count_distinct("window_start").alias("history_windows"))
     return stores.state.states().select(*schemas.STATE_COLUMNS).join(stored, "segment_id")
@@ -71,133 +88,114 @@ def json_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_job_restart(spark: SparkSession, data_dir: str, *, stop_at: str = "2025-01-01T00:00") -> DataFrame:
     """Stop the traffic job after the messages received before a moment, resume it, and show both runs' archive."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "restarted_traffic")
+    inputs = Inputs(spark, data_dir)
+    run, root = _backlog_run(spark, "restarted_traffic")
     replay = Replay(inputs.table("avro_messages"), F.col("received_at") >= instant(stop_at), f"{root}/input")
 
     def run_once(delivery: int) -> list[int]:
+        """Start the job afresh, let it work off a delivery and stop; return the epochs that it ran."""
         replay.deliver(delivery)
         sinks = TrafficStores(spark, root).sinks()
         query = start_traffic_job(replay.stream(), AvroFormat.from_file(), inputs.roads, sinks, run)
         query.awaitTermination()
         return [progress.batchId for progress in query.recentProgress if progress.numInputRows]
 
-    first_epochs, _ = run_once(0), run_once(1)
+    first_epochs = run_once(0)
+    run_once(1)
     run_no = F.when(F.col("epoch_id").isin(first_epochs), 1).otherwise(2)
     return TrafficStores(spark, root).archive.read().select(run_no.alias("run_no"), *schemas.STATUS_COLUMNS)
 
 
 def stream_window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every window revision when pings arrive in six-hour deliveries."""
-    inputs, (run, root) = Inputs(spark, data_dir), _replay_run(spark, "window_revisions")
-    replay = _ping_deliveries(inputs, root)
-    log = LogTable(spark, f"{root}/revisions", f"delivery_start timestamp, {schemas.STATUS}")
-    revisions = live_status(inputs.roads.matched(clean(replay.stream())), delivery_start=F.max(_delivery_start()))
-    replay.play(run.start(revisions, log.write_epoch, "update"))
-    return log.read()
+    return _by_delivery(_view_of_deliveries(Inputs(spark, data_dir), PingViews.revisions))
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many windows and roads each batch updates when pings arrive in six-hour deliveries."""
-    inputs, (run, root) = Inputs(spark, data_dir), _replay_run(spark, "batch_metrics")
-    replay, metrics = _ping_deliveries(inputs, root), TrafficStores(spark, root).metrics
-    replay.play(run.start(live_status(inputs.roads.matched(clean(replay.stream()))), metrics.write_epoch, "update"))
-    return metrics.read()
+    return _view_of_deliveries(Inputs(spark, data_dir), PingViews.batch_metrics)
 
 
 def stream_late_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings that come too late for a window when they arrive in six-hour deliveries."""
-    inputs, (run, root) = Inputs(spark, data_dir), _replay_run(spark, "late_pings")
-    replay, late = _ping_deliveries(inputs, root), status.LatePings(spark, root)
-    replay.play(run.start(inputs.roads.matched(clean(replay.stream())), late.write_epoch))
-    return late.read().select(_delivery_start(), "*").drop("received_at")
+    return _by_delivery(_view_of_deliveries(Inputs(spark, data_dir), PingViews.late_pings))
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window written once, when the watermark has made it final."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "closed_windows")
-    final = LogTable(spark, f"{root}/windows", schemas.STATUS)
-    run.start(live_status(inputs.roads.matched(clean(inputs.stream("pings")))), final.write_epoch).awaitTermination()
-    return final.read()
-
-
-def stream_dedup_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Road status from the Avro topic, without counting pings that were sent twice."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "dedup_status")
-    matched = inputs.roads.matched(clean(AvroFormat.from_file().decode(inputs.stream("avro_messages"))))
-    final = LogTable(spark, f"{root}/windows", schemas.STATUS)
-    run.start(status.status_without_copies(matched, _ended_input(spark, root)), final.write_epoch).awaitTermination()
-    return final.read()
+    return _view_of_backlog(Inputs(spark, data_dir), PingViews.closed_windows)
 
 
 def stream_speed_against_baseline(spark: SparkSession, data_dir: str, *, usual_before: str = "2024-12-31") -> DataFrame:
     """Live five-minute speeds against what history says is normal for that road and hour."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "speed_comparison")
-    table = status.SpeedComparison(spark, f"{root}/speeds", usual_speeds(inputs.measured_windows, usual_before))
-    speeds = status.live_speeds(inputs.roads.matched(clean(inputs.stream("pings"))))
-    run.start(speeds, table.write_epoch, "update").awaitTermination()
-    return table.read().drop("yyyymmdd")
+    inputs = Inputs(spark, data_dir, NOTHING_LATE)
+    speeds = _view_of_backlog(inputs, PingViews.speeds, usual_speeds(inputs.measured_windows, usual_before))
+    return speeds.drop("yyyymmdd")
 
 
 def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised after three congested minutes in a row, and cleared when traffic moves again."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "congestion_alerts")
-    table = alerts.Alerts(spark, root)
-    matched = inputs.roads.matched(clean(inputs.stream("pings")))
-    minutes = alerts.finished_minutes(matched, _ended_input(spark, root), lateness_seconds=None)
-    run.start(minutes, table.write_epoch).awaitTermination()
-    return table.read().drop("yyyymmdd")
+    return _view_of_backlog(Inputs(spark, data_dir, NOTHING_LATE), PingViews.alerts).drop("yyyymmdd")
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which each vehicle is on the road."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "vehicle_sessions")
-    log = LogTable(spark, f"{root}/sessions", vehicles.SESSION)
-    sessions = vehicles.sessions(clean(inputs.stream("pings")), _ended_input(spark, root), lateness_seconds=None)
-    run.start(sessions, log.write_epoch).awaitTermination()
-    return log.read()
+    return _view_of_backlog(Inputs(spark, data_dir, NOTHING_LATE), PingViews.sessions)
 
 
 def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known position and road of every vehicle."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "vehicle_positions")
-    table = vehicles.VehiclePositions(spark, f"{root}/positions", inputs.roads)
-    run.start(vehicles.latest_pings(clean(inputs.stream("pings"))), table.write_epoch, "update").awaitTermination()
-    return table.read()
+    return _view_of_backlog(Inputs(spark, data_dir), PingViews.positions)
+
+
+def stream_dedup_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road status from the Avro topic, without counting pings that were sent twice."""
+    inputs = Inputs(spark, data_dir)
+    run, root = _backlog_run(spark, "dedup_status")
+    views = PingViews(clean(AvroFormat.from_file().decode(inputs.stream("avro_messages"))), inputs.segments, root)
+    views.end.announce()
+    view = views.dedup_status()
+    view.start(run).awaitTermination()
+    return view.table.read()
 
 
 def stream_rate_limited_catch_up(spark: SparkSession, data_dir: str, *, cap: int | None = None) -> DataFrame:
     """Land the Avro topic in capped batches: by default 10,000 messages, or a tenth of the topic if that is more."""
-    messages, (run, root) = Inputs(spark, data_dir).table("avro_messages"), _replay_run(spark, "catch_up")
+    messages = Inputs(spark, data_dir).table("avro_messages")
     if cap is None:
         cap = max(MIN_BATCH_CAP, (messages.count() + 9) // 10)
-    replay, landing = replay_capped(messages, cap, f"{root}/input"), topics.Landing(spark, root, AvroFormat.from_file())
+    run, root = _replay_run(spark, "catch_up")
+    replay = replay_capped(messages, cap, f"{root}/input")
+    landing = topics.Landing(spark, root, AvroFormat.from_file())
     replay.play(run.start(replay.stream(), landing.write_epoch))
     return landing.report()
 
 
 def stream_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings of the JSON topic paired with those of the Avro topic, to verify a move between the formats."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "topic_pairs")
+    inputs = Inputs(spark, data_dir)
+    run, root = _backlog_run(spark, "topic_pairs")
+    end, log = EndOfInput(spark, f"{root}/end"), EpochTable(spark, f"{root}/pairs", topics.PAIR)
+    end.announce()
     json_pings = clean(JsonFormat().decode(inputs.stream("json_messages")))
     avro_pings = clean(AvroFormat.from_file().decode(inputs.stream("avro_messages")))
-    log = LogTable(spark, f"{root}/pairs", topics.PAIR)
-    pairs = topics.pair_topics(json_pings, avro_pings, _ended_input(spark, root), inputs.rules.lateness_seconds)
-    run.start(pairs, log.write_epoch).awaitTermination()
+    run.start(topics.pair_topics(json_pings, avro_pings, end), log.write_epoch).awaitTermination()
     return log.read()
 
 
-def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An hourly summary table kept current from the stream of history revisions."""
-    inputs, (run, root) = Inputs(spark, data_dir), _backlog_run(spark, "hourly_summary")
-    table = summary.HourlySummary(spark, root)
-    run.start(inputs.stream("status_history"), table.write_epoch).awaitTermination()
+def stream_hourly_summary(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """An hourly summary kept current from the stream of revisions. Given the same folder again, it resumes."""
+    root = folder or scratch_folder(spark, "hourly_summary")
+    run, table = StreamRun("hourly_summary", f"{root}/checkpoints"), summary.HourlySummary(spark, root)
+    run.start(Inputs(spark, data_dir).stream("status_history"), table.write_epoch).awaitTermination()
     return table.read().drop("yyyymmdd")
 
 
 def state_change_feed(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """The whole snapshot, published at every reading of the state store at which it has changed."""
-    inputs, (run, root) = Inputs(spark, data_dir), _replay_run(spark, "snapshot_feed")
-    replay = replay_in_order(inputs.table("state_polls"), F.unix_seconds("polled_at"), deliveries, f"{root}/input")
+    polls = Inputs(spark, data_dir).table("state_polls")
+    run, root = _replay_run(spark, "snapshot_feed")
+    replay = replay_in_order(polls, F.unix_seconds("polled_at"), deliveries, f"{root}/input")
     feed = feeds.SnapshotFeed(spark, root)
     replay.play(run.start(replay.stream(), feed.write_epoch))
     return feed.read()
@@ -205,7 +203,8 @@ def state_change_feed(spark: SparkSession, data_dir: str, *, deliveries: int = 2
 
 def stream_status_changes(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """Only the roads whose status each epoch of updates has changed."""
-    inputs, (run, root) = Inputs(spark, data_dir), _replay_run(spark, "status_changes")
+    inputs = Inputs(spark, data_dir)
+    run, root = _replay_run(spark, "status_changes")
     replay = replay_in_order(inputs.table("status_updates"), F.col("epoch_id"), deliveries, f"{root}/input")
     feed = feeds.StatusChangeFeed(spark, root)
     feed.seed(inputs.states)

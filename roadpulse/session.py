@@ -18,13 +18,18 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These give way to whatever the session has been told.
+PREFERRED_SETTINGS = {
     # Split a hot join key over several tasks even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are narrow and much is done with each, so a micro-batch of a megabyte is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -40,8 +45,9 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was started elsewhere."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Apply the library's settings to a session that may have been started elsewhere."""
+    unset = {key: value for key, value in PREFERRED_SETTINGS.items() if spark.conf.get(key, None) is None}
+    for key, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark
 
@@ -96,7 +102,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialise_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, ...]:
+def materialise_and_measure(rows: DataFrame, *measures: Column) -> tuple:
     """``materialise``, followed by the values of some aggregates that were taken in the same pass."""
     observation = Observation()
     stored = materialise(rows.observe(observation, *(measure.alias(f"m{i}") for i, measure in enumerate(measures))))
@@ -104,6 +110,15 @@ def materialise_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFra
     return stored, *(values[f"m{i}"] for i in range(len(measures)))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for the length of a ``with`` block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def send_with_tasks(module_name: str) -> None:
     """Ship a module's functions inside the tasks that call them, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

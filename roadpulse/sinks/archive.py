@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from roadpulse import schemas
 from roadpulse.functions.times import calendar_parts
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import ParquetTable, Partition
+from roadpulse.sinks.table import EpochTable, ParquetTable, Partition
 
 HOUR_FOLDERS = ("year", "month", "day", "hour")
-SMALL_FILE_BYTES = 8 << 20
+SMALL_FILE_BYTES = 4 << 20
 
 
-class Archive(ParquetTable):
+class Archive(EpochTable):
     """Revisions under the UTC hour in which their window starts.
 
     A row without a start has no hour. It goes to ``quarantine``, which has a folder per epoch.
@@ -34,18 +34,19 @@ class Archive(ParquetTable):
             strays = rows.where(~has_hour).distinct().withColumn("epoch", F.lit(epoch.number))
             self.quarantine.rewrite(lambda _: strays, [(epoch.number,)])
 
-    def file_counts(self, smaller_than_bytes: int | None = None) -> DataFrame:
-        """The number of data ``files`` in each hour's folder, from the listing alone."""
-        files = self.spark.read.format("binaryFile").load(self.folder.path if self.folder.exists() else [])
-        if smaller_than_bytes:
-            files = files.where(F.col("length") < smaller_than_bytes)
-        hours = self.read().limit(0).select(*HOUR_FOLDERS).unionByName(files.drop("content"), allowMissingColumns=True)
-        return hours.groupBy(*HOUR_FOLDERS).agg(F.count("*").cast("int").alias("files"))
+    def file_counts(self) -> DataFrame:
+        """The number of data ``files`` in each hour's folder and their ``mean_bytes``, from the listing alone."""
+        listing = self.spark.read.format("binaryFile").load(self.folder.path if self.folder.exists() else [])
+        # An archive without files has no partition columns.
+        missing = {name: F.lit(None).cast("int") for name in HOUR_FOLDERS if name not in listing.columns}
+        hours = listing.withColumns(missing).groupBy(*HOUR_FOLDERS)
+        return hours.agg(F.count("*").cast("int").alias("files"), F.avg("length").alias("mean_bytes"))
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> list[Partition]:
-        """Rewrite the hours that hold several small files, and return them."""
+        """Rewrite the hours that hold several files, small on average, and return them."""
         self.recover()
-        hours = self.partitions_of(self.file_counts(small_file_bytes).where(F.col("files") > 1))
+        is_scattered = (F.col("files") > 1) & (F.col("mean_bytes") < small_file_bytes)
+        hours = self.partitions_of(self.file_counts().where(is_scattered))
         if hours:
             self.rewrite(lambda rows: rows, hours)
         return hours

@@ -29,5 +29,5 @@ class EpochSink(Protocol):
 
 def epochs_of(updates: DataFrame) -> Iterator[tuple[DataFrame, Epoch]]:
     """The batches of a table of updates in rising ``epoch_id``. Only the numbers leave the executors."""
-    for (number,) in updates.select("epoch_id").distinct().orderBy("epoch_id").toLocalIterator():
+    for (number,) in sorted(updates.select("epoch_id").distinct().collect()):
         yield updates.where(F.col("epoch_id") == number).drop("epoch_id"), Epoch(number)

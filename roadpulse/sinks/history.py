@@ -14,7 +14,7 @@ from roadpulse.operators import history
 from roadpulse.operators.state import newest_windows
 from roadpulse.session import materialise
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import ParquetTable
+from roadpulse.sinks.table import EpochTable, ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def _by_month(windows: DataFrame) -> DataFrame:
     return windows.withColumn("yyyymm", month_key("window_start"))
 
 
-class HistoryTable(ParquetTable):
+class HistoryTable(EpochTable):
     """The log of every revision of every window."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:

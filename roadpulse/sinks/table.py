@@ -122,8 +122,8 @@ class ParquetTable:
         return new_files
 
 
-class LogTable(ParquetTable):
-    """A table that takes each batch of a stream exactly once."""
+class EpochTable(ParquetTable):
+    """A table that takes each batch of a stream exactly once; by appending it, unless a subclass knows better."""
 
     def write_epoch(self, rows: DataFrame, epoch: Epoch) -> None:
         self.append(rows, epoch.label)

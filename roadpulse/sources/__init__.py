@@ -1 +1 @@
-"""Readers for stored tables and message topics, and replay of a table as a stream."""
+"""Readers for stored tables and message topics, and the wire formats of a ping."""

@@ -13,7 +13,7 @@ from roadpulse.session import configure
 
 # Decoding or matching a row of these costs far more than moving it.
 _COSTLY_TABLES = ("pings", "avro_messages", "json_messages")
-_ROW_GROUP_BYTES = 128 << 20
+_SMALL_TABLE_BYTES = 16 << 20
 _BYTES_PER_TASK = 256 << 10
 
 
@@ -31,9 +31,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Share out a costly table that is one small file, which a single task would read. Others are left alone."""
-    size = Folder(rows.sparkSession, f"{data_dir}/{name}.parquet").file_size() if name in _COSTLY_TABLES else None
-    if size is None or not 2 * _BYTES_PER_TASK <= size <= _ROW_GROUP_BYTES:
+    """Share out a costly table that is so small that one or two tasks would read it. Others are left alone."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = Folder(spark, f"{data_dir}/{name}.parquet").size_if_few(cores // 2) if name in _COSTLY_TABLES else None
+    if size is None or not 2 * _BYTES_PER_TASK <= size <= _SMALL_TABLE_BYTES:
         return rows
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-    return rows.repartition(tasks, F.expr("_metadata.row_index DIV 256"))
+    return rows.repartition(min(cores, size // _BYTES_PER_TASK), F.expr("_metadata.row_index DIV 256"))

@@ -41,7 +41,9 @@ class KafkaTopic:
         return options
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(configure(spark).readStream.format("kafka").options(**self.read_options()).load())
+        # A topic has few partitions, and uneven ones; this splits their offset ranges over all cores.
+        reader = configure(spark).readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.format("kafka").options(**self.read_options()).load())
 
     def write(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))

@@ -12,23 +12,22 @@ from roadpulse.functions.times import MINUTE, day_key, plus_seconds
 from roadpulse.operators.ordered import before_here
 from roadpulse.operators.windows import window_status
 from roadpulse.rules import DEFAULT_RULES, StatusRules
+from roadpulse.session import cached
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import ParquetTable
+from roadpulse.sinks.table import EpochTable, ParquetTable
 from roadpulse.streaming.runner import EndOfInput
 
 ALERT_AFTER_MINUTES = 3
 
 
-def finished_minutes(
-    matched: DataFrame, end: EndOfInput, lateness_seconds: int | None, rules: StatusRules = DEFAULT_RULES
-) -> DataFrame:
+def finished_minutes(matched: DataFrame, end: EndOfInput, rules: StatusRules = DEFAULT_RULES) -> DataFrame:
     """The status of each road and clock minute. In append mode a road's minutes arrive once, in time order."""
     per_minute = replace(rules, window_seconds=MINUTE, slide_seconds=MINUTE)
-    minutes = window_status(end.watermark(matched, "event_time", lateness_seconds), per_minute)
+    minutes = window_status(end.watermark(matched, "event_time", rules.lateness_seconds), per_minute)
     return minutes.select("segment_id", "window_start", "status")
 
 
-class Alerts(ParquetTable):
+class Alerts(EpochTable):
     """One row per alert: written when enough congested minutes follow each other, updated when traffic moves.
 
     Between batches only a few minutes per road are remembered: those that raised its open alert, or
@@ -38,24 +37,22 @@ class Alerts(ParquetTable):
     def __init__(self, spark: SparkSession, path: str, run_minutes: int = ALERT_AFTER_MINUTES) -> None:
         schema = "segment_id string, congested_since timestamp, raised_at timestamp, cleared_at timestamp, yyyymmdd int"
         super().__init__(spark, f"{path}/alerts", schema, ["yyyymmdd"])
-        self.remembered = ParquetTable(spark, f"{path}/remembered", "segment_id string, window_start timestamp, status string")
+        minute = "segment_id string, window_start timestamp, status string"
+        self.remembered = ParquetTable(spark, f"{path}/remembered", minute)
         self.run_minutes = run_minutes
 
     def write_epoch(self, minutes: DataFrame, epoch: Epoch) -> None:
         # The memory moves last, so a repeated batch starts from the same one.
         if self.remembered.has_applied(epoch.label):
             return
-        spells = self._in_spells(self.remembered.read().unionByName(minutes))
         since, start = F.col("congested_since"), F.col("window_start")
         raised_at = plus_seconds(since, self.run_minutes * MINUTE)
-        alerts = spells.where(start == since).select(
-            "segment_id", since, raised_at.alias("raised_at"), "cleared_at", day_key(since).alias("yyyymmdd")
-        )
-        self.upsert(alerts, ["segment_id", "raised_at"], epoch.label)
-
+        alert = ("segment_id", since, raised_at.alias("raised_at"), "cleared_at", day_key(since).alias("yyyymmdd"))
         last_needed = F.coalesce(plus_seconds(raised_at, -MINUTE), "last_start")
         needed = start.between(plus_seconds(last_needed, (1 - self.run_minutes) * MINUTE), last_needed)
-        self.remembered.rewrite(lambda _: spells.where(F.col("cleared_at").isNull() & needed), label=epoch.label)
+        with cached(self._in_spells(self.remembered.read().unionByName(minutes))) as spells:
+            self.upsert(spells.where(start == since).select(*alert), ["segment_id", "raised_at"], epoch.label)
+            self.remembered.rewrite(lambda _: spells.where(F.col("cleared_at").isNull() & needed), label=epoch.label)
 
     def _in_spells(self, minutes: DataFrame) -> DataFrame:
         """Each judged minute with the facts of its spell, which runs up to and including a moving minute.

@@ -11,8 +11,9 @@ from roadpulse.functions.status import UNKNOWN, or_unknown
 from roadpulse.functions.times import instant
 from roadpulse.operators import state
 from roadpulse.operators.ordered import count_so_far
+from roadpulse.session import cached
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import ParquetTable
+from roadpulse.sinks.table import EpochTable, ParquetTable
 
 
 def _snapshot_digest() -> Column:
@@ -22,7 +23,7 @@ def _snapshot_digest() -> Column:
     return F.array(*(F.bit_xor(F.conv(F.substring(digest, start, 16), 16, -10).cast("long")) for start in (1, 17)))
 
 
-class SnapshotFeed(ParquetTable):
+class SnapshotFeed(EpochTable):
     """Takes successive readings of the state store, and appends the whole snapshot whenever it has changed.
 
     An empty snapshot is neither sent nor remembered. Of the last one sent, only its digest is kept.
@@ -34,27 +35,32 @@ class SnapshotFeed(ParquetTable):
             "vehicle_count int, status string, window_end timestamp"
         )
         super().__init__(spark, f"{path}/feed", schema)
-        self.last_sent = ParquetTable(spark, f"{path}/last_sent", "polled_at timestamp, digest array<bigint>, message_no int")
+        sent = "polled_at timestamp, digest array<bigint>, message_no int"
+        self.last_sent = ParquetTable(spark, f"{path}/last_sent", sent)
 
     def write_epoch(self, polls: DataFrame, epoch: Epoch) -> None:
         # The memory moves last, so a repeated batch starts from the same one.
         if self.last_sent.has_applied(epoch.label):
             return
-        states = state.decode(polls)
+        with cached(state.decode(polls)) as states:
+            sent = self._sent_polls(states)
+            messages = states.join(sent, "polled_at").withColumn("message_type", F.lit(state.TRAFFIC_UPDATE))
+            self.append(messages, epoch.label)
+            self.last_sent.rewrite(lambda _: sent.orderBy(F.desc("message_no")).limit(1), label=epoch.label)
+
+    def _sent_polls(self, states: DataFrame) -> DataFrame:
+        """The poll that was sent last, and those of this batch that are to be sent, with their numbers."""
         digests = states.groupBy("polled_at").agg(_snapshot_digest().alias("digest"))
         # One row per poll of this batch, however many roads there are.
         along = Window.orderBy("polled_at")
         sent_before = F.zeroifnull(F.max("message_no").over(along))
-        sent = (
+        return (
             self.last_sent.read()
             .unionByName(digests, allowMissingColumns=True)
             .withColumn("unchanged", F.col("digest").eqNullSafe(F.lag("digest").over(along)))
             .where(~F.col("unchanged"))
             .withColumn("message_no", sent_before + count_so_far(F.col("message_no").isNull(), along))
         )
-        messages = states.join(sent, "polled_at").withColumn("message_type", F.lit(state.TRAFFIC_UPDATE))
-        self.append(messages, epoch.label)
-        self.last_sent.rewrite(lambda _: sent.orderBy(F.desc("message_no")).limit(1), label=epoch.label)
 
 
 class StateWatcher:
@@ -69,8 +75,11 @@ class StateWatcher:
         self.feed.write_epoch(self.store.read().select(polled_at, "state_key", "state_value"), epoch)
 
 
-class StatusChangeFeed(ParquetTable):
-    """Takes batches of window updates with their ``epoch_id``, and appends a row for each road that changes status."""
+class StatusChangeFeed(EpochTable):
+    """Takes window updates, and appends a row for each road whose status an epoch changes.
+
+    A batch is one epoch, unless its rows have an ``epoch_id`` of their own.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "epoch_id bigint, segment_id string, old_status string, new_status string, window_end timestamp"
@@ -85,6 +94,8 @@ class StatusChangeFeed(ParquetTable):
         # The memory moves last, so a repeated batch starts from the same one.
         if self.current.has_applied(epoch.label):
             return
+        if "epoch_id" not in updates.columns:
+            updates = updates.withColumn("epoch_id", F.lit(epoch.number))
         winners = state.newest_windows(updates, keys=("segment_id", "epoch_id"))
         # One row per road and epoch. The remembered status has no epoch, and so sorts first.
         statuses = self.current.read().unionByName(winners, allowMissingColumns=True).fillna({"status": UNKNOWN})

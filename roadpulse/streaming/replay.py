@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +39,10 @@ class Replay:
         if self._folder.exists(f"waiting/delivery={number}"):
             self._folder.move(f"waiting/delivery={number}", f"delivered/{number}")
 
-    def play(self, query: StreamingQuery, numbers: Sequence[int] | None = None) -> None:
-        """Let a running query work off deliveries one by one, by default all that wait, and then stop it."""
+    def play(self, query: StreamingQuery) -> None:
+        """Let a running query work off the waiting deliveries one by one, and then stop it."""
         try:
-            for number in self.waiting() if numbers is None else numbers:
+            for number in self.waiting():
                 self.deliver(number)
                 # The first wait can be ended by a look at the folder that began before the move.
                 query.processAllAvailable()

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.files import Folder
-from roadpulse.session import configure, overriding
+from roadpulse.functions.times import DAY
+from roadpulse.session import cached, configure, overriding
 from roadpulse.sinks.epochs import Epoch
 
 BatchHandler = Callable[[DataFrame, Epoch], object]
 
+# A lateness allowance longer than any two times with four-digit years can be apart.
+NEVER_LATE_SECONDS = 10_001 * 366 * DAY
+_END_OF_TIME_SECONDS = 3 * NEVER_LATE_SECONDS
+
 _FIRST_START = "first_started_at"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
@@ -67,12 +72,9 @@ class StreamRun:
             # Stateful queries switch adaptive execution off, but the work on a finished batch needs it.
             with overriding(session, {"spark.sql.adaptive.enabled": "true"}):
                 # Spark 4.1 cannot cache a batch that claims a sort order. This drops the claim and merges nothing.
-                batch = batch.coalesce(_ANY_NUMBER_OF_PARTITIONS).persist()
-                try:
-                    if batch.count():
-                        handle(batch, Epoch(number, session.sparkContext.getLocalProperty("sql.streaming.queryId")))
-                finally:
-                    batch.unpersist()
+                with cached(batch.coalesce(_ANY_NUMBER_OF_PARTITIONS)) as rows:
+                    if rows.count():
+                        handle(rows, Epoch(number, session.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
         spark = configure(stream.sparkSession)
         writer = stream.writeStream.queryName(self.name).outputMode(output_mode).foreachBatch(on_batch)
@@ -86,11 +88,6 @@ class StreamRun:
             return writer.start(checkpointLocation=self.checkpoint)
 
 
-# Longer than any two times with four-digit years can be apart, and a time more than that beyond them all.
-_NEVER_LATE_SECONDS = 10_001 * 366 * 86_400
-_END_OF_TIME_SECONDS = 3 * _NEVER_LATE_SECONDS
-
-
 class EndOfInput:
     """Lets a stream with a finite input finish: announcing the end closes all that is still open.
 
@@ -108,13 +105,12 @@ class EndOfInput:
         if not self._folder.exists("end"):
             self._folder.write_text("end", "end\n")
 
-    def watermark(self, stream: DataFrame, time: str, lateness_seconds: int | None, **keys: Column) -> DataFrame:
-        """``withWatermark`` that also heeds the end. Without a lateness allowance, nothing is ever late.
+    def watermark(self, stream: DataFrame, time: str, lateness_seconds: int, **keys: Column) -> DataFrame:
+        """``withWatermark`` that also heeds the end.
 
         ``keys`` gives the end event values for join keys, since Spark drops null keys before the watermark.
         """
         end = F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS))
         event = self._spark.readStream.text(self._folder.path).withColumns({time: end, **keys}).drop("value")
-        delay = _NEVER_LATE_SECONDS if lateness_seconds is None else lateness_seconds
-        watched = stream.unionByName(event, allowMissingColumns=True).withWatermark(time, f"{delay} seconds")
-        return watched.where(F.col(time) < end)
+        both = stream.unionByName(event, allowMissingColumns=True)
+        return both.withWatermark(time, f"{lateness_seconds} seconds").where(F.col(time) < end)

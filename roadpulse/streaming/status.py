@@ -13,7 +13,7 @@ from roadpulse.rules import DEFAULT_RULES, StatusRules
 from roadpulse.schemas import WINDOW_KEY
 from roadpulse.session import materialise
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import ParquetTable
+from roadpulse.sinks.table import EpochTable, ParquetTable
 from roadpulse.streaming.runner import EndOfInput
 
 
@@ -31,7 +31,7 @@ def status_without_copies(matched: DataFrame, end: EndOfInput, rules: StatusRule
     return readings.groupBy("segment_id", "window").agg(*speed_and_volume()).select(status_columns(rules))
 
 
-class LatePings(ParquetTable):
+class LatePings(EpochTable):
     """Keeps the matched pings that miss a window, which an aggregation would drop without trace.
 
     It follows the watermark by the same rule as the aggregation, in a table of its own.
@@ -63,19 +63,18 @@ class LatePings(ParquetTable):
         return pings.withColumn("windows_lost", lost).where(F.col("windows_lost") > 0)
 
 
-def live_speeds(matched: DataFrame, interval_seconds: int = 5 * MINUTE, lateness_seconds: int | None = None) -> DataFrame:
-    """Mean plausible speed per road and clock interval. Without a lateness allowance no interval is released."""
-    pings = keep_plausible(matched)
-    if lateness_seconds is not None:
-        pings = pings.withWatermark("event_time", f"{lateness_seconds} seconds")
+def live_speeds(matched: DataFrame, lateness_seconds: int, interval_seconds: int = 5 * MINUTE) -> DataFrame:
+    """Mean plausible speed per road and clock interval, for update mode."""
     return (
-        pings.groupBy("segment_id", F.window("event_time", f"{interval_seconds} seconds"))
+        keep_plausible(matched)
+        .withWatermark("event_time", f"{lateness_seconds} seconds")
+        .groupBy("segment_id", F.window("event_time", f"{interval_seconds} seconds"))
         .agg(F.count("*").alias("pings"), F.avg("speed").alias("live_speed"))
         .select("segment_id", F.col("window.start").alias("window_start"), "pings", "live_speed")
     )
 
 
-class SpeedComparison(ParquetTable):
+class SpeedComparison(EpochTable):
     """Keeps ``live_speeds`` beside the ``usual_speed`` of each road and ``hour_of_day``, partitioned by day."""
 
     def __init__(self, spark: SparkSession, path: str, usual_speeds: DataFrame) -> None:

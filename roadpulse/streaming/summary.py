@@ -9,10 +9,10 @@ from roadpulse import schemas
 from roadpulse.functions.times import day_key
 from roadpulse.operators.history import latest_revisions
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import ParquetTable
+from roadpulse.sinks.table import EpochTable, ParquetTable
 
 
-class HourlySummary(ParquetTable):
+class HourlySummary(EpochTable):
     """Takes revisions in any order and any batches; only each window's latest one counts.
 
     The hours of the roads that a batch touches are summed afresh from the latest revisions. Nothing is
@@ -28,12 +28,14 @@ class HourlySummary(ParquetTable):
         self.windows = ParquetTable(spark, f"{path}/windows", f"{schemas.HISTORY}, yyyymmdd int", ["yyyymmdd"])
 
     def write_epoch(self, revisions: DataFrame, epoch: Epoch) -> None:
-        day, hour = day_key("window_start").alias("yyyymmdd"), F.date_trunc("hour", "window_start").alias("agg_time")
+        day = day_key("window_start").alias("yyyymmdd")
+        hour = F.date_trunc("hour", "window_start").alias("agg_time")
         days = self.partitions_of(revisions.select(day))
-        self.windows.rewrite(
-            lambda stored: latest_revisions(stored.drop("yyyymmdd").unionByName(revisions)).select("*", day), days, epoch.label
-        )
 
+        def revised(stored: DataFrame) -> DataFrame:
+            return latest_revisions(stored.drop("yyyymmdd").unionByName(revisions)).select("*", day)
+
+        self.windows.rewrite(revised, days, epoch.label)
         touched, group = revisions.select(hour, "segment_id").distinct(), ["agg_time", "segment_id"]
         fresh = (
             self.windows.read(days)

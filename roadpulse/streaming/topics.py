@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadpulse import schemas
 from roadpulse.functions.times import MINUTE
 from roadpulse.operators.cleaning import clean, has_vehicle
+from roadpulse.rules import DEFAULT_RULES
 from roadpulse.sinks.epochs import Epoch
 from roadpulse.sinks.table import ParquetTable
 from roadpulse.sources.formats import MessageFormat
@@ -52,7 +53,7 @@ def pair_topics(
     json_pings: DataFrame,
     avro_pings: DataFrame,
     end: EndOfInput,
-    lateness_seconds: int | None,
+    lateness_seconds: int = DEFAULT_RULES.lateness_seconds,
     within_seconds: int = 2 * MINUTE,
 ) -> DataFrame:
     """Each clean JSON ping with the Avro pings of the same vehicle and time that arrived close to it.

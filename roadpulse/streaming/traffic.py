@@ -18,15 +18,15 @@ from roadpulse.sinks.archive import Archive
 from roadpulse.sinks.epochs import Epoch, EpochSink
 from roadpulse.sinks.history import HistoryTable
 from roadpulse.sinks.state import StateStore
-from roadpulse.sinks.table import ParquetTable
+from roadpulse.sinks.table import EpochTable
 from roadpulse.sources.formats import MessageFormat
-from roadpulse.streaming.feeds import SnapshotFeed, StateWatcher
+from roadpulse.streaming.feeds import SnapshotFeed, StateWatcher, StatusChangeFeed
 from roadpulse.streaming.runner import StreamRun
 
 DEFAULT_TRIGGER_SECONDS = 90
 
 
-class BatchMetrics(ParquetTable):
+class BatchMetrics(EpochTable):
     """One row per batch: how many windows and roads it updated."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -49,6 +49,7 @@ class TrafficStores:
         self.archive = Archive(spark, f"{root}/archive", f"{root}/quarantine")
         self.metrics = BatchMetrics(spark, f"{root}/metrics")
         self.snapshots = StateWatcher(self.state, SnapshotFeed(spark, f"{root}/snapshots"))
+        self.changes = StatusChangeFeed(spark, f"{root}/changes")
 
     def sinks(self, *, archive: bool = True) -> list[EpochSink]:
         """State comes first, because dashboards are waiting for it."""

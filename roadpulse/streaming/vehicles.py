@@ -10,14 +10,14 @@ from roadpulse.operators.cleaning import has_vehicle, keep_on_globe
 from roadpulse.operators.matching import RoadIndex
 from roadpulse.operators.tracks import TRIP_GAP_SECONDS
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import ParquetTable
+from roadpulse.sinks.table import EpochTable
 from roadpulse.streaming.runner import EndOfInput
 
 SESSION = "vehicle_id string, session_start timestamp, last_ping timestamp, pings bigint, avg_speed double"
 
 
 def sessions(
-    pings: DataFrame, end: EndOfInput, lateness_seconds: int | None, gap_seconds: int = TRIP_GAP_SECONDS
+    pings: DataFrame, end: EndOfInput, lateness_seconds: int, gap_seconds: int = TRIP_GAP_SECONDS
 ) -> DataFrame:
     """Each spell in which a vehicle's pings are at most the gap apart, once it is over; for append mode."""
     return (
@@ -40,7 +40,7 @@ def latest_pings(pings: DataFrame) -> DataFrame:
     return usable.groupBy("vehicle_id").agg(newest.alias("ping")).select("vehicle_id", "ping.*").drop("received_at")
 
 
-class VehiclePositions(ParquetTable):
+class VehiclePositions(EpochTable):
     """Keeps ``latest_pings`` with their roads. Only one ping per vehicle and batch is matched."""
 
     def __init__(self, spark: SparkSession, path: str, roads: RoadIndex) -> None:

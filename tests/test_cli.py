@@ -23,12 +23,13 @@ def test_from_publishing_to_expiry(spark, tmp_path, command, capsys):
     roads, stores = "--segments @/road_segments.parquet", "--stores @/stores"
     for _ in range(2):
         command("publish-pings --pings @/pings.parquet --topic @/topic")
-        command(f"avro-job --topic @/topic {roads} {stores} --checkpoints @/checkpoints --once --metrics")
+        command(f"avro-job --topic @/topic {roads} {stores} --checkpoints @/checkpoints --once --metrics --changes")
     command(f"compact-archive {stores}")
     command(f"board {stores} {roads}")
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("rejected 1 pings", "compacted 2 hours", "High Street", "red"))
     assert stored("stores/metrics", "epoch_id", "row_count") == [(0, 3), (1, 3)]
+    assert stored("stores/changes/feed", "epoch_id", "old_status", "new_status") == [(0, "unknown", "congested")]
 
     command(f"summary {stores} --start 2025-01-01 --end 2025-01-02 --level day --latest-only --output @/summary")
     assert stored("summary", "status", "total_vehicles") == [("congested", 2), ("slow", 4)]
@@ -56,6 +57,22 @@ def test_the_json_job_starts_at_the_end_and_keeps_no_archive(spark, tmp_path, co
     assert "2025-01-01 00:01:00" in capsys.readouterr().out
 
 
+def test_further_jobs_on_a_topic(spark, tmp_path, command):
+    def stored(name, *columns):
+        return rows_of(spark.read.parquet(f"{tmp_path}/stores/{name}"), *columns)
+
+    twin = json_record("v", at(10).isoformat(), 1.0, 2.0, 61.0)
+    table(spark, [(None, twin, 0, 0, at(0))], schemas.MESSAGE).write.parquet(f"{tmp_path}/json")
+    command("publish-pings --pings @/pings.parquet --topic @/topic")
+    roads = "--segments @/road_segments.parquet"
+    for job in (f"live-view positions {roads}", f"live-view speeds {roads}", "land", "reconcile-topics --json-topic @/json"):
+        command(f"{job} --topic @/topic --stores @/stores --checkpoints @/checkpoints --once")
+    assert stored("positions", "event_time", "segment_id") == [(at(40), "a")]
+    assert stored("speeds", "live_speed", "usual_speed") == [(60.0, None)]
+    assert stored("landed/pings", "speed") == [(0.0,), (60.0,)]
+    assert stored("topic_pairs/pairs", "event_time", "same_reading") == [(at(10), False)]
+
+
 def test_an_unreadable_schema_file_stops_the_start(tmp_path, command):
     with pytest.raises(OSError):
         command("avro-job --topic @/topic --segments @/roads --stores @/stores --checkpoints @/checkpoints --schema-file @/none")
@@ -68,5 +85,5 @@ def test_the_main_jobs_defaults():
 
 
 def test_a_plan_by_name(spark, tmp_path, command):
-    command('run match_pings --data @ --output @/matches --parameters {"radius_km":1}')
+    command('plan match_pings --data @ --output @/matches --parameters {"radius_km":1}')
     assert_same_table(spark.read.parquet(f"{tmp_path}/matches").toArrow(), defined_result("match_pings", str(tmp_path)))

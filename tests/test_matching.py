@@ -8,7 +8,7 @@ from roadpulse import schemas
 from roadpulse.operators.matching import RoadIndex, neighbours
 from roadpulse.operators.polylines import match_to_course
 from roadpulse.operators.sequence_matching import match_trips
-from roadpulse.sinks.table import LogTable
+from roadpulse.sinks.table import EpochTable
 from roadpulse.streaming.runner import StreamRun
 from tests.made_up import INF, NAN, at, great_circle_km, near, rows_of, table
 
@@ -57,7 +57,7 @@ def test_a_stream_matches_by_shuffle_when_the_index_is_too_large(spark, tmp_path
     roads, points = scattered(seed=3)
     table(spark, points, POINT).write.parquet(f"{tmp_path}/in")
     index = RoadIndex(table(spark, roads, schemas.SEGMENT), broadcast_limit_bytes=0)
-    log = LogTable(spark, f"{tmp_path}/out", "n int, segment_id string")
+    log = EpochTable(spark, f"{tmp_path}/out", "n int, segment_id string")
     stream = index.match(spark.readStream.schema(POINT).parquet(f"{tmp_path}/in"))
     StreamRun("matching", str(tmp_path)).start(stream, log.write_epoch).awaitTermination()
     assert rows_of(log.read()) == by_trying_all(roads, points)

@@ -10,11 +10,11 @@ from roadpulse import schemas
 from roadpulse.operators.matching import RoadIndex
 from roadpulse.plans.streams import stream_rate_limited_catch_up
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import LogTable
+from roadpulse.sinks.table import EpochTable
 from roadpulse.sources.formats import AvroFormat
-from roadpulse.sources.replay import Replay, replay_capped
 from roadpulse.streaming import alerts, feeds, status, summary, topics, vehicles
-from roadpulse.streaming.runner import EndOfInput, StreamRun
+from roadpulse.streaming.replay import Replay, replay_capped
+from roadpulse.streaming.runner import NEVER_LATE_SECONDS, EndOfInput, StreamRun
 from roadpulse.streaming.traffic import TrafficStores, live_status, start_traffic_job
 from tests.made_up import FRAME, NAN, at, avro_record, rows_of, table, window
 
@@ -123,7 +123,7 @@ def test_a_batch_cut_off_between_stores_is_completed_on_restart(spark, tmp_path,
 
 
 def test_closed_windows_are_written_once(spark, tmp_path, inbox, run):
-    log, written = LogTable(spark, f"{tmp_path}/log", schemas.STATUS), []
+    log, written = EpochTable(spark, f"{tmp_path}/log", schemas.STATUS), []
     for batch in ([ping(10), ping(149)], [ping(20), ping(150)], [ping(15), ping(180)]):
         inbox.put(*batch)
         run.start(live_status(inbox.stream), log.write_epoch).awaitTermination()
@@ -132,7 +132,7 @@ def test_closed_windows_are_written_once(spark, tmp_path, inbox, run):
 
 
 def test_copies_count_once_across_batches(spark, tmp_path, inbox, run, end):
-    log = LogTable(spark, f"{tmp_path}/log", schemas.STATUS)
+    log = EpochTable(spark, f"{tmp_path}/log", schemas.STATUS)
     for batch in ([ping(10, 0.0), ping(10, 0.0), ping(140, NAN)], [ping(10, -0.0), ping(10, 30.0), ping(140, NAN)], []):
         inbox.put(*batch) if batch else end.announce()
         run.start(status.status_without_copies(inbox.stream, end), log.write_epoch).awaitTermination()
@@ -152,7 +152,7 @@ def test_live_speeds_are_revised_in_place(spark, tmp_path, inbox, run):
     speeds = status.SpeedComparison(spark, f"{tmp_path}/speeds", usual)
     for batch in ([ping(0, 10.0), ping(-1, 50.0)], [ping(299, 30.0), ping(5, 0.0)]):
         inbox.put(*batch)
-        run.start(status.live_speeds(inbox.stream), speeds.write_epoch, "update").awaitTermination()
+        run.start(status.live_speeds(inbox.stream, 120), speeds.write_epoch, "update").awaitTermination()
     assert rows_of(speeds.read(), "window_start", "pings", "speed_ratio") == [(at(-300), 1, None), (at(0), 2, 0.5)]
 
 
@@ -173,10 +173,10 @@ def test_alerts_do_not_depend_on_batches(spark, tmp_path, minutes_per_batch):
 
 
 def test_a_delayed_ping_joins_two_sessions(spark, tmp_path, inbox, run, end):
-    log = LogTable(spark, f"{tmp_path}/log", vehicles.SESSION)
+    log = EpochTable(spark, f"{tmp_path}/log", vehicles.SESSION)
     for batch in ([ping(0), ping(600, 20.0), ping(900.000001, NAN)], [ping(300, NAN), ping(-(10**8))], []):
         inbox.put(*batch) if batch else end.announce()
-        run.start(vehicles.sessions(inbox.stream, end, lateness_seconds=None), log.write_epoch).awaitTermination()
+        run.start(vehicles.sessions(inbox.stream, end, NEVER_LATE_SECONDS), log.write_epoch).awaitTermination()
     assert rows_of(log.read(), "last_ping", "pings", "avg_speed") == [(at(-(10**8)), 1, 10.0), (at(600), 3, 15.0), (at(900.000001), 1, None)]
 
 
@@ -189,7 +189,7 @@ def test_a_late_ping_never_moves_a_vehicle_back(spark, tmp_path, inbox, run, roa
 
 
 def test_topics_pair_across_batches_and_release_what_is_settled(spark, tmp_path, inbox, run, end):
-    avro, log = Inbox(spark, tmp_path / "avro"), LogTable(spark, f"{tmp_path}/log", topics.PAIR)
+    avro, log = Inbox(spark, tmp_path / "avro"), EpochTable(spark, f"{tmp_path}/log", topics.PAIR)
     batches = [
         ([ping(1, offset=1), ping(2, offset=2)], [ping(9)]),
         ([ping(3, arrival=900, offset=3)], [ping(1, arrival=120, offset=7), ping(2, arrival=121), ping(9, arrival=900)]),
