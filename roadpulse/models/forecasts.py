@@ -46,7 +46,10 @@ def forecast_speed(windows: DataFrame, train_before: datetime | str, ahead_secon
 
 
 def onset_risk(
-    windows: DataFrame, train_before: datetime | str, ahead_seconds: int = 2 * MINUTE, rules: StatusRules = DEFAULT_RULES
+    windows: DataFrame,
+    train_before: datetime | str,
+    ahead_seconds: int = 2 * MINUTE,
+    rules: StatusRules = DEFAULT_RULES,
 ) -> DataFrame:
     """For each held-out window of a moving road, the chance that it is soon congested, by logistic regression."""
     is_moving = F.col("status").isin(CLEAR, SLOW)

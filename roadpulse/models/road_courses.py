@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.times import instant
 from roadpulse.operators.cleaning import has_label, keep_on_globe
 from roadpulse.operators.matching import RoadIndex
-from roadpulse.operators.polylines import KM_PER_DEGREE, pieces_within, road_pieces
+from roadpulse.operators.polylines import pieces_within, road_pieces
 from roadpulse.session import materialise
 
 # Patches are about 550 m long, over which a road is nearly straight.
@@ -45,10 +45,13 @@ def learn_pieces(positions: DataFrame) -> DataFrame:
         lon = F.col("lon") + side * half_length * F.cos(heading) / F.cos(F.radians("lat"))
         return F.struct(lat.alias("lat"), lon.alias("lon"))
 
-    return moments.where(F.col("positions") >= _MIN_POSITIONS).select("segment_id", end(-1).alias("tail"), end(1).alias("head"))
+    supported = moments.where(F.col("positions") >= _MIN_POSITIONS)
+    return supported.select("segment_id", end(-1).alias("tail"), end(1).alias("head"))
 
 
-def match_by_learning(pings: DataFrame, segments: DataFrame, roads: RoadIndex, train_before: datetime | str) -> DataFrame:
+def match_by_learning(
+    pings: DataFrame, segments: DataFrame, roads: RoadIndex, train_before: datetime | str
+) -> DataFrame:
     """The clean pings from a moment on, with ``nearest_segment`` and ``predicted_segment``.
 
     The prediction is the most probable road, given its traffic before that moment and the distance to

@@ -22,13 +22,17 @@ def jams_with_delay(windows: DataFrame, rules: StatusRules = DEFAULT_RULES) -> D
     Free flow is the road's 85th percentile speed, and no less than the limit of congestion.
     """
     windows, speed = materialise(windows), F.col("avg_speed")
-    roads = windows.where(is_plausible(speed)).groupBy("segment_id").agg(F.percentile_approx(speed, 0.85, 1000).alias("fast"))
-    lost = F.when(is_finite(speed), clamp(1 - speed / F.greatest("fast", F.lit(rules.slow_above)), 0.0, 1.0)).otherwise(0.0)
+    fast = F.percentile_approx(speed, 0.85, 1000).alias("fast")
+    roads = windows.where(is_plausible(speed)).groupBy("segment_id").agg(fast)
+    free_flow = F.greatest("fast", F.lit(rules.slow_above))
+    lost = F.when(is_finite(speed), clamp(1 - speed / free_flow, 0.0, 1.0)).otherwise(0.0)
     delay = lost * rules.slide_seconds * F.greatest("vehicle_count", F.lit(0))
     return episodes(windows.join(roads, "segment_id", "left").withColumn("delay_seconds", delay), ["delay_seconds"])
 
 
-def trace_spread(jams: DataFrame, links: DataFrame, segments: DataFrame, max_lag_seconds: int = 15 * MINUTE) -> DataFrame:
+def trace_spread(
+    jams: DataFrame, links: DataFrame, segments: DataFrame, max_lag_seconds: int = 15 * MINUTE
+) -> DataFrame:
     """Each jam of a listed road with the jam that it spread from, if any, and the jam at the root of that chain.
 
     A jam can spread to a road that vehicles drive to or from, while it lasts and within the lag after its

@@ -84,17 +84,17 @@ def status_timeline(
         .groupBy("segment_id", "step")
         .agg(F.max_by(status, F.struct("window_end", "window_start")).alias("shown"))
         .join(segments, "segment_id", "semi")
-        .select("step", "shown", F.lag("shown", 1, UNKNOWN).over(Window.partitionBy("segment_id").orderBy("step")))
-        .toDF("step", "shown", "before")
+        .withColumn("before", F.lag("shown", 1, UNKNOWN).over(Window.partitionBy("segment_id").orderBy("step")))
     )
     all_unknown = segments.select(F.lit(0).cast("long").alias("step"), F.lit(UNKNOWN).alias("shown"))
     every_step = windows.sparkSession.range(steps).toDF("step")
     names = (*STATUSES, UNKNOWN)
+    gains = [(F.count_if(F.col("shown") == name) - F.count_if(F.col("before") == name)).alias(name) for name in names]
     net = (
         changes.unionByName(all_unknown, allowMissingColumns=True)
         .unionByName(every_step, allowMissingColumns=True)
         .groupBy("step")
-        .agg(*((F.count_if(F.col("shown") == name) - F.count_if(F.col("before") == name)).alias(name) for name in names))
+        .agg(*gains)
     )
     so_far = up_to_here(Window.orderBy("step"))
     return net.select(

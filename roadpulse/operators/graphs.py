@@ -71,7 +71,8 @@ def _label_block(edges: pa.RecordBatch) -> pa.RecordBatch:
         while (root != root[root]).any():
             root = root[root]
     offsets = np.arange(0, nodes.size + 1, nodes.shape[1], dtype=np.int32)
-    return pa.record_batch([pa.ListArray.from_arrays(offsets, x.ravel()) for x in (nodes, nodes[root])], ["node", "label"])
+    columns = [pa.ListArray.from_arrays(offsets, values.ravel()) for values in (nodes, nodes[root])]
+    return pa.record_batch(columns, ["node", "label"])
 
 
 def cheapest_routes(links: DataFrame, budget: int) -> DataFrame:
@@ -139,7 +140,8 @@ def spread_in_waves(seeds: DataFrame, links: DataFrame) -> DataFrame:
     filled = front = materialise(seeds.select("node", "value", F.lit(0).alias("wave")))
     for wave in count(1):
         offers = front.join(links, "node").groupBy(F.col("target").alias("node")).agg(F.avg("value").alias("value"))
-        front, size = materialise_and_measure(offers.join(filled, "node", "anti").withColumn("wave", F.lit(wave)), F.count("*"))
+        reached = offers.join(filled, "node", "anti").withColumn("wave", F.lit(wave))
+        front, size = materialise_and_measure(reached, F.count("*"))
         if not size:
             return filled
         filled = filled.unionByName(front)

@@ -76,7 +76,7 @@ def _is_regular(every_seconds: int, rules: StatusRules) -> Column:
 
 
 def weighted_rollup(windows: DataFrame, rules: StatusRules = DEFAULT_RULES) -> DataFrame:
-    """Hourly, daily and monthly totals of measured windows. Only back-to-back windows count, so no ping counts twice."""
+    """Hourly, daily and monthly totals of back-to-back measured windows, so that no ping counts twice."""
     hours = (
         windows.where(_is_regular(rules.window_seconds, rules))
         .groupBy("segment_id", F.date_trunc("hour", "window_start").alias("hour_start"))

@@ -90,7 +90,8 @@ class RoadIndex:
             edge_km /= SPLIT_PARTS
             in_crowded = distinct_sites(copies.join(cells.where(is_crowded), [*grid.CELL], "semi"))
             parts = grid.split_cells(in_crowded, SPLIT_PARTS, radius_km, edge_km)
-            leaders = parts.groupBy(*grid.CELL).agg(F.min_by(F.struct(*grid.AXES), _from_centre(edge_km)).alias("leader"))
+            leader = F.min_by(F.struct(*grid.AXES), _from_centre(edge_km))
+            leaders = parts.groupBy(*grid.CELL).agg(leader.alias("leader"))
             copies = materialise(parts.join(leaders, [*grid.CELL]).where(_can_beat_leader(edge_km)).drop("leader"))
 
     def match(self, pings: DataFrame) -> DataFrame:
@@ -113,7 +114,8 @@ class RoadIndex:
             rows = layer.look_up(rows)
 
         def away(road: str) -> str:
-            return haversine_sql("latitude", "longitude", f"{road}.lat", f"{road}.lon", f"cos_latitude * {road}.cos_lat")
+            cosines = f"cos_latitude * {road}.cos_lat"
+            return haversine_sql("latitude", "longitude", f"{road}.lat", f"{road}.lon", cosines)
 
         unrolled = ", ".join(away(f"get(candidates, {i})") for i in range(_UNROLLED))
         aways = f"if(size(candidates) <= {_UNROLLED}, array({unrolled}), transform(candidates, road -> {away('road')}))"

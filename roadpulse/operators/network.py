@@ -51,7 +51,11 @@ def jam_clusters(jams: DataFrame, segments: DataFrame, within_km: float = 2 * DE
         )
     )
     starting = by_starting_period(located).select(
-        "period", F.col("node").alias("b"), "episode_start", F.col("lat").alias("latitude"), F.col("lon").alias("longitude")
+        "period",
+        F.col("node").alias("b"),
+        "episode_start",
+        F.col("lat").alias("latitude"),
+        F.col("lon").alias("longitude"),
     )
     running = by_running_period(located).select("period", F.col("node").alias("a"), "episode_end", "lat", "lon")
     edges = grid.join_within(starting, running, within_km, ["period"]).where(
@@ -87,7 +91,9 @@ def local_links(volumes: DataFrame, segments: DataFrame, max_km: float = 3.0) ->
 def reach(flows: DataFrame, budget_seconds: int = 5 * MINUTE, min_vehicles: int = 2) -> DataFrame:
     """The roads within a travel time of each road, over links that several vehicles have driven."""
     links = flows.where(F.col("vehicles") >= min_vehicles).select(
-        F.col("from_segment").alias("source"), F.col("to_segment").alias("target"), F.ceil("median_seconds").alias("cost")
+        F.col("from_segment").alias("source"),
+        F.col("to_segment").alias("target"),
+        F.ceil("median_seconds").alias("cost"),
     )
     return graphs.cheapest_routes(links, budget_seconds).withColumnRenamed("cost", "seconds")
 

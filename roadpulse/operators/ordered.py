@@ -116,13 +116,14 @@ def with_session_number(rows: DataFrame, keys: Sequence[str], time: str, gap_sec
     return rows.join(sessions.hint("shuffle_hash"), [*keys, SLICE])
 
 
-def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, label: str, columns: Sequence[str] = ()) -> DataFrame:
+def collapse_runs(
+    rows: DataFrame, keys: Sequence[str], time: str, label: str, columns: Sequence[str] = ()
+) -> DataFrame:
     """One row per longest run of a key's successive rows that share a label.
 
-    Times must be unique within a key, and labels not null.
-    Besides the keys and the label, a run has ``first`` (a struct of the time, the label and
-    ``columns`` in its first row), ``last_time``, ``row_count`` and ``following``, which is the
-    ``first`` of the key's next run.
+    Times must be unique within a key, and labels not null. Besides the keys and the label, a run has
+    ``first`` (a struct of the time, the label and ``columns`` in its first row), ``last_time``,
+    ``row_count`` and ``following``, which is the ``first`` of the key's next run.
     """
     single_rows = rows.select(
         *keys,

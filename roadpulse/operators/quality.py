@@ -19,6 +19,8 @@ from roadpulse.schemas import READING_COLUMNS
 from roadpulse.session import materialise
 from roadpulse.sources.formats import MessageFormat
 
+OUTCOMES = ("bad_time", "missing_field", "unmatched", "matched")
+
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
@@ -26,9 +28,8 @@ def _named(columns: Mapping[str, Column]) -> list[Column]:
 
 def triage(messages: DataFrame, wire_format: MessageFormat) -> DataFrame:
     """Every message with its normalised ping and ``reason``, which is null if the ping is clean."""
-    reason = (
-        F.when(F.zeroifnull(F.length("msg_value")) == 0, "empty").when(~F.col("decoded"), "undecodable").otherwise(fault())
-    )
+    is_empty = F.zeroifnull(F.length("msg_value")) == 0
+    reason = F.when(is_empty, "empty").when(~F.col("decoded"), "undecodable").otherwise(fault())
     return normalise(wire_format.try_decode(messages)).withColumn("reason", reason).drop("decoded")
 
 
@@ -44,7 +45,7 @@ def hourly_account(pings: DataFrame, roads: RoadIndex) -> DataFrame:
     outcome = F.coalesce(fault(), F.when(F.col("distance_km").isNull(), "unmatched").otherwise("matched"))
     counts = {
         "received": F.count("*"),
-        **{name: F.count_if(F.col("outcome") == name) for name in ("bad_time", "missing_field", "unmatched", "matched")},
+        **{name: F.count_if(F.col("outcome") == name) for name in OUTCOMES},
         "implausible_speed": F.count_if((F.col("outcome") == "matched") & ~is_plausible(F.col("speed"))),
         "no_vehicle": F.count_if(~has_vehicle()),
     }
@@ -105,7 +106,8 @@ def radius_sweep(pings: DataFrame, segments: DataFrame, radii_m: Sequence[int])
 def lateness_sweep(matched: DataFrame, delays_seconds: Sequence[int]) -> DataFrame:
     """How many pings trail the newest ping received before them by more than each allowance."""
     times = materialise(matched.select("received_at", "event_time"))
-    arrivals = slice_by_time(times.groupBy("received_at").agg(F.max("event_time").alias("newest")), "received_at", MINUTE)
+    arrivals = times.groupBy("received_at").agg(F.max("event_time").alias("newest"))
+    arrivals = slice_by_time(arrivals, "received_at", MINUTE)
     fronts = with_running(arrivals, [], ["received_at"], F.max, "newest", F.greatest, "front")
 
     def counts(delay: int) -> Column:
@@ -170,7 +172,8 @@ def coverage(history: DataFrame, segments: DataFrame) -> DataFrame:
 def with_published_status(matched: DataFrame, history: DataFrame) -> DataFrame:
     """Add the status last stored for each ping's road by the ping's time, and how old it was."""
     publications = newest_windows(history, keys=("segment_id", "processing_time")).drop("window_end", "vehicle_count")
-    looked_up = join_as_of(materialise(matched), publications, "segment_id", "event_time", "processing_time", 10 * MINUTE)
+    pings = materialise(matched)
+    looked_up = join_as_of(pings, publications, "segment_id", "event_time", "processing_time", 10 * MINUTE)
     return looked_up.select(
         *matched.columns,
         F.col("version.status").alias("published_status"),

@@ -35,7 +35,12 @@ def distinct_vehicles(matched: DataFrame, segments: DataFrame) -> DataFrame:
     )
     roads = merged(hours, F.col("area"))
     districts = merged(roads.join(segments, F.col("area") == F.col("segment_id"), "left"), or_unknown("district"))
-    levels = {"segment_hour": hours, "segment": roads, "district": districts, "network": merged(districts, F.lit("all"))}
+    levels = {
+        "segment_hour": hours,
+        "segment": roads,
+        "district": districts,
+        "network": merged(districts, F.lit("all")),
+    }
     named = (sketches.withColumn("level", F.lit(level)) for level, sketches in levels.items())
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named).select(
         "level", "area", "hour_start", "pings", F.hll_sketch_estimate("sketch").alias("vehicles")

@@ -127,9 +127,11 @@ def fill_gaps(windows: DataFrame, max_gap_seconds: int = 5 * MINUTE, rules: Stat
     gap = seconds_between("previous.window_start", "window_start").cast("long")
     reach_back = F.when(gap <= max_gap_seconds, gap - rules.slide_seconds).otherwise(0)
     back, speed = F.col("seconds_back"), F.col("avg_speed")
-    return linked.withColumn("seconds_back", F.explode(F.sequence(F.lit(0), reach_back, F.lit(rules.slide_seconds)))).select(
+    steps_back = F.sequence(F.lit(0), reach_back, F.lit(rules.slide_seconds))
+    interpolated = speed + (F.col("previous.avg_speed") - speed) * back / gap
+    return linked.withColumn("seconds_back", F.explode(steps_back)).select(
         "segment_id",
         plus_seconds("window_start", -back).alias("window_start"),
-        F.when(back > 0, speed + (F.col("previous.avg_speed") - speed) * back / gap).otherwise(speed).alias("avg_speed"),
+        F.when(back > 0, interpolated).otherwise(speed).alias("avg_speed"),
         (back > 0).alias("filled"),
     )

@@ -96,9 +96,8 @@ def with_trip_number(points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) ->
 def stops(points: DataFrame, roads: RoadIndex, min_seconds: int = MINUTE) -> DataFrame:
     """Where and for how long vehicles stood still, matched to a road by each stop's first point."""
     standing = (F.col("speed") >= 0) & (F.col("speed") < STANDING_BELOW)
-    runs = collapse_runs(
-        with_trip_number(points).withColumn("standing", standing), TRIP, "event_time", "standing", ["latitude", "longitude"]
-    )
+    marked = with_trip_number(points).withColumn("standing", standing)
+    runs = collapse_runs(marked, TRIP, "event_time", "standing", ["latitude", "longitude"])
     still = runs.where("standing").select(
         "vehicle_id",
         F.col("first.event_time").alias("stop_start"),

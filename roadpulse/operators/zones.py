@@ -63,11 +63,9 @@ def traffic_zones(links: DataFrame, segments: DataFrame, resolution: float = 1.0
     ``internal_share`` is the part of them that also ends there.
     """
     links = materialise(links.select("from_segment", "to_segment", "moves").toDF("a", "b", "weight"))
-    members = materialise(
-        segments.join(communities(links, resolution).withColumnRenamed("node", "segment_id"), "segment_id", "left").select(
-            "segment_id", "district", "ord", F.coalesce("community", "segment_id").alias("community")
-        )
-    )
+    found = communities(links, resolution).withColumnRenamed("node", "segment_id")
+    roads = segments.select("segment_id", "district", "ord").join(found, "segment_id", "left")
+    members = materialise(roads.withColumn("community", F.coalesce("community", "segment_id")))
     labels = members.select("segment_id", "community")
     inside = F.when(F.col("community") == F.col("reached"), F.col("weight")).otherwise(0)
     driving = (
@@ -76,7 +74,9 @@ def traffic_zones(links: DataFrame, segments: DataFrame, resolution: float = 1.0
         .groupBy("community")
         .agg(F.sum("weight").alias("zone_moves"), (F.sum(inside) / F.sum("weight")).alias("internal_share"))
     )
-    zones = members.groupBy("community").agg(F.min_by("segment_id", "ord").alias("zone_id"), F.count("*").alias("zone_segments"))
+    zones = members.groupBy("community").agg(
+        F.min_by("segment_id", "ord").alias("zone_id"), F.count("*").alias("zone_segments")
+    )
     return members.join(zones.join(driving, "community", "left").fillna({"zone_moves": 0}), "community").select(
         "segment_id", "district", "zone_id", "zone_segments", "zone_moves", "internal_share"
     )

@@ -4,7 +4,8 @@ with_time AS (
     SELECT * EXCLUDE (rest), substr(stamp.rest, 49) AS rest FROM (SELECT *, ${avro_string} AS stamp FROM with_vehicle)
 ),
 whole AS MATERIALIZED (SELECT * FROM (SELECT *, ${avro_string} AS road FROM with_time) WHERE road IS NOT NULL)
-SELECT msg_partition, msg_offset, decode(unhex(vehicle.text)) AS vehicle_id, decode(unhex(stamp.text)) AS timestamp_text,
+SELECT msg_partition, msg_offset, decode(unhex(vehicle.text)) AS vehicle_id,
+    decode(unhex(stamp.text)) AS timestamp_text,
     numbers[1] AS latitude, numbers[2] AS longitude, numbers[3] AS speed, decode(unhex(road.text)) AS segment_id_actual,
     received_at
 FROM (

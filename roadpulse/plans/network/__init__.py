@@ -53,7 +53,9 @@ def unmapped_road_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.unmapped_clusters(inputs.roads.match(inputs.clean_pings))
 
 
-def fill_state_from_neighbours(spark: SparkSession, data_dir: str, *, fresh_since: str = "2024-12-31T23:52") -> DataFrame:
+def fill_state_from_neighbours(
+    spark: SparkSession, data_dir: str, *, fresh_since: str = "2024-12-31T23:52"
+) -> DataFrame:
     """The speed of roads without a fresh state, estimated from nearby roads that have one."""
     inputs = Inputs(spark, data_dir)
     return network.estimate_from_neighbours(inputs.segments, inputs.states, fresh_since)

@@ -1,6 +1,7 @@
 WITH RECURSIVE dense AS MATERIALIZED (
     SELECT {
-        'cell_lat': try_cast(floor(latitude * 1000) AS INTEGER), 'cell_lon': try_cast(floor(longitude * 1000) AS INTEGER)
+        'cell_lat': try_cast(floor(latitude * 1000) AS INTEGER),
+            'cell_lon': try_cast(floor(longitude * 1000) AS INTEGER)
     } AS cell, count(*) AS inside, sum(latitude) AS lat_sum, sum(longitude) AS lon_sum
     FROM ${pings_with_roads}
     WHERE distance_km IS NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180

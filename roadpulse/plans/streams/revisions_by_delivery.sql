@@ -4,7 +4,8 @@ WITH added AS (
     WHERE NOT is_lost
     GROUP BY ALL
 )
-SELECT delivery, segment_id, window_start, window_end, mean::FLOAT AS avg_speed, vehicle_count, ${status_of_mean} AS status
+SELECT delivery, segment_id, window_start, window_end, mean::FLOAT AS avg_speed, vehicle_count,
+    ${status_of_mean} AS status
 FROM (
     SELECT *, (sum(counted) OVER so_far)::INTEGER AS vehicle_count, sum(speed_sum) OVER so_far / vehicle_count AS mean
     FROM added

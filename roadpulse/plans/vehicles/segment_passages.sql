@@ -10,6 +10,7 @@ runs AS (
     FROM numbered
     GROUP BY vehicle_id, trip_no, segment_id, run
 )
-SELECT *, lead(segment_id) OVER trip AS next_segment_id, epoch(lead(entered_at) OVER trip - entered_at) AS travel_seconds
+SELECT *, lead(segment_id) OVER trip AS next_segment_id,
+    epoch(lead(entered_at) OVER trip - entered_at) AS travel_seconds
 FROM runs
 WINDOW trip AS (PARTITION BY vehicle_id, trip_no ORDER BY entered_at)

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (starts_trip OR speed < 0 OR speed >= 3) OVER (PARTITION BY vehicle_id ORDER BY event_time)
+    SELECT *, count(*) FILTER (starts_trip OR speed < 0 OR speed >= 3)
+        OVER (PARTITION BY vehicle_id ORDER BY event_time)
         AS run
     FROM ${trip_points_with_roads}
 )

@@ -4,7 +4,8 @@ WITH points AS (
     WHERE vehicle_id <> '' AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND isfinite(speed)
     QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_time ORDER BY latitude, longitude, speed) = 1
 )
-SELECT * EXCLUDE (lat, lon), ${great_circle_km} AS step_km, coalesce(step_km / gap_seconds * 3600 >= 150, false) AS is_jump
+SELECT * EXCLUDE (lat, lon), ${great_circle_km} AS step_km,
+    coalesce(step_km / gap_seconds * 3600 >= 150, false) AS is_jump
 FROM (
     SELECT *, epoch(event_time - lag(event_time) OVER along) AS gap_seconds, lag(latitude) OVER along AS lat,
         lag(longitude) OVER along AS lon

@@ -59,7 +59,9 @@ class HistoryTable(EpochTable):
         """The months that a range touches. A filter on window times alone would prune no folder."""
         return self.read().where(F.col("yyyymm").between(month_key(instant(start)), month_key(instant(end))))
 
-    def backfill(self, windows: DataFrame, start: datetime | str, end: datetime | str, now: datetime | None = None) -> None:
+    def backfill(
+        self, windows: DataFrame, start: datetime | str, end: datetime | str, now: datetime | None = None
+    ) -> None:
         """Replace all rows that start in the half-open range by the given windows that do."""
         self.recover()
         in_range = starts_in(start, end)

@@ -19,6 +19,7 @@ class TriagedMessages:
         """Fill both tables from messages with a ``topic`` and a ``reason``, which is null for a clean ping."""
         is_bad = F.col("reason").isNotNull()
         # Messages are decoded once for both tables, and only the bad ones keep their bytes.
-        rows = materialise(triaged.withColumns({name: F.when(is_bad, F.col(name)) for name in ("msg_key", "msg_value")}))
+        raw = {name: F.when(is_bad, F.col(name)) for name in ("msg_key", "msg_value")}
+        rows = materialise(triaged.withColumns(raw))
         self.quarantine.rewrite(lambda _: rows.where(is_bad))
         self.pings.rewrite(lambda _: rows.where(~is_bad))

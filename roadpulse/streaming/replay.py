@@ -28,7 +28,8 @@ class Replay:
 
     def waiting(self) -> list[int]:
         """The numbers of the deliveries still to be made, in order."""
-        return sorted({int(file.split("/")[1].removeprefix("delivery=")) for file in self._folder.data_files("waiting")})
+        folders = {file.split("/")[1] for file in self._folder.data_files("waiting")}
+        return sorted(int(folder.removeprefix("delivery=")) for folder in folders)
 
     def stream(self) -> DataFrame:
         reader = self._rows.sparkSession.readStream.schema(self._rows.drop("delivery").schema)

@@ -23,9 +23,11 @@ def status_without_copies(matched: DataFrame, end: EndOfInput, rules: StatusRule
     A reading is remembered exactly as long as a window of it is open. Grouping, unlike
     ``dropDuplicates``, folds copies before the shuffle, so a producer stuck in a loop overloads no task.
     """
+    # The time goes in as a number, so that the window alone decides when state is released.
+    reading = ("vehicle_id", F.unix_micros("event_time"), "latitude", "longitude", "speed")
     readings = (
         end.watermark(matched, "event_time", rules.lateness_seconds)
-        .groupBy("segment_id", sliding_window(rules), F.unix_micros("event_time"), "vehicle_id", "latitude", "longitude", "speed")
+        .groupBy("segment_id", sliding_window(rules), *reading)
         .count()
     )
     return readings.groupBy("segment_id", "window").agg(*speed_and_volume()).select(status_columns(rules))
@@ -58,7 +60,8 @@ class LatePings(EpochTable):
 
     def _late(self, pings: DataFrame) -> DataFrame:
         last_start = period_start("event_time", self.rules.slide_seconds)
-        ends = (plus_seconds(last_start, ahead) for ahead in range(self.rules.window_seconds, 0, -self.rules.slide_seconds))
+        seconds_ahead = range(self.rules.window_seconds, 0, -self.rules.slide_seconds)
+        ends = (plus_seconds(last_start, seconds) for seconds in seconds_ahead)
         lost = sum(((F.col("event_time") < end) & (end <= F.col("watermark"))).cast("int") for end in ends)
         return pings.withColumn("windows_lost", lost).where(F.col("windows_lost") > 0)
 

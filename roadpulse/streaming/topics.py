@@ -32,7 +32,9 @@ class Landing:
     def write_epoch(self, messages: DataFrame, epoch: Epoch) -> None:
         self.pings.append(clean(self.wire_format.decode(messages)), epoch.label)
         consumed = messages.groupBy("msg_partition").agg(
-            F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+            F.count("*").alias("messages"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
         )
         self.batches.append(consumed.withColumn("batch_id", F.lit(epoch.number)), epoch.label)
 
@@ -46,7 +48,8 @@ class Landing:
             F.max("last_offset").alias("last_offset"),
         )
         landed = self.pings.read().groupBy("msg_partition").agg(F.count("*").alias("landed_pings"))
-        return consumed.join(landed, "msg_partition", "left").fillna({"landed_pings": 0}).withColumn("largest_batch", largest)
+        partitions = consumed.join(landed, "msg_partition", "left").fillna({"landed_pings": 0})
+        return partitions.withColumn("largest_batch", largest)
 
 
 def pair_topics(
@@ -84,7 +87,10 @@ def pair_topics(
         .select(
             "json.vehicle_id",
             "json.event_time",
-            *(F.col(f"{name}.msg_{part}").alias(f"{name}_{part}") for name in ("json", "avro") for part in ("partition", "offset")),
+            F.col("json.msg_partition").alias("json_partition"),
+            F.col("json.msg_offset").alias("json_offset"),
+            F.col("avro.msg_partition").alias("avro_partition"),
+            F.col("avro.msg_offset").alias("avro_offset"),
             equal("latitude", "longitude", "speed").alias("same_reading"),
         )
     )

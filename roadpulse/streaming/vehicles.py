@@ -44,8 +44,8 @@ class VehiclePositions(EpochTable):
     """Keeps ``latest_pings`` with their roads. Only one ping per vehicle and batch is matched."""
 
     def __init__(self, spark: SparkSession, path: str, roads: RoadIndex) -> None:
-        schema = "vehicle_id string, event_time timestamp, latitude double, longitude double, speed float, segment_id string"
-        super().__init__(spark, path, schema)
+        reading = "vehicle_id string, event_time timestamp, latitude double, longitude double, speed float"
+        super().__init__(spark, path, f"{reading}, segment_id string")
         self.roads = roads
 
     def write_epoch(self, latest: DataFrame, epoch: Epoch) -> None:

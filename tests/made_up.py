@@ -114,12 +114,18 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             road, pace = roads[6 * town + rng.randrange(3)], rng.choice([0.0, 2.0, 10.0, 20.0, 45.0, 70.0])
             for _ in range(rng.randint(1, 12)):
                 clock += sometimes(rng.choice([7.25, 15, 30]), 0, 300, 300.000001, 900)
-                text = sometimes(at(clock).isoformat(), f"{at(clock + 7200)}+02:00", "2025-02-30", "12:30", "2024", None)
+                text = sometimes(
+                    at(clock).isoformat(), f"{at(clock + 7200)}+02:00", "2025-02-30", "12:30", "2024", None
+                )
                 lat, lon = sometimes(near(rng, *road[2:4], 0.4), near(rng, 10, 10, 0.2), (0.0, 0.0), rate=0.1)
-                lat, lon = sometimes((lat, lon), (NAN, lon), (lat, -INF), (None, lon), (lat, lon + 360), (180 - lat, lon - 180))
+                lat, lon = sometimes(
+                    (lat, lon), (NAN, lon), (lat, -INF), (None, lon), (lat, lon + 360), (180 - lat, lon - 180)
+                )
                 speed = sometimes(pace, NAN, INF, None, -1.0, 150.0, 45.000001)
                 ping = (vehicle, text, lat, lon, speed, sometimes(road[0], None, "", "unlisted"))
-                pings += [(*ping, at(int(clock) + sometimes(1, 100, 121, 700, rate=0.3))) for _ in range(sometimes(1, 2, 5))]
+                pings += [
+                    (*ping, at(int(clock) + sometimes(1, 100, 121, 700, rate=0.3))) for _ in range(sometimes(1, 2, 5))
+                ]
 
     def topic(encode, *corrupt):
         messages, offsets = [], [0, 10**12, 5]
@@ -140,13 +146,19 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             start += sometimes(30, 60, 90, 300, 330)
             for _ in range(rng.randint(1, 3)):
                 speed = sometimes(pace + rng.randrange(-24, 24) / 8, NAN, INF, 20.0, 45.0, 0.0, -3.0, 250.0)
-                row = window(road, sometimes(start, start + 7), speed, sometimes(rng.randint(1, 9), 0), rng.choice([0, 90]))
+                row = window(
+                    road, sometimes(start, start + 7), speed, sometimes(rng.randint(1, 9), 0), rng.choice([0, 90])
+                )
                 end = sometimes(row[2], at(start + 600), row[1])
-                history += [(*row[:2], end, *row[3:5], sometimes(row[5], "Slow", "congested"), row[6])] * sometimes(1, 3)
+                history += [
+                    (*row[:2], end, *row[3:5], sometimes(row[5], "Slow", "congested"), row[6])
+                ] * sometimes(1, 3)
 
     updates = []
     for _ in range(300):
-        row = window(rng.choice(ids), 30 * rng.randint(-12, 4), rng.choice([NAN, 0.0, 20.125, 50.375]), rng.randint(1, 3))
+        row = window(
+            rng.choice(ids), 30 * rng.randint(-12, 4), rng.choice([NAN, 0.0, 20.125, 50.375]), rng.randint(1, 3)
+        )
         update = (rng.choice([3, 4, 9]), row[0], *(sometimes(value or None, None) for value in row[1:6]))
         updates += [update] * sometimes(1, 2)
 

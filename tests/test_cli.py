@@ -11,7 +11,10 @@ from tests.made_up import at, json_record, rows_of, table, write_data_folder
 @pytest.fixture
 def command(spark, tmp_path):
     """Runs a command line in which @ stands for the test's folder, which holds one road and a few pings."""
-    pings = [("v", at(second).isoformat(), 1.0, 2.0, speed, "a", at(0)) for second, speed in ((10, 60.0), (40, 0.0), (50, None))]
+    pings = [
+        ("v", at(second).isoformat(), 1.0, 2.0, speed, "a", at(0))
+        for second, speed in ((10, 60.0), (40, 0.0), (50, None))
+    ]
     write_data_folder(tmp_path, pings=pings, road_segments=[("a", 1, 1.0, 2.0, "High Street", "Town")])
     return lambda line: main([word.replace("@", str(tmp_path)) for word in line.split()])
 
@@ -47,7 +50,9 @@ def test_from_publishing_to_expiry(spark, tmp_path, command, capsys):
 def test_the_json_job_starts_at_the_end_and_keeps_no_archive(spark, tmp_path, command, capsys):
     for speeds in ([70.0], [30.0, 0.0]):
         values = [json_record("v", at(10).isoformat(), 1.0, 2.0, speed) for speed in speeds]
-        table(spark, [(None, value) for value in values], schemas.MESSAGE).write.parquet(f"{tmp_path}/topic", mode="append")
+        table(spark, [(None, value) for value in values], schemas.MESSAGE).write.parquet(
+            f"{tmp_path}/topic", mode="append"
+        )
         command(
             "json-job --topic @/topic --segments @/road_segments.parquet --stores @/stores --checkpoints @/checkpoints"
             " --once --console --plausible-only --slide-seconds 60"
@@ -65,7 +70,9 @@ def test_further_jobs_on_a_topic(spark, tmp_path, command):
     table(spark, [(None, twin, 0, 0, at(0))], schemas.MESSAGE).write.parquet(f"{tmp_path}/json")
     command("publish-pings --pings @/pings.parquet --topic @/topic")
     roads = "--segments @/road_segments.parquet"
-    for job in (f"live-view positions {roads}", f"live-view speeds {roads}", "land", "reconcile-topics --json-topic @/json"):
+    for job in (
+        f"live-view positions {roads}", f"live-view speeds {roads}", "land", "reconcile-topics --json-topic @/json"
+    ):
         command(f"{job} --topic @/topic --stores @/stores --checkpoints @/checkpoints --once")
     assert stored("positions", "event_time", "segment_id") == [(at(40), "a")]
     assert stored("speeds", "live_speed", "usual_speed") == [(60.0, None)]
@@ -74,8 +81,9 @@ def test_further_jobs_on_a_topic(spark, tmp_path, command):
 
 
 def test_an_unreadable_schema_file_stops_the_start(tmp_path, command):
+    job = "avro-job --topic @/topic --segments @/road_segments.parquet --stores @/stores --checkpoints @/checkpoints"
     with pytest.raises(OSError):
-        command("avro-job --topic @/topic --segments @/roads --stores @/stores --checkpoints @/checkpoints --schema-file @/none")
+        command(f"{job} --schema-file @/missing.avsc")
     assert not (tmp_path / "checkpoints").exists()
 
 

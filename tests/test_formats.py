@@ -64,7 +64,9 @@ def test_avro_coding_is_exact_to_the_bit(spark, pings):
 
 
 def test_a_schema_file_may_reorder_and_add_fields(spark, tmp_path):
-    fields = [{"name": "fleet", "type": "string"}] + [{"name": n, "type": t} for n, t in reversed(AvroFormat.from_file().fields)]
+    fields = [{"name": "fleet", "type": "string"}] + [
+        {"name": n, "type": t} for n, t in reversed(AvroFormat.from_file().fields)
+    ]
     (tmp_path / "ping.avsc").write_text(json.dumps({"type": "record", "name": "Ping", "fields": fields}))
     wire_format = AvroFormat.from_file(str(tmp_path / "ping.avsc"))
     assert decoded(spark, wire_format, [FRAME + avro_record("north", *reversed(PING))]) == {0: PING}
@@ -80,12 +82,26 @@ def test_a_bad_schema_file_is_an_error(tmp_path, content):
 
 def test_json_needs_one_whole_object(spark):
     whole = json_record(*PING)
-    bad = [None, b"", b" ", b"null", b"17", b"[" + whole + b"]", whole[:-1], whole + b"x", whole + b"," + whole, b"{'speed': 1}"]
+    bad = [
+        None,
+        b"",
+        b" ",
+        b"null",
+        b"17",
+        b"[" + whole + b"]",
+        whole[:-1],
+        whole + b"x",
+        whole + b"," + whole,
+        b"{'speed': 1}",
+    ]
     assert decoded(spark, JsonFormat(), [whole, *bad]) == {0: PING}
 
 
 def test_an_ill_typed_json_field_costs_only_itself(spark):
-    values = [b"{}", b'{"latitude": [1], "speed": "fast", "longitude": -Infinity, "Timestamp": "x", "vehicle_id": " \\u00e9"}']
+    values = [
+        b"{}",
+        b'{"latitude": [1], "speed": "fast", "longitude": -Infinity, "Timestamp": "x", "vehicle_id": " \\u00e9"}',
+    ]
     assert decoded(spark, JsonFormat(), values) == {0: (None,) * 6, 1: (" é", None, None, -INF, None, None)}
 
 

@@ -11,16 +11,34 @@ from tests.made_up import INF, NAN, table
 
 
 def evaluate(spark, function, kind, values):
-    return [row[0] for row in table(spark, [(value,) for value in values], f"x {kind}").select(function(F.col("x"))).collect()]
+    return [
+        row[0]
+        for row in table(spark, [(value,) for value in values], f"x {kind}").select(function(F.col("x"))).collect()
+    ]
 
 
 def test_status_limits_belong_to_the_lower_class(spark):
-    expected = {None: None, NAN: None, -5.0: "congested", 20.0: "congested", 20.01: "slow", 45.0: "slow", 45.01: "clear", INF: "clear"}
+    expected = {
+        None: None,
+        NAN: None,
+        -5.0: "congested",
+        20.0: "congested",
+        20.01: "slow",
+        45.0: "slow",
+        45.01: "clear",
+        INF: "clear",
+    }
     assert evaluate(spark, status.classify, "double", expected) == list(expected.values())
 
 
 def test_plausible_speeds_lie_strictly_between_the_bounds(spark):
-    assert evaluate(spark, status.is_plausible, "float", [0.0, 0.1, 149.9, 150.0, NAN]) == [False, True, True, False, False]
+    assert evaluate(spark, status.is_plausible, "float", [0.0, 0.1, 149.9, 150.0, NAN]) == [
+        False,
+        True,
+        True,
+        False,
+        False,
+    ]
 
 
 def test_iso_spellings_are_read_to_the_microsecond(spark):
@@ -34,13 +52,26 @@ def test_iso_spellings_are_read_to_the_microsecond(spark):
 
 
 def test_other_texts_are_no_time(spark):
-    texts = [None, "", "x", "2024", "2024-1-1", "12:30:00", "now", "2025-02-30", "2024-01-01T25:00:00", "01/01/2025 00:00:50"]
+    texts = [
+        None,
+        "",
+        "x",
+        "2024",
+        "2024-1-1",
+        "12:30:00",
+        "now",
+        "2025-02-30",
+        "2024-01-01T25:00:00",
+        "01/01/2025 00:00:50",
+    ]
     assert evaluate(spark, times.parse_iso, "string", texts) == [None] * len(texts)
 
 
 def test_periods_before_1970_start_earlier_not_later(spark):
     moment = datetime(1969, 12, 31, 23, 59, 59, 500000)
-    assert evaluate(spark, lambda x: times.period_start(x, 30), "timestamp", [moment]) == [datetime(1969, 12, 31, 23, 59, 30)]
+    assert evaluate(spark, lambda x: times.period_start(x, 30), "timestamp", [moment]) == [
+        datetime(1969, 12, 31, 23, 59, 30)
+    ]
     assert evaluate(spark, lambda x: times.period_number(x, 30), "timestamp", [moment]) == [-1]
 
 
@@ -57,7 +88,17 @@ def test_distances(spark):
 
 def test_json_is_exactly_one_value(spark):
     # The broken texts are made up for the test.
-    expected = {"{}": True, " 17 ": True, "null": True, None: False, "": False, "{": False, "{} x": False, "1,2": False, "{'a':1}": False}
+    expected = {
+        "{}": True,
+        " 17 ": True,
+        "null": True,
+        None: False,
+        "": False,
+        "{": False,
+        "{} x": False,
+        "1,2": False,
+        "{'a':1}": False,
+    }
     assert evaluate(spark, json_text.is_json, "string", expected) == list(expected.values())
 
 
@@ -67,7 +108,9 @@ def test_display_texts(spark):
     assert evaluate(spark, status.colour, "string", ["slow", "unknown", "Slow"]) == ["orange", "grey", None]
 
 
-@pytest.mark.parametrize("setting", [{"radius_km": 0}, {"slide_seconds": 61}, {"slow_above": 50}, {"lateness_seconds": -1}])
+@pytest.mark.parametrize(
+    "setting", [{"radius_km": 0}, {"slide_seconds": 61}, {"slow_above": 50}, {"lateness_seconds": -1}]
+)
 def test_impossible_rules_are_rejected(setting):
     with pytest.raises(ValueError):
         StatusRules(**setting)

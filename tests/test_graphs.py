@@ -22,7 +22,11 @@ def test_components_are_named_by_their_least_node(spark, edges_per_block):
     rng = random.Random(1)
     nodes = rng.sample(list(itertools.product(range(-15, 15), range(-9, 9))), 400)
     chain, star, scatter = nodes[:150], nodes[150:250], nodes[250:]
-    edges = [*itertools.pairwise(chain), *((max(star), leaf) for leaf in star), *(rng.sample(scatter, 2) for _ in range(80))]
+    edges = [
+        *itertools.pairwise(chain),
+        *((max(star), leaf) for leaf in star),
+        *(rng.sample(scatter, 2) for _ in range(80)),
+    ]
     groups = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
@@ -37,7 +41,9 @@ def test_cheapest_routes_equal_floyd_warshall(spark):
     for via, a, b in itertools.product(range(14), repeat=3):
         if (a, via) in best and (via, b) in best:
             best[a, b] = min(best.get((a, b), (999, 0)), tuple(np.add(best[a, via], best[via, b])))
-    routes = graphs.cheapest_routes(table(spark, [(*pair, cost) for pair, cost in links.items()], "source int, target int, cost bigint"), 8)
+    routes = graphs.cheapest_routes(
+        table(spark, [(*pair, cost) for pair, cost in links.items()], "source int, target int, cost bigint"), 8
+    )
     assert rows_of(routes) == sorted((a, b, *route) for (a, b), route in best.items() if a != b and route[0] <= 8)
 
 
@@ -52,7 +58,9 @@ def solve_page_rank(nodes, links):
 
 def test_page_rank_with_a_trap_a_hub_and_dead_ends(spark):
     links = [(n, 0, 1.0) for n in range(5, 30)] + [(0, 1, 0.9), (0, 3, 0.1), (1, 2, 1.0), (2, 1, 1.0)]
-    ranks = graphs.page_rank(spark.range(33).toDF("node"), table(spark, links, "source bigint, target bigint, share double"))
+    ranks = graphs.page_rank(
+        spark.range(33).toDF("node"), table(spark, links, "source bigint, target bigint, share double")
+    )
     assert dict(ranks.collect()) == pytest.approx(solve_page_rank(range(33), links), rel=0.01)
 
 
@@ -67,12 +75,22 @@ def test_waves_average_only_earlier_waves(spark):
     pairs = ["ab", "bc", "cd", "de", "bf", "fa", "xy"]
     links = table(spark, [pair[::step] for pair in pairs for step in (1, -1)], "source string, target string")
     filled = graphs.spread_in_waves(table(spark, [("a", 10.0), ("e", 30.0)], "node string, value double"), links)
-    assert rows_of(filled) == [("a", 10.0, 0), ("b", 10.0, 1), ("c", 20.0, 2), ("d", 30.0, 1), ("e", 30.0, 0), ("f", 10.0, 1)]
+    assert rows_of(filled) == [
+        ("a", 10.0, 0),
+        ("b", 10.0, 1),
+        ("c", 20.0, 2),
+        ("d", 30.0, 1),
+        ("e", 30.0, 0),
+        ("f", 10.0, 1),
+    ]
 
 
 def test_zones_are_the_quarters_that_little_traffic_joins(spark):
     quarters = [[f"{quarter}{n}" for n in range(5)] for quarter in "abc"]
-    links = [(a, b, 10) for roads in quarters for a, b in itertools.combinations(roads, 2)] + [("a4", "b0", 4), ("b4", "c0", 1)]
+    links = [(a, b, 10) for roads in quarters for a, b in itertools.combinations(roads, 2)] + [
+        ("a4", "b0", 4),
+        ("b4", "c0", 1),
+    ]
     found = zones.traffic_zones(table(spark, links, LINKS), listed(spark, [*itertools.chain(*quarters), "unused"]))
     shares = {"a": 100 / 104, "b": 100 / 101, "c": 1.0}
     assert rows_of(found, "segment_id", "zone_id", "zone_segments", "internal_share") == [
@@ -85,7 +103,9 @@ def test_jams_are_traced_back_to_the_road_where_they_began(spark):
     jams = {"bridge": (0, 600), "ramp": (120, 480), "street": (300, 420), "later": (900, 990), "unlinked": (60, 300)}
     windows = [window(road, start, 10.0, 2) for road, span in jams.items() for start in range(*span, 30)]
     windows += [window(road, start, 40.0) for road in jams for start in range(-9000, -6000, 30)]
-    links = table(spark, [("ramp", "bridge", 9), ("street", "ramp", 5), ("street", "bridge", 1), ("later", "bridge", 9)], LINKS)
+    links = table(
+        spark, [("ramp", "bridge", 9), ("street", "ramp", 5), ("street", "bridge", 1), ("later", "bridge", 9)], LINKS
+    )
     roads = listed(spark, jams)
     traced = bottlenecks.trace_spread(bottlenecks.jams_with_delay(table(spark, windows, schemas.HISTORY)), links, roads)
     assert rows_of(traced, "segment_id", "cause_segment", "root_segment", "root_start") == [

@@ -27,7 +27,9 @@ def scattered(seed, roads_per_place=30, points_per_place=150, km=2.5):
 
 
 def by_trying_all(roads, points, radius_km=1.0):
-    nearest = (min((great_circle_km(lat, lon, *road[2:]), road[1], road[0]) for road in roads) for _, lat, lon in points)
+    nearest = (
+        min((great_circle_km(lat, lon, *road[2:]), road[1], road[0]) for road in roads) for _, lat, lon in points
+    )
     return [(n, road if km < radius_km else "unknown") for n, (km, _, road) in enumerate(nearest)]
 
 
@@ -77,7 +79,9 @@ def test_radius_ties_and_odd_coordinates(spark):
         (None, 20.0): "unknown",
         (1e300, -1e300): "unknown",
     }
-    assert matches(spark, roads, [(n, *point) for n, point in enumerate(expected)]) == list(enumerate(expected.values()))
+    assert matches(spark, roads, [(n, *point) for n, point in enumerate(expected)]) == list(
+        enumerate(expected.values())
+    )
 
 
 def test_neighbours_are_all_pairs_under_the_limit(spark):
@@ -116,7 +120,9 @@ def test_trips_get_the_cheapest_of_all_assignments(spark, block_size):
     rng = random.Random(5)
     sites = {f"r{n}": near(rng, 0.0, 180.0, 0.5) for n in range(3)}
     trips = {
-        (f"v{vehicle}", trip): [(at(9000 * trip + 40 * n), near(rng, 0.0, 180.0, 1.0)) for n in range(rng.randint(1, 11))]
+        (f"v{vehicle}", trip): [
+            (at(9000 * trip + 40 * n), near(rng, 0.0, 180.0, 1.0)) for n in range(rng.randint(1, 11))
+        ]
         for vehicle in range(8)
         for trip in (1, 2)
     }

@@ -36,8 +36,12 @@ def test_speed_forecast_beats_the_simple_guesses_and_ignores_the_future(spark, s
     assert error < 0.9 * min(rows.actual_speed.var(), squared_error(rows.current_speed, rows.actual_speed))
 
     speed = F.when(F.col("window_start") > "2024-12-17 08:00:00", 1.0).otherwise(F.col("avg_speed"))
-    altered = forecasts.forecast_speed(Inputs(spark, sample_dir).measured_windows.withColumn("avg_speed", speed), "2024-12-01")
-    assert_unchanged(rows.query("window_start <= '2024-12-17 08:00'"), altered.toPandas(), schemas.WINDOW_KEY, "predicted_speed")
+    altered = forecasts.forecast_speed(
+        Inputs(spark, sample_dir).measured_windows.withColumn("avg_speed", speed), "2024-12-01"
+    )
+    assert_unchanged(
+        rows.query("window_start <= '2024-12-17 08:00'"), altered.toPandas(), schemas.WINDOW_KEY, "predicted_speed"
+    )
 
 
 def test_onset_risk_ranks_and_is_calibrated(spark, sample_dir):
@@ -57,20 +61,30 @@ def test_travel_times_beat_the_median_and_ignore_the_future(spark, sample_dir):
     assert (rows.travel_seconds - rows.predicted_seconds).abs().mean() < 0.9 * baseline
 
     inputs = Inputs(spark, sample_dir)
-    cut_short = travel_times.predict_travel_times(inputs.track_points.where("event_time < '2025-01-01 08:00'"), inputs.roads, "2025-01-01")
+    cut_short = travel_times.predict_travel_times(
+        inputs.track_points.where("event_time < '2025-01-01 08:00'"), inputs.roads, "2025-01-01"
+    )
     assert_unchanged(rows, cut_short.toPandas(), ["vehicle_id", "entered_at"], "predicted_seconds")
 
 
 def test_learned_matching_beats_the_nearest_point(spark, sample_dir):
     rows = learning.learned_map_matcher(spark, sample_dir).where("segment_id_actual <> ''").toPandas()
-    learned, nearest = ((rows[name] == rows.segment_id_actual).mean() for name in ("predicted_segment", "nearest_segment"))
+    learned, nearest = (
+        (rows[name] == rows.segment_id_actual).mean() for name in ("predicted_segment", "nearest_segment")
+    )
     assert learned > max(0.93, nearest)
 
 
 def test_an_unlisted_road_is_learnt_from_earlier_labels_only(spark):
     rng = random.Random(1)
     pings = [(at(-9), 60 + n / 10_000 + rng.gauss(0, 5e-5), 10 + n / 5000, "track") for n in range(100)]
-    expected = {(60.0061, 10.0122): "track", (60.0, 10.0101): "listed", (61.0, 10.0): "unknown", (NAN, 10.0): "unknown", (60.0, INF): "unknown"}
+    expected = {
+        (60.0061, 10.0122): "track",
+        (60.0, 10.0101): "listed",
+        (61.0, 10.0): "unknown",
+        (NAN, 10.0): "unknown",
+        (60.0, INF): "unknown",
+    }
     pings += [(at(n), *position, "held out") for n, position in enumerate(expected)]
     frame = table(spark, pings, "event_time timestamp, latitude double, longitude double, segment_id_actual string")
     segments = table(spark, [("listed", 1, 60.0, 10.01)], schemas.SEGMENT)
@@ -88,7 +102,12 @@ def test_profiles_end_up_nearest_to_their_own_centre(spark, sample_dir):
 
 def test_profiles_are_relative_and_four_distinct_ones_get_four_clusters(spark):
     paces = {f"flat{n}": 30.0 for n in range(40)} | {"a": 10.0, "b": 20.0, "c": 90.0}
-    rows = [window(road, 3600 * hour + 30 * n, speed) for road in paces for hour, speed in ((5, 30.0), (6, paces[road])) for n in range(10)]
+    rows = [
+        window(road, 3600 * hour + 30 * n, speed)
+        for road in paces
+        for hour, speed in ((5, 30.0), (6, paces[road]))
+        for n in range(10)
+    ]
     rows += [window("rare", 0, 30.0)] + [window("closed", 30 * n, 0.0) for n in range(20)]
     found = profiles.cluster_profiles(profiles.daily_profiles(table(spark, rows, schemas.HISTORY))).collect()
     assert {row.segment_id for row in found} == set(paces)
@@ -104,7 +123,9 @@ def test_learned_limits_are_as_good_as_the_best_of_all_pairs(spark):
         "three": [1.0, 2.0, 2.0, 3.0],
         "two": [10.0, 20.0, 20.0, 0.0, 150.0, NAN],
     }
-    windows = table(spark, [(road, speed) for road in speeds for speed in speeds[road]], "segment_id string, avg_speed float")
+    windows = table(
+        spark, [(road, speed) for road in speeds for speed in speeds[road]], "segment_id string, avg_speed float"
+    )
     segments = table(spark, [(road, road) for road in speeds], "segment_id string, district string")
     found = thresholds.learn_thresholds(windows, segments).collect()
     assert {row.district for row in found} == {"town", "cramped", "three"}

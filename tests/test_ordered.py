@@ -26,9 +26,13 @@ def sliced(spark, seconds):
 
 @slicings
 def test_previous_rows_and_positions(spark, seconds):
-    rows = ordered.with_position(ordered.with_previous(sliced(spark, seconds), ["key"], "time", ["label"]), ["key"], ["time"], "n")
+    rows = ordered.with_position(
+        ordered.with_previous(sliced(spark, seconds), ["key"], "time", ["label"]), ["key"], ["time"], "n"
+    )
     assert rows_of(rows, "key", "n", "time", "previous") == sorted(
-        (key, n, points[n][0], points[n - 1] if n else None) for key, points in SERIES.items() for n in range(len(points))
+        (key, n, points[n][0], points[n - 1] if n else None)
+        for key, points in SERIES.items()
+        for n in range(len(points))
     )
 
 
@@ -74,7 +78,9 @@ def test_intervals_merge_through_a_long_one_and_where_they_touch(spark, seconds)
 def test_events_get_the_version_in_force(spark, seconds):
     events = [(key, at(second)) for key in (*SERIES, "absent") for second in range(-700, 700, 9)] * 2
     versions = sliced(spark, 1).drop(ordered.SLICE)
-    joined = ordered.join_as_of(table(spark, events, "key string, asked timestamp"), versions, "key", "asked", "time", seconds)
+    joined = ordered.join_as_of(
+        table(spark, events, "key string, asked timestamp"), versions, "key", "asked", "time", seconds
+    )
     assert rows_of(joined) == [
         (key, asked, max((point for point in SERIES.get(key, []) if point[0] <= asked), default=None))
         for key, asked in sorted(events)

@@ -39,7 +39,10 @@ def test_each_message_is_decoded_once_without_a_shuffle(spark, data_root):
 
 def test_history_requests_reach_the_scan(spark, sample_dir, tmp_path):
     (pushed,) = re.findall("PushedFilters: .*", plan_of(history.history_summary_minute(spark, sample_dir)))
-    assert all(part in pushed for part in ("EqualTo(segment_id", "GreaterThanOrEqual(window_start", "LessThanOrEqual(window_end"))
+    assert all(
+        part in pushed
+        for part in ("EqualTo(segment_id", "GreaterThanOrEqual(window_start", "LessThanOrEqual(window_end")
+    )
 
     stored, request = HistoryTable(spark, str(tmp_path)), ("2024-11-05", "2024-12-05")
     stored.load(table(spark, [window("a", 0, 1.0)], schemas.HISTORY))
@@ -50,7 +53,9 @@ def test_history_requests_reach_the_scan(spark, sample_dir, tmp_path):
 def test_a_hot_cell_is_split_when_the_index_is_too_large_to_broadcast(spark):
     roads = RoadIndex(table(spark, [("bridge", 1, 0.0, 0.0)], schemas.SEGMENT), broadcast_limit_bytes=0)
     spread = F.when(F.col("id") % 4 > 0, 1e-4).otherwise(80.0)
-    pings = spark.range(0, 100_000, 1, 16).select((F.rand(1) * spread).alias("latitude"), (F.rand(2) * spread).alias("longitude"))
+    pings = spark.range(0, 100_000, 1, 16).select(
+        (F.rand(1) * spread).alias("latitude"), (F.rand(2) * spread).alias("longitude")
+    )
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",

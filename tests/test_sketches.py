@@ -21,7 +21,9 @@ def test_distinct_vehicles_are_close_at_every_level(spark):
         for level, area in (("segment", road), ("district", districts[road] or "unknown"), ("network", "all")):
             groups[level, area, None].append(vehicle)
     pings = table(spark, [*PINGS, ("a", at(0), None), ("e", at(0), "")], MATCHED)
-    estimates = sketches.distinct_vehicles(pings, table(spark, districts.items(), "segment_id string, district string")).collect()
+    estimates = sketches.distinct_vehicles(
+        pings, table(spark, districts.items(), "segment_id string, district string")
+    ).collect()
     assert {row[:3]: row.pings for row in estimates} == {key: len(vehicles) for key, vehicles in groups.items()}
     assert all(math.isclose(row.vehicles, len(set(groups[row[:3]])), rel_tol=0.03) for row in estimates)
 
@@ -38,6 +40,8 @@ def test_percentiles_are_within_a_hundredth_in_rank(spark):
 
 
 def test_heavy_senders_are_found_even_if_they_all_come_first(spark):
-    ids = ["flood"] * 7000 + ["just enough"] * 100 + ["not quite"] * 99 + [f"v{n}" for n in range(12_801)] + [None, ""] * 900
+    ids = ["flood"] * 7000 + ["just enough"] * 100 + ["not quite"] * 99 + [
+        f"v{n}" for n in range(12_801)
+    ] + [None, ""] * 900
     senders = sketches.heavy_senders(table(spark, [(vehicle,) for vehicle in ids], schemas.PING))
     assert rows_of(senders) == [("flood", 7000, 20_000), ("just enough", 100, 20_000)]

@@ -72,11 +72,18 @@ def test_history_layout_and_replay(spark, tmp_path):
     files = data_files(tmp_path / "history")
     history.write_epoch(batch, Epoch(7))
     assert data_files(tmp_path / "history") == files
-    assert set(rows_of(history.read(), "yyyymm", "status", "processing_time")) == {(202412, "", at(100)), (202501, "clear", at(100))}
+    assert set(rows_of(history.read(), "yyyymm", "status", "processing_time")) == {
+        (202412, "", at(100)),
+        (202501, "clear", at(100)),
+    }
 
     (january,) = (pq.ParquetFile(file) for file in files if file.parent.name == "yyyymm=202501")
     assert january.metadata.row_group(0).column(0).compression == "ZSTD"
-    assert [(row["segment_id"], row["window_start"].second) for row in january.read().to_pylist()] == [("a", 0), ("b", 0), ("b", 30)]
+    assert [(row["segment_id"], row["window_start"].second) for row in january.read().to_pylist()] == [
+        ("a", 0),
+        ("b", 0),
+        ("b", 30),
+    ]
 
 
 def test_equal_batch_numbers_of_another_feed_are_no_replay(spark, tmp_path):
@@ -103,16 +110,30 @@ def test_backfill_replaces_its_range_even_where_it_has_no_rows(spark, tmp_path):
     history.load(table(spark, map(on, ["2024-10-05", "2024-11-30", "2024-12-02", "2024-12-02"]), schemas.HISTORY))
     for _ in range(2):
         history.backfill(updates(spark, on("2024-12-01", "new"), on("2024-12-02", "new")), "2024-11-30", "2024-12-02")
-        assert rows_of(history.read(), "yyyymm", "segment_id") == [(202410, "a"), (202412, "a"), (202412, "a"), (202412, "new")]
+        assert rows_of(history.read(), "yyyymm", "segment_id") == [
+            (202410, "a"),
+            (202412, "a"),
+            (202412, "a"),
+            (202412, "new"),
+        ]
 
 
 def test_merging_touches_only_months_with_updates(spark, tmp_path):
     windows = WindowTable(spark, str(tmp_path))
     windows.load(table(spark, [on("2024-11-05"), window("a", -60, 30.0), window("b", -60, 30.0)], schemas.HISTORY))
     november = data_files(tmp_path / "yyyymm=202411")
-    batches = table(spark, [(2, *window("a", -60, 10.0)), (1, *window("a", -60, 70.0, 9)), (1, *window("a", 0, 5.0))], schemas.UPDATE)
+    batches = table(
+        spark,
+        [(2, *window("a", -60, 10.0)), (1, *window("a", -60, 70.0, 9)), (1, *window("a", 0, 5.0))],
+        schemas.UPDATE,
+    )
     windows.merge(batches)
-    assert rows_of(windows.read(), "avg_speed", "action") == [(5.0, "inserted"), (10.0, "updated"), (30.0, "kept"), (30.0, "kept")]
+    assert rows_of(windows.read(), "avg_speed", "action") == [
+        (5.0, "inserted"),
+        (10.0, "updated"),
+        (30.0, "kept"),
+        (30.0, "kept"),
+    ]
     merged = rows_of(windows.read(), *schemas.STATUS_COLUMNS)
     windows.merge(batches)
     assert rows_of(windows.read(), *schemas.STATUS_COLUMNS) == merged
@@ -132,7 +153,9 @@ def test_an_interrupted_compaction_is_finished_by_the_next(spark, tmp_path, monk
     opened().compact()
     opened().write_epoch(updates(spark, window("a", 0, 50.0)), Epoch(2))
     assert rows_of(opened().read(), "epoch_id") == [(1,), (2,)]
-    assert [file.parent for file in data_files(tmp_path / "archive")] == [tmp_path / "archive/year=2025/month=1/day=1/hour=0"]
+    assert [file.parent for file in data_files(tmp_path / "archive")] == [
+        tmp_path / "archive/year=2025/month=1/day=1/hour=0"
+    ]
 
 
 def test_rows_without_an_hour_replace_their_epochs_quarantine(spark, tmp_path):
@@ -143,16 +166,25 @@ def test_rows_without_an_hour_replace_their_epochs_quarantine(spark, tmp_path):
     assert archive.read().isEmpty() and archive.compact() == []
 
 
-@pytest.mark.parametrize(("policy", "end"), [(state.LAST_WRITE, "2025-01-01T00:01:00"), (state.MONOTONIC, "2025-01-01T00:11:00")])
+@pytest.mark.parametrize(
+    ("policy", "end"), [(state.LAST_WRITE, "2025-01-01T00:01:00"), (state.MONOTONIC, "2025-01-01T00:11:00")]
+)
 def test_state_policies_and_foreign_entries(spark, tmp_path, policy, end):
     # The broken entries are made up for the test.
     foreign = [("Segment:a", "{ }"), ("lock:a", None), ("segment:broken", "{bad")]
     store = StateStore(spark, str(tmp_path), policy)
     store.load(table(spark, foreign, schemas.STATE_ENTRY))
     for number, start in 2 * [(1, 600), (2, 0)]:
-        store.write_epoch(updates(spark, window("a:1", start - 30, 9.0), ("a:1", None, at(start + 60), NAN)), Epoch(number))
+        store.write_epoch(
+            updates(spark, window("a:1", start - 30, 9.0), ("a:1", None, at(start + 60), NAN)), Epoch(number)
+        )
     entries = dict(rows_of(store.read(), "state_key", "state_value"))
-    assert json.loads(entries.pop("segment:a:1")) == {"avg_speed": None, "vehicle_count": 0, "status": "unknown", "window_end": end}
+    assert json.loads(entries.pop("segment:a:1")) == {
+        "avg_speed": None,
+        "vehicle_count": 0,
+        "status": "unknown",
+        "window_end": end,
+    }
     assert entries == dict(foreign)
 
 
@@ -161,8 +193,12 @@ def test_snapshot_messages_hold_every_document_once(spark, pages):
     documents = {f'r"{n}:é': {"avg_speed": n, "status": None, "extra": [{"n": n}]} for n in range(12)} | {"odd": 17}
     entries = [(f"segment:{road}", json.dumps(document)) for road, document in documents.items()]
     entries = table(spark, [*entries, ("segment:bad", "{"), ("other:x", "{}")], schemas.STATE_ENTRY)
-    segments = table(spark, [(road, "Town") for road in documents if road != "odd"], "segment_id string, district string")
-    messages = [(row, json.loads(row.message)) for row in state.snapshot_messages(entries, segments, pages=pages).collect()]
+    segments = table(
+        spark, [(road, "Town") for road in documents if road != "odd"], "segment_id string, district string"
+    )
+    messages = [
+        (row, json.loads(row.message)) for row in state.snapshot_messages(entries, segments, pages=pages).collect()
+    ]
     assert sorted(row.district for row, _ in messages) == ["Town"] * pages + ["unknown"]
     assert all(message["type"] == "initial_state" and len(message["data"]) == row.segments for row, message in messages)
     assert sorted(pair for _, message in messages for pair in message["data"].items()) == sorted(documents.items())
@@ -170,7 +206,9 @@ def test_snapshot_messages_hold_every_document_once(spark, pages):
 
 def test_an_empty_store_gives_one_empty_message(spark):
     (row,) = state.snapshot_messages(table(spark, [], schemas.STATE_ENTRY), table(spark, [], schemas.SEGMENT)).collect()
-    assert (row.district, row.segments, json.loads(row.message)) == ("unknown", 0, {"type": "initial_state", "data": {}})
+    assert (row.district, row.segments, json.loads(row.message)) == (
+        "unknown", 0, {"type": "initial_state", "data": {}}
+    )
 
 
 def test_key_value_clients_get_each_roads_newest_window(spark, tmp_path):
@@ -185,12 +223,16 @@ def test_key_value_clients_get_each_roads_newest_window(spark, tmp_path):
     KeyValueState(RecordingClient, entries_per_call=2).write_epoch(batch, Epoch(0))
     calls = [json.loads(file.read_text()) for file in tmp_path.iterdir()]
     assert max(map(len, calls)) <= 2
-    assert {key: json.loads(value)["avg_speed"] for call in calls for key, value in call.items()} == {f"segment:{road}": 0.0 for road in "abc"}
+    assert {key: json.loads(value)["avg_speed"] for call in calls for key, value in call.items()} == {
+        f"segment:{road}": 0.0 for road in "abc"
+    }
 
 
 def test_history_in_an_embedded_database(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     options = {"createTableColumnTypes": "segment_id VARCHAR(40), status VARCHAR(20)", "numPartitions": "1"}
     database = JdbcHistory("jdbc:derby:memory:history;create=true", "windows", options)
-    database.write_epoch(updates(spark, window("a", 0, 50.0), window("a", 30, 61.0, 2), window("b", 0, 5.0), ("c",)), Epoch(0))
+    database.write_epoch(
+        updates(spark, window("a", 0, 50.0), window("a", 30, 61.0, 2), window("b", 0, 5.0), ("c",)), Epoch(0)
+    )
     assert rows_of(summarise(database.read(spark), at(0), at(DAY), "day", "a")) == [(at(0), "a", "clear", 55.5, 3)]

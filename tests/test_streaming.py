@@ -95,8 +95,15 @@ def test_revisions_and_late_pings_in_one_running_query(spark, tmp_path, roads):
         assert rows_of(store.read(), "epoch_id", "window_start", "avg_speed", "vehicle_count") == revisions
     assert rows_of(stores.state.states()) == [("a", 30.0, 3, "slow", at(60), 3)]
     assert rows_of(stores.metrics.read(), "epoch_id", "row_count") == [(0, 2), (1, 2), (2, 2), (3, 1)]
-    assert rows_of(stores.snapshots.feed.read(), "message_no", "avg_speed") == [(1, 60.0), (2, 35.0), (3, 50.0), (4, 30.0)]
-    assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress if progress.numInputRows] == [2, 2, 4, 3, 3]
+    assert rows_of(stores.snapshots.feed.read(), "message_no", "avg_speed") == [
+        (1, 60.0),
+        (2, 35.0),
+        (3, 50.0),
+        (4, 30.0),
+    ]
+    assert [
+        progress.stateOperators[0].numRowsTotal for progress in query.recentProgress if progress.numInputRows
+    ] == [2, 2, 4, 3, 3]
 
 
 def test_a_batch_cut_off_between_stores_is_completed_on_restart(spark, tmp_path, roads, run):
@@ -134,7 +141,9 @@ def test_closed_windows_are_written_once(spark, tmp_path, inbox, run):
 def test_copies_count_once_across_batches(spark, tmp_path, inbox, run, end):
     log = EpochTable(spark, f"{tmp_path}/log", schemas.STATUS)
     for batch in ([ping(10, 0.0), ping(10, 0.0), ping(140, NAN)], [ping(10, -0.0), ping(10, 30.0), ping(140, NAN)], []):
-        inbox.put(*batch) if batch else end.announce()
+        inbox.put(*batch)
+        if not batch:
+            end.announce()
         run.start(status.status_without_copies(inbox.stream, end), log.write_epoch).awaitTermination()
     assert rows_of(log.read(), "window_start", "vehicle_count") == [(at(-30), 2), (at(0), 2), (at(90), 1), (at(120), 1)]
 
@@ -144,7 +153,10 @@ def test_late_pings_are_kept_with_the_windows_they_lost(spark, tmp_path, inbox,
         inbox.put(*batch)
         late = status.LatePings(spark, f"{tmp_path}/late")
         run.start(inbox.stream, late.write_epoch).awaitTermination()
-    assert rows_of(late.read(), "watermark", "event_time", "windows_lost") == [(at(30), at(29), 1), (at(780), at(30), 2)]
+    assert rows_of(late.read(), "watermark", "event_time", "windows_lost") == [
+        (at(30), at(29), 1),
+        (at(780), at(30), 2),
+    ]
 
 
 def test_live_speeds_are_revised_in_place(spark, tmp_path, inbox, run):
@@ -162,7 +174,11 @@ def test_alerts_do_not_depend_on_batches(spark, tmp_path, minutes_per_batch):
     statuses, story = {"C": "congested", "s": "slow", "?": None}, "CC?CC CCC? CCCCsCCC"
     minutes = [("a", at(60 * n), statuses[letter]) for n, letter in enumerate(story) if letter in statuses]
     for first in range(0, len(minutes), minutes_per_batch):
-        batch = table(spark, minutes[first : first + minutes_per_batch], "segment_id string, window_start timestamp, status string")
+        batch = table(
+            spark,
+            minutes[first : first + minutes_per_batch],
+            "segment_id string, window_start timestamp, status string",
+        )
         for _ in range(2):
             raised = alerts.Alerts(spark, str(tmp_path))
             raised.write_epoch(batch, Epoch(first))
@@ -175,9 +191,15 @@ def test_alerts_do_not_depend_on_batches(spark, tmp_path, minutes_per_batch):
 def test_a_delayed_ping_joins_two_sessions(spark, tmp_path, inbox, run, end):
     log = EpochTable(spark, f"{tmp_path}/log", vehicles.SESSION)
     for batch in ([ping(0), ping(600, 20.0), ping(900.000001, NAN)], [ping(300, NAN), ping(-(10**8))], []):
-        inbox.put(*batch) if batch else end.announce()
+        inbox.put(*batch)
+        if not batch:
+            end.announce()
         run.start(vehicles.sessions(inbox.stream, end, NEVER_LATE_SECONDS), log.write_epoch).awaitTermination()
-    assert rows_of(log.read(), "last_ping", "pings", "avg_speed") == [(at(-(10**8)), 1, 10.0), (at(600), 3, 15.0), (at(900.000001), 1, None)]
+    assert rows_of(log.read(), "last_ping", "pings", "avg_speed") == [
+        (at(-(10**8)), 1, 10.0),
+        (at(600), 3, 15.0),
+        (at(900.000001), 1, None),
+    ]
 
 
 def test_a_late_ping_never_moves_a_vehicle_back(spark, tmp_path, inbox, run, roads):
@@ -185,14 +207,21 @@ def test_a_late_ping_never_moves_a_vehicle_back(spark, tmp_path, inbox, run, roa
     for batch in ([ping(60, vehicle=name) for name in "uvw"], [ping(30, vehicle="u"), ping(90, vehicle="v")]):
         inbox.put(*batch)
         run.start(vehicles.latest_pings(inbox.stream), positions.write_epoch, "update").awaitTermination()
-    assert rows_of(positions.read(), "vehicle_id", "event_time", "segment_id") == [("u", at(60), "a"), ("v", at(90), "a"), ("w", at(60), "a")]
+    assert rows_of(positions.read(), "vehicle_id", "event_time", "segment_id") == [
+        ("u", at(60), "a"),
+        ("v", at(90), "a"),
+        ("w", at(60), "a"),
+    ]
 
 
 def test_topics_pair_across_batches_and_release_what_is_settled(spark, tmp_path, inbox, run, end):
     avro, log = Inbox(spark, tmp_path / "avro"), EpochTable(spark, f"{tmp_path}/log", topics.PAIR)
     batches = [
         ([ping(1, offset=1), ping(2, offset=2)], [ping(9)]),
-        ([ping(3, arrival=900, offset=3)], [ping(1, arrival=120, offset=7), ping(2, arrival=121), ping(9, arrival=900)]),
+        (
+            [ping(3, arrival=900, offset=3)],
+            [ping(1, arrival=120, offset=7), ping(2, arrival=121), ping(9, arrival=900)],
+        ),
     ]
     for json_pings, avro_pings in batches:
         inbox.put(*json_pings)
@@ -229,7 +258,12 @@ def test_snapshots_are_sent_only_when_they_differ(spark, tmp_path, polls_per_bat
         for _ in range(2):
             feed = feeds.SnapshotFeed(spark, str(tmp_path))
             feed.write_epoch(table(spark, polls, schemas.STATE_POLL), Epoch(first))
-    assert rows_of(feed.read(), "message_no", "polled_at", "segment_id") == [(1, at(0), "a"), (2, at(4), "a"), (2, at(4), "b"), (3, at(5), "a")]
+    assert rows_of(feed.read(), "message_no", "polled_at", "segment_id") == [
+        (1, at(0), "a"),
+        (2, at(4), "a"),
+        (2, at(4), "b"),
+        (3, at(5), "a"),
+    ]
 
 
 def test_status_changes_continue_from_the_last_status_not_the_seed(spark, tmp_path, run):
@@ -244,9 +278,15 @@ def test_status_changes_continue_from_the_last_status_not_the_seed(spark, tmp_pa
 
 def test_capped_batches_keep_each_partition_in_order(spark, tmp_path):
     positions = [(0, n * n) for n in range(20)] + [(1, 10**12 + n) for n in range(3)] + [(2, n) for n in range(7)]
-    replay = replay_capped(table(spark, [(None, None, *position) for position in positions], schemas.MESSAGE), 8, f"{tmp_path}/input")
+    replay = replay_capped(
+        table(spark, [(None, None, *position) for position in positions], schemas.MESSAGE), 8, f"{tmp_path}/input"
+    )
     batches = []
-    replay.play(StreamRun("capped", str(tmp_path), 0).start(replay.stream(), lambda batch, _: batches.append(rows_of(batch, "msg_partition", "msg_offset"))))
+
+    def record(batch, epoch):
+        batches.append(rows_of(batch, "msg_partition", "msg_offset"))
+
+    replay.play(StreamRun("capped", str(tmp_path), 0).start(replay.stream(), record))
     assert list(map(len, batches)) == [8, 8, 8, 6]
     assert sorted(itertools.chain(*batches), key=lambda position: position[0]) == positions
 

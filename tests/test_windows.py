@@ -24,9 +24,14 @@ def test_a_window_holds_its_start_but_not_its_end(spark):
 
 def test_speeds_are_narrowed_before_the_mean_and_the_mean_after_the_verdict(spark):
     speeds = {"lone": [45.000001], "crowd": [45.0] * 9 + [45.000004]}
-    pings = table(spark, [(road, "2025-01-01", 0.0, 0.0, speed) for road in speeds for speed in speeds[road]], schemas.PING)
+    pings = table(
+        spark, [(road, "2025-01-01", 0.0, 0.0, speed) for road in speeds for speed in speeds[road]], schemas.PING
+    )
     status = window_status(clean(pings).withColumnRenamed("vehicle_id", "segment_id"))
-    assert set(rows_of(status, "segment_id", "avg_speed", "status")) == {("crowd", 45.0, "clear"), ("lone", 45.0, "slow")}
+    assert set(rows_of(status, "segment_id", "avg_speed", "status")) == {
+        ("crowd", 45.0, "clear"),
+        ("lone", 45.0, "slow"),
+    }
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
