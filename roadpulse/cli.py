@@ -27,10 +27,10 @@ from roadpulse.sinks.publish import publish
 from roadpulse.sinks.table import EpochTable
 from roadpulse.sources.formats import FRAMINGS, AvroFormat, JsonFormat, MessageFormat
 from roadpulse.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic
-from roadpulse.streaming.runner import EndOfInput, StreamRun
+from roadpulse.streaming.runner import StreamRun
 from roadpulse.streaming.topics import PAIR, Landing, pair_topics
 from roadpulse.streaming.traffic import DEFAULT_TRIGGER_SECONDS, TrafficStores, start_traffic_job
-from roadpulse.streaming.views import VIEW_NAMES, PingViews
+from roadpulse.streaming.views import VIEW_NAMES, PingViews, View
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -67,13 +67,20 @@ def live_view(spark: SparkSession, args: Namespace) -> None:
     """Keep one further view of a topic up to date, such as alerts or vehicle positions."""
     run = _stream_run(args, args.view)
     pings = clean(_wire_format(args).decode(_messages(spark, args, run, args.topic)))
-    views = PingViews(pings, _segments(spark, args), args.stores, _rules(args))
+    views = PingViews(pings, _segments(spark, args), args.stores, run.end_of_input(spark), _rules(args))
     if args.view == "speeds":
         measured = history.measured_windows(TrafficStores(spark, args.stores).history.read())
         view = views.speeds(usual_speeds(measured, run.first_started_at(spark)))
     else:
         view = getattr(views, args.view)()
-    view.start(run).awaitTermination()
+    _keep(view, run, args)
+
+
+def _keep(view: View, run: StreamRun, args: Namespace) -> None:
+    if args.input_ended:
+        view.finish(run)
+    else:
+        view.start(run).awaitTermination()
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -84,12 +91,12 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def reconcile_topics(spark: SparkSession, args: Namespace) -> None:
     """Pair the pings of a JSON topic with those of an Avro topic as they arrive."""
-    run, root = _stream_run(args, "topic_pairs"), f"{args.stores}/topic_pairs"
+    run = _stream_run(args, "topic_pairs")
     avro = AvroFormat.from_file(args.schema_file, args.framing)
     json_pings = clean(JsonFormat().decode(_messages(spark, args, run, args.json_topic)))
     avro_pings = clean(avro.decode(_messages(spark, args, run, args.topic)))
-    pairs = pair_topics(json_pings, avro_pings, EndOfInput(spark, f"{root}/end"))
-    run.start(pairs, EpochTable(spark, f"{root}/pairs", PAIR).write_epoch).awaitTermination()
+    table = EpochTable(spark, f"{args.stores}/topic_pairs", PAIR)
+    _keep(View(pair_topics(json_pings, avro_pings, run.end_of_input(spark)), table), run, args)
 
 
 def publish_pings(spark: SparkSession, args: Namespace) -> None:
@@ -231,6 +238,10 @@ def _add_stream(parser: ArgumentParser) -> None:
     parser.add_argument("--max-per-batch", type=int, help="messages from Kafka, or files from a folder")
 
 
+def _add_input_ended(parser: ArgumentParser) -> None:
+    parser.add_argument("--input-ended", action="store_true", help="work off what is there, then close everything")
+
+
 def _add_job(parser: ArgumentParser) -> None:
     for add in (_add_stream, _add_segments, _add_rules):
         add(parser)
@@ -258,9 +269,10 @@ def build_parser() -> ArgumentParser:
 
     command(avro_job, _add_job, _add_avro).set_defaults(archive=True)
     command(json_job, _add_job).set_defaults(archive=False, start="latest", trigger_seconds=0)
-    command(live_view, _add_stream, _add_format, _add_segments, _add_rules).add_argument("view", choices=VIEW_NAMES)
+    options = command(live_view, _add_stream, _add_format, _add_segments, _add_rules, _add_input_ended)
+    options.add_argument("view", choices=VIEW_NAMES)
     command(land, _add_stream, _add_format)
-    command(reconcile_topics, _add_stream, _add_avro).add_argument("--json-topic", required=True)
+    command(reconcile_topics, _add_stream, _add_avro, _add_input_ended).add_argument("--json-topic", required=True)
     command(publish_pings, _add_pings, _add_topic, _add_avro)
 
     options = command(summary, _add_stores, _add_range, _add_output)

@@ -13,6 +13,15 @@ from roadpulse.functions.times import DAY, MINUTE, instant
 from roadpulse.operators.ordered import with_trailing
 from roadpulse.session import materialise_and_measure
 
+SPEED_FEATURES = (
+    "speed",
+    "usual_speed",
+    "mean_of_2_minutes",
+    "best_of_2_minutes",
+    "mean_of_10_minutes",
+    "best_of_10_minutes",
+)
+
 # An hour's or a road's own level counts half once this many windows speak for it.
 _PRIOR_WINDOWS = 10
 _SATURDAY = 5
@@ -64,15 +73,6 @@ def with_recent_speeds(windows: DataFrame) -> DataFrame:
         "best_of_2_minutes": (F.max("speed"), 2 * MINUTE),
         "mean_of_10_minutes": (F.avg("speed"), 10 * MINUTE),
         "best_of_10_minutes": (F.max("speed"), 10 * MINUTE),
+        "windows_in_10_minutes": (F.count("*"), 10 * MINUTE),
     }
     return with_trailing(windows, ["segment_id"], "window_start", recent, DAY)
-
-
-SPEED_FEATURES = (
-    "speed",
-    "usual_speed",
-    "mean_of_2_minutes",
-    "best_of_2_minutes",
-    "mean_of_10_minutes",
-    "best_of_10_minutes",
-)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Just enough of a ridge to keep a fit well defined when features are constant or copies of each other.
-_RIDGE = 1e-4
+_RIDGE = 1e-3
 
 
 def as_vector(features: Sequence[Column | str]) -> Column:

@@ -54,9 +54,14 @@ def onset_risk(
     """For each held-out window of a moving road, the chance that it is soon congested, by logistic regression."""
     is_moving = F.col("status").isin(CLEAR, SLOW)
     training, held_out = (rows.where(is_moving) for rows in _examples(windows, ahead_seconds, train_before))
-    # Risk climbs much faster just above the limit than elsewhere, which a single slope cannot follow.
-    near_limit = F.log(F.least("speed", F.lit(1.5 * rules.slow_above)))
-    features = [*map(F.log, SPEED_FEATURES), near_limit, F.log("vehicle_count")]
+    features = [
+        *map(F.log, (*SPEED_FEATURES, "vehicle_count", "windows_in_10_minutes")),
+        # Risk climbs much faster just above the limit than elsewhere, which a single slope cannot follow.
+        F.log(clamp("speed", 1.0, 1.5 * rules.slow_above)),
+        clamp("mean_of_2_minutes", 0.95 * rules.slow_above, 1.2 * rules.slow_above),
+        # A fall of under a tenth is noise, and one of a third says as much as any deeper one.
+        F.log(clamp(F.col("best_of_2_minutes") / F.col("speed"), 1.1, 1.5)),
+    ]
     became_congested = F.col("later.status") == CONGESTED
     risk = fit_logistic(training, features, became_congested)
     return held_out.select(*WINDOW_KEY, became_congested.alias("became_congested"), risk.alias("risk"))

@@ -18,6 +18,7 @@ from roadpulse.functions.times import instant
 from roadpulse.models.features import with_recent_speeds, with_usual_speed
 from roadpulse.models.fitting import as_vector
 from roadpulse.operators.congestion import episodes
+from roadpulse.operators.history import is_measured
 from roadpulse.session import materialise_and_measure
 
 # One bad ping drags down the two windows that it lies in, so shorter jams prove nothing.
@@ -33,18 +34,23 @@ def detect_incidents(windows: DataFrame, segments: DataFrame, train_before: date
     was in the minutes before. The kind is 'incident' or 'recurring'; 'blip' for a jam too short to judge;
     and 'unknown' if there were too few earlier jams to learn from.
     """
-    known = with_recent_speeds(with_usual_speed(windows, train_before))
-    falls = {
-        "surprise": F.log(F.col("usual_speed") / F.col("speed")),
-        "suddenness": F.log(F.col("best_of_10_minutes") / F.col("speed")),
-    }
-    means = {name: F.col(name) / F.col("windows") for name in _MEASURES}
-    is_long, is_earlier = F.col("windows") >= MIN_WINDOWS, F.col("episode_start") < instant(train_before)
+    measured = with_recent_speeds(with_usual_speed(windows.where(is_measured()), train_before)).select(
+        *windows.columns,
+        F.log(F.col("usual_speed") / F.col("speed")).alias("surprise"),
+        F.log(F.col("best_of_10_minutes") / F.col("speed")).alias("suddenness"),
+        F.lit(1).alias("measured"),
+    )
+    # A window without a usable speed is part of its jam, but adds nothing to the measures.
+    rows = measured.unionByName(
+        windows.where(~is_measured()).withColumn("measured", F.lit(0)), allowMissingColumns=True
+    )
+    means = {name: F.try_divide(name, "measured") for name in _MEASURES}
+    is_long, is_earlier = F.col("measured") >= MIN_WINDOWS, F.col("episode_start") < instant(train_before)
     jams, training_jams = materialise_and_measure(
-        episodes(known.withColumns(falls), _MEASURES).withColumns(means), F.count_if(is_long & is_earlier)
+        episodes(rows, [*_MEASURES, "measured"]).withColumns(means), F.count_if(is_long & is_earlier)
     )
 
-    points = jams.select("*", as_vector(_MEASURES))
+    points = jams.select("*", as_vector([F.zeroifnull(name) for name in _MEASURES]))
     scored, chance = points.where(~is_earlier), F.lit(None).cast("double")
     if training_jams >= MIN_TRAINING_JAMS:
         mixture = GaussianMixture(k=2, seed=seed, tol=1e-4 * training_jams).fit(points.where(is_long & is_earlier))

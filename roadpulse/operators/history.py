@@ -26,9 +26,14 @@ def latest_revisions(history: DataFrame) -> DataFrame:
     return windows.select(*WINDOW_KEY, "latest.*", "revisions").select(*HISTORY_COLUMNS, "revisions")
 
 
+def is_measured() -> Column:
+    """The window says something about speed: it has pings and a finite mean."""
+    return (F.col("vehicle_count") > 0) & is_finite("avg_speed")
+
+
 def measured_windows(history: DataFrame) -> DataFrame:
-    """The latest revisions that say something about speed: they have pings and a finite mean."""
-    return latest_revisions(history).where((F.col("vehicle_count") > 0) & is_finite("avg_speed"))
+    """The latest revisions that are measured."""
+    return latest_revisions(history).where(is_measured())
 
 
 def within(history: DataFrame, start: datetime | str, end: datetime | str) -> DataFrame:

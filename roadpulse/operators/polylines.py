@@ -15,6 +15,7 @@ from roadpulse.functions.numbers import is_finite
 from roadpulse.functions.status import or_unknown
 from roadpulse.operators import grid
 from roadpulse.operators.evaluation import with_costly_column
+from roadpulse.operators.matching import distinct_sites
 from roadpulse.rules import DEFAULT_RULES
 from roadpulse.session import materialise
 
@@ -109,7 +110,8 @@ def match_to_course(pings: DataFrame, segments: DataFrame, radius_km: float = DE
     Each position is searched once, so a depot with millions of equal pings costs no more than one. Nearly
     all lie close by a road, where few pieces compete; only the others are searched to the full radius.
     """
-    position, pieces, close_km = ["latitude", "longitude"], road_pieces(segments), radius_km / 10
+    position, close_km = ["latitude", "longitude"], radius_km / 10
+    pieces = materialise(distinct_sites(road_pieces(segments)))
     positions = materialise(pings.select(position).distinct())
     close = materialise(_nearest_course(positions, pieces, close_km).where(F.col("least_km") + TIE_KM < close_km))
     further = _nearest_course(positions.join(close, position, "anti"), pieces, radius_km + 2 * TIE_KM)

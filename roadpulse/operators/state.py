@@ -22,6 +22,8 @@ INITIAL_STATE, TRAFFIC_UPDATE = "initial_state", "traffic_update"
 NEWEST_ORDER = ("window_end", "vehicle_count", "avg_speed", "status")
 LAST_WRITE, MONOTONIC = POLICIES = ("last_write", "monotonic")
 
+_INFINITE_SPEED = r'^(?<field>\{"avg_speed":)"(?<sign>-?)Infinity"'
+
 
 def newest_windows(
     windows: DataFrame, keys: Sequence[str] = ("segment_id",), order: Sequence[str] = NEWEST_ORDER
@@ -39,10 +41,10 @@ def encode(windows: DataFrame) -> DataFrame:
         or_unknown("status").alias("status"),
         iso_text("window_end").alias("window_end"),
     )
-    return windows.select(
-        F.concat(F.lit(KEY_PREFIX), "segment_id").alias("state_key"),
-        F.to_json(document, {"ignoreNullFields": "false"}).alias("state_value"),
-    )
+    text = F.to_json(document, {"ignoreNullFields": "false"})
+    # JSON has no infinity. Spark would write it as text; a number too large for a double reads back as one.
+    value = F.regexp_replace(text, _INFINITE_SPEED, "${field}${sign}1e999")
+    return windows.select(F.concat(F.lit(KEY_PREFIX), "segment_id").alias("state_key"), value.alias("state_value"))
 
 
 def document_fields() -> Column:

@@ -18,4 +18,9 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """The complete SQL text, over views named after the input tables."""
-    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{definition(found[1])})", _FILES[name].read_text(encoding="utf-8"))
+    return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """The text with every ``${name}`` filled in."""
+    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{definition(found[1])})", sql)

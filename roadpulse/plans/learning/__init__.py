@@ -24,7 +24,7 @@ def congestion_onset_risk(spark: SparkSession, data_dir: str, *, train_before: s
 def incident_detection(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_MONTH) -> DataFrame:
     """Jams sorted into sudden incidents, such as crashes and closures, and recurring congestion."""
     inputs = Inputs(spark, data_dir)
-    return incidents.detect_incidents(inputs.measured_windows, inputs.segments, train_before)
+    return incidents.detect_incidents(inputs.latest_windows, inputs.segments, train_before)
 
 
 def travel_time_model(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_DAY) -> DataFrame:

@@ -6,7 +6,7 @@ WITH newest AS (
         ORDER BY window_end DESC, processing_time DESC, vehicle_count DESC, avg_speed DESC, status DESC
     ) = 1
 )
-SELECT 'segment:' || segment_id AS state_key, to_json(fields)::VARCHAR AS state_value, fields.*
+SELECT 'segment:' || segment_id AS state_key, replace(to_json(fields), 'Infinity,', '1e999,') AS state_value, fields.*
 FROM (
     SELECT segment_id, {
         'avg_speed': if(isnan(avg_speed), NULL, round_even(avg_speed::DOUBLE * 100, 0) / 100),

@@ -43,11 +43,20 @@ def _replay_run(spark: SparkSession, name: str) -> tuple[StreamRun, str]:
     return StreamRun(name, f"{root}/checkpoints", trigger_seconds=0), root
 
 
-def _view_of_backlog(inputs: Inputs, build: Callable[..., View], *arguments: DataFrame) -> DataFrame:
-    """The table of a view that has been given all stored pings at once, and then the end of its input."""
+def _ended_input(spark: SparkSession, run: StreamRun) -> EndOfInput:
+    """A stored table is read as one batch, so its end can be announced along with it."""
+    end = run.end_of_input(spark)
+    end.announce()
+    return end
+
+
+def _view_of_backlog(
+    inputs: Inputs, build: Callable[..., View], *arguments: DataFrame, pings: DataFrame | None = None
+) -> DataFrame:
+    """The table of a view that has been given a whole stream at once, by default that of the stored pings."""
     run, root = _backlog_run(inputs.spark, build.__name__)
-    views = PingViews(clean(inputs.stream("pings")), inputs.segments, root, inputs.rules)
-    views.end.announce()
+    pings = inputs.stream("pings") if pings is None else pings
+    views = PingViews(clean(pings), inputs.segments, root, _ended_input(inputs.spark, run), inputs.rules)
     view = build(views, *arguments)
     view.start(run).awaitTermination()
     return view.table.read()
@@ -57,7 +66,7 @@ def _view_of_deliveries(inputs: Inputs, build: Callable[[PingViews], View]) -> D
     """The table of a view that has been given the stored pings in six-hour deliveries, by their arrival."""
     run, root = _replay_run(inputs.spark, build.__name__)
     replay = Replay(inputs.table("pings"), period_number("received_at", DELIVERY_SECONDS), f"{root}/input")
-    view = build(PingViews(clean(replay.stream()), inputs.segments, root, inputs.rules))
+    view = build(PingViews(clean(replay.stream()), inputs.segments, root, run.end_of_input(inputs.spark), inputs.rules))
     replay.play(view.start(run))
     return view.table.read()
 
@@ -151,12 +160,8 @@ def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road status from the Avro topic, without counting pings that were sent twice."""
     inputs = Inputs(spark, data_dir)
-    run, root = _backlog_run(spark, "dedup_status")
-    views = PingViews(clean(AvroFormat.from_file().decode(inputs.stream("avro_messages"))), inputs.segments, root)
-    views.end.announce()
-    view = views.dedup_status()
-    view.start(run).awaitTermination()
-    return view.table.read()
+    pings = AvroFormat.from_file().decode(inputs.stream("avro_messages"))
+    return _view_of_backlog(inputs, PingViews.dedup_status, pings=pings)
 
 
 def stream_rate_limited_catch_up(spark: SparkSession, data_dir: str, *, cap: int | None = None) -> DataFrame:
@@ -175,8 +180,7 @@ def stream_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings of the JSON topic paired with those of the Avro topic, to verify a move between the formats."""
     inputs = Inputs(spark, data_dir)
     run, root = _backlog_run(spark, "topic_pairs")
-    end, log = EndOfInput(spark, f"{root}/end"), EpochTable(spark, f"{root}/pairs", topics.PAIR)
-    end.announce()
+    end, log = _ended_input(spark, run), EpochTable(spark, f"{root}/pairs", topics.PAIR)
     json_pings = clean(JsonFormat().decode(inputs.stream("json_messages")))
     avro_pings = clean(AvroFormat.from_file().decode(inputs.stream("avro_messages")))
     run.start(topics.pair_topics(json_pings, avro_pings, end), log.write_epoch).awaitTermination()

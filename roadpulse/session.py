@@ -18,6 +18,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Splitting hot join keys and sizing output files both rest on adaptive execution.
+    "spark.sql.adaptive.enabled": "true",
 }
 
 # These give way to whatever the session has been told.

@@ -22,6 +22,8 @@ _PENDING = "_pending.json"
 _APPLIED = "_applied"
 _REPLACED = "_replaced"
 
+_KEY_GROUPS = 16
+
 
 class ParquetTable:
     """A Parquet table with integer partition columns and a single writer. Any Parquet reader can read it.
@@ -41,6 +43,7 @@ class ParquetTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self._columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         self._rewritten_here: set[str] = set()
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
@@ -59,8 +62,7 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.has_applied(label):
-            # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-            self._publish(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, [], label)
+            self._publish(self._distributed(rows), [], label)
 
     def rewrite(
         self,
@@ -74,10 +76,11 @@ class ParquetTable:
         old_files = [file for name in self._folder_names(partitions) for file in self.folder.data_files(name)]
         rows = change(self.read(partitions))
         if self.sort_by:
-            # Each file gets its own range of keys, so a reader can skip most of them.
-            rows = rows.repartitionByRange(*self.partition_by, *self.sort_by)
-        elif self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            # A large file then holds one group of keys, and a reader of one key can skip the others.
+            group = F.pmod(F.xxhash64(self.sort_by[0]), F.lit(_KEY_GROUPS))
+            rows = self._distributed(rows.withColumn("key_group", group), "key_group")
+        else:
+            rows = self._distributed(rows)
         new_files = self._publish(rows, old_files, label)
         self._rewritten_here = self._rewritten_here.difference(old_files).union(new_files)
 
@@ -94,18 +97,22 @@ class ParquetTable:
         for source, target in pending["moves"]:
             if self.folder.exists(source):
                 self.folder.move(source, target)
-        self.folder.move(_PENDING, f"{_APPLIED}/{pending['label']}")
+        self.folder.move(_PENDING, pending["receipt"])
 
     def _folder_names(self, partitions: Sequence[Partition] | None) -> list[str]:
         if partitions is None:
             return [""]
         return ["/".join(f"{name}={value:d}" for name, value in zip(self.partition_by, key)) for key in partitions]
 
+    def _distributed(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """Rebalancing gives a small partition one file, and splits a large one over many tasks."""
+        return rows.hint("rebalance", *self.partition_by, *also_by) if self.partition_by else rows
+
     def _publish(self, rows: DataFrame, old_files: Sequence[str], label: str | None) -> list[str]:
         change_id = uuid.uuid4().hex
         staged = f"{_STAGING}/{change_id}"
         staging = WorkFolder(self.spark, f"{self.folder.path}/{staged}")
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = rows.select(self._columns)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.parquet(staging.path, partitionBy=self.partition_by, compression="zstd")
@@ -116,7 +123,8 @@ class ParquetTable:
             for file in old_files
         ]
         moves += [(f"{staged}/{file}", file) for file in new_files]
-        self.folder.write_text(_PENDING, json.dumps({"label": label or change_id, "moves": moves}))
+        receipt = f"{_APPLIED}/{label}" if label else f"{staged}/{_PENDING}"
+        self.folder.write_text(_PENDING, json.dumps({"moves": moves, "receipt": receipt}))
         self.recover()
         staging.remove()
         return new_files

@@ -33,6 +33,7 @@ _SETTINGS_BY_MODE = {
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     },
     "append": {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "true",
         # Here a batch without input is what emits the rows that the last watermark closed.
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
         # Merge sessions before the shuffle, so that a flood from one id does not reach one task.
@@ -64,6 +65,9 @@ class StreamRun:
             folder.write_text(_FIRST_START, datetime.now(timezone.utc).isoformat())
         return datetime.fromisoformat(folder.read_text(_FIRST_START))
 
+    def end_of_input(self, spark: SparkSession) -> EndOfInput:
+        return EndOfInput(spark, f"{self.checkpoint}/end_of_input")
+
     def start(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with every batch that has rows. An error in it stops the query."""
 

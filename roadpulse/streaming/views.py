@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -41,21 +41,27 @@ class View:
     def start(self, run: StreamRun) -> StreamingQuery:
         return run.start(self.rows, self.table.write_epoch, self.output_mode)
 
+    def finish(self, run: StreamRun) -> None:
+        """Work off the backlog, in however many batches, and then close for good all that is still open."""
+        once = replace(run, trigger_seconds=None)
+        self.start(once).awaitTermination()
+        once.end_of_input(self.rows.sparkSession).announce()
+        self.start(once).awaitTermination()
+
 
 class PingViews:
     """Builds the views, with their tables under ``root``. ``end`` closes what they still hold open."""
 
-    def __init__(self, pings: DataFrame, segments: DataFrame, root: str, rules: StatusRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, pings: DataFrame, segments: DataFrame, root: str, end: EndOfInput, rules: StatusRules = DEFAULT_RULES
+    ) -> None:
         self.spark = pings.sparkSession
         self.pings = pings
         self.segments = segments
         self.root = root
+        self.end = end
         self.rules = rules
 
-    @cached_property
-    def end(self) -> EndOfInput:
-        return EndOfInput(self.spark, f"{self.root}/end")
-
     @cached_property
     def _roads(self) -> RoadIndex:
         return RoadIndex(self.segments, self.rules.radius_km)

@@ -142,6 +142,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     for _ in range(70):
         road, pace = rng.choice(ids), rng.choice([8.0, 19.0, 40.0, 60.0])
         start = rng.choice([-122, -92, -78, -77, -31, -7, 0]) * 86400 - rng.choice([300, 900])
+        start -= sometimes(0, 4, 9, 13, 18, rate=0.4) * 3600
         for _ in range(rng.randint(1, 40)):
             start += sometimes(30, 60, 90, 300, 330)
             for _ in range(rng.randint(1, 3)):

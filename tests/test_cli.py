@@ -77,7 +77,17 @@ def test_further_jobs_on_a_topic(spark, tmp_path, command):
     assert stored("positions", "event_time", "segment_id") == [(at(40), "a")]
     assert stored("speeds", "live_speed", "usual_speed") == [(60.0, None)]
     assert stored("landed/pings", "speed") == [(0.0,), (60.0,)]
-    assert stored("topic_pairs/pairs", "event_time", "same_reading") == [(at(10), False)]
+    assert stored("topic_pairs", "event_time", "same_reading") == [(at(10), False)]
+
+
+def test_the_end_of_input_waits_for_a_paced_backlog(spark, tmp_path, command):
+    for _ in range(3):
+        command("publish-pings --pings @/pings.parquet --topic @/topic")
+    command(
+        "live-view sessions --topic @/topic --segments @/road_segments.parquet --stores @/stores"
+        " --checkpoints @/checkpoints --max-per-batch 1 --input-ended"
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/stores/sessions")) == [("v", at(10), at(40), 6, 30.0)]
 
 
 def test_an_unreadable_schema_file_stops_the_start(tmp_path, command):

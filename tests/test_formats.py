@@ -2,16 +2,13 @@
 
 import json
 import struct
-from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadpulse import schemas
 from roadpulse.operators.quality import triage
-from roadpulse.plans.feeds import publish_pings
 from roadpulse.sinks.publish import publish
 from roadpulse.sinks.triage import TriagedMessages
 from roadpulse.sources.formats import PING_COLUMNS, AvroFormat, JsonFormat
@@ -127,17 +124,6 @@ def test_publishing_rejects_incomplete_pings_and_spells_nan_one_way(spark, tmp_p
     ]
 
 
-def test_the_sample_pings_are_published_byte_for_byte(spark, sample_dir):
-    stored = pq.read_table(f"{sample_dir}/pings.parquet", columns=list(PING_COLUMNS.values())).to_pylist()
-    accepted = [tuple(ping.values()) for ping in stored if None not in ping.values()]
-    published = publish_pings(spark, sample_dir).collect()
-    assert Counter(row[:2] for row in published) == Counter(
-        (ping[0].encode().hex(), (FRAME + avro_record(*ping)).hex()) for ping in accepted
-    )
-    assert {row.msg_partition for row in published} == {0, 1, 2}
-    assert len({(row.key_hex, row.msg_partition) for row in published}) == len({row.key_hex for row in published})
-
-
 def test_kafka_settings_and_columns(spark):
     assert KafkaTopic("broker.invalid:9092", "pings", "latest", 10_000).read_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",

@@ -6,8 +6,7 @@ import pytest
 
 from roadpulse import schemas
 from roadpulse.operators import bottlenecks, graphs, zones
-from roadpulse.plans import network
-from tests.comparing import defined_result
+from tests.laws import solve_page_rank
 from tests.made_up import at, rows_of, table, window
 
 LINKS = "from_segment string, to_segment string, moves bigint"
@@ -47,15 +46,6 @@ def test_cheapest_routes_equal_floyd_warshall(spark):
     assert rows_of(routes) == sorted((a, b, *route) for (a, b), route in best.items() if a != b and route[0] <= 8)
 
 
-def solve_page_rank(nodes, links):
-    number = {node: n for n, node in enumerate(nodes)}
-    moves = np.zeros((len(nodes), len(nodes)))
-    for source, target, share in links:
-        moves[number[target], number[source]] = share
-    moves[:, moves.sum(axis=0) == 0] = 1 / len(nodes)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves, np.full(len(nodes), 0.15 / len(nodes)))))
-
-
 def test_page_rank_with_a_trap_a_hub_and_dead_ends(spark):
     links = [(n, 0, 1.0) for n in range(5, 30)] + [(0, 1, 0.9), (0, 3, 0.1), (1, 2, 1.0), (2, 1, 1.0)]
     ranks = graphs.page_rank(
@@ -64,13 +54,6 @@ def test_page_rank_with_a_trap_a_hub_and_dead_ends(spark):
     assert dict(ranks.collect()) == pytest.approx(solve_page_rank(range(33), links), rel=0.01)
 
 
-def test_importance_of_the_sample_roads_solves_its_equation(spark, sample_dir):
-    importance = dict(network.segment_importance(spark, sample_dir).collect())
-    flows = defined_result("segment_flows", sample_dir).select(["from_segment", "to_segment", "share"]).to_pylist()
-    assert importance == pytest.approx(solve_page_rank(importance, [flow.values() for flow in flows]), rel=0.01)
-    assert sum(importance.values()) == pytest.approx(1)
-
-
 def test_waves_average_only_earlier_waves(spark):
     pairs = ["ab", "bc", "cd", "de", "bf", "fa", "xy"]
     links = table(spark, [pair[::step] for pair in pairs for step in (1, -1)], "source string, target string")

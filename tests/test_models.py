@@ -92,14 +92,6 @@ def test_an_unlisted_road_is_learnt_from_earlier_labels_only(spark):
     assert [row[1] for row in rows_of(found, "event_time", "predicted_segment")] == list(expected.values())
 
 
-def test_profiles_end_up_nearest_to_their_own_centre(spark, sample_dir):
-    rows = learning.segment_profile_clusters(spark, sample_dir).toPandas()
-    points, centres = rows[list(profiles.DAY_PARTS)], rows.groupby("cluster_no")[list(profiles.DAY_PARTS)].mean()
-    assert list(centres.index) == [0, 1, 2, 3]
-    distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
-    assert (distances.argmin(axis=1) == rows.cluster_no).all()
-
-
 def test_profiles_are_relative_and_four_distinct_ones_get_four_clusters(spark):
     paces = {f"flat{n}": 30.0 for n in range(40)} | {"a": 10.0, "b": 20.0, "c": 90.0}
     rows = [

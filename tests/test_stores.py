@@ -18,7 +18,7 @@ from roadpulse.sinks.external import JdbcHistory, KeyValueState
 from roadpulse.sinks.history import HistoryTable, WindowTable
 from roadpulse.sinks.state import StateStore
 from roadpulse.sinks.table import ParquetTable
-from tests.made_up import MIDNIGHT, NAN, at, rows_of, table, window
+from tests.made_up import INF, MIDNIGHT, NAN, at, rows_of, table, window
 
 DAY = 86400
 
@@ -188,6 +188,12 @@ def test_state_policies_and_foreign_entries(spark, tmp_path, policy, end):
     assert entries == dict(foreign)
 
 
+def test_infinite_speeds_stay_numbers_in_valid_json(spark):
+    entries = state.encode(updates(spark, window("a", 0, INF), window("b", 0, -INF)))
+    assert [json.loads(value, parse_constant=pytest.fail)["avg_speed"] for _, value in rows_of(entries)] == [INF, -INF]
+    assert rows_of(state.decode(entries), "segment_id", "avg_speed") == [("a", INF), ("b", -INF)]
+
+
 @pytest.mark.parametrize("pages", [1, 3])
 def test_snapshot_messages_hold_every_document_once(spark, pages):
     documents = {f'r"{n}:é': {"avg_speed": n, "status": None, "extra": [{"n": n}]} for n in range(12)} | {"odd": 17}

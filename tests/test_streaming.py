@@ -129,6 +129,14 @@ def test_a_batch_cut_off_between_stores_is_completed_on_restart(spark, tmp_path,
     assert set((tmp_path / "stores").rglob("*")) == files
 
 
+def test_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_path, inbox):
+    log = EpochTable(spark, f"{tmp_path}/log", "speed float")
+    inbox.put(ping(10))
+    for name in ("first", "second", "second"):
+        StreamRun(name, str(tmp_path)).start(inbox.stream, log.write_epoch).awaitTermination()
+    assert log.read().count() == 2
+
+
 def test_closed_windows_are_written_once(spark, tmp_path, inbox, run):
     log, written = EpochTable(spark, f"{tmp_path}/log", schemas.STATUS), []
     for batch in ([ping(10), ping(149)], [ping(20), ping(150)], [ping(15), ping(180)]):
