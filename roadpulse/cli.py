@@ -144,12 +144,15 @@ def compact_archive(spark: SparkSession, args: Namespace) -> None:
 
 def compact_history(spark: SparkSession, args: Namespace) -> None:
     """Write each window's latest revision to the table 'windows' beside the history."""
-    WindowTable(spark, f"{args.stores}/windows").load(TrafficStores(spark, args.stores).history.read())
+    revisions = TrafficStores(spark, args.stores).history
+    revisions.recover()
+    WindowTable(spark, f"{args.stores}/windows").load(revisions.read())
 
 
 def rebuild_state(spark: SparkSession, args: Namespace) -> None:
     """Write the state anew from the history as it stood at a moment."""
     stores = TrafficStores(spark, args.stores)
+    stores.history.recover()
     stores.state.load(state.entries_as_of(stores.history.read(), args.moment))
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_MOVING_THREADS = 16
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. All names are relative to it."""
@@ -52,6 +55,21 @@ class Folder:
         if not self._fs.rename(self._resolve(source), destination):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
+    def move_remaining(self, moves: Sequence[Sequence[str]]) -> None:
+        """Make those of the moves, each a source and a target, whose source is still there."""
+
+        def make(some_moves: Sequence[Sequence[str]]) -> None:
+            for source, target in some_moves:
+                if self.exists(source):
+                    self.move(source, target)
+
+        if len(moves) <= _MOVING_THREADS:
+            make(moves)
+            return
+        # Each move waits for the file system, and on an object store for a copy.
+        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+            list(pool.map(make, (moves[first::_MOVING_THREADS] for first in range(_MOVING_THREADS))))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

@@ -66,7 +66,9 @@ def match_by_learning(
         learn_pieces(known)
         .unionByName(road_pieces(segments).drop("ord"))
         .join(known.groupBy("segment_id").count(), "segment_id", "left")
-        .select("segment_id", "tail", "head", F.log1p(F.zeroifnull("count")).alias("log_traffic"))
+        .groupBy("tail", "head")
+        .agg(F.max(F.struct(F.log1p(F.zeroifnull("count")).alias("log_traffic"), "segment_id")).alias("busiest"))
+        .select("tail", "head", "busiest.*")
     )
 
     held_out = materialise(roads.match(pings.where(~is_training)).withColumnRenamed("segment_id", "nearest_segment"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.numbers import weighted_mean
 from roadpulse.session import materialise, materialise_and_measure, send_with_tasks
 
 send_with_tasks(__name__)
@@ -133,13 +134,15 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 def spread_in_waves(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` that the seeds can reach a ``wave`` and the mean ``value`` of its earlier neighbours.
 
-    Links lead from ``source`` to ``target``. A node next to any earlier wave but the last would be
-    filled already, so each pass looks at the last wave alone.
+    Links lead from ``source`` to ``target`` with a ``weight``. A node next to any earlier wave but the last
+    would be filled already, so each pass looks at the last wave alone.
     """
-    links = materialise(links.select(F.col("source").alias("node"), "target"))
+    links = materialise(links.select(F.col("source").alias("node"), "target", "weight"))
     filled = front = materialise(seeds.select("node", "value", F.lit(0).alias("wave")))
     for wave in count(1):
-        offers = front.join(links, "node").groupBy(F.col("target").alias("node")).agg(F.avg("value").alias("value"))
+        offers = front.join(links, "node").groupBy(F.col("target").alias("node")).agg(
+            weighted_mean("value", "weight").alias("value")
+        )
         reached = offers.join(filled, "node", "anti").withColumn("wave", F.lit(wave))
         front, size = materialise_and_measure(reached, F.count("*"))
         if not size:

@@ -19,6 +19,9 @@ from roadpulse.operators.ordered import up_to_here
 from roadpulse.rules import DEFAULT_RULES
 from roadpulse.session import materialise, materialise_and_measure
 
+# Roads nearer than this have matching circles that overlap.
+NEIGHBOUR_KM = 2 * DEFAULT_RULES.radius_km
+
 # A cell within reach of more roads than this is split, at most so often: 500 m can end as 50 cm.
 CROWDED_ABOVE = 128
 SPLIT_PARTS = 4
@@ -28,7 +31,7 @@ BROADCAST_LIMIT_BYTES = 256 << 20
 _CANDIDATE_BYTES = 96
 # Streams get no adaptive skew handling, so a shuffled lookup spreads each cell over this many tasks.
 _STREAM_SALTS = 16
-# Spark interprets array lambdas, ten times slower than generated code. Most lists are this short.
+# Spark interprets array lambdas, several times slower than generated code. Most lists are this short.
 _UNROLLED = 8
 
 
@@ -52,7 +55,7 @@ class _Layer:
         keys, cells = [*grid.CELL], self.cells
         if pings.isStreaming and not self.broadcast:
             keys.append("salt")
-            pings = pings.withColumn("salt", F.pmod(F.hash(*pings.columns), F.lit(_STREAM_SALTS)))
+            pings = pings.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(_STREAM_SALTS)))
             cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
         joined = pings.join(F.broadcast(cells) if self.broadcast else cells.hint("shuffle_hash"), keys, "left")
         return joined.withColumn("candidates", F.coalesce("candidates", "in_cell")).drop("in_cell", *keys)
@@ -168,7 +171,7 @@ def enrich(matched: DataFrame, segments: DataFrame) -> DataFrame:
     return matched.join(details, "segment_id", "left")
 
 
-def neighbours(segments: DataFrame, within_km: float = 2 * DEFAULT_RULES.radius_km) -> DataFrame:
+def neighbours(segments: DataFrame, within_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Ordered pairs of roads strictly nearer than the limit.
 
     ``shadowed`` marks a road that shares its point with a neighbour listed earlier, and so can

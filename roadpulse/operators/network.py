@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import distance_km
 from roadpulse.functions.numbers import is_finite
-from roadpulse.functions.times import MINUTE, instant, period_number
+from roadpulse.functions.times import DAY, MINUTE, instant, period_number
 from roadpulse.operators import graphs, grid
 from roadpulse.operators.cleaning import keep_on_globe
-from roadpulse.operators.matching import neighbours
+from roadpulse.operators.matching import NEIGHBOUR_KM
+from roadpulse.operators.ordered import merge_intervals, slice_by_time
 from roadpulse.operators.tracks import with_share
-from roadpulse.rules import DEFAULT_RULES
 from roadpulse.session import materialise
 
 _JAM_PERIOD_SECONDS = 15 * MINUTE
@@ -43,7 +43,7 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def jam_clusters(jams: DataFrame, segments: DataFrame, within_km: float = 2 * DEFAULT_RULES.radius_km) -> DataFrame:
+def jam_clusters(jams: DataFrame, segments: DataFrame, within_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each jam of a listed road with the event it belongs to: all jams chained to it by nearness in space and time."""
     located = materialise(
         jams.join(segments, "segment_id").select(
@@ -57,9 +57,13 @@ def jam_clusters(jams: DataFrame, segments: DataFrame, within_km: float = 2 * DE
         F.col("lat").alias("latitude"),
         F.col("lon").alias("longitude"),
     )
-    running = by_running_period(located).select("period", F.col("node").alias("a"), "episode_end", "lat", "lon")
+    # Roads may share a point. Their overlapping jams stand as one, under the earliest, and not as all pairs.
+    last_instant = F.timestamp_micros(F.unix_micros("episode_end") - 1)
+    closed = slice_by_time(located.withColumns({"episode_end": last_instant, "a": F.col("node")}), "episode_start", DAY)
+    spells = merge_intervals(closed, ["lat", "lon"], "episode_start", "episode_end", {"a": F.min})
+    running = by_running_period(spells).withColumnsRenamed({"episode_start": "first", "episode_end": "last"})
     edges = grid.join_within(starting, running, within_km, ["period"]).where(
-        (F.col("a") < F.col("b")) & (F.col("episode_start") < F.col("episode_end"))
+        F.col("episode_start").between(F.col("first"), F.col("last")) & (F.col("a") != F.col("b"))
     )
     members = materialise(with_component(located, edges))
     events = (
@@ -131,12 +135,21 @@ def unmapped_clusters(matches: DataFrame, cells_per_degree: int = 1000, min_ping
     )
 
 
-def estimate_from_neighbours(segments: DataFrame, states: DataFrame, fresh_since: datetime | str) -> DataFrame:
+def estimate_from_neighbours(
+    segments: DataFrame, states: DataFrame, fresh_since: datetime | str, within_km: float = NEIGHBOUR_KM
+) -> DataFrame:
     """A speed for every listed road that a chain of neighbours connects to a road with a fresh state."""
     fresh = states.where(is_finite("avg_speed") & (F.col("window_end") >= instant(fresh_since)))
-    filled = graphs.spread_in_waves(
-        fresh.select("segment_id", "avg_speed").toDF("node", "value"),
-        neighbours(segments).select("segment_id", "neighbour_id").toDF("source", "target"),
+    # Roads that share a point and are all fresh, or all not, act as one node with their number as its weight.
+    is_fresh = F.col("avg_speed").isNotNull()
+    roads = segments.join(fresh, "segment_id", "left").select(
+        "segment_id", "avg_speed", F.struct("lat", "lon", is_fresh.alias("is_fresh")).alias("node")
+    )
+    nodes = materialise(roads.groupBy("node").agg(F.avg("avg_speed").alias("value"), F.count("*").alias("weight")))
+    targets = nodes.where(~F.col("node.is_fresh")).select("node", "node.lat", "node.lon")
+    sources = nodes.select(F.col("node").alias("source"), "weight", "node.lat", "node.lon")
+    links = grid.join_within(targets.toDF("target", "latitude", "longitude"), sources, within_km)
+    filled = graphs.spread_in_waves(nodes.where("node.is_fresh"), links)
+    return roads.join(filled, "node", "left").select(
+        "segment_id", "wave", F.coalesce("avg_speed", "value").alias("est_speed")
     )
-    estimates = filled.select("node", "wave", "value").toDF("segment_id", "wave", "est_speed")
-    return segments.select("segment_id").join(estimates, "segment_id", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import state
+from roadpulse.operators.windows import window_status
 from roadpulse.plans.inputs import Inputs
 from roadpulse.session import scratch_folder
 from roadpulse.sinks.epochs import epochs_of
@@ -53,6 +54,12 @@ def state_upsert_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upserted(Inputs(spark, data_dir), state.MONOTONIC)
 
 
+def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state that the stored pings amount to, from each road's newest window: a start for a new store."""
+    windows = window_status(Inputs(spark, data_dir).matched_pings)
+    return state.decode(state.encode(state.newest_windows(windows)))
+
+
 def state_rebuild(spark: SparkSession, data_dir: str, *, moment: str = "2024-12-31T18:00") -> DataFrame:
     """A lost state store, written anew from the history as it stood at a moment."""
     store = StateStore(spark, scratch_folder(spark, "state"))

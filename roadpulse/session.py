@@ -32,7 +32,10 @@ PREFERRED_SETTINGS = {
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Noting the call site of every column expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of the traffic job needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

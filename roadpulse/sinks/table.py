@@ -94,9 +94,7 @@ class ParquetTable:
         if not self.folder.exists(_PENDING):
             return
         pending = json.loads(self.folder.read_text(_PENDING))
-        for source, target in pending["moves"]:
-            if self.folder.exists(source):
-                self.folder.move(source, target)
+        self.folder.move_remaining(pending["moves"])
         self.folder.move(_PENDING, pending["receipt"])
 
     def _folder_names(self, partitions: Sequence[Partition] | None) -> list[str]:

@@ -105,7 +105,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             roads.append((road, 100 - 3 * len(roads), *point, "High Street", district, sometimes(course, None)))
     roads[0] = ("rd-0000001", *roads[0][1:])
     roads += [("twin", 500, *roads[1][2:]), ("nowhere", 501, NAN, INF, "Lost Lane", "Inland", None)]
-    ids = [road[0] for road in roads[:12]] + ["rd-0000001"] * 6 + ["unlisted"]
+    ids = [road[0] for road in roads[:12]] + ["rd-0000001"] * 6 + ["twin", "nowhere", "unlisted"]
 
     pings = []
     for vehicle in ["shared"] * 12 + [f"v{n}" for n in range(20)] + ["V1", " v1", "", None]:

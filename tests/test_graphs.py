@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from roadpulse import schemas
-from roadpulse.operators import bottlenecks, graphs, zones
+from roadpulse.operators import bottlenecks, graphs, network, zones
 from tests.laws import solve_page_rank
 from tests.made_up import at, rows_of, table, window
 
@@ -56,7 +56,8 @@ def test_page_rank_with_a_trap_a_hub_and_dead_ends(spark):
 
 def test_waves_average_only_earlier_waves(spark):
     pairs = ["ab", "bc", "cd", "de", "bf", "fa", "xy"]
-    links = table(spark, [pair[::step] for pair in pairs for step in (1, -1)], "source string, target string")
+    both_ways = [(*pair[::step], 1) for pair in pairs for step in (1, -1)]
+    links = table(spark, both_ways, "source string, target string, weight int")
     filled = graphs.spread_in_waves(table(spark, [("a", 10.0), ("e", 30.0)], "node string, value double"), links)
     assert rows_of(filled) == [
         ("a", 10.0, 0),
@@ -68,6 +69,27 @@ def test_waves_average_only_earlier_waves(spark):
     ]
 
 
+def test_roads_on_one_point_each_count_towards_an_estimate(spark):
+    places = {"a": 0.0, "b": 0.0, "c": 0.0, "stale": 0.0, "d": 0.03, "between": 0.015, "far": 1.0}
+    roads = table(spark, [(road, n, 0.0, lon) for n, (road, lon) in enumerate(places.items())], schemas.SEGMENT)
+    speeds = [("a", 10.0, at(0)), ("b", 20.0, at(0)), ("c", 30.0, at(0)), ("d", 60.0, at(0)), ("stale", 99.0, at(-1))]
+    states = table(spark, speeds, "segment_id string, avg_speed double, window_end timestamp")
+    assert rows_of(network.estimate_from_neighbours(roads, states, at(0))) == sorted(
+        [(road, 0, speed) for road, speed, _ in speeds[:4]]
+        + [("stale", 1, 20.0), ("between", 1, 30.0), ("far", None, None)]
+    )
+
+
+def test_jams_must_overlap_not_just_touch_to_be_one_event(spark):
+    jams = {"a": (0.0, 0, 60), "b": (0.0, 30, 90), "c": (0.0, 90, 150), "d": (0.01, 89, 90), "e": (0.01, 150, 200)}
+    roads = table(spark, [(road, n, 0.0, jams[road][0]) for n, road in enumerate(jams)], schemas.SEGMENT)
+    spans = [(road, at(start), at(end)) for road, (_, start, end) in jams.items()]
+    events = network.jam_clusters(
+        table(spark, spans, "segment_id string, episode_start timestamp, episode_end timestamp"), roads
+    )
+    assert dict(rows_of(events, "segment_id", "cluster_segment")) == dict(zip("abcde", "aacae"))
+
+
 def test_zones_are_the_quarters_that_little_traffic_joins(spark):
     quarters = [[f"{quarter}{n}" for n in range(5)] for quarter in "abc"]
     links = [(a, b, 10) for roads in quarters for a, b in itertools.combinations(roads, 2)] + [

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.operators import matching
+from roadpulse.operators.grid import cells_in_reach
 from roadpulse.operators.history import summarise
 from roadpulse.operators.matching import RoadIndex
 from roadpulse.plans import feeds, history, status
 from roadpulse.session import overriding, shared_folder
 from roadpulse.sinks.history import HistoryTable
-from tests.made_up import table, window
+from tests.made_up import at, table, window
 
 
 def plan_of(frame) -> str:
@@ -66,6 +68,19 @@ def test_a_hot_cell_is_split_when_the_index_is_too_large_to_broadcast(spark):
     assert "skew=true" in plan_of(counts) and "Broadcast" not in plan_of(counts)
 
 
+def test_copies_of_one_window_are_written_by_several_tasks(spark, tmp_path):
+    start = F.lit(at(0))
+    copies = spark.range(0, 50_000, 1, 8).select(F.lit("bridge"), start, start, F.rand(1), "id", F.lit("slow"), start)
+    with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        HistoryTable(spark, str(tmp_path)).load(copies.toDF(*schemas.HISTORY_COLUMNS))
+    assert len(list(tmp_path.glob("yyyymm=202501/*.parquet"))) >= 4
+
+
+def test_a_crowded_cell_is_cut_short_before_the_shuffle(spark):
+    copies = cells_in_reach(table(spark, [("a", 1, 0.0, 0.0), ("b", 2, 0.0, 0.0)], schemas.SEGMENT), 1.0, 0.5)
+    assert re.search(r"row_number\(\), 129, Partial", plan_of(matching._candidate_lists(copies, 0.5, 128)))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
