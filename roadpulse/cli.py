@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,7 +110,7 @@ def publish_pings(spark: SparkSession, args: Namespace) -> None:
 
 def summary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Summarise a range of the history by minute, hour or day."""
-    stored = TrafficStores(spark, args.stores).history.months_between(args.start, args.end)
+    stored = _existing_stores(spark, args).history.months_between(args.start, args.end)
     return history.summarise(
         stored, args.start, args.end, args.level, args.segment, latest_only=args.latest_only, weighted=args.weighted
     )
@@ -116,12 +118,12 @@ def summary(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def board(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show every listed road with its current status."""
-    return state.board(_segments(spark, args), TrafficStores(spark, args.stores).state.states())
+    return state.board(_segments(spark, args), _existing_stores(spark, args).state.states())
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold the current state into messages for clients."""
-    entries = TrafficStores(spark, args.stores).state.read()
+    entries = _existing_stores(spark, args).state.read()
     return state.snapshot_messages(entries, _segments(spark, args), args.type, args.pages)
 
 
@@ -134,24 +136,24 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Take the rows whose term has run out from the history."""
-    TrafficStores(spark, args.stores).history.expire(args.run_date, args.months)
+    _existing_stores(spark, args).history.expire(args.run_date, args.months)
 
 
 def compact_archive(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files in each hour of the archive."""
-    print(f"compacted {len(TrafficStores(spark, args.stores).archive.compact())} hours")
+    print(f"compacted {len(_existing_stores(spark, args).archive.compact())} hours")
 
 
 def compact_history(spark: SparkSession, args: Namespace) -> None:
     """Write each window's latest revision to the table 'windows' beside the history."""
-    revisions = TrafficStores(spark, args.stores).history
+    revisions = _existing_stores(spark, args).history
     revisions.recover()
     WindowTable(spark, f"{args.stores}/windows").load(revisions.read())
 
 
 def rebuild_state(spark: SparkSession, args: Namespace) -> None:
     """Write the state anew from the history as it stood at a moment."""
-    stores = TrafficStores(spark, args.stores)
+    stores = _existing_stores(spark, args)
     stores.history.recover()
     stores.state.load(state.entries_as_of(stores.history.read(), args.moment))
 
@@ -161,6 +163,14 @@ def plan(spark: SparkSession, args: Namespace) -> DataFrame:
     return PLANS[args.plan](spark, args.data, **args.parameters)
 
 
+def _existing_stores(spark: SparkSession, args: Namespace) -> TrafficStores:
+    """A missing table reads as an empty one, so a mistyped path would otherwise go unnoticed."""
+    stores = TrafficStores(spark, args.stores)
+    if not stores.history.folder.exists():
+        raise FileNotFoundError(f"{args.stores} holds no history")
+    return stores
+
+
 def _stream_run(args: Namespace, default_name: str) -> StreamRun:
     return StreamRun(args.name or default_name, args.checkpoints, None if args.once else args.trigger_seconds)
 
@@ -264,7 +274,9 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(function: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        added = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__)
+        added = commands.add_parser(
+            function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__
+        )
         added.set_defaults(command=function)
         for add in option_groups:
             add(added)
@@ -297,7 +309,9 @@ def build_parser() -> ArgumentParser:
     command(rebuild_state, _add_stores).add_argument("--moment", required=True, type=as_utc)
 
     options = command(plan, _add_output)
-    options.add_argument("plan", choices=PLANS, metavar="PLAN", help="one of: %(choices)s")
+    options.add_argument("plan", choices=PLANS, metavar="PLAN", help="one of those listed below")
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "\n\n".join(f"{name}\n{indent(inspect.getdoc(job), '    ')}" for name, job in PLANS.items())
     options.add_argument("--data", required=True, help="folder that holds the input tables")
     options.add_argument("--parameters", type=json.loads, default={}, help="the plan's keyword arguments, as JSON")
     return parser

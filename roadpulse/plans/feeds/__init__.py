@@ -31,24 +31,39 @@ def _stacked(topics: dict[str, DataFrame]) -> DataFrame:
 def avro_ingest(
     spark: SparkSession, data_dir: str, *, schema_file: str | None = None, framing: str = "framed"
 ) -> DataFrame:
-    """The Avro topic as a typed table of pings, without its undecodable messages."""
+    """The Avro topic as a typed table of pings, without its undecodable messages.
+
+    One row per message that holds a whole record, under its partition and offset. Values are as they were sent, so
+    the result can be cleaned again under other rules.
+    """
     pings = AvroFormat.from_file(schema_file, framing).decode(Inputs(spark, data_dir).table("avro_messages"))
     return pings.select("msg_partition", "msg_offset", *PING_COLUMNS.values())
 
 
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON topic as a typed table of pings, without its undecodable messages."""
+    """The JSON topic as a typed table of pings, without its undecodable messages.
+
+    One row per message that is one JSON object, under its partition and offset. A missing or ill-typed field is
+    null and does not cost the rest of the ping.
+    """
     pings = JsonFormat().decode(Inputs(spark, data_dir).table("json_messages"))
     return pings.select("msg_partition", "msg_offset", *PING_COLUMNS.values())
 
 
 def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored pings with parsed times and normalised types, without the incomplete ones."""
+    """Stored pings with parsed times and normalised types, without the incomplete ones.
+
+    Copies, NaN and far-off values stay: each job decides for itself what it can use.
+    """
     return Inputs(spark, data_dir).clean_pings.select(*schemas.READING_COLUMNS, "segment_id_actual", "received_at")
 
 
 def publish_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored pings as framed Avro messages keyed by vehicle, and show their bytes."""
+    """Publish the stored pings as framed Avro messages keyed by vehicle, and show their bytes.
+
+    One row per message read back from the topic. Pings that lack a field are counted in the log and not sent. A
+    vehicle's messages all go to one partition.
+    """
     topic = FolderTopic(scratch_folder(spark, "topic"))
     publish(Inputs(spark, data_dir).table("pings"), topic, AvroFormat.from_file())
     return topic.read(spark).select(
@@ -57,7 +72,11 @@ def publish_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrupt_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split both topics into clean pings and quarantined messages, and show the latter with their reasons."""
+    """Split both topics into clean pings and quarantined messages, and show the latter with their reasons.
+
+    The reason is 'empty', 'undecodable', 'bad_time' or 'missing_field'. The bytes are kept, so that a message can
+    be replayed once its sender is fixed.
+    """
     tables = TriagedMessages(spark, scratch_folder(spark, "triage"))
     tables.load(_stacked(_topics(Inputs(spark, data_dir), quality.triage)))
     value_hex = F.lower(F.hex("msg_value")).alias("value_hex")
@@ -65,7 +84,10 @@ def corrupt_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_ping_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both topics and the stored pings as one table without copies."""
+    """Write both topics and the stored pings as one table without copies.
+
+    One row per distinct clean reading, with how many copies of it each feed held.
+    """
     inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "merged")
     topics = _topics(inputs, lambda messages, wire_format: clean(wire_format.decode(messages)))
     merged = quality.merge_feeds({**topics, "table": inputs.clean_pings})
@@ -74,12 +96,18 @@ def merge_ping_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of messages lost from each topic, which the streaming jobs pass over in silence."""
+    """The ranges of messages lost from each topic, which the streaming jobs pass over in silence.
+
+    One row per hole in a partition's offsets. The arrival times on both sides tell when it happened.
+    """
     return quality.lost_ranges(_stacked(_topics(Inputs(spark, data_dir), lambda messages, _: messages)))
 
 
 def ping_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every received ping accounted for by hour: dropped and why, unmatched, or counted."""
+    """Every received ping accounted for by hour: dropped and why, unmatched, or counted.
+
+    The four outcomes add up to ``received``. Implausible speeds and missing ids are counted beside them.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.hourly_account(inputs.table("pings"), inputs.roads)
 
@@ -87,10 +115,16 @@ def ping_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(
     spark: SparkSession, data_dir: str, *, delays_seconds: tuple[int, ...] = (30, 60, 120, 300, 900, 3600)
 ) -> DataFrame:
-    """How many matched pings each candidate lateness allowance would shut out."""
+    """How many matched pings each candidate lateness allowance would shut out.
+
+    One row per allowance. A ping is late by as much as it trails the newest ping that arrived before it.
+    """
     return quality.lateness_sweep(Inputs(spark, data_dir).matched_pings, delays_seconds)
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str, *, min_share: float = 0.005) -> DataFrame:
-    """Trackers and shared ids that flood the feed."""
+    """Trackers and shared ids that flood the feed.
+
+    One row per id that sent at least ``min_share`` of all raw pings that have an id.
+    """
     return sketches.heavy_senders(Inputs(spark, data_dir).table("pings"), min_share)

@@ -18,7 +18,11 @@ def history_summary_minute(
     end: str = SEASON_END,
     segment_id: str | None = "rd-0000001",
 ) -> DataFrame:
-    """One road's history, minute by minute."""
+    """One road's history, minute by minute.
+
+    One row per minute and stored status, over the windows that lie wholly in the range. Every stored revision
+    counts.
+    """
     return history.summarise(Inputs(spark, data_dir).history, start, end, "minute", segment_id)
 
 
@@ -30,100 +34,155 @@ def history_summary_hour(
     end: str = "2024-12-31T23:53",
     segment_id: str | None = None,
 ) -> DataFrame:
-    """The history of all roads, hour by hour."""
+    """The history of all roads, hour by hour.
+
+    One row per hour, road and stored status, with the plain mean of the speeds and the sum of the pings.
+    """
     return history.summarise(Inputs(spark, data_dir).history, start, end, "hour", segment_id)
 
 
 def history_summary_day(
     spark: SparkSession, data_dir: str, *, start: str = SEASON_START, end: str = SEASON_END, segment_id: str | None = ""
 ) -> DataFrame:
-    """The history of the whole network, day by day."""
+    """The history of the whole network, day by day.
+
+    One row per UTC day, road and stored status. An empty ``segment_id`` means all roads.
+    """
     return history.summarise(Inputs(spark, data_dir).history, start, end, "day", segment_id)
 
 
 def history_summary_corrected(
     spark: SparkSession, data_dir: str, *, start: str = SEASON_START, end: str = SEASON_END, level: str = "hour"
 ) -> DataFrame:
-    """A history summary that batch boundaries cannot distort: latest revisions only, weighted by pings."""
+    """A history summary that batch boundaries cannot distort: latest revisions only, weighted by pings.
+
+    It has the columns of the other summaries.
+    """
     return history.summarise(Inputs(spark, data_dir).history, start, end, level, latest_only=True, weighted=True)
 
 
 def history_weighted_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History by hour, day and month at once, counting neither revisions nor overlapping windows twice."""
+    """History by hour, day and month at once, counting neither revisions nor overlapping windows twice.
+
+    One row per level, period and road. Speeds are weighted by pings, and the status is judged afresh.
+    """
     return history.weighted_rollup(Inputs(spark, data_dir).measured_windows)
 
 
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays, malformed windows and statuses that contradict their speed, per road and month."""
+    """Replays, malformed windows and statuses that contradict their speed, per road and month.
+
+    It shows what retried writes and changed limits have left behind, before anyone relies on the log.
+    """
     inputs = Inputs(spark, data_dir)
     return history.audit(inputs.history, inputs.segments)
 
 
 def update_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows and roads each batch of updates carried."""
+    """How many rows and roads each batch of updates carried.
+
+    One row per epoch, with its replayed rows and the span of its windows.
+    """
     return history.batch_metrics(Inputs(spark, data_dir).table("status_updates"))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed roads that are never reported or fall silent for long."""
+    """Listed roads that are never reported or fall silent for long.
+
+    One row per listed road: its first and last window, its longest silence and those over a day.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.coverage(inputs.history, inputs.segments)
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's jams, with a start, an end and a duration."""
+    """Each road's jams, with a start, an end and a duration.
+
+    A jam is a chain of congested windows that overlap or touch, by their latest revisions.
+    """
     return congestion.episodes(Inputs(spark, data_dir).latest_windows)
 
 
 def top_congested_segments(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
-    """The roads with the most jam time in each district and month."""
+    """The roads with the most jam time in each district and month.
+
+    A jam counts whole in the month in which it starts. The road listed first wins a tie.
+    """
     inputs = Inputs(spark, data_dir)
     return congestion.most_congested(congestion.episodes(inputs.latest_windows), inputs.segments, places)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each road passes from one status to another within a minute."""
+    """How often each road passes from one status to another within a minute.
+
+    One row per road and pair of statuses, with its share of the pairs that begin with the same status.
+    """
     return congestion.transitions(Inputs(spark, data_dir).latest_windows)
 
 
 def network_status_timeline(
     spark: SparkSession, data_dir: str, *, start: str = SEASON_START, end: str = SEASON_END
 ) -> DataFrame:
-    """How many roads the dashboard showed in each status, at every hour of a range."""
+    """How many roads the dashboard showed in each status, at every hour of a range.
+
+    A listed road shows the status of its last finished window, however old, and is unknown before its first.
+    """
     inputs = Inputs(spark, data_dir)
     return congestion.status_timeline(inputs.latest_windows, inputs.segments, start, end)
 
 
 def weekly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's typical speed, volume and jam rate by weekday and hour."""
+    """Each road's typical speed, volume and jam rate by weekday and hour.
+
+    ``days`` tells how many different dates a row rests on.
+    """
     return speeds.weekly_profile(Inputs(spark, data_dir).measured_windows)
 
 
 def speed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's free-flow speed, and how often it falls far below it."""
+    """Each road's free-flow speed, and how often it falls far below it.
+
+    Fixed limits call a lane slow and a crawling motorway clear. This compares each road with its own 85th
+    percentile instead.
+    """
     return speeds.reliability(Inputs(spark, data_dir).measured_windows)
 
 
 def week_over_week_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's weekly speed against the week before."""
+    """Each road's weekly speed against the week before.
+
+    Weeks start on Monday. After a week without windows there is nothing to compare with.
+    """
     return speeds.week_over_week(Inputs(spark, data_dir).measured_windows)
 
 
 def rolling_speed_status(spark: SparkSession, data_dir: str, *, span_seconds: int = 900) -> DataFrame:
-    """Each road's speed smoothed over the last quarter of an hour, so that its status does not flicker."""
+    """Each road's speed smoothed over the last quarter of an hour, so that its status does not flicker.
+
+    One row per measured window. The mean is weighted by pings and never looks ahead.
+    """
     return speeds.rolling(Inputs(spark, data_dir).measured_windows, span_seconds)
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str, *, max_gap_seconds: int = 300) -> DataFrame:
-    """Each road's speed series, made continuous across short spells without pings."""
+    """Each road's speed series, made continuous across short spells without pings.
+
+    One row per half minute; ``filled`` marks the interpolated ones. Longer gaps stay empty.
+    """
     return speeds.fill_gaps(Inputs(spark, data_dir).measured_windows, max_gap_seconds)
 
 
 def speed_anomalies(spark: SparkSession, data_dir: str, *, spreads: float = 5.0) -> DataFrame:
-    """Windows whose speed is far from what is usual for that road and hour of day."""
+    """Windows whose speed is far from what is usual for that road and hour of day.
+
+    Usual speed and spread are medians, which the outliers themselves cannot move. An hour needs 30 windows.
+    """
     return speeds.anomalies(Inputs(spark, data_dir).measured_windows, spreads)
 
 
 def speed_volume_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each road's speed falls as its number of pings rises."""
+    """How each road's speed falls as its number of pings rises.
+
+    One least-squares line per road that has 10 windows and more than one volume.
+    """
     return speeds.volume_fit(Inputs(spark, data_dir).measured_windows)

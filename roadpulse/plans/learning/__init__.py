@@ -12,40 +12,61 @@ HELD_OUT_DAY = "2025-01-01"
 
 
 def speed_forecast(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_MONTH) -> DataFrame:
-    """Each road's predicted and actual speed five minutes ahead."""
+    """Each road's predicted and actual speed five minutes ahead.
+
+    One row per held-out window that has a window five minutes later, so that the error can be measured.
+    """
     return forecasts.forecast_speed(Inputs(spark, data_dir).measured_windows, train_before)
 
 
 def congestion_onset_risk(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_MONTH) -> DataFrame:
-    """The chance that a road which is moving now will be congested in two minutes."""
+    """The chance that a road which is moving now will be congested in two minutes.
+
+    One row per held-out clear or slow window that has a window two minutes later, with what happened.
+    """
     return forecasts.onset_risk(Inputs(spark, data_dir).measured_windows, train_before)
 
 
 def incident_detection(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_MONTH) -> DataFrame:
-    """Jams sorted into sudden incidents, such as crashes and closures, and recurring congestion."""
+    """Jams sorted into sudden incidents, such as crashes and closures, and recurring congestion.
+
+    One row per held-out jam, with the probability of an incident and the two measures that it rests on.
+    """
     inputs = Inputs(spark, data_dir)
     return incidents.detect_incidents(inputs.latest_windows, inputs.segments, train_before)
 
 
 def travel_time_model(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_DAY) -> DataFrame:
-    """How long each vehicle that enters a road is predicted to take to the next one, and how long it took."""
+    """How long each vehicle that enters a road is predicted to take to the next one, and how long it took.
+
+    One row per held-out passage that leads to another road. Nothing after the moment of entry is used.
+    """
     inputs = Inputs(spark, data_dir)
     return travel_times.predict_travel_times(inputs.track_points, inputs.roads, train_before)
 
 
 def learned_map_matcher(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_DAY) -> DataFrame:
-    """Pings matched by where labelled pings show the roads to run, beside their nearest road."""
+    """Pings matched by where labelled pings show the roads to run, beside their nearest road.
+
+    One row per held-out clean ping. Its own label is shown for comparison, and never used.
+    """
     inputs = Inputs(spark, data_dir)
     pings = inputs.clean_pings.select("vehicle_id", "event_time", "latitude", "longitude", "segment_id_actual")
     return road_courses.match_by_learning(pings, inputs.segments, inputs.roads, train_before)
 
 
 def segment_profile_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
-    """Roads grouped by their daily rhythm, such as morning jams, evening jams or free flow."""
+    """Roads grouped by their daily rhythm, such as morning jams, evening jams or free flow.
+
+    One row per road with enough windows: its relative speed in four parts of the day, and its cluster.
+    """
     return profiles.cluster_profiles(profiles.daily_profiles(Inputs(spark, data_dir).measured_windows), clusters)
 
 
 def learned_status_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's own two speed limits between congested, slow and clear."""
+    """Each district's own two speed limits between congested, slow and clear.
+
+    One row per district. The limits can go into ``StatusRules`` in place of the defaults.
+    """
     inputs = Inputs(spark, data_dir)
     return thresholds.learn_thresholds(inputs.latest_windows, inputs.segments)

@@ -15,13 +15,19 @@ from roadpulse.schemas import READING_COLUMNS
 
 
 def match_pings(spark: SparkSession, data_dir: str, *, radius_km: float = DEFAULT_RULES.radius_km) -> DataFrame:
-    """Every clean ping with its nearest road inside the radius, or 'unknown'."""
+    """Every clean ping with its nearest road inside the radius, or 'unknown'.
+
+    One row out per row in, with the great-circle distance. The road listed first wins a tie.
+    """
     inputs = Inputs(spark, data_dir)
     return RoadIndex(inputs.segments, radius_km).match(inputs.clean_pings.select(*READING_COLUMNS))
 
 
 def enrich_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched pings with the name, district and position of their road."""
+    """Matched pings with the name, district and position of their road.
+
+    Roads are joined by id, so those that share a name or a point multiply no ping.
+    """
     inputs = Inputs(spark, data_dir)
     return enrich(inputs.matched_pings, inputs.segments).select(
         "vehicle_id", "event_time", "speed", "segment_id", "segment_name", "district", "segment_lat", "segment_lon"
@@ -29,25 +35,40 @@ def enrich_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_to_polyline(spark: SparkSession, data_dir: str, *, radius_km: float = DEFAULT_RULES.radius_km) -> DataFrame:
-    """Pings matched to the drawn course of each road instead of its single point."""
+    """Pings matched to the drawn course of each road instead of its single point.
+
+    One row per clean ping on the globe, with the distance in whole metres. Long roads lose their ends to their
+    neighbours when they are matched by a point; here they do not.
+    """
     inputs, ping = Inputs(spark, data_dir), ["vehicle_id", "event_time", "latitude", "longitude"]
     matches = match_to_course(keep_on_globe(inputs.clean_pings).select(ping), inputs.segments, radius_km)
     return matches.select(*ping, "segment_id", "distance_m")
 
 
 def sequence_map_matching(spark: SparkSession, data_dir: str, *, switch_cost: float = SWITCH_COST_KM) -> DataFrame:
-    """Whole trips matched to roads, so that noisy pings do not hop to cross streets and back."""
+    """Whole trips matched to roads, so that noisy pings do not hop to cross streets and back.
+
+    One row per track point with a road in reach. Each trip gets the roads with the least total distance, where a
+    change of road counts as ``switch_cost`` kilometres.
+    """
     inputs = Inputs(spark, data_dir)
     return match_trips(inputs.track_points, inputs.segments, switch_cost=switch_cost)
 
 
 def neighbour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of roads whose matching circles overlap, and the roads that can never win a ping."""
+    """Pairs of roads whose matching circles overlap, and the roads that can never win a ping.
+
+    Each pair under 2 km apart comes in both orders, with its distance.
+    """
     return neighbours(Inputs(spark, data_dir).segments)
 
 
 def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of matching per road, against the road that each tracker reported."""
+    """Precision and recall of matching per road, against the road that each tracker reported.
+
+    One row per listed road, with the road that it is most often mistaken for. Only pings labelled with a listed
+    road are judged.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.accuracy_per_road(inputs.roads.match(inputs.clean_pings), inputs.segments)
 
@@ -55,6 +76,9 @@ def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_radius_sweep(
     spark: SparkSession, data_dir: str, *, radii_m: tuple[int, ...] = (100, 250, 500, 1000, 2000)
 ) -> DataFrame:
-    """How the matching radius trades coverage against wrong matches."""
+    """How the matching radius trades coverage against wrong matches.
+
+    One row per radius: the pings matched and unmatched, and of the labelled ones those right and wrong.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.radius_sweep(inputs.clean_pings, inputs.segments, radii_m)

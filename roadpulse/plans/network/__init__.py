@@ -9,7 +9,10 @@ from roadpulse.plans.inputs import Inputs
 
 
 def jam_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jams on nearby roads at the same time, joined into area-wide events."""
+    """Jams on nearby roads at the same time, joined into area-wide events.
+
+    One row per jam of a listed road. An event is named after its earliest jam.
+    """
     inputs = Inputs(spark, data_dir)
     return network.jam_clusters(congestion.episodes(inputs.latest_windows), inputs.segments)
 
@@ -19,36 +22,55 @@ def _local_links(inputs: Inputs) -> DataFrame:
 
 
 def jam_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every jam with its delay, the jam that it spread from and the jam that began it all."""
+    """Every jam with its delay, the jam that it spread from and the jam that began it all.
+
+    One row per jam of a listed road. Jams spread only between roads that vehicles drive between.
+    """
     inputs = Inputs(spark, data_dir)
     jams = bottlenecks.jams_with_delay(inputs.latest_windows)
     return bottlenecks.trace_spread(jams, _local_links(inputs), inputs.segments)
 
 
 def jam_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bottlenecks ranked by the delay that their jams cause on other roads."""
+    """Bottlenecks ranked by the delay that their jams cause on other roads.
+
+    One row per road whose jams have spread, with its ``place``: where relief would do the most good.
+    """
     return bottlenecks.rank_bottlenecks(jam_propagation(spark, data_dir), Inputs(spark, data_dir).segments)
 
 
 def traffic_zones(spark: SparkSession, data_dir: str, *, resolution: float = 1.0) -> DataFrame:
-    """Every road with its zone: a part of the network within which most driving stays."""
+    """Every road with its zone: a part of the network within which most driving stays.
+
+    Zones are communities of the driven road graph; a higher ``resolution`` makes them smaller.
+    """
     inputs = Inputs(spark, data_dir)
     return zones.traffic_zones(_local_links(inputs), inputs.segments, resolution)
 
 
 def travel_time_reach(spark: SparkSession, data_dir: str, *, budget_seconds: int = 300) -> DataFrame:
-    """Every road that can be reached from each road within a budget, at observed travel times."""
+    """Every road that can be reached from each road within a budget, at observed travel times.
+
+    One row per pair of roads, with the quickest route's seconds and links. A link must have been driven by two
+    vehicles.
+    """
     return network.reach(tracks.timed_flows(Inputs(spark, data_dir).moves), budget_seconds)
 
 
 def segment_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roads scored by how much of the network's traffic leads to them."""
+    """Roads scored by how much of the network's traffic leads to them.
+
+    The scores are the PageRank of the driven road graph, and add up to 1.
+    """
     inputs = Inputs(spark, data_dir)
     return network.importance(tracks.flow_volumes(inputs.moves), inputs.segments)
 
 
 def unmapped_road_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roads and yards missing from the segment list, found as clusters of unmatched pings."""
+    """Roads and yards missing from the segment list, found as clusters of unmatched pings.
+
+    One row per cluster of touching cells, each a thousandth of a degree wide, with its mean position.
+    """
     inputs = Inputs(spark, data_dir)
     return network.unmapped_clusters(inputs.roads.match(inputs.clean_pings))
 
@@ -56,6 +78,10 @@ def unmapped_road_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_state_from_neighbours(
     spark: SparkSession, data_dir: str, *, fresh_since: str = "2024-12-31T23:52"
 ) -> DataFrame:
-    """The speed of roads without a fresh state, estimated from nearby roads that have one."""
+    """The speed of roads without a fresh state, estimated from nearby roads that have one.
+
+    One row per listed road. ``wave`` is 0 for a fresh state and grows with each step away from one, so it tells how
+    far an estimate can be trusted.
+    """
     inputs = Inputs(spark, data_dir)
     return network.estimate_from_neighbours(inputs.segments, inputs.states, fresh_since)

@@ -14,24 +14,36 @@ from roadpulse.sinks.state import StateStore
 
 
 def state_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key-value state store as a typed table of current road states."""
+    """The key-value state store as a typed table of current road states.
+
+    Keys of other kinds and values that are not JSON are passed over. An unreadable field is null.
+    """
     return Inputs(spark, data_dir).states
 
 
 def status_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard table: every listed road with its current status, colour and display texts."""
+    """The dashboard table: every listed road with its current status, colour and display texts.
+
+    A road without a state shows as 'unknown', in grey. States of unlisted roads are not shown.
+    """
     inputs = Inputs(spark, data_dir)
     return state.board(inputs.segments, inputs.states)
 
 
 def initial_state_message(spark: SparkSession, data_dir: str, *, pages: int = 1) -> DataFrame:
-    """The snapshot messages for a newly connected client: one per district, or ``pages`` for each."""
+    """The snapshot messages for a newly connected client: one per district, or ``pages`` for each.
+
+    Each message maps road ids to their stored documents, unchanged. Unlisted roads go under 'unknown'.
+    """
     inputs = Inputs(spark, data_dir)
     return state.snapshot_messages(inputs.table("state_entries"), inputs.segments, pages=pages).drop("page")
 
 
 def state_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the state store and the history, which are written separately, have drifted apart."""
+    """Where the state store and the history, which are written separately, have drifted apart.
+
+    One row per road known to either or to the list, with the end of its newest window in both and a verdict.
+    """
     inputs = Inputs(spark, data_dir)
     return state.reconcile(inputs.states, inputs.history, inputs.segments)
 
@@ -45,23 +57,35 @@ def _upserted(inputs: Inputs, policy: str) -> DataFrame:
 
 
 def state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state store after each batch of updates has been applied in turn; the last write wins."""
+    """The state store after each batch of updates has been applied in turn; the last write wins.
+
+    One row per road. Within a batch a road's newest window counts, even if the stored one is newer.
+    """
     return _upserted(Inputs(spark, data_dir), state.LAST_WRITE).drop("last_epoch_id")
 
 
 def state_upsert_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state store after each batch of updates, where late data never moves a road back in time."""
+    """The state store after each batch of updates, where late data never moves a road back in time.
+
+    One row per road, with the epoch that last wrote it, if any did.
+    """
     return _upserted(Inputs(spark, data_dir), state.MONOTONIC)
 
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state that the stored pings amount to, from each road's newest window: a start for a new store."""
+    """The state that the stored pings amount to, from each road's newest window: a start for a new store.
+
+    One row per road with a matched ping, as the store would hold it.
+    """
     windows = window_status(Inputs(spark, data_dir).matched_pings)
     return state.decode(state.encode(state.newest_windows(windows)))
 
 
 def state_rebuild(spark: SparkSession, data_dir: str, *, moment: str = "2024-12-31T18:00") -> DataFrame:
-    """A lost state store, written anew from the history as it stood at a moment."""
+    """A lost state store, written anew from the history as it stood at a moment.
+
+    One row per entry, with the fields of its document beside it. Rows stored after the moment are ignored.
+    """
     store = StateStore(spark, scratch_folder(spark, "state"))
     store.load(state.entries_as_of(Inputs(spark, data_dir).history, moment))
     return store.read().select("state_key", "state_value", F.inline(F.array(state.document_fields())))

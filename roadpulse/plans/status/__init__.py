@@ -10,38 +10,61 @@ from roadpulse.rules import DEFAULT_RULES, StatusRules
 
 
 def segment_window_status(spark: SparkSession, data_dir: str, *, rules: StatusRules = DEFAULT_RULES) -> DataFrame:
-    """Speed, volume and congestion status per road and sliding window."""
+    """Speed, volume and congestion status per road and sliding window.
+
+    One row per road and window that has pings. By default a window lasts a minute and one starts every half minute,
+    so each ping counts in two.
+    """
     return windows.window_status(Inputs(spark, data_dir, rules).matched_pings, rules)
 
 
 def plausible_speed_status(spark: SparkSession, data_dir: str, *, rules: StatusRules = DEFAULT_RULES) -> DataFrame:
-    """Road status without implausible speeds, beside the verdict that they would give."""
+    """Road status without implausible speeds, beside the verdict that they would give.
+
+    Parked vehicles and broken sensors can fake a jam or hide one. Speeds of 0 or less, of 150 or more and NaN are
+    counted as rejected.
+    """
     return windows.plausible_window_status(Inputs(spark, data_dir, rules).matched_pings, rules)
 
 
 def distinct_vehicle_status(spark: SparkSession, data_dir: str, *, rules: StatusRules = DEFAULT_RULES) -> DataFrame:
-    """Road status per clock minute, with each vehicle counted once however often it reports."""
+    """Road status per clock minute, with each vehicle counted once however often it reports.
+
+    A tracker that reports every few seconds would otherwise outweigh all the others.
+    """
     return windows.vehicle_status(Inputs(spark, data_dir, rules).matched_pings, rules)
 
 
 def speed_heat_map(spark: SparkSession, data_dir: str, *, cells_per_degree: int = 100) -> DataFrame:
-    """An hourly map grid of speed and volume that also covers places without listed roads."""
+    """An hourly map grid of speed and volume that also covers places without listed roads.
+
+    One row per hour and cell with plausible speeds. Cells are numbered from the equator and from Greenwich.
+    """
     return windows.heat_map(Inputs(spark, data_dir).clean_pings, cells_per_degree)
 
 
 def published_status_at_ping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every matched ping, the status last published for its road, and how stale that was."""
+    """For every matched ping, the status last published for its road, and how stale that was.
+
+    This is what a traveller could have known at that moment: rows stored later are never used.
+    """
     inputs = Inputs(spark, data_dir)
     pings = inputs.matched_pings.select("vehicle_id", "event_time", "speed", "segment_id")
     return quality.with_published_status(pings, inputs.history)
 
 
 def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct vehicles per road and hour, per road, per district and overall."""
+    """Estimated distinct vehicles per road and hour, per road, per district and overall.
+
+    ``level`` says which of the four a row is. Ping counts are exact; vehicles are within a percent or two.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.distinct_vehicles(inputs.matched_pings, inputs.segments)
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated slow, median and fast speed of each road and day."""
+    """The estimated slow, median and fast speed of each road and day.
+
+    The 15th, 50th and 85th percentile of the plausible speeds, within a thousandth in rank.
+    """
     return sketches.speed_percentiles(Inputs(spark, data_dir).matched_pings)

@@ -37,7 +37,11 @@ def _archive(inputs: Inputs) -> Archive:
 
 
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-partitioned history table after each batch of updates has been appended to it."""
+    """The month-partitioned history table after each batch of updates has been appended to it.
+
+    One row per stored revision. A batch's identical rows are stored once; its incomplete ones are rejected and
+    counted in the log.
+    """
     inputs = Inputs(spark, data_dir)
     table = _history_table(inputs)
     for updates, epoch in epochs_of(inputs.table("status_updates")):
@@ -46,12 +50,18 @@ def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revision log, written as a table of each window's latest revision."""
+    """The revision log, written as a table of each window's latest revision.
+
+    ``revisions`` counts the rows that each window had in the log.
+    """
     return _window_table(Inputs(spark, data_dir)).read().select(*HISTORY_COLUMNS, "revisions")
 
 
 def history_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of one row per window after the batches of updates have been merged into it."""
+    """The table of one row per window after the batches of updates have been merged into it.
+
+    ``action`` tells whether a window was kept, updated or inserted. Months without updates are not rewritten.
+    """
     inputs = Inputs(spark, data_dir)
     table = _window_table(inputs)
     table.merge(inputs.table("status_updates"))
@@ -61,7 +71,11 @@ def history_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_backfill(
     spark: SparkSession, data_dir: str, *, start: str = "2024-12-31T12:00", end: str = "2025-01-01T12:00"
 ) -> DataFrame:
-    """The history table after a range of it has been recomputed from stored pings."""
+    """The history table after a range of it has been recomputed from stored pings.
+
+    This takes in the pings that came too late for the stream. Inside the range each window has one row, and
+    ``origin`` is 'backfill'.
+    """
     inputs = Inputs(spark, data_dir)
     table = _history_table(inputs)
     table.backfill(window_status(inputs.matched_pings), start, end)
@@ -72,14 +86,20 @@ def history_backfill(
 def history_retention(
     spark: SparkSession, data_dir: str, *, run_date: str = "2025-01-15", months: int = RETENTION_MONTHS
 ) -> DataFrame:
-    """The history table after the rows whose term has run out have been taken out of it."""
+    """The history table after the rows whose term has run out have been taken out of it.
+
+    The term counts in calendar months from a window's date. Only months with such rows are rewritten.
+    """
     table = _history_table(Inputs(spark, data_dir))
     table.expire(date.fromisoformat(run_date), months)
     return table.read().select(*HISTORY_COLUMNS)
 
 
 def archive_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly archive and its quarantine after each batch of updates has been written."""
+    """The hourly archive and its quarantine after each batch of updates has been written.
+
+    One row per distinct update, with the folder that holds it. An update without a start has no hour.
+    """
     archive = _archive(Inputs(spark, data_dir))
     strays = archive.quarantine.read().withColumns({"destination": F.lit("quarantine"), "epoch_id": F.col("epoch")})
     both = archive.read().withColumn("destination", F.lit("archive")).unionByName(strays, allowMissingColumns=True)
@@ -87,7 +107,10 @@ def archive_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each hour of the archive holds per road, after its small files have been merged."""
+    """What each hour of the archive holds per road, after its small files have been merged.
+
+    Every batch leaves a file in each hour that it touches. ``files`` is how many the hour has now.
+    """
     archive = _archive(Inputs(spark, data_dir))
     archive.compact()
     totals = {

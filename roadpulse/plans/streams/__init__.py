@@ -76,7 +76,10 @@ def _by_delivery(rows: DataFrame) -> DataFrame:
 
 
 def avro_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the traffic job over the Avro topic, and show each window's last revision in the archive."""
+    """Run the traffic job over the Avro topic, and show each window's last revision in the archive.
+
+    The job decodes, cleans, matches and windows the messages, and writes state, history and archive.
+    """
     inputs = Inputs(spark, data_dir)
     run, root = _backlog_run(spark, "avro_traffic")
     stores, messages = TrafficStores(spark, root), inputs.stream("avro_messages")
@@ -86,7 +89,10 @@ def avro_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the traffic job over the JSON topic without an archive, and show each road's final state."""
+    """Run the traffic job over the JSON topic without an archive, and show each road's final state.
+
+    ``history_windows`` counts the road's windows in the history that the job wrote.
+    """
     inputs = Inputs(spark, data_dir)
     run, root = _backlog_run(spark, "json_traffic")
     stores, messages = TrafficStores(spark, root), inputs.stream("json_messages")
@@ -96,7 +102,10 @@ def json_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_job_restart(spark: SparkSession, data_dir: str, *, stop_at: str = "2025-01-01T00:00") -> DataFrame:
-    """Stop the traffic job after the messages received before a moment, resume it, and show both runs' archive."""
+    """Stop the traffic job after the messages received before a moment, resume it, and show both runs' archive.
+
+    The second run goes on from the first one's read position, open windows and watermark.
+    """
     inputs = Inputs(spark, data_dir)
     run, root = _backlog_run(spark, "restarted_traffic")
     replay = Replay(inputs.table("avro_messages"), F.col("received_at") >= instant(stop_at), f"{root}/input")
@@ -116,56 +125,87 @@ def traffic_job_restart(spark: SparkSession, data_dir: str, *, stop_at: str = "2
 
 
 def stream_window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of every window revision when pings arrive in six-hour deliveries."""
+    """The log of every window revision when pings arrive in six-hour deliveries.
+
+    One row per delivery and window that it changed. A window takes pings until the watermark passes its end.
+    """
     return _by_delivery(_view_of_deliveries(Inputs(spark, data_dir), PingViews.revisions))
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many windows and roads each batch updates when pings arrive in six-hour deliveries."""
+    """How many windows and roads each batch updates when pings arrive in six-hour deliveries.
+
+    One row per batch that changed a window.
+    """
     return _view_of_deliveries(Inputs(spark, data_dir), PingViews.batch_metrics)
 
 
 def stream_late_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pings that come too late for a window when they arrive in six-hour deliveries."""
+    """The pings that come too late for a window when they arrive in six-hour deliveries.
+
+    Each comes with the watermark that shut it out, and with how many of its windows it lost.
+    """
     return _by_delivery(_view_of_deliveries(Inputs(spark, data_dir), PingViews.late_pings))
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window written once, when the watermark has made it final."""
+    """Each window written once, when the watermark has made it final.
+
+    The last two minutes are still open when the input runs out, and stay in the checkpoint.
+    """
     return _view_of_backlog(Inputs(spark, data_dir), PingViews.closed_windows)
 
 
 def stream_speed_against_baseline(spark: SparkSession, data_dir: str, *, usual_before: str = "2024-12-31") -> DataFrame:
-    """Live five-minute speeds against what history says is normal for that road and hour."""
+    """Live five-minute speeds against what history says is normal for that road and hour.
+
+    One row per road and interval. A ``speed_ratio`` well under 1 means unusually slow.
+    """
     inputs = Inputs(spark, data_dir, NOTHING_LATE)
     speeds = _view_of_backlog(inputs, PingViews.speeds, usual_speeds(inputs.measured_windows, usual_before))
     return speeds.drop("yyyymmdd")
 
 
 def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts raised after three congested minutes in a row, and cleared when traffic moves again."""
+    """Alerts raised after three congested minutes in a row, and cleared when traffic moves again.
+
+    One row per alert; ``cleared_at`` is null while it is open. A minute without a verdict breaks a run, but clears
+    nothing.
+    """
     return _view_of_backlog(Inputs(spark, data_dir, NOTHING_LATE), PingViews.alerts).drop("yyyymmdd")
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells in which each vehicle is on the road."""
+    """The spells in which each vehicle is on the road.
+
+    One row per spell. It lasts while pings are at most five minutes apart, in whatever order they arrive.
+    """
     return _view_of_backlog(Inputs(spark, data_dir, NOTHING_LATE), PingViews.sessions)
 
 
 def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest known position and road of every vehicle."""
+    """The latest known position and road of every vehicle.
+
+    One row per vehicle, from its newest ping with a position on the globe.
+    """
     return _view_of_backlog(Inputs(spark, data_dir), PingViews.positions)
 
 
 def stream_dedup_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Road status from the Avro topic, without counting pings that were sent twice."""
+    """Road status from the Avro topic, without counting pings that were sent twice.
+
+    Pings are copies if vehicle, time, position and speed are equal. Each window is written once it is final.
+    """
     inputs = Inputs(spark, data_dir)
     pings = AvroFormat.from_file().decode(inputs.stream("avro_messages"))
     return _view_of_backlog(inputs, PingViews.dedup_status, pings=pings)
 
 
 def stream_rate_limited_catch_up(spark: SparkSession, data_dir: str, *, cap: int | None = None) -> DataFrame:
-    """Land the Avro topic in capped batches: by default 10,000 messages, or a tenth of the topic if that is more."""
+    """Land the Avro topic in capped batches: by default 10,000 messages, or a tenth of the topic if that is more.
+
+    One row per partition: the messages consumed and the clean pings stored.
+    """
     messages = Inputs(spark, data_dir).table("avro_messages")
     if cap is None:
         cap = max(MIN_BATCH_CAP, (messages.count() + 9) // 10)
@@ -177,7 +217,10 @@ def stream_rate_limited_catch_up(spark: SparkSession, data_dir: str, *, cap: int
 
 
 def stream_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pings of the JSON topic paired with those of the Avro topic, to verify a move between the formats."""
+    """The pings of the JSON topic paired with those of the Avro topic, to verify a move between the formats.
+
+    Partners share vehicle and time, and arrive within two minutes. A JSON ping without one has null Avro columns.
+    """
     inputs = Inputs(spark, data_dir)
     run, root = _backlog_run(spark, "topic_pairs")
     end, log = _ended_input(spark, run), EpochTable(spark, f"{root}/pairs", topics.PAIR)
@@ -188,7 +231,10 @@ def stream_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """An hourly summary kept current from the stream of revisions. Given the same folder again, it resumes."""
+    """An hourly summary kept current from the stream of revisions. Given the same folder again, it resumes.
+
+    One row per hour, road and status, over each window's latest revision.
+    """
     root = folder or scratch_folder(spark, "hourly_summary")
     run, table = StreamRun("hourly_summary", f"{root}/checkpoints"), summary.HourlySummary(spark, root)
     run.start(Inputs(spark, data_dir).stream("status_history"), table.write_epoch).awaitTermination()
@@ -196,7 +242,10 @@ def stream_hourly_summary(spark: SparkSession, data_dir: str, *, folder: str | N
 
 
 def state_change_feed(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
-    """The whole snapshot, published at every reading of the state store at which it has changed."""
+    """The whole snapshot, published at every reading of the state store at which it has changed.
+
+    One row per message and road. The polls are replayed in order, in at most ``deliveries`` batches.
+    """
     polls = Inputs(spark, data_dir).table("state_polls")
     run, root = _replay_run(spark, "snapshot_feed")
     replay = replay_in_order(polls, F.unix_seconds("polled_at"), deliveries, f"{root}/input")
@@ -206,7 +255,11 @@ def state_change_feed(spark: SparkSession, data_dir: str, *, deliveries: int = 2
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
-    """Only the roads whose status each epoch of updates has changed."""
+    """Only the roads whose status each epoch of updates has changed.
+
+    One row per change, with the old and the new status. The epochs are replayed in order, in at most ``deliveries``
+    batches.
+    """
     inputs = Inputs(spark, data_dir)
     run, root = _replay_run(spark, "status_changes")
     replay = replay_in_order(inputs.table("status_updates"), F.col("epoch_id"), deliveries, f"{root}/input")

@@ -10,32 +10,50 @@ from roadpulse.session import materialise
 
 
 def vehicle_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's points in order, with step lengths and impossible jumps flagged."""
+    """Each vehicle's points in order, with step lengths and impossible jumps flagged.
+
+    One row per vehicle and instant. A step that would take 150 km/h or more is a jump.
+    """
     return tracks.steps(Inputs(spark, data_dir).track_points)
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str, *, gap_seconds: int = tracks.TRIP_GAP_SECONDS) -> DataFrame:
-    """Each vehicle's track split into trips, and measured."""
+    """Each vehicle's track split into trips, and measured.
+
+    A pause longer than ``gap_seconds`` ends a trip. Trips are numbered from 1 for each vehicle.
+    """
     return tracks.trips(Inputs(spark, data_dir).track_points, gap_seconds)
 
 
 def vehicle_stops(spark: SparkSession, data_dir: str, *, min_seconds: int = 60) -> DataFrame:
-    """Where and for how long vehicles stood still."""
+    """Where and for how long vehicles stood still.
+
+    A stop is an unbroken run of points under 3 km/h within one trip.
+    """
     inputs = Inputs(spark, data_dir)
     return tracks.stops(inputs.track_points, inputs.roads, min_seconds)
 
 
 def segment_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks as passages along roads, with the time that each took."""
+    """Tracks as passages along roads, with the time that each took.
+
+    One row per stay of a trip on one road. Unmatched points are passed over and break nothing.
+    """
     return Inputs(spark, data_dir).passages.drop("entry")
 
 
 def segment_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The directed road graph that vehicles really drive, with volumes and travel times."""
+    """The directed road graph that vehicles really drive, with volumes and travel times.
+
+    One row per link, with its median time and its share of the moves that leave its first road.
+    """
     return tracks.with_share(materialise(tracks.timed_flows(Inputs(spark, data_dir).moves)))
 
 
 def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips between the roads where they start and end, by hour of departure."""
+    """Trips between the roads where they start and end, by hour of departure.
+
+    A trip runs from its first matched point to its last.
+    """
     inputs = Inputs(spark, data_dir)
     return tracks.origins_and_destinations(inputs.track_points, inputs.roads)

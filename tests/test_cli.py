@@ -97,6 +97,11 @@ def test_an_unreadable_schema_file_stops_the_start(tmp_path, command):
     assert not (tmp_path / "checkpoints").exists()
 
 
+def test_a_mistyped_store_is_an_error_not_an_empty_answer(command):
+    with pytest.raises(FileNotFoundError):
+        command("summary --stores @/missing --start 2025-01-01 --end 2025-01-02")
+
+
 def test_the_main_jobs_defaults():
     args = build_parser().parse_args("avro-job --topic t --segments s --stores o --checkpoints c".split())
     assert (args.trigger_seconds, args.start, args.archive, args.console) == (90, "earliest", True, False)
