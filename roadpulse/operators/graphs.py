@@ -135,16 +135,20 @@ def spread_in_waves(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` that the seeds can reach a ``wave`` and the mean ``value`` of its earlier neighbours.
 
     Links lead from ``source`` to ``target`` with a ``weight``. A node next to any earlier wave but the last
-    would be filled already, so each pass looks at the last wave alone.
+    would be filled already, so only the last wave hands its values on.
     """
-    links = materialise(links.select(F.col("source").alias("node"), "target", "weight"))
-    filled = front = materialise(seeds.select("node", "value", F.lit(0).alias("wave")))
+    links = materialise(links.select("source", "target", "weight"))
+    filled = seeds.select("node", "value", F.lit(0).alias("wave"))
     for wave in count(1):
-        offers = front.join(links, "node").groupBy(F.col("target").alias("node")).agg(
-            weighted_mean("value", "weight").alias("value")
+        settled = F.max(F.when(F.col("wave") < wave, F.col("value")))
+        filled = (
+            filled.join(links, (F.col("node") == F.col("source")) & (F.col("wave") == wave - 1), "left")
+            .selectExpr("stack(2, node, wave, target, wave + 1) AS (node, wave)", "value", "weight")
+            .where(F.col("node").isNotNull())
+            .groupBy("node")
+            .agg(F.coalesce(settled, weighted_mean("value", "weight")).alias("value"), F.min("wave").alias("wave"))
         )
-        reached = offers.join(filled, "node", "anti").withColumn("wave", F.lit(wave))
-        front, size = materialise_and_measure(reached, F.count("*"))
-        if not size:
-            return filled
-        filled = filled.unionByName(front)
+        if wave % _HOPS_PER_PASS == 0:
+            filled, reached = materialise_and_measure(filled, F.count_if(F.col("wave") == wave))
+            if not reached:
+                return filled

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,10 +41,9 @@ class ParquetTable:
     ) -> None:
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema)
+        self.schema = schema
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
-        self._columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         self._rewritten_here: set[str] = set()
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
@@ -97,6 +97,10 @@ class ParquetTable:
         self.folder.move_remaining(pending["moves"])
         self.folder.move(_PENDING, pending["receipt"])
 
+    @cached_property
+    def _columns(self) -> list[Column]:
+        return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+
     def _folder_names(self, partitions: Sequence[Partition] | None) -> list[str]:
         if partitions is None:
             return [""]

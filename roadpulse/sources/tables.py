@@ -24,6 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream whose first batch is everything stored so far."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
     # A file stream takes a single file only if it is named by a pattern.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     rows = configure(spark).readStream.schema(schemas.TABLES[name]).parquet(f"{literal_dir}/{{{name}}}.parquet")

@@ -1,4 +1,4 @@
-"""Small tables that are made up for the tests, including the corrupt messages and broken JSON in them."""
+"""Helpers for building the small tables and messages that tests make up."""
 
 import json
 import math
@@ -17,8 +17,6 @@ from roadpulse import schemas
 NAN, INF = math.nan, math.inf
 MIDNIGHT = datetime(2025, 1, 1)
 FRAME = bytes.fromhex("0000000001")
-# Towns in an ordinary place, on the 180th meridian, on the equator and around the north pole.
-TOWNS = {"Inland": (48.2, 16.3), "Dateline": (-44.0, 180.0), "Equator": (0.0, 30.0), None: (89.995, 0.0)}
 
 
 def at(seconds: float) -> datetime:
@@ -87,105 +85,3 @@ def status_of(speed):
 def window(road: str, start: float, speed: float, count: int = 1, stored: float = 0) -> tuple:
     """A row of the history; its first six values are a row of status."""
     return road, at(start), at(start + 60), speed, count, status_of(speed), at(start + 60 + stored)
-
-
-def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """All input tables, dense with ties, values on limits, copies, hot keys and faults."""
-    rng = random.Random(seed)
-
-    def sometimes(usual, *odd, rate=0.06):
-        return rng.choice(odd) if rng.random() < rate else usual
-
-    roads = []
-    for district, centre in TOWNS.items():
-        for _ in range(6):
-            point = near(rng, *centre, 1.5)
-            course = [near(rng, *point, 0.7) for _ in range(rng.randint(0, 4))] + sometimes([], [(NAN, 1.0)], rate=0.3)
-            road = rng.choice(["r:%d", "Ré-%d", 'q"%d']) % len(roads)
-            roads.append((road, 100 - 3 * len(roads), *point, "High Street", district, sometimes(course, None)))
-    roads[0] = ("rd-0000001", *roads[0][1:])
-    roads += [("twin", 500, *roads[1][2:]), ("nowhere", 501, NAN, INF, "Lost Lane", "Inland", None)]
-    ids = [road[0] for road in roads[:12]] + ["rd-0000001"] * 6 + ["twin", "nowhere", "unlisted"]
-
-    pings = []
-    for vehicle in ["shared"] * 12 + [f"v{n}" for n in range(20)] + ["V1", " v1", "", None]:
-        town, clock = rng.randrange(len(TOWNS)), rng.choice([-7 * 3600, -900, -600, -300])
-        for _ in range(6):
-            road, pace = roads[6 * town + rng.randrange(3)], rng.choice([0.0, 2.0, 10.0, 20.0, 45.0, 70.0])
-            for _ in range(rng.randint(1, 12)):
-                clock += sometimes(rng.choice([7.25, 15, 30]), 0, 300, 300.000001, 900)
-                text = sometimes(
-                    at(clock).isoformat(), f"{at(clock + 7200)}+02:00", "2025-02-30", "12:30", "2024", None
-                )
-                lat, lon = sometimes(near(rng, *road[2:4], 0.4), near(rng, 10, 10, 0.2), (0.0, 0.0), rate=0.1)
-                lat, lon = sometimes(
-                    (lat, lon), (NAN, lon), (lat, -INF), (None, lon), (lat, lon + 360), (180 - lat, lon - 180)
-                )
-                speed = sometimes(pace, NAN, INF, None, -1.0, 150.0, 45.000001)
-                ping = (vehicle, text, lat, lon, speed, sometimes(road[0], None, "", "unlisted"))
-                pings += [
-                    (*ping, at(int(clock) + sometimes(1, 100, 121, 700, rate=0.3))) for _ in range(sometimes(1, 2, 5))
-                ]
-
-    def topic(encode, *corrupt):
-        messages, offsets = [], [0, 10**12, 5]
-        for *payload, arrival in sorted(pings, key=lambda ping: ping[-1]):
-            partition = rng.choice([0, 0, 1, 2])
-            offsets[partition] += sometimes(1, 2, 1000)
-            value = encode(payload)
-            value = sometimes(value, value[: rng.randrange(len(value))], None, b"", *corrupt)
-            delay = timedelta(seconds=sometimes(0, 120, 120.001, rate=0.2))
-            messages.append((b"key", value, partition, offsets[partition], arrival + delay))
-        return messages
-
-    history = []
-    for _ in range(70):
-        road, pace = rng.choice(ids), rng.choice([8.0, 19.0, 40.0, 60.0])
-        start = rng.choice([-122, -92, -78, -77, -31, -7, 0]) * 86400 - rng.choice([300, 900])
-        start -= sometimes(0, 4, 9, 13, 18, rate=0.4) * 3600
-        for _ in range(rng.randint(1, 40)):
-            start += sometimes(30, 60, 90, 300, 330)
-            for _ in range(rng.randint(1, 3)):
-                speed = sometimes(pace + rng.randrange(-24, 24) / 8, NAN, INF, 20.0, 45.0, 0.0, -3.0, 250.0)
-                row = window(
-                    road, sometimes(start, start + 7), speed, sometimes(rng.randint(1, 9), 0), rng.choice([0, 90])
-                )
-                end = sometimes(row[2], at(start + 600), row[1])
-                history += [
-                    (*row[:2], end, *row[3:5], sometimes(row[5], "Slow", "congested"), row[6])
-                ] * sometimes(1, 3)
-
-    updates = []
-    for _ in range(300):
-        row = window(
-            rng.choice(ids), 30 * rng.randint(-12, 4), rng.choice([NAN, 0.0, 20.125, 50.375]), rng.randint(1, 3)
-        )
-        update = (rng.choice([3, 4, 9]), row[0], *(sometimes(value or None, None) for value in row[1:6]))
-        updates += [update] * sometimes(1, 2)
-
-    def document():
-        fields = {
-            "avg_speed": sometimes(rng.choice([0.0, 12.5, 61.27]), None, "none", [1], rate=0.2),
-            "vehicle_count": sometimes(3, None, 2.5, 2**40, rate=0.2),
-            "status": sometimes("slow", None, "", "Slow", rate=0.2),
-            "window_end": sometimes(at(rng.choice([-9000, -480, -120, 600])).isoformat(), None, "soon", rate=0.2),
-        }
-        return sometimes(json.dumps(fields), None, "", "{}", "17", json.dumps(fields)[:-1], '{"a": 1} x', rate=0.2)
-
-    entries = {f"segment:{road}": document() for road in ids} | {"Segment:twin": document(), "lock:1": "held"}
-    polls, store = [], dict(entries)
-    for second in range(0, 24, 2):
-        if second % 6 == 0:
-            store[f"segment:{rng.choice(ids)}"] = document()
-        polls += [(at(second), *entry) for entry in store.items() if second != 8 or entry[0] == "lock:1"]
-
-    return {
-        "road_segments": roads,
-        "pings": pings,
-        "avro_messages": topic(lambda ping: FRAME + (b"\x01" if None in ping else avro_record(*ping)), b"{}"),
-        "json_messages": topic(lambda ping: json_record(*ping), b"{}", b"[]", b"null", b"{} {}", b'{"speed": "x"}'),
-        "status_history": history,
-        "status_updates": updates,
-        "state_entries": list(entries.items()),
-        "state_polls": polls,
-    }
