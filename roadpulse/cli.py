@@ -9,6 +9,7 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescri
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from pkgutil import resolve_name
 from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from roadpulse.operators.windows import window_status
 from roadpulse.plans.catalogue import PLANS
 from roadpulse.rules import StatusRules
 from roadpulse.session import build_session
-from roadpulse.sinks.external import ConsolePreview, JdbcHistory
+from roadpulse.sinks.external import ConsolePreview, JdbcHistory, KeyValueState
 from roadpulse.sinks.history import RETENTION_MONTHS, WindowTable
 from roadpulse.sinks.publish import publish
 from roadpulse.sinks.table import EpochTable
@@ -52,7 +53,8 @@ def _run_job(spark: SparkSession, args: Namespace, wire_format: MessageFormat) -
     if args.changes:
         stores.changes.seed(stores.state.states())
     optional_sinks = (
-        (args.jdbc_url, JdbcHistory(args.jdbc_url, args.jdbc_table)),
+        (args.key_value_client, KeyValueState(args.key_value_client)),
+        (args.jdbc_url, JdbcHistory(args.jdbc_url, args.jdbc_table, args.jdbc_options)),
         (args.snapshots, stores.snapshots),
         (args.changes, stores.changes),
         (args.metrics, stores.metrics),
@@ -255,8 +257,14 @@ def _add_input_ended(parser: ArgumentParser) -> None:
     parser.add_argument("--input-ended", action="store_true", help="work off what is there, then close everything")
 
 
+def _add_jdbc(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", help="a SQL database that holds a second copy of the history")
+    parser.add_argument("--jdbc-table", default="status_history")
+    parser.add_argument("--jdbc-options", type=json.loads, default={}, help="Spark's JDBC options, as JSON")
+
+
 def _add_job(parser: ArgumentParser) -> None:
-    for add in (_add_stream, _add_segments, _add_rules):
+    for add in (_add_stream, _add_segments, _add_rules, _add_jdbc):
         add(parser)
     parser.add_argument("--state-policy", choices=state.POLICIES, default=state.LAST_WRITE)
     parser.add_argument("--plausible-only", action="store_true", help="leave out implausible speeds")
@@ -265,8 +273,12 @@ def _add_job(parser: ArgumentParser) -> None:
     parser.add_argument("--changes", action="store_true", help="also keep a feed of the roads that change status")
     parser.add_argument("--metrics", action="store_true", help="also keep a row of metrics per batch")
     parser.add_argument("--console", action="store_true", help="also print the first 50 updates of each batch")
-    parser.add_argument("--jdbc-url", help="also append history to this database")
-    parser.add_argument("--jdbc-table", default="status_history")
+    parser.add_argument(
+        "--key-value-client",
+        type=resolve_name,
+        metavar="MODULE:FUNCTION",
+        help="also set state on a key-value server, through the clients that this function opens; the last write wins",
+    )
 
 
 def build_parser() -> ArgumentParser:

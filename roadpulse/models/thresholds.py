@@ -42,11 +42,12 @@ def learn_thresholds(windows: DataFrame, segments: DataFrame) -> DataFrame:
         .groupBy("district", by_width + by_rank)
         .agg(
             F.max("speed").alias("top"),
+            F.count("*").alias("speeds"),
             F.sum("count").alias("windows"),
             F.sum(F.col("count") * excess).alias("total"),
             F.sum(F.col("count") * excess * excess).alias("squares"),
         )
-        .select("district", "top", "windows", "total", "squares")
+        .select("district", "top", "speeds", "windows", "total", "squares")
     )
     return bins.groupBy("district").applyInPandas(_best_limits, _LIMITS)
 
@@ -61,11 +62,20 @@ def _best_limits(bins: pd.DataFrame) -> pd.DataFrame:
         + (total[-1] - total[high]) ** 2 / (count[-1] - count[high])
     )
     best = explained.argmax()
+    classes = bins[: low[best] + 1], bins[low[best] + 1 : high[best] + 1], bins[high[best] + 1 :]
     limits = {
         "district": bins["district"][0],
         "windows": count[-1],
         "slow_above": bins["top"][low[best]],
         "clear_above": bins["top"][high[best]],
-        "squared_error": max(bins["squares"].sum() - explained[best], 0.0),
+        "squared_error": sum(map(_squared_error, classes)),
     }
     return pd.DataFrame([limits])
+
+
+def _squared_error(bins: pd.DataFrame) -> float:
+    """The spread inside the bins plus that between them, which is exactly 0 for a class of one speed."""
+    means = bins["total"] / bins["windows"]
+    inside = (bins["squares"] - bins["total"] * means)[bins["speeds"] > 1].clip(lower=0)
+    between = bins["windows"] * (means - bins["total"].sum() / bins["windows"].sum()) ** 2
+    return float(inside.sum() + between.sum())

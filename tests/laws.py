@@ -197,8 +197,13 @@ def learned_map_matcher(result, data_dir):
         FROM ${pings_with_roads} WHERE event_time >= '2025-01-01'
     """
     assert_columns(result, sql, data_dir)
+    sql = """
+        SELECT segment_id_actual FROM ${clean_pings} WHERE event_time < '2025-01-01' AND segment_id_actual <> ''
+        UNION SELECT segment_id FROM road_segments UNION SELECT 'unknown'
+    """
+    allowed = {road for (road,) in rows(sql, data_dir)}
     for latitude, longitude, road in values(result, "latitude", "longitude", "predicted_segment"):
-        assert road and (math.isfinite(latitude + longitude) or road == "unknown")
+        assert road in allowed and (math.isfinite(latitude + longitude) or road == "unknown")
 
 
 def segment_profile_clusters(result, data_dir):

@@ -1,4 +1,6 @@
 import json
+import sys
+from types import SimpleNamespace
 
 import pytest
 
@@ -62,6 +64,26 @@ def test_the_json_job_starts_at_the_end_and_keeps_no_archive(spark, tmp_path, co
     assert "2025-01-01 00:01:00" in capsys.readouterr().out
 
 
+def test_the_job_also_feeds_external_stores(spark, tmp_path, command, monkeypatch):
+    class FileClient:
+        def mset(self, entries):
+            (tmp_path / "server.json").write_text(json.dumps(entries))
+
+        def close(self):
+            pass
+
+    monkeypatch.setitem(sys.modules, "clients", SimpleNamespace(connect=FileClient))
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = "jdbc:derby:memory:job;create=true"
+    command("publish-pings --pings @/pings.parquet --topic @/topic")
+    command(
+        "avro-job --topic @/topic --segments @/road_segments.parquet --stores @/stores --checkpoints @/checkpoints"
+        f" --once --no-archive --key-value-client clients:connect --jdbc-url {url}"
+    )
+    assert list(json.loads((tmp_path / "server.json").read_text())) == ["segment:a"]
+    assert spark.read.jdbc(url, "status_history").count() == 3
+
+
 def test_further_jobs_on_a_topic(spark, tmp_path, command):
     def stored(name, *columns):
         return rows_of(spark.read.parquet(f"{tmp_path}/stores/{name}"), *columns)
