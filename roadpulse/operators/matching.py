@@ -82,7 +82,10 @@ class RoadIndex:
         self.radius_km = radius_km
         self.layers: list[_Layer] = []
         edge_km = radius_km / 2
-        copies = grid.cells_in_reach(segments.select("ord", "segment_id", "lat", "lon"), radius_km, edge_km)
+        # Each road becomes some 35 rows, so the few tasks that read the list should not do all the copying.
+        cores = segments.sparkSession.sparkContext.defaultParallelism
+        roads = segments.select("ord", "segment_id", "lat", "lon").repartition(cores, "ord")
+        copies = grid.cells_in_reach(roads, radius_km, edge_km)
         while True:
             lists = _candidate_lists(copies, edge_km, crowded_above if len(self.layers) < MAX_SPLITS else None)
             is_crowded = F.col("in_cell").isNull()
