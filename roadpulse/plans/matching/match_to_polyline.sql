@@ -1,5 +1,5 @@
 WITH located AS MATERIALIZED (
-    SELECT * FROM ${clean_pings} WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    SELECT * FROM ${clean_pings} WHERE ${on_globe}
 ),
 courses AS (
     SELECT segment_id, ord, [v FOR v IN polyline IF isfinite(v.lat) AND isfinite(v.lon)] AS drawn,

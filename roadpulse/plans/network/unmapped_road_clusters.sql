@@ -4,7 +4,7 @@ WITH RECURSIVE dense AS MATERIALIZED (
             'cell_lon': try_cast(floor(longitude * 1000) AS INTEGER)
     } AS cell, count(*) AS inside, sum(latitude) AS lat_sum, sum(longitude) AS lon_sum
     FROM ${pings_with_roads}
-    WHERE distance_km IS NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WHERE distance_km IS NULL AND ${on_globe}
         AND (latitude <> 0 OR longitude <> 0)
     GROUP BY ALL
     HAVING inside >= 3

@@ -4,6 +4,6 @@ FROM (
         try_cast(floor(longitude * 100) AS INTEGER) AS cell_lon, count(*) AS pings,
         count(DISTINCT nullif(vehicle_id, '')) AS vehicles, avg(speed) AS mean
     FROM ${clean_pings}
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND speed > 0 AND speed < 150
+    WHERE ${on_globe} AND speed > 0 AND speed < 150
     GROUP BY ALL
 )

@@ -1,7 +1,7 @@
 WITH points AS (
     SELECT vehicle_id, event_time, latitude, longitude, speed
     FROM ${clean_pings}
-    WHERE vehicle_id <> '' AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND isfinite(speed)
+    WHERE vehicle_id <> '' AND ${on_globe} AND isfinite(speed)
     QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_time ORDER BY latitude, longitude, speed) = 1
 )
 SELECT * EXCLUDE (lat, lon), ${great_circle_km} AS step_km,
