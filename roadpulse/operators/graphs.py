@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.numbers import weighted_mean
-from roadpulse.session import materialise, materialise_and_measure, send_with_tasks
+from roadpulse.session import materialise, materialise_and_measure, release, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -43,17 +43,19 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
             yield _label_block(pa.concat_batches(block))
 
     passes = []
-    edges = materialise(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     while True:
-        blocks = edges.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-        labels = materialise(blocks.mapInArrow(contract, "node array<bigint>, label array<bigint>"))
+        edges, remaining = materialise_and_measure(edges, F.count("*"))
+        ranges = -(-remaining // edges_per_block)
+        blocks = edges.repartitionByRange(ranges, "a", "b") if ranges > 1 else edges.coalesce(1)
+        contracted = blocks.sortWithinPartitions("a", "b").mapInArrow(contract, "node array<long>, label array<long>")
+        labels = materialise(contracted)
+        release(edges)
+        if ranges <= 1:
+            return reduce(_relabel, reversed(passes), labels.toDF("node", "component"))
         passes.append(labels.groupBy("node").agg(F.min("label").alias("component")))
         clashes = labels.join(passes[-1], "node").where(F.col("label") != F.col("component"))
-        edges, remaining = materialise_and_measure(
-            clashes.select(F.col("component").alias("a"), F.col("label").alias("b")).distinct(), F.count("*")
-        )
-        if not remaining:
-            return reduce(_relabel, reversed(passes))
+        edges = clashes.select(F.col("component").alias("a"), F.col("label").alias("b")).distinct()
 
 
 def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -38,6 +39,11 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Nothing reads the shuffle files behind a written table again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_written_tables: weakref.WeakKeyDictionary[DataFrame, WorkFolder] = weakref.WeakKeyDictionary()
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -97,13 +103,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a written table tells Spark its true size, so later joins broadcast it only
-    when it really is small. The table is removed when the application ends.
+    when it really is small. The table is removed by ``release``, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = WorkFolder(spark, scratch_folder(spark, "step"))
-    rows.write.parquet(folder.path)
+    with overriding(spark, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(folder.path)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _written_tables[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialise`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _written_tables.pop(table, None):
+            folder.remove()
 
 
 def materialise_and_measure(rows: DataFrame, *measures: Column) -> tuple:
