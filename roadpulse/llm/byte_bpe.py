@@ -44,8 +44,9 @@ class ByteBpe:
         merges = [(left, right) for left, right in splits if left in ranks and right in ranks]
         tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        self._definition = spark.sparkContext.broadcast(tokenizer.to_str())
-        self._token_bytes = spark.sparkContext.broadcast(_token_bytes(tokenizer.get_vocab()))
+        context = corpus.prepare(spark).sparkContext
+        self._definition = context.broadcast(tokenizer.to_str())
+        self._token_bytes = context.broadcast(_token_bytes(tokenizer.get_vocab()))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids``, which are none for a null or empty text."""

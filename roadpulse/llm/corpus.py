@@ -44,9 +44,13 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(text()))).first()[0] or 0
 
 
-def row_key(*content: Column | str) -> Column:
-    """A ``row_key`` that is never null and sorts by ``doc_id``, nulls last. Content tells equal ids apart."""
-    parts = {"unnamed": doc_id().isNull(), "id": F.zeroifnull(doc_id()), "content": F.xxhash64(text(), *content)}
+def row_key(content: Column | None = None) -> Column:
+    """A ``row_key`` that is never null and sorts by ``doc_id``, nulls last.
+
+    A hash of the ``content``, by default of the text, tells rows with the same id apart.
+    """
+    content = F.xxhash64(text()) if content is None else content
+    parts = {"unnamed": doc_id().isNull(), "id": F.zeroifnull(doc_id()), "content": content}
     return F.struct(*(part.alias(name) for name, part in parts.items())).alias("row_key")
 
 

@@ -7,13 +7,26 @@ from __future__ import annotations
 
 import hashlib
 import os
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import corpus, secret_scan, sharding
+from roadpulse.llm import (
+    corpus,
+    maxscore,
+    mixing,
+    proximity_graph,
+    quality,
+    secret_scan,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
 from roadpulse.llm.byte_bpe import ByteBpe
+from roadpulse.llm.jaccard_join import JaccardJoin
+from roadpulse.llm.labels import held_out, training_labels
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -36,6 +49,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether it was held out from learning."""
+    labels = training_labels(corpus.read(spark, data_dir, "labels"), "quality")
+    scored = quality.score_quality(corpus.read(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", held_out(), "score", "predicted", "strength")
+
+
 def default_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> ByteBpe:
     return ByteBpe(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
@@ -61,6 +81,50 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return vocabulary.decode(encoded).select("doc_id", *token_digests())
 
 
+def repeated_passages(spark: SparkSession, data_dir: str, window_words: int = 20) -> DataFrame:
+    """Per document, how many words go because their passage came earlier, and a digest of the words that stay."""
+    cleaned = substring_dedup.remove_repeats(corpus.read(spark, data_dir, "documents"), window_words)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, ``predicted`` at the default threshold and ``flagged`` at that of its language."""
+    labels = training_labels(corpus.read(spark, data_dir, "labels"), "toxic")
+    flagged = toxicity.flag_toxic(corpus.read(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return flagged.select("doc_id", held_out(), "score", predicted, "threshold", "flagged")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9) -> DataFrame:
+    """Each document's group of near copies, named after the smallest id in it."""
+    return JaccardJoin(corpus.read(spark, data_dir, "documents"), shingle_words, threshold).components()
+
+
+def top_inner_products(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """For every twentieth vector, the others with the highest inner product after quantising."""
+    rows = corpus.read(spark, data_dir, "embeddings")
+    return maxscore.top_inner_products(rows, rows.where(F.col("vec_id") % query_every == 0), k)
+
+
+def default_targets(mixer: mixing.Mixer) -> dict[mixing.Source, float]:
+    """A mix as large as the corpus, in which the sources weigh 1, 2, 3 in turn and none is passed more than 3 times."""
+    weights = dict(zip(mixer.sizes, cycle((1, 2, 3))))
+    return mixing.capped_targets(mixer.sizes, weights, sum(mixer.sizes.values()), max_epochs=3)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words a mix of the sources takes, beside its source's size and target."""
+    mixer = mixing.Mixer(corpus.read(spark, data_dir, "documents"))
+    targets = default_targets(mixer)
+    return mixer.usage(mixer.mix(targets), targets)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:
+    """For every hundredth vector, the nearest others that a graph index of all vectors finds."""
+    rows = corpus.read(spark, data_dir, "embeddings")
+    return proximity_graph.nearest(proximity_graph.build_index(rows), rows.where(F.col("vec_id") % query_every == 0), k)
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each document's shard and slot, and the shard that it would be in if there were one more."""
     records = corpus.read(spark, data_dir, "documents").select(

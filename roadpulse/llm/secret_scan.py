@@ -70,6 +70,7 @@ def find_secrets(
     and a strong one from ``strong_bits``; spans of different kinds may overlap. Null and empty texts have none.
     Each row is scanned by itself, so repeated rows and null ids are treated like any others.
     """
+    corpus.prepare(docs.sparkSession)
     guesser = Guesser(words)
     any_rule = "|".join(rule.pattern for rule in (*_SHAPES.values(), *_CONTEXTS))
 
