@@ -197,7 +197,7 @@ def _compact(edges: DataFrame, k: int) -> DataFrame:
 
 
 def _span_digests(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """A table with a SHA-256 ``digest`` of the words of each distinct span, for each ``variant`` that holds it whole.
+    """A table with a SHA-256 ``digest`` of the words of each distinct span and ``variant``; null if it has too few.
 
     A text is read once for a few thousand spans, so the source of very many paths is shared among tasks.
     """
@@ -217,9 +217,9 @@ def _span_digests(texts: DataFrame, spans: DataFrame) -> DataFrame:
             for doc_id, variant, text, wanted_here in zip(*batch.to_pydict().values()):
                 words = text.split()
                 for start, length in wanted_here:
-                    if start + length <= len(words):
-                        passage = b" ".join(words[start : start + length])
-                        found.append((doc_id, start, length, variant, hashlib.sha256(passage).digest()))
+                    passage = words[start : start + length]
+                    whole = hashlib.sha256(b" ".join(passage)).digest() if len(passage) == length else None
+                    found.append((doc_id, start, length, variant, whole))
             yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
     digests = materialise(
