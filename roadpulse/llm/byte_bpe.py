@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from roadpulse.llm import corpus
 from roadpulse.llm.arrays import bounds_of, list_array, list_lengths, portions
+from roadpulse.llm.tasks import bulky_udf, read_ahead
 from roadpulse.llm.words import PORTION_BYTES, not_space, text_portions, utf8
 
 # Vocabularies spell a byte as one visible character: itself if it is visible in Latin-1, else one from U+0100 on.
@@ -50,14 +51,19 @@ class ByteBpe:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids``, which are none for a null or empty text."""
-        definition, token_bytes = self._definition, self._token_bytes
+        return docs.withColumn("token_ids", self._encoded(lambda ids, _: ids, "array<int>"))
 
-        @F.arrow_udf("array<int>")
-        def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer, sizes = Tokenizer.from_str(definition.value), pc.binary_length(token_bytes.value).to_numpy()
-            return (_encode(tokenizer, sizes, texts) for texts in batches)
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add ``tokens``: the ``packed`` ids, as little-endian unsigned 32-bit numbers, and the bytes ``decoded`` from them.
+
+        Training jobs read ids in this form. Both steps run in one worker, so the ids leave Python only once.
+        """
 
-        return docs.withColumn("token_ids", token_ids(F.make_valid_utf8(corpus.text())))
+        def there_and_back(ids: pa.Array, token_bytes: pa.Array) -> pa.Array:
+            packed = _binary(ids.flatten().to_numpy().astype("<i4", copy=False), 4 * bounds_of(list_lengths(ids)))
+            return pa.StructArray.from_arrays([packed, _decode(ids, token_bytes)], ["packed", "decoded"])
+
+        return docs.withColumn("tokens", self._encoded(there_and_back, "packed binary, decoded binary"))
 
     def with_offsets(self, encoded: DataFrame) -> DataFrame:
         """Add ``offsets``: the ``start`` and exclusive ``end`` of each token in its text, in code points.
@@ -66,7 +72,7 @@ class ByteBpe:
         """
         token_bytes = self._token_bytes
 
-        @F.arrow_udf("array<struct<start: int, end: int>>")
+        @bulky_udf("array<struct<start: int, end: int>>")
         def offsets(ids: pa.Array) -> pa.Array:
             data, bounds = utf8(token_bytes.value)
             opens_character = np.append(data & 0xC0 != 0x80, True)
@@ -84,14 +90,24 @@ class ByteBpe:
         """
         token_bytes = self._token_bytes
 
-        @F.arrow_udf("binary")
+        @bulky_udf("binary")
         def decoded(ids: pa.Array) -> pa.Array:
-            rows = portions(list_lengths(ids), PORTION_BYTES)
-            return pa.concat_arrays([_decode(ids[some], token_bytes.value) for some in rows])
+            return _decode(ids, token_bytes.value)
 
         readable = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
         return encoded.withColumn("decoded_bytes", decoded("token_ids")).withColumn("decoded_text", readable)
 
+    def _encoded(self, finish: Callable[[pa.Array, pa.Array], pa.Array], return_type: str) -> Column:
+        """What ``finish`` makes of each batch's token ids and the table of token bytes."""
+        definition, token_bytes = self._definition, self._token_bytes
+
+        @F.arrow_udf(return_type)
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer, sizes = Tokenizer.from_str(definition.value), pc.binary_length(token_bytes.value).to_numpy()
+            return (finish(_encode(tokenizer, sizes, texts), token_bytes.value) for texts in read_ahead(batches))
+
+        return encode(F.make_valid_utf8(corpus.text()))
+
 
 def _token_bytes(vocabulary: dict[str, int]) -> pa.Array:
     """The bytes of each id, by the byte table in reverse. One more entry at the end stands for unknown ids."""
@@ -147,6 +163,13 @@ def _offsets(ids: pa.Array, opened: np.ndarray, resumes: np.ndarray) -> pa.Array
 
 
 def _decode(ids: pa.Array, token_bytes: pa.Array) -> pa.Array:
-    data, token_bounds = utf8(token_bytes.take(_known(ids, len(token_bytes))))
-    row_bounds = token_bounds[bounds_of(list_lengths(ids))].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(row_bounds), pa.py_buffer(data)])
+    def joined(some: pa.Array) -> pa.Array:
+        data, token_bounds = utf8(token_bytes.take(_known(some, len(token_bytes))))
+        return _binary(data, token_bounds[bounds_of(list_lengths(some))])
+
+    return pa.concat_arrays([joined(ids[rows]) for rows in portions(list_lengths(ids), PORTION_BYTES // 4)])
+
+
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -5,11 +5,9 @@ Each applies one operator to a whole table, and sums up bulky outputs such as te
 
 from __future__ import annotations
 
-import hashlib
 import os
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,24 +59,18 @@ def default_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) ->
 
 
 def token_digests() -> list[Column]:
-    """The number of tokens, a digest of their ids as little-endian 32-bit numbers, and one of their bytes."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
-
+    """The number of ``tokens``, a digest of their packed ids, and one of the bytes that they decode to."""
     return [
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        F.expr("octet_length(tokens.packed) DIV 4").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     ]
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of BPE tokens and digests of their ids and of what they decode to."""
-    vocabulary = default_vocabulary(spark, tokenizer_dir)
-    encoded = vocabulary.encode(corpus.read(spark, data_dir, "documents"))
-    return vocabulary.decode(encoded).select("doc_id", *token_digests())
+    encoded = default_vocabulary(spark, tokenizer_dir).round_trip(corpus.read(spark, data_dir, "documents"))
+    return encoded.select("doc_id", *token_digests())
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, window_words: int = 20) -> DataFrame:
