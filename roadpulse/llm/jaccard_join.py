@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import corpus
-from roadpulse.llm.arrays import bounds_of, list_array, mix, opens_run, ranges
+from roadpulse.llm.arrays import bounds_of, list_array, opens_run
 from roadpulse.llm.parcels import BLOCK_BYTES, FAN_OUT, PARCELS, Route, bucket_count
+from roadpulse.llm.tasks import in_even_tasks
 from roadpulse.llm.words import Words, gram_hashes
 from roadpulse.operators.graphs import connected_components
-from roadpulse.session import materialise, release
+from roadpulse.session import materialise
 
 # A new fragment begins with the shingles that are in so many documents. Those in just one overlap with nothing.
 FRAGMENT_PIVOTS = (2, 4, 16, 256, 65536)
@@ -233,7 +234,7 @@ def _in_global_order(docs: DataFrame, n: int, threshold: Fraction, route: Route)
 
     address = F.pmod(F.xxhash64("doc_id", "content"), F.lit(route.buckets))
     texts = docs.select(corpus.doc_id(), corpus.row_key()["content"].alias("content"), corpus.text().alias("text"))
-    blocks = texts.withColumn("address", address).groupBy("address")
+    blocks = in_even_tasks(texts.withColumn("address", address), "address", route.buckets)
     answers = route.deliver(blocks.applyInArrow(report, PARCELS)).applyInArrow(add_up, PARCELS)
     return blocks.cogroup(route.deliver(answers)).applyInArrow(put_in_order, _ORDERED)
 

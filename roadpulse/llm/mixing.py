@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import corpus
 from roadpulse.llm.arrays import mix, owners, ranges
+from roadpulse.llm.tasks import bulky_udf
 from roadpulse.llm.words import Words, in_portions, text_portions
 from roadpulse.operators.ordered import before_here
 from roadpulse.session import materialise
@@ -244,7 +245,7 @@ class Mixer:
     def _with_text(self, wanted: DataFrame) -> DataFrame:
         """Add the whole document as ``row``, and its words in the ``spans`` as ``passage``."""
 
-        @F.arrow_udf("string")
+        @bulky_udf("string")
         def passage(texts: pa.Array, spans: pa.Array) -> pa.Array:
             found = (text for rows in text_portions(texts) for text in _passages(texts[rows], spans[rows].to_pylist()))
             return pa.array(found, pa.binary()).view(pa.string())

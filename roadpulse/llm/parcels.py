@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadpulse.llm.arrays import opens_run
+from roadpulse.llm.tasks import in_even_tasks
 
 PARCELS = "address long, sender long, kind int, records int, payload binary"
 
@@ -52,7 +53,7 @@ class Route:
         strides = self._strides()
         for stride, narrower in zip(strides, strides[1:]):
             parcels = self._forward(parcels, stride, narrower)
-        return parcels.groupBy("address")
+        return in_even_tasks(parcels, "address", self.buckets)
 
     def unpack(self, kind: np.dtype, parcels: pa.Table) -> np.ndarray:
         parcels = parcels.filter(pc.equal(parcels["kind"], self.kinds.index(kind)))

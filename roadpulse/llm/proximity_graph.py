@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import vectors
 from roadpulse.llm.arrays import bounds_of, list_array, list_lengths, opens_run, ranges
+from roadpulse.llm.tasks import in_even_tasks
 from roadpulse.session import materialise
 
 ROWS_PER_SHARD = 4096
@@ -68,7 +69,7 @@ def build_index(
 
     usable = usable_vectors(rows)
     shards = vectors.part_count(usable, rows_per_shard)
-    sharded = vectors.in_even_tasks(usable.withColumn("shard", vectors.part_number(shards)), "shard", shards)
+    sharded = in_even_tasks(usable.withColumn("shard", vectors.part_number(shards)), "shard", shards)
     return materialise(sharded.applyInArrow(build, _INDEX))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm import corpus
 from roadpulse.llm.arrays import mix, opens_run, ranges
 from roadpulse.llm.parcels import BLOCK_BYTES, FAN_OUT, PARCELS, Route, bucket_count
+from roadpulse.llm.tasks import bulky_udf, read_ahead
 from roadpulse.llm.words import Words, gram_hashes, text_portions
 from roadpulse.session import materialise, materialise_and_measure, release
 
@@ -53,7 +54,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, **tuning: int) -> Da
     marked = _named_texts(docs).join(spans.hint("shuffle_hash"), "doc_id", "left")
     own = F.filter(F.sort_array("spans"), lambda found: found["variant"] == F.col("variant"))
 
-    @F.arrow_udf("n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text string")
+    @bulky_udf("n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text string")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         n_words, n_removed, removed, kept = zip(*map(_cut, texts.cast(pa.binary()).to_pylist(), found.to_pylist()))
         columns = {
@@ -115,7 +116,7 @@ def _repeated_edges(texts: DataFrame, k: int, route: Route, block_bytes: int, fi
     """Tiles of all visits to an edge that has an earlier one."""
 
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             for rows in text_portions(batch["text"], block_bytes):
                 yield from _lay_block(batch[rows], k, route, fingerprint_bits).to_batches()
 
@@ -212,7 +213,7 @@ def _span_digests(texts: DataFrame, spans: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
         row_type = pa.struct(zip([*_SPAN, "variant", "digest"], types))
-        for batch in batches:
+        for batch in read_ahead(batches):
             found = []
             for doc_id, variant, text, wanted_here in zip(*batch.to_pydict().values()):
                 words = text.split()

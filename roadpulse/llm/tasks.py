@@ -43,9 +43,9 @@ def bulky_udf(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[
     """Like ``arrow_udf``, with ``read_ahead``: for functions whose result is about as large as their input."""
 
     def decorate(work: Callable[..., pa.Array]) -> Callable[..., Column]:
-        def over_batches(batches):
+        def over_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             return (work(*batch) if isinstance(batch, tuple) else work(batch) for batch in read_ahead(batches))
 
-        return F.arrow_udf(over_batches, return_type, F.ArrowUDFType.SCALAR_ITER)
+        return F.arrow_udf(over_batches, return_type)
 
     return decorate

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm import corpus
 from roadpulse.llm.arrays import bounds_of, list_array, list_lengths
 from roadpulse.llm.labels import balanced_sample
+from roadpulse.llm.tasks import bulky_udf
 from roadpulse.llm.text_cnn import TextCnn, word_codes
 from roadpulse.llm.words import in_portions
 from roadpulse.operators.ordered import before_here
@@ -35,7 +36,7 @@ def fit_classifier(
     drawn = {"doc_id": np.array(clean + toxic, np.int64), "label": np.repeat([0, 1], [len(clean), len(toxic)])}
     wanted = spark.createDataFrame(pa.table(drawn | {"turn": np.arange(len(clean + toxic))}))
 
-    @F.arrow_udf("array<long>")
+    @bulky_udf("array<long>")
     def encode(texts: pa.Array) -> pa.Array:
         def as_lists(some: pa.Array) -> pa.Array:
             codes, counts = word_codes(some)

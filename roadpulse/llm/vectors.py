@@ -6,12 +6,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.arrays import list_lengths
-
-_TASKS_PER_CORE = 16
+from roadpulse.llm.tasks import in_even_tasks
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -38,13 +37,6 @@ def part_number(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts))
 
 
-def in_even_tasks(rows: DataFrame, number: str, groups: int) -> GroupedData:
-    """Group rows by a number below ``groups``. These are small but costly, so they are dealt out by count, not size."""
-    tasks = min(groups, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    dealt = rows.withColumn("task", (F.col(number) % tasks).cast("int")).repartitionById(tasks, "task")
-    return dealt.groupBy("task", number)
-
-
 def search_shards(
     index: DataFrame,
     shards: int,

@@ -21,7 +21,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         result = spark.read.parquet(f"{tmp_path}/{name}")
         assert name == "tokens" or result.dtypes == docs.select(*DOCUMENT_COLUMNS).dtypes
-        after[name], docs = result.collect(), result.selectExpr("*", "1 AS secrets", "1 AS row", "1 AS token_ids")
+        after[name], docs = result.collect(), result.selectExpr("*", "1 AS secrets", "1 AS row", "1 AS tokens")
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}
 
     assert ids["quality"].keys() & range(1000) == {row[0] for row in clean + planted}
@@ -32,7 +32,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["secrets"] == ids["near_copies"]
     assert {ids["mixing"][row[0]] for row in clean} == {3}
     assert ids["tokens"] == ids["mixing"]
-    assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in after["tokens"])
+    assert all(row.round_trip and 4 * row.n_tokens == len(row.token_ids) for row in after["tokens"])
 
 
 def test_null_and_blank_texts_pass_every_stage_but_the_mix(spark, tmp_path):
