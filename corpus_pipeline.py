@@ -42,11 +42,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids`` with their digests, and whether they decode to its text again."""
-    vocabulary = queries.default_vocabulary(spark)
-    decoded = vocabulary.decode(vocabulary.encode(docs))
-    round_trip = F.col("decoded_bytes") == corpus.text().cast("binary")
-    return decoded.select("doc_id", "lang", "source", "token_ids", *queries.token_digests(), round_trip.alias("round_trip"))
+    """Each row's packed ``token_ids`` with their digests, and whether they decode to its text again. All rows stay."""
+    encoded = queries.default_vocabulary(spark).round_trip(docs)
+    ids, round_trip = F.col("tokens.packed"), F.col("tokens.decoded") == corpus.text().cast("binary")
+    return encoded.select(
+        "doc_id", "lang", "source", ids.alias("token_ids"), *queries.token_digests(), round_trip.alias("round_trip")
+    )
 
 
 STAGES = [
