@@ -42,12 +42,14 @@ class Folder:
             else:
                 yield child
 
-    def size_if_few(self, max_files: int) -> int | None:
-        """The bytes in a path that is a file, or a flat folder of at most so many; otherwise None."""
-        entries = self._fs.listStatus(self._resolve(""))
-        if len(entries) > max_files or any(entry.isDirectory() for entry in entries):
-            return None
-        return sum(entry.getLen() for entry in entries)
+    def names(self, name: str = "") -> list[str]:
+        """What lies directly under ``name``, in order, leaving out the names that Spark's readers skip."""
+        entries = self._fs.listStatus(self._resolve(name)) if self.exists(name) else ()
+        return sorted(leaf for entry in entries if not (leaf := entry.getPath().getName()).startswith(("_", ".")))
+
+    def size(self, name: str = "") -> int:
+        """The bytes at any depth under ``name``."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength() if self.exists(name) else 0
 
     def move(self, source: str, target: str) -> None:
         destination = self._resolve(target)

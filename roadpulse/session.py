@@ -105,6 +105,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table tells Spark its true size, so later joins broadcast it only
     when it really is small. The table is removed by ``release``, or else when the application ends.
     """
+    if rows in _written_tables:
+        return rows.select("*")
     spark = rows.sparkSession
     folder = WorkFolder(spark, scratch_folder(spark, "step"))
     with overriding(spark, _DROP_SHUFFLE_FILES):

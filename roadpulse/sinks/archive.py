@@ -11,7 +11,8 @@ from roadpulse.sinks.epochs import Epoch
 from roadpulse.sinks.table import EpochTable, ParquetTable, Partition
 
 HOUR_FOLDERS = ("year", "month", "day", "hour")
-SMALL_FILE_BYTES = 4 << 20
+# Spark puts one id into the names of all files of one write.
+_WRITE_ID = r"/part-\d+-([0-9a-f-]{36})[^/]*$"
 
 
 class Archive(EpochTable):
@@ -35,18 +36,18 @@ class Archive(EpochTable):
             self.quarantine.rewrite(lambda _: strays, [(epoch.number,)])
 
     def file_counts(self) -> DataFrame:
-        """The number of data ``files`` in each hour's folder and their ``mean_bytes``, from the listing alone."""
+        """The number of data ``files`` in each hour's folder, and of the ``writes`` that left them, from the listing."""
         listing = self.spark.read.format("binaryFile").load(self.folder.path if self.folder.exists() else [])
         # An archive without files has no partition columns.
         missing = {name: F.lit(None).cast("int") for name in HOUR_FOLDERS if name not in listing.columns}
         hours = listing.withColumns(missing).groupBy(*HOUR_FOLDERS)
-        return hours.agg(F.count("*").cast("int").alias("files"), F.avg("length").alias("mean_bytes"))
+        write = F.coalesce(F.nullif(F.regexp_extract("path", _WRITE_ID, 1), F.lit("")), "path")
+        return hours.agg(F.count("*").cast("int").alias("files"), F.count_distinct(write).alias("writes"))
 
-    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> list[Partition]:
-        """Rewrite the hours that hold several files, small on average, and return them."""
+    def compact(self) -> list[Partition]:
+        """Rewrite the hours whose files come from several writes, and return them. A large hour gets several files."""
         self.recover()
-        is_scattered = (F.col("files") > 1) & (F.col("mean_bytes") < small_file_bytes)
-        hours = self.partitions_of(self.file_counts().where(is_scattered))
+        hours = self.partitions_of(self.file_counts().where(F.col("writes") > 1))
         if hours:
             self.rewrite(lambda rows: rows, hours)
         return hours

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from roadpulse import schemas
 from roadpulse.operators import state
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import EpochTable
+from roadpulse.sinks.snapshots import SnapshotTable
 
 
-class StateStore(EpochTable):
+class StateStore(SnapshotTable):
     """Key-value entries, each with the epoch that last wrote it."""
 
     def __init__(self, spark: SparkSession, path: str, policy: str = state.LAST_WRITE) -> None:

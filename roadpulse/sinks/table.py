@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,12 +27,23 @@ _REPLACED = "_replaced"
 _KEY_GROUPS = 16
 
 
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of the schema, in its order and with its types."""
+    return rows.selectExpr(*_casts(schema))
+
+
+@cache
+def _casts(schema: str) -> tuple[str, ...]:
+    return tuple(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(schema))
+
+
 class ParquetTable:
     """A Parquet table with integer partition columns and a single writer. Any Parquet reader can read it.
 
     Spark writes each change to a staging folder. The file moves that publish it are noted before the
-    first is made, so the next change can finish them after a crash. A change with a ``label`` is
-    applied once, however often it is asked for.
+    first is made. From then on ``read`` gives the whole new table, wherever its files are, and the next
+    change finishes the moves after a crash. A change with a ``label`` is applied once, however often it
+    is asked for.
 
     Files that an earlier run wrote are never deleted. Once replaced, they are kept under ``_replaced``.
     """
@@ -47,10 +59,25 @@ class ParquetTable:
         self._rewritten_here: set[str] = set()
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """The table, or some partitions of it. A table that does not exist yet is empty."""
-        paths = [f"{self.folder.path}/{name}" for name in self._folder_names(partitions) if self.folder.exists(name)]
-        reader = self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.folder.path).parquet(*paths) if paths else reader.parquet()
+        """The table, or some partitions of it. A table that does not exist yet is empty.
+
+        If a change moves a file between this call and the reading of the rows, that reading fails and can be
+        tried again.
+        """
+        folders = self._folder_names(partitions)
+        while True:
+            pending = self._pending()
+            names = self._files_after(pending, folders) if pending else filter(self.folder.exists, folders)
+            rows = self._read_files(list(names), pending.get("staged"))
+            if self._pending() == pending:
+                return rows
+
+    def folder_of(self, partition: Partition) -> str:
+        return "/".join(f"{name}={value:d}" for name, value in zip(self.partition_by, partition))
+
+    def replaced_files(self) -> tuple[str, int]:
+        """The folder of the files that have left the table but still take up space, and their bytes."""
+        return f"{self.folder.path}/{_REPLACED}", self.folder.size(_REPLACED)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that rows fall in. They are periods of time, so the list is short."""
@@ -84,27 +111,43 @@ class ParquetTable:
         new_files = self._publish(rows, old_files, label)
         self._rewritten_here = self._rewritten_here.difference(old_files).union(new_files)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
-        """Replace the stored rows that share a key with the given ones. A key must not change partition."""
-        partitions = self.partitions_of(rows) if self.partition_by else None
-        self.rewrite(lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows), partitions, label)
-
     def recover(self) -> None:
         """Finish the moves of a change that was cut off, if there is one."""
-        if not self.folder.exists(_PENDING):
-            return
-        pending = json.loads(self.folder.read_text(_PENDING))
-        self.folder.move_remaining(pending["moves"])
-        self.folder.move(_PENDING, pending["receipt"])
-
-    @cached_property
-    def _columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        if pending := self._pending():
+            self.folder.move_remaining(pending["moves"])
+            self.folder.move(_PENDING, pending["receipt"])
+
+    def _pending(self) -> dict:
+        """The note of the change that is being published; empty if there is none."""
+        try:
+            return json.loads(self.folder.read_text(_PENDING)) if self.folder.exists(_PENDING) else {}
+        except Py4JJavaError:
+            if self.folder.exists(_PENDING):
+                raise
+            return {}
+
+    def _files_after(self, pending: dict, folders: Sequence[str]) -> Iterator[str]:
+        """Where the files are just now that these folders will hold once the change is published."""
+        moving = {name for move in pending["moves"] for name in move}
+        yield from (file for name in folders for file in self.folder.data_files(name) if file not in moving)
+        inside = tuple(f"{name}/" if name else "" for name in folders)
+        for source, target in pending["moves"]:
+            if source.startswith(_STAGING) and target.startswith(inside):
+                yield source if self.folder.exists(source) else target
+
+    def _read_files(self, names: Sequence[str], staged: str | None) -> DataFrame:
+        """Partition values are read from the path below a base, and staged files have a base of their own."""
+        by_base: dict[str, list[str]] = {}
+        for name in names:
+            by_base.setdefault(staged if name.startswith(_STAGING) else "", []).append(f"{self.folder.path}/{name}")
+        parts = [
+            self.spark.read.schema(self.schema).option("basePath", f"{self.folder.path}/{base}").parquet(*paths)
+            for base, paths in by_base.items()
+        ]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.read.schema(self.schema).parquet()
 
     def _folder_names(self, partitions: Sequence[Partition] | None) -> list[str]:
-        if partitions is None:
-            return [""]
-        return ["/".join(f"{name}={value:d}" for name, value in zip(self.partition_by, key)) for key in partitions]
+        return [""] if partitions is None else list(map(self.folder_of, partitions))
 
     def _distributed(self, rows: DataFrame, *also_by: str) -> DataFrame:
         """Rebalancing gives a small partition one file, and splits a large one over many tasks."""
@@ -114,7 +157,7 @@ class ParquetTable:
         change_id = uuid.uuid4().hex
         staged = f"{_STAGING}/{change_id}"
         staging = WorkFolder(self.spark, f"{self.folder.path}/{staged}")
-        rows = rows.select(self._columns)
+        rows = conformed(rows, self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.parquet(staging.path, partitionBy=self.partition_by, compression="zstd")
@@ -126,7 +169,7 @@ class ParquetTable:
         ]
         moves += [(f"{staged}/{file}", file) for file in new_files]
         receipt = f"{_APPLIED}/{label}" if label else f"{staged}/{_PENDING}"
-        self.folder.write_text(_PENDING, json.dumps({"moves": moves, "receipt": receipt}))
+        self.folder.write_text(_PENDING, json.dumps({"staged": staged, "moves": moves, "receipt": receipt}))
         self.recover()
         staging.remove()
         return new_files
