@@ -1,4 +1,4 @@
-"""Avro binary coding of flat records of strings and doubles, one Arrow batch at a time.
+"""Avro binary coding of flat records of strings, doubles and longs, each required or optional, a batch at a time.
 
 Spark's own Avro module is a separate download. These functions need only NumPy, and step through
 the fields of all messages in a batch together, so no Python runs per message.
@@ -7,6 +7,7 @@ the fields of all messages in a batch together, so no Python runs per message.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,78 +19,121 @@ from roadpulse.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# A length is zigzag coded in groups of seven bits, low group first; the top bit means "more follow".
-# Five groups hold any length that fits a Spark value.
-_GROUP_SHIFTS = 7 * np.arange(5, dtype=np.int64)
+KINDS = ("string", "double", "long")
+
+# A number is zigzag coded in groups of seven bits, low group first; the top bit means "more follow".
+# Five groups hold any length or branch, and ten any long.
+_SHORT, _LONG = 5, 10
 _MORE = 0x80
 _DOUBLE_BYTES = np.arange(8)
 
 
-def decode_record(data: Column, fields: Sequence[tuple[str, str]]) -> Column:
+class Field(NamedTuple):
+    """A field of a record. An optional one is a union with null, which is its branch ``null_branch``."""
+
+    name: str
+    kind: str
+    null_branch: int | None = None
+
+    @classmethod
+    def declared(cls, name: str, avro_type: object) -> Field:
+        if isinstance(avro_type, list) and len(avro_type) == 2 and "null" in avro_type:
+            return cls(name, avro_type[1 - avro_type.index("null")], avro_type.index("null"))
+        return cls(name, avro_type)
+
+
+def decode_record(data: Column, fields: Sequence[Field]) -> Column:
     """A struct of the fields, with strings as raw bytes; null unless a whole record is there."""
-    names, kinds = zip(*fields)
-    schema = ", ".join(f"`{name}` {'binary' if kind == 'string' else kind}" for name, kind in fields)
+    schema = ", ".join(f"`{name}` {'binary' if kind == 'string' else kind}" for name, kind, _ in fields)
 
     def decode(values: pa.Array) -> pa.Array:
-        columns, whole = _read_fields(values, kinds)
-        return pa.StructArray.from_arrays(columns, names, mask=pa.array(~whole))
+        reader = _Reader(values)
+        columns = [reader.field(field) for field in fields]
+        return pa.StructArray.from_arrays(columns, [field.name for field in fields], mask=pa.array(~reader.whole))
 
     return F.arrow_udf(decode, schema)(data)
 
 
-def encode_record(fields: Sequence[Column]) -> Column:
-    """The bytes of a record whose fields are all present."""
+def encode_record(values: Sequence[Column], fields: Sequence[Field]) -> Column:
+    """The bytes of a record whose required fields are all present."""
 
     def encode(*columns: pa.Array) -> pa.Array:
-        return pc.binary_join_element_wise(*(_write_field(column) for column in columns), b"")
-
-    return F.arrow_udf(encode, "binary")(*fields)
-
-
-def _read_fields(values: pa.Array, kinds: Sequence[str]) -> tuple[list[pa.Array], np.ndarray]:
-    """The columns of a batch of records, and which of the records were whole."""
-    values = values.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, content = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    # The padding lets a fixed-width read run past the end of the last message.
-    data = np.pad(np.frombuffer(content or b"", np.uint8), (0, len(_DOUBLE_BYTES)))
-    cursor, end = bounds[:-1], bounds[1:]
-    whole = np.ones(len(values), bool)
-    columns = []
-    for kind in kinds:
-        if kind == "double":
-            length = len(_DOUBLE_BYTES)
-            whole &= cursor + length <= end
-            columns.append(pa.array(data[cursor[:, None] + _DOUBLE_BYTES].view("<f8").ravel()))
-        else:
-            cursor, length = _read_length(data, cursor)
-            whole &= (length >= 0) & (cursor + length <= end)
-            length = np.where(whole, length, 0)
-            positions = np.arange(length.sum()) + np.repeat(cursor - (length.cumsum() - length), length)
-            columns.append(_binary_array(data[positions], length))
-        cursor = np.minimum(cursor + length, end)
-    return columns, whole
-
-
-def _read_length(data: np.ndarray, cursor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The position after each length, and the length; -1 for one that is negative or never ends."""
-    groups = data[cursor[:, None] + np.arange(len(_GROUP_SHIFTS))].astype(np.int64)
-    is_last = groups < _MORE
-    size = is_last.argmax(axis=1) + 1
-    zigzag = ((groups % _MORE) << _GROUP_SHIFTS).sum(axis=1) % (1 << 7 * size)
-    return cursor + size, np.where(is_last.any(axis=1) & (zigzag % 2 == 0), zigzag // 2, -1)
-
-
-def _write_field(column: pa.Array) -> pa.Array:
-    if pa.types.is_floating(column.type):
+        return pc.binary_join_element_wise(*map(_write_field, columns, fields), b"")
+
+    return F.arrow_udf(encode, "binary")(*values)
+
+
+class _Reader:
+    """A position in each record of a batch. ``whole`` says which of the records have held all that was read."""
+
+    def __init__(self, values: pa.Array) -> None:
+        values = values.cast(pa.large_binary()).fill_null(b"")
+        _, offsets, content = values.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+        # The padding lets a fixed-width read run past the end of the last message.
+        self._data = np.pad(np.frombuffer(content or b"", np.uint8), (0, _LONG))
+        self._cursor, self._end = bounds[:-1], bounds[1:]
+        self.whole = np.ones(len(values), bool)
+
+    def field(self, field: Field) -> pa.Array:
+        present = np.ones(len(self.whole), bool)
+        if field.null_branch is not None:
+            branch = self._number(present, _SHORT)
+            self.whole &= (branch == 0) | (branch == 1)
+            present = branch != field.null_branch
+        if field.kind == "long":
+            return pa.array(self._number(present, _LONG), mask=~present)
+        if field.kind == "double":
+            starts, _ = self._advance(present * len(_DOUBLE_BYTES))
+            return pa.array(self._data[starts[:, None] + _DOUBLE_BYTES].view("<f8").ravel(), mask=~present)
+        starts, lengths = self._advance(self._number(present, _SHORT))
+        positions = np.arange(lengths.sum()) + np.repeat(starts - (lengths.cumsum() - lengths), lengths)
+        return pc.if_else(present, _binary_array(self._data[positions], lengths), None)
+
+    def _advance(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pass over so many bytes, and give their starts and lengths. A broken record stays where it is."""
+        self.whole &= (lengths >= 0) & (self._cursor + lengths <= self._end)
+        starts, lengths = self._cursor, lengths * self.whole
+        self._cursor = starts + lengths
+        return starts, lengths
+
+    def _number(self, present: np.ndarray, most_groups: int) -> np.ndarray:
+        """The next number where one is present, and 0 elsewhere."""
+        zigzag, size, unfinished = np.zeros(len(present), np.uint64), np.zeros(len(present), np.int64), present.copy()
+        for group in range(most_groups):
+            if not unfinished.any():
+                break
+            byte = self._data[self._cursor + group] * unfinished
+            zigzag |= (byte % _MORE).astype(np.uint64) << 7 * group
+            size += unfinished
+            unfinished = byte >= _MORE
+        self.whole &= ~unfinished
+        self._advance(size)
+        return (zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64)
+
+
+def _write_field(column: pa.Array, field: Field) -> pa.Array:
+    if field.kind == "long":
+        body = _write_numbers(column.fill_null(0).to_numpy(), _LONG)
+    elif field.kind == "double":
         numbers = column.to_numpy(zero_copy_only=False)
         canonical = np.where(np.isnan(numbers), np.nan, numbers).astype("<f8")
-        return _binary_array(canonical.view(np.uint8), np.full(len(column), len(_DOUBLE_BYTES)))
-    text = column.cast(pa.binary())
-    rest = (pc.binary_length(text).to_numpy().astype(np.int64) * 2)[:, None] >> _GROUP_SHIFTS
-    needed = (rest > 0) | (_GROUP_SHIFTS == 0)
-    groups = (rest % _MORE + _MORE * (rest >= _MORE)).astype(np.uint8)
-    return pc.binary_join_element_wise(_binary_array(groups[needed], needed.sum(axis=1)), text, b"")
+        body = _binary_array(canonical.view(np.uint8), np.full(len(column), len(_DOUBLE_BYTES)))
+    else:
+        text = column.cast(pa.binary()).fill_null(b"")
+        body = pc.binary_join_element_wise(_write_numbers(pc.binary_length(text).to_numpy(), _SHORT), text, b"")
+    if field.null_branch is None:
+        return body
+    null_mark, value_mark = bytes([2 * field.null_branch]), bytes([2 - 2 * field.null_branch])
+    return pc.if_else(column.is_null(), null_mark, pc.binary_join_element_wise(value_mark, body, b""))
+
+
+def _write_numbers(numbers: np.ndarray, most_groups: int) -> pa.Array:
+    numbers, shifts = numbers.astype(np.int64), 7 * np.arange(most_groups, dtype=np.uint64)
+    rest = (numbers << 1 ^ numbers >> 63).view(np.uint64)[:, None] >> shifts
+    needed = (rest > 0) | (shifts == 0)
+    groups = np.where(rest >= _MORE, rest | _MORE, rest).astype(np.uint8)
+    return _binary_array(groups[needed], needed.sum(axis=1))
 
 
 def _binary_array(content: np.ndarray, lengths: np.ndarray) -> pa.Array:

@@ -13,10 +13,13 @@ from roadpulse.functions.json_text import is_json, quoted
 from roadpulse.functions.numbers import round_to_hundredths
 from roadpulse.functions.status import UNKNOWN, colour, count_text, or_unknown, speed_text
 from roadpulse.functions.times import instant, iso_text, parse_iso, seconds_between
+from roadpulse.operators.ordered import SLICE, with_position
 
 KEY_PREFIX = "segment:"
 # The two kinds of message that clients receive.
 INITIAL_STATE, TRAFFIC_UPDATE = "initial_state", "traffic_update"
+ROADS_PER_PAGE = 500
+_SLICES_PER_DISTRICT = 1024
 
 # Which of a road's windows is its newest; the columns after the first break ties.
 NEWEST_ORDER = ("window_end", "vehicle_count", "avg_speed", "status")
@@ -95,19 +98,23 @@ def entries_as_of(history: DataFrame, moment: datetime | str) -> DataFrame:
 
 
 def snapshot_messages(
-    entries: DataFrame, segments: DataFrame, message_type: str = INITIAL_STATE, pages: int = 1
+    entries: DataFrame, segments: DataFrame, message_type: str = INITIAL_STATE, roads_per_page: int | None = None
 ) -> DataFrame:
     """One JSON message per district and page, mapping each road's id to its stored document.
 
-    A message is a single value, so a district too large for one needs several pages; its roads are
-    spread evenly over them. An empty store gives one empty message.
+    A message is a single value, so a large district needs ``roads_per_page``: its roads then fill pages from 0 on,
+    and no task sees all of them. Without it, a district is one page. An empty store gives one empty message.
     """
     states = road_entries(entries)
+    placed = states.join(segments.select("segment_id", "district"), "segment_id", "left").fillna({"district": UNKNOWN})
+    page = F.lit(0)
+    if roads_per_page:
+        sliced = placed.withColumn(SLICE, F.pmod(F.hash("segment_id"), F.lit(_SLICES_PER_DISTRICT)))
+        placed = with_position(sliced, ["district"], ["segment_id"], "position")
+        page = F.floor(F.col("position") / roads_per_page).cast("int")
     member = F.concat(quoted(F.col("segment_id")), F.lit(":"), "state_value")
-    filled = (
-        states.join(segments.select("segment_id", "district"), "segment_id", "left")
-        .groupBy(or_unknown("district").alias("district"), F.pmod(F.hash("segment_id"), F.lit(pages)).alias("page"))
-        .agg(F.count("*").alias("segments"), F.array_join(F.sort_array(F.collect_list(member)), ",").alias("members"))
+    filled = placed.groupBy("district", page.alias("page")).agg(
+        F.count("*").alias("segments"), F.array_join(F.sort_array(F.collect_list(member)), ",").alias("members")
     )
     empty = (
         states.agg(F.count("*").alias("segments"))

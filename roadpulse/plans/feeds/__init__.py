@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,9 @@ from roadpulse.operators import quality, sketches
 from roadpulse.operators.cleaning import clean
 from roadpulse.plans.inputs import Inputs
 from roadpulse.session import scratch_folder
-from roadpulse.sinks.publish import publish
+from roadpulse.sinks.publish import publish, with_received_micros
 from roadpulse.sinks.triage import TriagedMessages
-from roadpulse.sources.formats import PING_COLUMNS, AvroFormat, JsonFormat, MessageFormat
+from roadpulse.sources.formats import PING_COLUMNS, SCHEMA_FILES, AvroFormat, AvroVersions, JsonFormat, MessageFormat
 from roadpulse.sources.topics import FolderTopic
 
 
@@ -40,6 +40,22 @@ def avro_ingest(
     return pings.select("msg_partition", "msg_offset", *PING_COLUMNS.values())
 
 
+def avro_schema_upgrade(
+    spark: SparkSession, data_dir: str, *, schema_files: Mapping[int | str, str] = SCHEMA_FILES
+) -> DataFrame:
+    """Publish the stored pings under the newest Avro schema, and read them together with the older Avro topic.
+
+    One row per decodable message, with the ``version`` that it was read as and its bytes. The second packaged schema
+    makes every value optional and adds the time of arrival, so no ping is rejected.
+    """
+    inputs, wire_format = Inputs(spark, data_dir), AvroVersions(schema_files)
+    upgraded = FolderTopic(scratch_folder(spark, "topic"))
+    publish(with_received_micros(inputs.table("pings")), upgraded, wire_format.versions[-1])
+    pings = wire_format.decode(upgraded.read(spark).unionByName(inputs.table("avro_messages")))
+    fields = (PING_COLUMNS.get(name, name) for name in wire_format.field_types())
+    return pings.select("version", F.lower(F.hex("msg_value")).alias("value_hex"), *fields)
+
+
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON topic as a typed table of pings, without its undecodable messages.
 

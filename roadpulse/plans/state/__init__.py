@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from pkgutil import resolve_name
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +15,9 @@ from roadpulse.operators.windows import window_status
 from roadpulse.plans.inputs import Inputs
 from roadpulse.session import scratch_folder
 from roadpulse.sinks.epochs import epochs_of
+from roadpulse.sinks.key_value import FolderClient, KeyValueClient, KeyValueState
 from roadpulse.sinks.state import StateStore
+from roadpulse.sinks.table import ParquetTable
 
 
 def state_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +37,50 @@ def status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.board(inputs.segments, inputs.states)
 
 
-def initial_state_message(spark: SparkSession, data_dir: str, *, pages: int = 1) -> DataFrame:
-    """The snapshot messages for a newly connected client: one per district, or ``pages`` for each.
+def initial_state_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot messages for a newly connected client, one per district.
+
+    Each message maps road ids to their stored documents, unchanged. Unlisted roads go under 'unknown'. For districts
+    too large for one value, see ``paged_state_messages``.
+    """
+    inputs = Inputs(spark, data_dir)
+    return state.snapshot_messages(inputs.table("state_entries"), inputs.segments).drop("page")
+
+
+def paged_state_messages(spark: SparkSession, data_dir: str, *, roads_per_page: int = state.ROADS_PER_PAGE) -> DataFrame:
+    """The snapshot for a newly connected client in messages of bounded size, keyed by district and page.
+
+    Every road's document is in exactly one message, and all pages of a district but the last are full.
+    """
+    inputs = Inputs(spark, data_dir)
+    return state.snapshot_messages(inputs.table("state_entries"), inputs.segments, roads_per_page=roads_per_page)
+
 
-    Each message maps road ids to their stored documents, unchanged. Unlisted roads go under 'unknown'.
+def key_value_dashboard_job(
+    spark: SparkSession, data_dir: str, *, client: Callable[[], KeyValueClient] | str | None = None
+) -> DataFrame:
+    """Write each batch of updates to a key-value store, and show the dashboard that is read back from it afterwards.
+
+    One row per batch and listed road. ``client`` opens a connection, or names such a function as MODULE:FUNCTION. By
+    default the store is a new folder in the shared folder, which must then be on a mounted file system.
     """
     inputs = Inputs(spark, data_dir)
-    return state.snapshot_messages(inputs.table("state_entries"), inputs.segments, pages=pages).drop("page")
+    store = KeyValueState(resolve_name(client) if isinstance(client, str) else client or _folder_store(spark))
+    store.load(inputs.table("state_entries"))
+    shown = "status string, colour string, avg_speed double, count_text string, window_end timestamp"
+    boards = ParquetTable(spark, scratch_folder(spark, "boards"), f"epoch_id bigint, segment_id string, {shown}")
+    for updates, epoch in epochs_of(inputs.table("status_updates")):
+        store.write_epoch(updates, epoch)
+        board = state.board(inputs.segments, state.decode(store.entries(inputs.segments)))
+        boards.append(board.withColumn("epoch_id", F.lit(epoch.number)))
+    return boards.read()
+
+
+def _folder_store(spark: SparkSession) -> Callable[[], KeyValueClient]:
+    folder = urlsplit(scratch_folder(spark, "key_values"))
+    if folder.scheme not in ("", "file"):
+        raise ValueError("the shared folder is not a mounted one; give the client of a key-value store")
+    return partial(FolderClient, folder.path)
 
 
 def state_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,4 @@
-SELECT segment_id, segment_name, shown AS status,
-    CASE shown WHEN 'clear' THEN 'green' WHEN 'slow' THEN 'orange' WHEN 'congested' THEN 'red'
-        WHEN 'unknown' THEN 'grey'
-    END AS colour,
+SELECT segment_id, segment_name, shown AS status, ${status_colour} AS colour,
     avg_speed, coalesce(round(avg_speed::VARCHAR::DECIMAL(38, 18), 1)::VARCHAR, 'N/A') AS speed_text,
     coalesce(vehicle_count::VARCHAR, 'N/A') AS count_text, window_end
 FROM (

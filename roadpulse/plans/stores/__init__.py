@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.operators.history import summarise
 from roadpulse.operators.windows import window_status
 from roadpulse.plans.inputs import Inputs
 from roadpulse.schemas import HISTORY_COLUMNS, STATUS_COLUMNS
-from roadpulse.session import scratch_folder
+from roadpulse.session import materialise, scratch_folder
 from roadpulse.sinks.archive import HOUR_FOLDERS, Archive
+from roadpulse.sinks.database import JdbcHistory, embedded_database
 from roadpulse.sinks.epochs import epochs_of
 from roadpulse.sinks.history import RETENTION_MONTHS, HistoryTable, WindowTable, starts_in
 
@@ -49,6 +53,33 @@ def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("yyyymm", "epoch_id", *STATUS_COLUMNS)
 
 
+def sql_history_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    url: str | None = None,
+    table: str = "status_history",
+    options: Mapping[str, str] | None = None,
+    start: str = "2024-12-01T00:00",
+    end: str = "2025-01-02T00:00",
+    level: str = "hour",
+    segment_id: str | None = None,
+) -> DataFrame:
+    """Keep the history in a SQL database, and answer a history request from there.
+
+    The history is loaded and each batch of updates is appended; the last comes twice, as after a restart, and is
+    stored once. Without a JDBC ``url`` the database is an embedded one, which serves a single machine only.
+    """
+    inputs = Inputs(spark, data_dir)
+    with nullcontext(url) if url else embedded_database(spark) as address:
+        database = JdbcHistory(address, table, options or {})
+        database.load(inputs.history)
+        epochs = list(epochs_of(inputs.table("status_updates")))
+        for updates, epoch in epochs + epochs[-1:]:
+            database.write_epoch(updates, epoch)
+        return materialise(summarise(database.read(spark, start, end, segment_id), start, end, level, segment_id))
+
+
 def history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision log, written as a table of each window's latest revision.
 

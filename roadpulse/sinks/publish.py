@@ -15,20 +15,21 @@ log = logging.getLogger(__name__)
 TOPIC_PARTITIONS = 3
 
 
+def with_received_micros(pings: DataFrame) -> DataFrame:
+    """Add the arrival time in the form in which newer schemas carry it."""
+    return pings.withColumn("received_micros", F.unix_micros("received_at"))
+
+
 def publish(
     pings: DataFrame, topic: FolderTopic | KafkaTopic, wire_format: AvroFormat, partitions: int = TOPIC_PARTITIONS
 ) -> int:
-    """Send each ping as it is, keyed by vehicle, and return how many lacked a required field.
-
-    Offsets are a broker's to give, so messages in a folder have none.
-    """
+    """Send each ping as it is, keyed by vehicle, and return how many lacked a required field."""
     checked = Observation()
     accepted = pings.observe(checked, F.count_if(~wire_format.is_encodable()).alias("rejected"))
     messages = wire_format.encode(accepted.where(wire_format.is_encodable())).select(
         F.col("vehicle_id").cast("binary").alias("msg_key"),
         "msg_value",
         F.pmod(F.hash("vehicle_id"), F.lit(partitions)).alias("msg_partition"),
-        F.lit(None).cast("long").alias("msg_offset"),
         "received_at",
     )
     topic.write(messages)

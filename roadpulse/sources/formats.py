@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
-from importlib import resources
+from functools import cached_property, reduce
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro, to_avro
 
 from roadpulse import schemas
-from roadpulse.functions.avro_binary import decode_record, encode_record
+from roadpulse.functions.avro_binary import KINDS, Field, decode_record, encode_record
 from roadpulse.functions.json_text import parse_object
 
+# The packaged Avro schemas of a ping, by their ids.
+SCHEMA_FILES = {1: str(Path(__file__).with_name("ping.avsc")), 2: str(Path(__file__).with_name("ping_v2.avsc"))}
+
 # Payload field -> type, and the column each field becomes.
 PAYLOAD_TYPES = dict(field.split() for field in schemas.PAYLOAD.split(", "))
 PING_COLUMNS = {name: "timestamp_text" if name == "timestamp" else name for name in PAYLOAD_TYPES}
@@ -37,11 +42,15 @@ class MessageFormat(ABC):
         # Filters are not pushed through a generator, so each message is decoded exactly once.
         rows = messages.withColumn("record", F.explode_outer(self._records(F.col("msg_value"))))
         fields = {"decoded": F.col("record").isNotNull()}
-        for name, kind in PAYLOAD_TYPES.items():
+        for name, kind in self.field_types().items():
             value = F.col("record")[name].cast(kind)
-            fields[PING_COLUMNS[name]] = F.make_valid_utf8(value) if kind == "string" else value
+            fields[PING_COLUMNS.get(name, name)] = F.make_valid_utf8(value) if kind == "string" else value
         return rows.withColumns(fields).drop("record")
 
+    def field_types(self) -> dict[str, str]:
+        """The fields that become columns."""
+        return PAYLOAD_TYPES
+
     @abstractmethod
     def _records(self, value: Column) -> Column:
         """An array of the message's one record; empty, or with a null, if it has none."""
@@ -56,46 +65,106 @@ class JsonFormat(MessageFormat):
 
 @dataclass(frozen=True)
 class AvroFormat(MessageFormat):
-    """One flat Avro record of strings and doubles per message, framed or bare."""
+    """One Avro record per message, framed or bare.
+
+    Records of strings, doubles and longs, required or optional, need nothing installed, and all their fields become
+    columns. Any other record goes through Spark's Avro module, which must then be on the class path.
+    """
 
-    fields: tuple[tuple[str, str], ...]
+    schema: str
     framing: str = "framed"
     schema_id: int = 1
 
     def __post_init__(self) -> None:
         if self.framing not in FRAMINGS:
             raise ValueError(f"framing must be one of {', '.join(FRAMINGS)}, not {self.framing!r}")
-        for name, kind in self.fields:
-            if kind not in ("string", "double"):
-                raise ValueError(f"field {name!r} must be a string or a double, not {kind!r}")
         for name, kind in PAYLOAD_TYPES.items():
-            if (name, kind) not in self.fields:
+            if self.field_types().get(name) != kind:
                 raise ValueError(f"the schema lacks the {kind} field {name!r}")
+        if not self._is_flat and not _has_spark_avro():
+            raise ValueError("fields other than strings, doubles and longs need Spark's Avro module")
 
     @classmethod
-    def from_file(cls, schema_file: str | None = None, framing: str = "framed") -> AvroFormat:
-        """Read an ``.avsc`` file, by default the packaged one. A bad file raises at once."""
-        source = Path(schema_file) if schema_file else resources.files(__package__) / "ping.avsc"
+    def from_file(cls, schema_file: str | None = None, framing: str = "framed", schema_id: int = 1) -> AvroFormat:
+        """Read an ``.avsc`` file, by default the packaged one with that id. A bad file raises at once."""
+        return cls(Path(schema_file or SCHEMA_FILES[schema_id]).read_text(encoding="utf-8"), framing, schema_id)
+
+    @cached_property
+    def fields(self) -> tuple[Field, ...]:
         try:
-            fields = tuple((field["name"], field["type"]) for field in json.loads(source.read_bytes())["fields"])
+            return tuple(Field.declared(field["name"], field["type"]) for field in json.loads(self.schema)["fields"])
         except (KeyError, TypeError, ValueError) as error:
-            raise ValueError(f"{source} is not an Avro record schema") from error
-        return cls(fields, framing)
+            raise ValueError("this is not an Avro record schema") from error
+
+    @property
+    def frame(self) -> bytes:
+        return _FRAME_MARK + self.schema_id.to_bytes(4, "big") if self.framing == "framed" else b""
+
+    def field_types(self) -> dict[str, str]:
+        return {field.name: field.kind for field in self.fields if field.kind in KINDS}
+
+    def encode(self, pings: DataFrame) -> DataFrame:
+        """Add ``msg_value`` to pings that are all ``is_encodable``."""
+        values = [self._value(field) for field in self.fields]
+        record = encode_record(values, self.fields) if self._is_flat else to_avro(F.struct(*values), self.schema)
+        return pings.withColumn("msg_value", F.concat(F.lit(self.frame), record))
+
+    def is_encodable(self) -> Column:
+        """Whether a ping has a value for every required field."""
+        present = (self._value(field).isNotNull() for field in self.fields if field.null_branch is None)
+        return reduce(lambda a, b: a & b, present, F.lit(True))
+
+    @property
+    def _is_flat(self) -> bool:
+        return all(field.kind in KINDS for field in self.fields)
 
     def _records(self, value: Column) -> Column:
         if self.framing == "framed":
             is_framed = F.substring(value, 1, 1) == F.lit(_FRAME_MARK)
             value = F.when(is_framed, F.substring(value, _FRAME_SIZE + 1, F.length(value)))
-        return F.array(decode_record(value, self.fields))
+        if self._is_flat:
+            return F.array(decode_record(value, self.fields))
+        # Spark turns a bad message into a record of nulls.
+        record = from_avro(value, self.schema, {"mode": "PERMISSIVE"})
+        return F.filter(F.array(record), lambda r: F.greatest(*(r[field.name].isNotNull() for field in self.fields)))
 
-    def encode(self, pings: DataFrame) -> DataFrame:
-        """Add ``msg_value`` to pings that are all ``is_encodable``."""
-        frame = _FRAME_MARK + self.schema_id.to_bytes(4, "big") if self.framing == "framed" else b""
-        return pings.withColumn("msg_value", F.concat(F.lit(frame), encode_record(self._field_values())))
+    @staticmethod
+    def _value(field: Field) -> Column:
+        column = F.col(PING_COLUMNS.get(field.name, field.name))
+        return (column.cast(field.kind) if field.kind in KINDS else column).alias(field.name)
+
+
+class AvroVersions(MessageFormat):
+    """Framed messages under several schemas. The id in a frame picks one, and an unknown id picks the lowest.
+
+    Rows get the ``version`` that they were read as, and the fields of all schemas, null where theirs has none.
+    """
+
+    def __init__(self, schema_files: Mapping[int | str, str] = SCHEMA_FILES) -> None:
+        by_id = sorted((int(schema_id), file) for schema_id, file in schema_files.items())
+        self.versions = [AvroFormat.from_file(file, schema_id=schema_id) for schema_id, file in by_id]
+
+    def field_types(self) -> dict[str, str]:
+        return {name: kind for version in self.versions for name, kind in version.field_types().items()}
+
+    def try_decode(self, messages: DataFrame) -> DataFrame:
+        frame = F.substring("msg_value", 1, _FRAME_SIZE)
+        named = (F.when(frame == F.lit(version.frame), version.schema_id) for version in self.versions)
+        return super().try_decode(messages.withColumn("version", F.coalesce(*named, F.lit(self.versions[0].schema_id))))
+
+    def _records(self, value: Column) -> Column:
+        def as_version(version: AvroFormat) -> Column:
+            def widened(record: Column) -> Column:
+                own = {name: record[name] for name in version.field_types()}
+                return F.struct(*(own.get(n, F.lit(None)).cast(kind).alias(n) for n, kind in self.field_types().items()))
+
+            records = version._records(F.when(F.col("version") == version.schema_id, value))
+            return F.transform(F.array_compact(records), widened)
+
+        return F.concat(*map(as_version, self.versions))
 
-    def is_encodable(self) -> Column:
-        """Whether a ping has a value for every field; all of them are required."""
-        return F.least(*(value.isNotNull() for value in self._field_values()))
 
-    def _field_values(self) -> list[Column]:
-        return [F.col(PING_COLUMNS.get(name, name)).cast(kind) for name, kind in self.fields]
+def _has_spark_avro() -> bool:
+    spark = SparkSession.getActiveSession()
+    loadable = spark and spark._jvm.org.apache.spark.util.Utils.classIsLoadable
+    return bool(loadable and loadable("org.apache.spark.sql.avro.AvroDataToCatalyst"))

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
-from roadpulse.functions.times import instant
-from roadpulse.session import configure
+from roadpulse.files import Folder
+from roadpulse.functions.times import instant, period_number
+from roadpulse.operators.ordered import SLICE, with_position
+from roadpulse.session import configure, materialise, release
 
 START_POSITIONS = ("earliest", "latest")
+_SLICE_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -63,23 +66,34 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder that gains Parquet files of messages. A stream passes over the files written before ``since``."""
+    """A folder that gains Parquet files of messages. Files written before ``since`` are passed over."""
 
     path: str
     since: datetime | None = None
     max_files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return configure(spark).read.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return self._recent(configure(spark).read.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = configure(spark).readStream.schema(schemas.MESSAGE)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        messages = reader.parquet(self.path, recursiveFileLookup=True)
+        return self._recent(reader.parquet(self.path, recursiveFileLookup=True))
+
+    def _recent(self, messages: DataFrame) -> DataFrame:
         if self.since is None:
             return messages
         return messages.where(F.col("_metadata.file_modification_time") >= instant(self.since))
 
     def write(self, messages: DataFrame) -> None:
-        messages.write.parquet(self.path, mode="append")
+        """Append messages. Each partition's offsets go on from its last, in the order of arrival."""
+        spark, fresh = messages.sparkSession, materialise(messages)
+        stored = self.read(spark) if Folder(spark, self.path).exists() else spark.read.schema(schemas.MESSAGE).parquet()
+        next_offsets = stored.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
+        sliced = fresh.withColumn(SLICE, F.zeroifnull(period_number("received_at", _SLICE_SECONDS)))
+        numbered = with_position(sliced, ["msg_partition"], ["received_at", "msg_value"], "position")
+        offset = F.zeroifnull("next_offset") + F.col("position")
+        placed = numbered.join(next_offsets, "msg_partition", "left").withColumn("msg_offset", offset)
+        placed.select(stored.columns).write.parquet(self.path, mode="append")
+        release(fresh)

@@ -53,15 +53,17 @@ def great_circle_km(lat1, lon1, lat2, lon2) -> float:
 
 
 def avro_record(*values) -> bytes:
-    """Strings and doubles in Avro's binary encoding, one byte at a time."""
+    """Strings, longs and doubles in Avro's binary encoding, one byte at a time."""
     record = bytearray()
     for value in values:
         if isinstance(value, str):
-            rest = 2 * len(value.encode())
+            record += avro_record(len(value.encode())) + value.encode()
+        elif isinstance(value, int):
+            rest = 2 * value if value >= 0 else -2 * value - 1
             while rest > 127:
                 rest, low = divmod(rest, 128)
                 record.append(low + 128)
-            record += bytes([rest]) + value.encode()
+            record.append(rest)
         else:
             record += struct.pack("<d", value)
     return bytes(record)

@@ -11,10 +11,11 @@ from roadpulse import schemas
 from roadpulse.operators.quality import triage
 from roadpulse.sinks.publish import publish
 from roadpulse.sinks.triage import TriagedMessages
-from roadpulse.sources.formats import PING_COLUMNS, AvroFormat, JsonFormat
+from roadpulse.sources.formats import PING_COLUMNS, AvroFormat, AvroVersions, JsonFormat
 from roadpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.made_up import FRAME, INF, NAN, at, avro_record, json_record, rows_of, table
 
+WIDER_PING = f"{schemas.PING}, received_micros bigint"
 PING = ("v1", "2024-01-01T00:00:10", 10.98, 106.75, 60.0, "segment_1")
 # That ping as the Avro library for Java encodes it.
 PING_BYTES = bytes.fromhex(
@@ -60,9 +61,28 @@ def test_avro_coding_is_exact_to_the_bit(spark, pings):
     assert [FRAME + avro_record(*ping) for ping in decoded(spark, wire_format, expected).values()] == expected
 
 
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.none() | texts, st.none() | doubles, st.integers(-(2**63), 2**63 - 1)), min_size=20))
+def test_optional_fields_and_longs_are_exact_too(spark, rows):
+    rows = [*rows, (None, None, -(2**63)), ("", 0.0, 2**63 - 1)]
+    pings = table(spark, [(text, None, number, *[None] * 4, long) for text, number, long in rows], WIDER_PING)
+    sent = AvroFormat.from_file(schema_id=2).encode(pings.coalesce(1)).select("msg_value")
+    back = AvroVersions().decode(sent).collect()
+    assert repr([(row.vehicle_id, row.latitude, row.received_micros) for row in back]) == repr(rows)
+    assert all(row.msg_value.endswith(bytes(3) + avro_record(row.received_micros)) for row in back)
+
+
+def test_the_id_in_a_frame_picks_the_schema(spark):
+    newer = bytes.fromhex("0000000002") + b"".join(b"\x02" + avro_record(value) for value in PING) + avro_record(2**40)
+    bad = [newer[:size] for size in range(len(newer))] + [newer[:5] + branch + newer[6:] for branch in (b"\x01", b"\x04")]
+    found = AvroVersions().decode(messages(spark, [newer, FRAME + PING_BYTES, bytes(5) + PING_BYTES, *bad]))
+    assert rows_of(found, "msg_offset", "version", "received_micros") == [(0, 2, 2**40), (1, 1, None), (2, 1, None)]
+    assert set(rows_of(found, *PING_COLUMNS.values())) == {PING}
+
+
 def test_a_schema_file_may_reorder_and_add_fields(spark, tmp_path):
     fields = [{"name": "fleet", "type": "string"}] + [
-        {"name": n, "type": t} for n, t in reversed(AvroFormat.from_file().fields)
+        {"name": n, "type": t} for n, t, _ in reversed(AvroFormat.from_file().fields)
     ]
     (tmp_path / "ping.avsc").write_text(json.dumps({"type": "record", "name": "Ping", "fields": fields}))
     wire_format = AvroFormat.from_file(str(tmp_path / "ping.avsc"))
@@ -124,6 +144,13 @@ def test_publishing_rejects_incomplete_pings_and_spells_nan_one_way(spark, tmp_p
     ]
 
 
+def test_offsets_in_a_folder_follow_arrival_and_go_on_from_the_last(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for seconds in ([50, 0, 20], [70, 60]):
+        publish(table(spark, [(*PING, at(second)) for second in seconds], schemas.PING), topic, AvroFormat.from_file())
+    assert rows_of(topic.read(spark), "msg_offset", "received_at") == list(enumerate(map(at, (0, 20, 50, 60, 70))))
+
+
 def test_kafka_settings_and_columns(spark):
     assert KafkaTopic("broker.invalid:9092", "pings", "latest", 10_000).read_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",

@@ -1,6 +1,7 @@
 import json
 import uuid
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,10 +13,14 @@ from roadpulse import schemas
 from roadpulse.files import Folder
 from roadpulse.operators import state
 from roadpulse.operators.history import summarise
+from roadpulse.session import materialise, overriding, release
 from roadpulse.sinks.archive import Archive
+from roadpulse.sinks.database import JdbcHistory, embedded_database
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.external import JdbcHistory, KeyValueState
 from roadpulse.sinks.history import HistoryTable, WindowTable
+from roadpulse.sinks.key_value import FolderClient, KeyValueState
+from roadpulse.sinks.keyed import KeyedTable
+from roadpulse.sinks.snapshots import KEPT_VERSIONS
 from roadpulse.sinks.state import StateStore
 from roadpulse.sinks.table import ParquetTable
 from tests.made_up import INF, MIDNIGHT, NAN, at, rows_of, table, window
@@ -158,6 +163,82 @@ def test_an_interrupted_compaction_is_finished_by_the_next(spark, tmp_path, monk
     ]
 
 
+def test_large_epochs_are_compacted_too_and_only_once(spark, tmp_path):
+    archive = Archive(spark, f"{tmp_path}/archive", f"{tmp_path}/quarantine")
+    road, start = F.sha2(F.rand().cast("string"), 512), F.lit(at(0))
+    for number in range(3):
+        batch = spark.range(80_000).select(road, start, start, "id", "id", F.lit("slow")).toDF(*schemas.STATUS_COLUMNS)
+        with overriding(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+            archive.write_epoch(batch, Epoch(number))
+    assert min(file.stat().st_size for file in data_files(tmp_path / "archive")) > 5_000_000
+    assert (archive.compact(), archive.compact()) == ([(2025, 1, 1, 0)], [])
+    assert rows_of(archive.read().groupBy("_metadata.file_name").count(), "count") == [(240_000,)]
+
+
+@pytest.mark.parametrize("store", ["state", "history", "archive"])
+def test_a_reader_sees_a_whole_table_after_a_crash_at_any_move(spark, tmp_path, monkeypatch, store):
+    def opened(path):
+        kind = {"state": StateStore, "history": HistoryTable}.get(store)
+        return kind(spark, path) if kind else Archive(spark, path, f"{path}-quarantine")
+
+    column, seen = "state_value" if store == "state" else "status", []
+    for failing_move in range(99):
+        path = f"{tmp_path}/{failing_move}"
+        opened(path).write_epoch(updates(spark, on("2024-11-05", "a"), on("2024-12-05", "b")), Epoch(0))
+        with monkeypatch.context() as patch:
+            crash_at_move(patch, failing_move)
+            try:
+                opened(path).rewrite(lambda rows: rows.withColumn(column, F.lit("new")))
+                break
+            except OSError:
+                seen.append([value == "new" for (value,) in rows_of(opened(path).read(), column)])
+    assert seen == [[False, False]] + [[True, True]] * (len(seen) - 1)
+    assert rows_of(opened(path).read(), column) == [("new",)] * 2
+
+
+def test_a_reader_of_the_state_outlasts_the_next_batches(spark, tmp_path):
+    store = StateStore(spark, str(tmp_path))
+    readers = []
+    for number in range(KEPT_VERSIONS + 2):
+        store.write_epoch(updates(spark, window("a", 0, 50.0)), Epoch(number))
+        readers.append(StateStore(spark, str(tmp_path)).read())
+    assert rows_of(readers[2], "last_epoch_id") == [(2,)]
+    assert len({file.parent for file in data_files(tmp_path)}) == KEPT_VERSIONS
+
+
+def test_a_small_upsert_writes_the_same_however_large_the_table_is(spark, tmp_path):
+    def numbers(count, value):
+        return spark.range(0, count, 1, 1).withColumn("value", F.xxhash64("id", F.lit(value)))
+
+    written = []
+    for size in (1_000, 100_000):
+        stored = KeyedTable(spark, f"{tmp_path}/{size}", "id bigint, value bigint", ["id"])
+        stored.upsert(numbers(size, 0))
+        before = data_files(tmp_path / str(size))
+        for value in (1, 2):
+            stored.upsert(numbers(10, value))
+        written.append(sum(file.stat().st_size for file in data_files(tmp_path / str(size)) - before))
+        assert stored.read().count() == size and rows_of(stored.read().where("id < 10")) == rows_of(numbers(10, 2))
+    assert written[0] == written[1]
+
+
+def test_upserts_are_folded_once_they_outweigh_their_partition(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id bigint, value bigint, day int", ["id"], ["day"])
+    for value in range(6):
+        stored.upsert(spark.range(value, 8, 1, 1).withColumns({"value": F.lit(value), "day": F.col("id") % 2}))
+    assert rows_of(stored.read(), "id", "value") == [(n, min(n, 5)) for n in range(8)]
+    assert len(data_files(tmp_path)) <= 2 * 3
+
+
+def test_a_released_table_leaves_no_files(spark):
+    stored = materialise(spark.range(3))
+    files = [Path(name.removeprefix("file:")) for name in stored.inputFiles()]
+    release(materialise(stored))
+    assert all(file.exists() for file in files)
+    release(stored, spark.range(3))
+    assert not any(file.exists() for file in files)
+
+
 def test_rows_without_an_hour_replace_their_epochs_quarantine(spark, tmp_path):
     archive = Archive(spark, f"{tmp_path}/archive", f"{tmp_path}/quarantine")
     for number, road in ((1, "a"), (2, "b"), (2, "b")):
@@ -203,7 +284,8 @@ def test_snapshot_messages_hold_every_document_once(spark, pages):
         spark, [(road, "Town") for road in documents if road != "odd"], "segment_id string, district string"
     )
     messages = [
-        (row, json.loads(row.message)) for row in state.snapshot_messages(entries, segments, pages=pages).collect()
+        (row, json.loads(row.message))
+        for row in state.snapshot_messages(entries, segments, roads_per_page=12 // pages).collect()
     ]
     assert sorted(row.district for row, _ in messages) == ["Town"] * pages + ["unknown"]
     assert all(message["type"] == "initial_state" and len(message["data"]) == row.segments for row, message in messages)
@@ -234,11 +316,32 @@ def test_key_value_clients_get_each_roads_newest_window(spark, tmp_path):
     }
 
 
-def test_history_in_an_embedded_database(spark, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    options = {"createTableColumnTypes": "segment_id VARCHAR(40), status VARCHAR(20)", "numPartitions": "1"}
-    database = JdbcHistory("jdbc:derby:memory:history;create=true", "windows", options)
-    database.write_epoch(
-        updates(spark, window("a", 0, 50.0), window("a", 30, 61.0, 2), window("b", 0, 5.0), ("c",)), Epoch(0)
-    )
-    assert rows_of(summarise(database.read(spark), at(0), at(DAY), "day", "a")) == [(at(0), "a", "clear", 55.5, 3)]
+def test_an_interrupted_key_value_write_leaves_every_road_an_entry(spark, tmp_path):
+    class FailingClient(FolderClient):
+        def mset(self, entries):
+            super().mset({key: value for key, value in entries.items() if key == "segment:a"})
+            raise OSError("failure made up for the test")
+
+    store = KeyValueState(partial(FolderClient, tmp_path), entries_per_call=2)
+    store.write_epoch(updates(spark, *(window(road, 0, 50.0) for road in ("a", "A", "a "))), Epoch(0))
+    with pytest.raises(Exception, match="made up"):
+        batch = updates(spark, window("a", 30, 5.0), window("A", 30, 5.0)).coalesce(1)
+        KeyValueState(partial(FailingClient, tmp_path)).write_epoch(batch, Epoch(1))
+    roads = table(spark, [("a",), ("A",), ("a ",), ("b",)], "segment_id string")
+    assert rows_of(state.decode(store.entries(roads)), "segment_id", "avg_speed") == [("A", 50), ("a", 5), ("a ", 50)]
+
+
+def test_a_database_stores_a_retried_batch_once_and_filters_requests_itself(spark):
+    rows = [window("a", 0, 50.0), window("a", 30, 61.0, 2), window("a ", 0, NAN), window("b", 2 * DAY, -INF), ("c",)]
+    with embedded_database(spark) as url:
+        database = JdbcHistory(url, "windows")
+        for delivered in (rows[:1], rows, rows):
+            database.write_epoch(updates(spark, *delivered), Epoch(0))
+        assert spark.read.jdbc(url, "windows").count() == 4
+        assert repr(rows_of(database.read(spark), *schemas.STATUS_COLUMNS)) == repr([row[:6] for row in rows[:4]])
+
+        requested = database.read(spark, at(0), at(DAY), "a")
+        assert requested.count() == 2
+        assert rows_of(summarise(requested, at(0), at(DAY), "day", "a")) == [(at(0), "a", "clear", 55.5, 3)]
+        plan = spark._jvm.PythonSQLUtils.explainString(requested._jdf.queryExecution(), "formatted")
+        assert "*EqualTo(segment_id,a)" in plan and "*GreaterThanOrEqual(start_micros" in plan
