@@ -5,14 +5,18 @@ from __future__ import annotations
 import inspect
 import json
 import logging
+import sys
+import time
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 from pkgutil import resolve_name
 from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse import schemas
 from roadpulse.functions.times import SUMMARY_LEVELS, as_utc
@@ -23,13 +27,17 @@ from roadpulse.operators.speeds import usual_speeds
 from roadpulse.operators.windows import window_status
 from roadpulse.plans.catalogue import PLANS
 from roadpulse.rules import StatusRules
-from roadpulse.session import build_session
-from roadpulse.sinks.external import ConsolePreview, JdbcHistory, KeyValueState
+from roadpulse.session import build_session, materialise
+from roadpulse.sinks.console import ConsolePreview
+from roadpulse.sinks.database import JdbcHistory
 from roadpulse.sinks.history import RETENTION_MONTHS, WindowTable
-from roadpulse.sinks.publish import publish
-from roadpulse.sinks.table import EpochTable
-from roadpulse.sources.formats import FRAMINGS, AvroFormat, JsonFormat, MessageFormat
+from roadpulse.sinks.key_value import KeyValueState
+from roadpulse.sinks.publish import publish, with_received_micros
+from roadpulse.sinks.table import EpochTable, ParquetTable
+from roadpulse.sources.formats import FRAMINGS, AvroFormat, AvroVersions, JsonFormat, MessageFormat
 from roadpulse.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic
+from roadpulse.streaming.paced import catch_up
+from roadpulse.streaming.progress import ProgressLog
 from roadpulse.streaming.runner import StreamRun
 from roadpulse.streaming.topics import PAIR, Landing, pair_topics
 from roadpulse.streaming.traffic import DEFAULT_TRIGGER_SECONDS, TrafficStores, start_traffic_job
@@ -40,7 +48,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 def avro_job(spark: SparkSession, args: Namespace) -> None:
     """Turn Avro messages into road status, and keep the state, history and archive up to date."""
-    _run_job(spark, args, AvroFormat.from_file(args.schema_file, args.framing))
+    _run_job(spark, args, _avro(args))
 
 
 def json_job(spark: SparkSession, args: Namespace) -> None:
@@ -54,7 +62,7 @@ def _run_job(spark: SparkSession, args: Namespace, wire_format: MessageFormat) -
         stores.changes.seed(stores.state.states())
     optional_sinks = (
         (args.key_value_client, KeyValueState(args.key_value_client)),
-        (args.jdbc_url, JdbcHistory(args.jdbc_url, args.jdbc_table, args.jdbc_options)),
+        (args.jdbc_url, _database(args)),
         (args.snapshots, stores.snapshots),
         (args.changes, stores.changes),
         (args.metrics, stores.metrics),
@@ -64,6 +72,12 @@ def _run_job(spark: SparkSession, args: Namespace, wire_format: MessageFormat) -
     roads, run = RoadIndex(_segments(spark, args), rules.radius_km), _stream_run(args, args.command.__name__)
     messages = _messages(spark, args, run, args.topic)
     query = start_traffic_job(messages, wire_format, roads, sinks, run, rules, plausible_only=args.plausible_only)
+    _follow(spark, args, query)
+
+
+def _follow(spark: SparkSession, args: Namespace, query: StreamingQuery) -> None:
+    if args.metrics:
+        ProgressLog(spark, f"{args.stores}/progress/{query.name}").follow(query)
     query.awaitTermination()
 
 
@@ -81,22 +95,31 @@ def live_view(spark: SparkSession, args: Namespace) -> None:
 
 
 def _keep(view: View, run: StreamRun, args: Namespace) -> None:
+    wait = partial(_follow, view.rows.sparkSession, args)
     if args.input_ended:
-        view.finish(run)
+        view.finish(run, wait)
     else:
-        view.start(run).awaitTermination()
+        wait(view.start(run))
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Store the clean pings of a topic exactly once; --max-per-batch paces a backlog."""
     run, landing = _stream_run(args, "landing"), Landing(spark, f"{args.stores}/landed", _wire_format(args))
-    run.start(_messages(spark, args, run, args.topic), landing.write_epoch).awaitTermination()
+    if args.brokers:
+        _follow(spark, args, run.start(_messages(spark, args, run, args.topic), landing.write_epoch))
+        return
+    topic = FolderTopic(args.topic, run.first_started_at(spark) if args.start == "latest" else None)
+    while True:
+        catch_up(topic.read(spark), args.max_per_batch or sys.maxsize, run.checkpoint, landing.write_epoch)
+        if args.once:
+            return
+        time.sleep(args.trigger_seconds)
 
 
 def reconcile_topics(spark: SparkSession, args: Namespace) -> None:
     """Pair the pings of a JSON topic with those of an Avro topic as they arrive."""
     run = _stream_run(args, "topic_pairs")
-    avro = AvroFormat.from_file(args.schema_file, args.framing)
+    avro = _avro(args)
     json_pings = clean(JsonFormat().decode(_messages(spark, args, run, args.json_topic)))
     avro_pings = clean(avro.decode(_messages(spark, args, run, args.topic)))
     table = EpochTable(spark, f"{args.stores}/topic_pairs", PAIR)
@@ -106,13 +129,17 @@ def reconcile_topics(spark: SparkSession, args: Namespace) -> None:
 def publish_pings(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of pings as Avro messages keyed by vehicle."""
     topic = KafkaTopic(args.brokers, args.topic) if args.brokers else FolderTopic(args.topic)
-    rejected = publish(_pings(spark, args), topic, AvroFormat.from_file(args.schema_file, args.framing))
+    pings, avro = with_received_micros(_pings(spark, args)), _avro(args)
+    rejected = publish(pings, topic, avro.versions[-1] if args.schema_versions else avro)
     print(f"rejected {rejected} pings")
 
 
 def summary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Summarise a range of the history by minute, hour or day."""
-    stored = _existing_stores(spark, args).history.months_between(args.start, args.end)
+    if args.jdbc_url:
+        stored = _database(args).read(spark, args.start, args.end, args.segment)
+    else:
+        stored = _existing_stores(spark, args).history.months_between(args.start, args.end)
     return history.summarise(
         stored, args.start, args.end, args.level, args.segment, latest_only=args.latest_only, weighted=args.weighted
     )
@@ -120,13 +147,23 @@ def summary(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def board(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show every listed road with its current status."""
-    return state.board(_segments(spark, args), _existing_stores(spark, args).state.states())
+    return state.board(_segments(spark, args), state.decode(_entries(spark, args)))
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold the current state into messages for clients."""
-    entries = _existing_stores(spark, args).state.read()
-    return state.snapshot_messages(entries, _segments(spark, args), args.type, args.pages)
+    entries, segments = _entries(spark, args), _segments(spark, args)
+    return state.snapshot_messages(entries, segments, args.type, args.roads_per_page or None)
+
+
+def _entries(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.key_value_client:
+        return materialise(KeyValueState(args.key_value_client).entries(_segments(spark, args)))
+    return _existing_stores(spark, args).state.read()
+
+
+def _database(args: Namespace) -> JdbcHistory:
+    return JdbcHistory(args.jdbc_url, args.jdbc_table, args.jdbc_options)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -138,12 +175,21 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Take the rows whose term has run out from the history."""
-    _existing_stores(spark, args).history.expire(args.run_date, args.months)
+    revisions = _existing_stores(spark, args).history
+    revisions.expire(args.run_date, args.months)
+    _print_leftovers(revisions)
 
 
 def compact_archive(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files in each hour of the archive."""
-    print(f"compacted {len(_existing_stores(spark, args).archive.compact())} hours")
+    """Merge the files that batches have left in each hour of the archive."""
+    archive = _existing_stores(spark, args).archive
+    print(f"compacted {len(archive.compact())} hours")
+    _print_leftovers(archive)
+
+
+def _print_leftovers(table: ParquetTable) -> None:
+    folder, size = table.replaced_files()
+    print(f"{size} bytes of replaced files are kept in {folder}; delete that folder to free them")
 
 
 def compact_history(spark: SparkSession, args: Namespace) -> None:
@@ -167,6 +213,8 @@ def plan(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _existing_stores(spark: SparkSession, args: Namespace) -> TrafficStores:
     """A missing table reads as an empty one, so a mistyped path would otherwise go unnoticed."""
+    if not args.stores:
+        raise ValueError("name --stores, or an external store to read from")
     stores = TrafficStores(spark, args.stores)
     if not stores.history.folder.exists():
         raise FileNotFoundError(f"{args.stores} holds no history")
@@ -174,7 +222,8 @@ def _existing_stores(spark: SparkSession, args: Namespace) -> TrafficStores:
 
 
 def _stream_run(args: Namespace, default_name: str) -> StreamRun:
-    return StreamRun(args.name or default_name, args.checkpoints, None if args.once else args.trigger_seconds)
+    trigger_seconds = None if args.once else args.trigger_seconds
+    return StreamRun(args.name or default_name, args.checkpoints, trigger_seconds, args.state_partitions)
 
 
 def _messages(spark: SparkSession, args: Namespace, run: StreamRun, topic: str) -> DataFrame:
@@ -184,8 +233,14 @@ def _messages(spark: SparkSession, args: Namespace, run: StreamRun, topic: str)
     return FolderTopic(topic, since, args.max_per_batch).stream(spark)
 
 
+def _avro(args: Namespace) -> AvroFormat | AvroVersions:
+    if args.schema_versions:
+        return AvroVersions(args.schema_versions)
+    return AvroFormat.from_file(args.schema_file, args.framing)
+
+
 def _wire_format(args: Namespace) -> MessageFormat:
-    return JsonFormat() if args.format == "json" else AvroFormat.from_file(args.schema_file, args.framing)
+    return JsonFormat() if args.format == "json" else _avro(args)
 
 
 def _segments(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -204,6 +259,10 @@ def _add_stores(parser: ArgumentParser) -> None:
     parser.add_argument("--stores", required=True, help="folder of the state, history and archive")
 
 
+def _add_stores_to_read(parser: ArgumentParser) -> None:
+    parser.add_argument("--stores", help="folder of the state and history; not needed with an external store")
+
+
 def _add_segments(parser: ArgumentParser) -> None:
     parser.add_argument("--segments", required=True, help="Parquet table of road segments")
 
@@ -235,6 +294,7 @@ def _add_topic(parser: ArgumentParser) -> None:
 def _add_avro(parser: ArgumentParser) -> None:
     parser.add_argument("--schema-file", help="Avro schema of a message; default: the packaged one")
     parser.add_argument("--framing", choices=FRAMINGS, default="framed")
+    parser.add_argument("--schema-versions", type=json.loads, help="for a mixed topic: schema files by id, as JSON")
 
 
 def _add_format(parser: ArgumentParser) -> None:
@@ -250,7 +310,9 @@ def _add_stream(parser: ArgumentParser) -> None:
     parser.add_argument("--start", choices=START_POSITIONS, default="earliest", help="where the very first run begins")
     parser.add_argument("--trigger-seconds", type=float, default=DEFAULT_TRIGGER_SECONDS, help="default: %(default)s")
     parser.add_argument("--once", action="store_true", help="work off what is there, then stop")
-    parser.add_argument("--max-per-batch", type=int, help="messages from Kafka, or files from a folder")
+    parser.add_argument("--max-per-batch", type=int, help="messages; from a folder files, except for land")
+    parser.add_argument("--state-partitions", type=int, help="tasks that share the state; the first run fixes it")
+    parser.add_argument("--metrics", action="store_true", help="also keep figures per batch, such as late rows")
 
 
 def _add_input_ended(parser: ArgumentParser) -> None:
@@ -264,20 +326,22 @@ def _add_jdbc(parser: ArgumentParser) -> None:
 
 
 def _add_job(parser: ArgumentParser) -> None:
-    for add in (_add_stream, _add_segments, _add_rules, _add_jdbc):
+    for add in (_add_stream, _add_segments, _add_rules, _add_jdbc, _add_key_value):
         add(parser)
     parser.add_argument("--state-policy", choices=state.POLICIES, default=state.LAST_WRITE)
     parser.add_argument("--plausible-only", action="store_true", help="leave out implausible speeds")
     parser.add_argument("--archive", action=BooleanOptionalAction)
     parser.add_argument("--snapshots", action="store_true", help="also keep a feed of changed state snapshots")
     parser.add_argument("--changes", action="store_true", help="also keep a feed of the roads that change status")
-    parser.add_argument("--metrics", action="store_true", help="also keep a row of metrics per batch")
     parser.add_argument("--console", action="store_true", help="also print the first 50 updates of each batch")
+
+
+def _add_key_value(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--key-value-client",
         type=resolve_name,
         metavar="MODULE:FUNCTION",
-        help="also set state on a key-value server, through the clients that this function opens; the last write wins",
+        help="opens clients of a key-value store that holds a second copy of the state; there the last write wins",
     )
 
 
@@ -302,15 +366,15 @@ def build_parser() -> ArgumentParser:
     command(reconcile_topics, _add_stream, _add_avro, _add_input_ended).add_argument("--json-topic", required=True)
     command(publish_pings, _add_pings, _add_topic, _add_avro)
 
-    options = command(summary, _add_stores, _add_range, _add_output)
+    options = command(summary, _add_stores_to_read, _add_jdbc, _add_range, _add_output)
     options.add_argument("--level", choices=SUMMARY_LEVELS, default="minute")
     options.add_argument("--segment", help="one road's id; default: all roads")
     options.add_argument("--latest-only", action="store_true", help="leave out superseded revisions")
     options.add_argument("--weighted", action="store_true", help="weight each window's speed by its pings")
-    command(board, _add_stores, _add_segments, _add_output)
-    options = command(snapshot, _add_stores, _add_segments, _add_output)
+    command(board, _add_stores_to_read, _add_key_value, _add_segments, _add_output)
+    options = command(snapshot, _add_stores_to_read, _add_key_value, _add_segments, _add_output)
     options.add_argument("--type", choices=(state.INITIAL_STATE, state.TRAFFIC_UPDATE), default=state.INITIAL_STATE)
-    options.add_argument("--pages", type=int, default=1, help="messages per district")
+    options.add_argument("--roads-per-page", type=int, default=state.ROADS_PER_PAGE, help="0: a whole district")
 
     command(backfill, _add_stores, _add_pings, _add_segments, _add_range, _add_rules)
     options = command(expire, _add_stores)

@@ -21,7 +21,8 @@ from roadpulse.session import scratch_folder
 from roadpulse.sinks.table import EpochTable
 from roadpulse.sources.formats import AvroFormat, JsonFormat
 from roadpulse.streaming import feeds, summary, topics
-from roadpulse.streaming.replay import Replay, replay_capped, replay_in_order
+from roadpulse.streaming.paced import catch_up
+from roadpulse.streaming.replay import Replay
 from roadpulse.streaming.runner import NEVER_LATE_SECONDS, EndOfInput, StreamRun
 from roadpulse.streaming.traffic import TrafficStores, start_traffic_job
 from roadpulse.streaming.views import PingViews, View
@@ -51,13 +52,17 @@ def _ended_input(spark: SparkSession, run: StreamRun) -> EndOfInput:
 
 
 def _view_of_backlog(
-    inputs: Inputs, build: Callable[..., View], *arguments: DataFrame, pings: DataFrame | None = None
+    inputs: Inputs,
+    build: Callable[..., View],
+    *arguments: DataFrame,
+    pings: DataFrame | None = None,
+    input_ended: bool = True,
 ) -> DataFrame:
     """The table of a view that has been given a whole stream at once, by default that of the stored pings."""
     run, root = _backlog_run(inputs.spark, build.__name__)
     pings = inputs.stream("pings") if pings is None else pings
-    views = PingViews(clean(pings), inputs.segments, root, _ended_input(inputs.spark, run), inputs.rules)
-    view = build(views, *arguments)
+    end = _ended_input(inputs.spark, run) if input_ended else run.end_of_input(inputs.spark)
+    view = build(PingViews(clean(pings), inputs.segments, root, end, inputs.rules), *arguments)
     view.start(run).awaitTermination()
     return view.table.read()
 
@@ -120,6 +125,7 @@ def traffic_job_restart(spark: SparkSession, data_dir: str, *, stop_at: str = "2
 
     first_epochs = run_once(0)
     run_once(1)
+    replay.remove()
     run_no = F.when(F.col("epoch_id").isin(first_epochs), 1).otherwise(2)
     return TrafficStores(spark, root).archive.read().select(run_no.alias("run_no"), *schemas.STATUS_COLUMNS)
 
@@ -153,7 +159,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last two minutes are still open when the input runs out, and stay in the checkpoint.
     """
-    return _view_of_backlog(Inputs(spark, data_dir), PingViews.closed_windows)
+    return _view_of_backlog(Inputs(spark, data_dir), PingViews.closed_windows, input_ended=False)
 
 
 def stream_speed_against_baseline(spark: SparkSession, data_dir: str, *, usual_before: str = "2024-12-31") -> DataFrame:
@@ -201,18 +207,19 @@ def stream_dedup_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _view_of_backlog(inputs, PingViews.dedup_status, pings=pings)
 
 
-def stream_rate_limited_catch_up(spark: SparkSession, data_dir: str, *, cap: int | None = None) -> DataFrame:
+def stream_rate_limited_catch_up(
+    spark: SparkSession, data_dir: str, *, cap: int | None = None, folder: str | None = None
+) -> DataFrame:
     """Land the Avro topic in capped batches: by default 10,000 messages, or a tenth of the topic if that is more.
 
-    One row per partition: the messages consumed and the clean pings stored.
+    One row per partition: the messages consumed and the clean pings stored. Given the same folder again, it resumes.
     """
     messages = Inputs(spark, data_dir).table("avro_messages")
     if cap is None:
         cap = max(MIN_BATCH_CAP, (messages.count() + 9) // 10)
-    run, root = _replay_run(spark, "catch_up")
-    replay = replay_capped(messages, cap, f"{root}/input")
+    root = folder or scratch_folder(spark, "catch_up")
     landing = topics.Landing(spark, root, AvroFormat.from_file())
-    replay.play(run.start(replay.stream(), landing.write_epoch))
+    catch_up(messages, cap, f"{root}/checkpoint", landing.write_epoch)
     return landing.report()
 
 
@@ -241,28 +248,27 @@ def stream_hourly_summary(spark: SparkSession, data_dir: str, *, folder: str | N
     return table.read().drop("yyyymmdd")
 
 
-def state_change_feed(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
+def state_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole snapshot, published at every reading of the state store at which it has changed.
 
-    One row per message and road. The polls are replayed in order, in at most ``deliveries`` batches.
+    One row per message and road. The polls are replayed in order, one batch each.
     """
     polls = Inputs(spark, data_dir).table("state_polls")
     run, root = _replay_run(spark, "snapshot_feed")
-    replay = replay_in_order(polls, F.unix_seconds("polled_at"), deliveries, f"{root}/input")
+    replay = Replay(polls, F.unix_micros("polled_at"), f"{root}/input")
     feed = feeds.SnapshotFeed(spark, root)
     replay.play(run.start(replay.stream(), feed.write_epoch))
     return feed.read()
 
 
-def stream_status_changes(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
+def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the roads whose status each epoch of updates has changed.
 
-    One row per change, with the old and the new status. The epochs are replayed in order, in at most ``deliveries``
-    batches.
+    One row per change, with the old and the new status. The epochs are replayed in order, one batch each.
     """
     inputs = Inputs(spark, data_dir)
     run, root = _replay_run(spark, "status_changes")
-    replay = replay_in_order(inputs.table("status_updates"), F.col("epoch_id"), deliveries, f"{root}/input")
+    replay = Replay(inputs.table("status_updates"), F.col("epoch_id"), f"{root}/input")
     feed = feeds.StatusChangeFeed(spark, root)
     feed.seed(inputs.states)
     replay.play(run.start(replay.stream(), feed.write_epoch))

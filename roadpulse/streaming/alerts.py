@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from roadpulse.functions.status import CONGESTED
 from roadpulse.functions.times import MINUTE, day_key, plus_seconds
 from roadpulse.operators.ordered import before_here
-from roadpulse.operators.windows import window_status
 from roadpulse.rules import DEFAULT_RULES, StatusRules
 from roadpulse.session import cached
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import EpochTable, ParquetTable
+from roadpulse.sinks.keyed import KeyedTable
+from roadpulse.sinks.snapshots import SnapshotTable
 from roadpulse.streaming.runner import EndOfInput
+from roadpulse.streaming.traffic import live_status
 
 ALERT_AFTER_MINUTES = 3
 
@@ -23,11 +24,10 @@ ALERT_AFTER_MINUTES = 3
 def finished_minutes(matched: DataFrame, end: EndOfInput, rules: StatusRules = DEFAULT_RULES) -> DataFrame:
     """The status of each road and clock minute. In append mode a road's minutes arrive once, in time order."""
     per_minute = replace(rules, window_seconds=MINUTE, slide_seconds=MINUTE)
-    minutes = window_status(end.watermark(matched, "event_time", rules.lateness_seconds), per_minute)
-    return minutes.select("segment_id", "window_start", "status")
+    return live_status(matched, per_minute, end).select("segment_id", "window_start", "status")
 
 
-class Alerts(EpochTable):
+class Alerts(KeyedTable):
     """One row per alert: written when enough congested minutes follow each other, updated when traffic moves.
 
     Between batches only a few minutes per road are remembered: those that raised its open alert, or
@@ -36,9 +36,9 @@ class Alerts(EpochTable):
 
     def __init__(self, spark: SparkSession, path: str, run_minutes: int = ALERT_AFTER_MINUTES) -> None:
         schema = "segment_id string, congested_since timestamp, raised_at timestamp, cleared_at timestamp, yyyymmdd int"
-        super().__init__(spark, f"{path}/alerts", schema, ["yyyymmdd"])
+        super().__init__(spark, f"{path}/alerts", schema, ["segment_id", "raised_at"], ["yyyymmdd"])
         minute = "segment_id string, window_start timestamp, status string"
-        self.remembered = ParquetTable(spark, f"{path}/remembered", minute)
+        self.remembered = SnapshotTable(spark, f"{path}/remembered", minute)
         self.run_minutes = run_minutes
 
     def write_epoch(self, minutes: DataFrame, epoch: Epoch) -> None:
@@ -51,7 +51,7 @@ class Alerts(EpochTable):
         last_needed = F.coalesce(plus_seconds(raised_at, -MINUTE), "last_start")
         needed = start.between(plus_seconds(last_needed, (1 - self.run_minutes) * MINUTE), last_needed)
         with cached(self._in_spells(self.remembered.read().unionByName(minutes))) as spells:
-            self.upsert(spells.where(start == since).select(*alert), ["segment_id", "raised_at"], epoch.label)
+            self.upsert(spells.where(start == since).select(*alert), epoch.label)
             self.remembered.rewrite(lambda _: spells.where(F.col("cleared_at").isNull() & needed), label=epoch.label)
 
     def _in_spells(self, minutes: DataFrame) -> DataFrame:

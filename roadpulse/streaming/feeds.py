@@ -13,7 +13,8 @@ from roadpulse.operators import state
 from roadpulse.operators.ordered import count_so_far
 from roadpulse.session import cached
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import EpochTable, ParquetTable
+from roadpulse.sinks.snapshots import SnapshotTable
+from roadpulse.sinks.table import EpochTable
 
 
 def _snapshot_digest() -> Column:
@@ -36,7 +37,7 @@ class SnapshotFeed(EpochTable):
         )
         super().__init__(spark, f"{path}/feed", schema)
         sent = "polled_at timestamp, digest array<bigint>, message_no int"
-        self.last_sent = ParquetTable(spark, f"{path}/last_sent", sent)
+        self.last_sent = SnapshotTable(spark, f"{path}/last_sent", sent)
 
     def write_epoch(self, polls: DataFrame, epoch: Epoch) -> None:
         # The memory moves last, so a repeated batch starts from the same one.
@@ -66,7 +67,7 @@ class SnapshotFeed(EpochTable):
 class StateWatcher:
     """A sink to put after a state store: it reads the store after each batch, for a snapshot feed."""
 
-    def __init__(self, store: ParquetTable, feed: SnapshotFeed) -> None:
+    def __init__(self, store: SnapshotTable, feed: SnapshotFeed) -> None:
         self.store = store
         self.feed = feed
 
@@ -84,11 +85,12 @@ class StatusChangeFeed(EpochTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "epoch_id bigint, segment_id string, old_status string, new_status string, window_end timestamp"
         super().__init__(spark, f"{path}/feed", schema)
-        self.current = ParquetTable(spark, f"{path}/current", "segment_id string, status string")
+        self.current = SnapshotTable(spark, f"{path}/current", "segment_id string, status string")
 
     def seed(self, states: DataFrame) -> None:
         """Set the statuses that the feed starts from. After a restart this does nothing."""
-        self.current.rewrite(lambda _: states, label="seed")
+        if not self.current.exists():
+            self.current.rewrite(lambda _: states)
 
     def write_epoch(self, updates: DataFrame, epoch: Epoch) -> None:
         # The memory moves last, so a repeated batch starts from the same one.

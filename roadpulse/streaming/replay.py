@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.files import Folder
-from roadpulse.operators.ordered import SLICE, with_position
-from roadpulse.operators.quality import offset_slice
+from roadpulse.files import WorkFolder
 
 
 class Replay:
@@ -21,7 +16,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, delivery: Column, path: str) -> None:
         self._rows = rows
-        self._folder = Folder(rows.sparkSession, path)
+        self._folder = WorkFolder(rows.sparkSession, path)
         numbered = rows.withColumn("delivery", delivery.cast("long"))
         numbered.write.partitionBy("delivery").parquet(f"{path}/waiting")
         self._folder.create("delivered")
@@ -41,7 +36,7 @@ class Replay:
             self._folder.move(f"waiting/delivery={number}", f"delivered/{number}")
 
     def play(self, query: StreamingQuery) -> None:
-        """Let a running query work off the waiting deliveries one by one, and then stop it."""
+        """Let a running query work off the waiting deliveries one by one, then stop it and remove them."""
         try:
             for number in self.waiting():
                 self.deliver(number)
@@ -50,19 +45,7 @@ class Replay:
                 query.processAllAvailable()
         finally:
             query.stop()
+            self.remove()
 
-
-def replay_in_order(rows: DataFrame, order: Column, deliveries: int, path: str) -> Replay:
-    """A replay that cuts the range of an integer expression into at most so many equal parts."""
-    least, greatest = rows.agg(F.min(order).alias("least"), F.max(order).alias("greatest")).fillna(0).first()
-    width = math.ceil((greatest - least + 1) / deliveries)
-    return Replay(rows, F.floor((order - least) / width), path)
-
-
-def replay_capped(messages: DataFrame, max_messages: int, path: str) -> Replay:
-    """A replay of a topic in deliveries of at most so many messages, each partition in the order of its offsets."""
-    if max_messages < 1:
-        raise ValueError("the cap must be at least one message")
-    sliced = messages.withColumn(SLICE, F.struct(offset_slice(messages.count()).alias("offsets"), "msg_partition"))
-    numbered = with_position(sliced, [], ["msg_offset"], "delivery").drop(SLICE)
-    return Replay(numbered, F.floor(F.col("delivery") / max_messages), path)
+    def remove(self) -> None:
+        self._folder.remove()

@@ -21,9 +21,18 @@ BatchHandler = Callable[[DataFrame, Epoch], object]
 NEVER_LATE_SECONDS = 10_001 * 366 * DAY
 _END_OF_TIME_SECONDS = 3 * NEVER_LATE_SECONDS
 
+CLUSTER_STATE_PARTITIONS = 512
+
 _FIRST_START = "first_started_at"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads only its changes.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _SETTINGS_BY_MODE = {
     "update": {
         # With one stateful step, late rows can be judged by the current watermark instead of the one
@@ -46,13 +55,16 @@ _SETTINGS_BY_MODE = {
 class StreamRun:
     """A named, checkpointed streaming query. Starting it again resumes where it stopped.
 
-    Without ``trigger_seconds`` the query works off what is available and ends. The number of state
-    partitions is fixed by the first run: ``spark.sql.shuffle.partitions``, or else one per core.
+    Without ``trigger_seconds`` the query works off what is available and ends. State is kept in RocksDB
+    unless the session names another provider. The first run fixes the number of state partitions for good:
+    ``state_partitions``, else ``spark.sql.shuffle.partitions`` if set. Failing both it is one per core on a
+    single machine, and on a cluster, whose size can change, at least ``CLUSTER_STATE_PARTITIONS``.
     """
 
     name: str
     checkpoint_root: str
     trigger_seconds: float | None = None
+    state_partitions: int | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -86,11 +98,16 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        partitions = spark.conf.get(_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
+        state_store = {key: spark.conf.get(key, None) or value for key, value in _STATE_STORE.items()}
         # A query copies the session's settings as it starts.
-        with overriding(spark, {_PARTITIONS: partitions, **_SETTINGS_BY_MODE[output_mode]}):
+        with overriding(spark, {_PARTITIONS: self._partitions(spark), **state_store, **_SETTINGS_BY_MODE[output_mode]}):
             return writer.start(checkpointLocation=self.checkpoint)
 
+    def _partitions(self, spark: SparkSession) -> str:
+        least = 1 if spark.sparkContext.master.startswith("local") else CLUSTER_STATE_PARTITIONS
+        chosen = self.state_partitions or spark.conf.get(_PARTITIONS, None)
+        return str(chosen or max(least, spark.sparkContext.defaultParallelism))
+
 
 class EndOfInput:
     """Lets a stream with a finite input finish: announcing the end closes all that is still open.

@@ -13,7 +13,10 @@ from roadpulse.rules import DEFAULT_RULES, StatusRules
 from roadpulse.schemas import WINDOW_KEY
 from roadpulse.session import materialise
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import EpochTable, ParquetTable
+from roadpulse.sinks.keyed import KeyedTable
+from roadpulse.sinks.snapshots import SnapshotTable
+from roadpulse.sinks.table import EpochTable
+from roadpulse.streaming.clock import EventClock
 from roadpulse.streaming.runner import EndOfInput
 
 
@@ -25,12 +28,10 @@ def status_without_copies(matched: DataFrame, end: EndOfInput, rules: StatusRule
     """
     # The time goes in as a number, so that the window alone decides when state is released.
     reading = ("vehicle_id", F.unix_micros("event_time"), "latitude", "longitude", "speed")
-    readings = (
-        end.watermark(matched, "event_time", rules.lateness_seconds)
-        .groupBy("segment_id", sliding_window(rules), *reading)
-        .count()
-    )
-    return readings.groupBy("segment_id", "window").agg(*speed_and_volume()).select(status_columns(rules))
+    clock = EventClock(rules.lateness_seconds, rules.slide_seconds, end)
+    readings = clock.watermarked(matched).groupBy("segment_id", sliding_window(rules), *reading).count()
+    windows = readings.groupBy("segment_id", "window").agg(*speed_and_volume()).select(status_columns(rules))
+    return clock.restored(windows, "window_start", "window_end")
 
 
 class LatePings(EpochTable):
@@ -45,7 +46,7 @@ class LatePings(EpochTable):
             "segment_id string, windows_lost int"
         )
         super().__init__(spark, f"{path}/pings", schema)
-        self.progress = ParquetTable(spark, f"{path}/progress", "newest timestamp")
+        self.progress = SnapshotTable(spark, f"{path}/progress", "newest timestamp")
         self.rules = rules
 
     def write_epoch(self, matched: DataFrame, epoch: Epoch) -> None:
@@ -68,16 +69,17 @@ class LatePings(EpochTable):
 
 def live_speeds(matched: DataFrame, lateness_seconds: int, interval_seconds: int = 5 * MINUTE) -> DataFrame:
     """Mean plausible speed per road and clock interval, for update mode."""
-    return (
-        keep_plausible(matched)
-        .withWatermark("event_time", f"{lateness_seconds} seconds")
+    clock = EventClock(lateness_seconds, interval_seconds)
+    speeds = (
+        clock.watermarked(keep_plausible(matched))
         .groupBy("segment_id", F.window("event_time", f"{interval_seconds} seconds"))
         .agg(F.count("*").alias("pings"), F.avg("speed").alias("live_speed"))
         .select("segment_id", F.col("window.start").alias("window_start"), "pings", "live_speed")
     )
+    return clock.restored(speeds, "window_start")
 
 
-class SpeedComparison(EpochTable):
+class SpeedComparison(KeyedTable):
     """Keeps ``live_speeds`` beside the ``usual_speed`` of each road and ``hour_of_day``, partitioned by day."""
 
     def __init__(self, spark: SparkSession, path: str, usual_speeds: DataFrame) -> None:
@@ -85,7 +87,7 @@ class SpeedComparison(EpochTable):
             "segment_id string, window_start timestamp, pings bigint, live_speed double, usual_speed double, "
             "speed_ratio double, yyyymmdd int"
         )
-        super().__init__(spark, path, schema, ["yyyymmdd"])
+        super().__init__(spark, path, schema, WINDOW_KEY, ["yyyymmdd"])
         self.usual_speeds = materialise(usual_speeds)
 
     def write_epoch(self, speeds: DataFrame, epoch: Epoch) -> None:
@@ -94,4 +96,4 @@ class SpeedComparison(EpochTable):
             .join(self.usual_speeds, ["segment_id", "hour_of_day"], "left")
             .withColumn("speed_ratio", ratio_to_positive(F.col("live_speed"), F.col("usual_speed")))
         )
-        self.upsert(compared.drop("hour_of_day"), WINDOW_KEY, epoch.label)
+        self.upsert(compared, epoch.label)

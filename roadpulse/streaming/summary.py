@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
-from roadpulse.functions.times import day_key
+from roadpulse.functions.times import HOUR, day_key, plus_seconds
 from roadpulse.operators.history import latest_revisions
+from roadpulse.session import cached
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import EpochTable, ParquetTable
+from roadpulse.sinks.keyed import KeyedTable
+from roadpulse.sinks.table import ParquetTable
 
+_GROUP = ["agg_time", "segment_id"]
 
-class HourlySummary(EpochTable):
+
+class HourlySummary(KeyedTable):
     """Takes revisions in any order and any batches; only each window's latest one counts.
 
-    The hours of the roads that a batch touches are summed afresh from the latest revisions. Nothing is
-    subtracted, so a NaN or a status that has been revised away leaves no trace. Other days are not read.
+    A batch is appended to a log, and the hours of the roads that it touches are summed afresh from that. Nothing is
+    subtracted, so a NaN or a status that has been revised away leaves no trace.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -24,28 +28,26 @@ class HourlySummary(EpochTable):
             "agg_time timestamp, segment_id string, status string, windows bigint, avg_speed_agg double, "
             "total_vehicles bigint, yyyymmdd int"
         )
-        super().__init__(spark, f"{path}/summary", schema, ["yyyymmdd"])
+        super().__init__(spark, f"{path}/summary", schema, _GROUP, ["yyyymmdd"])
         self.windows = ParquetTable(spark, f"{path}/windows", f"{schemas.HISTORY}, yyyymmdd int", ["yyyymmdd"])
 
     def write_epoch(self, revisions: DataFrame, epoch: Epoch) -> None:
         day = day_key("window_start").alias("yyyymmdd")
         hour = F.date_trunc("hour", "window_start").alias("agg_time")
-        days = self.partitions_of(revisions.select(day))
-
-        def revised(stored: DataFrame) -> DataFrame:
-            return latest_revisions(stored.drop("yyyymmdd").unionByName(revisions)).select("*", day)
+        self.windows.append(latest_revisions(revisions).select("*", day), epoch.label)
 
-        self.windows.rewrite(revised, days, epoch.label)
-        touched, group = revisions.select(hour, "segment_id").distinct(), ["agg_time", "segment_id"]
-        fresh = (
-            self.windows.read(days)
+        days, hours = zip(*revisions.select(day, F.unix_seconds(hour)).distinct().collect())
+        first, last = (F.timestamp_seconds(F.lit(side(hours))) for side in (min, max))
+        logged = (
+            self.windows.read([(number,) for number in set(days)])
+            .where((F.col("window_start") >= first) & (F.col("window_start") < plus_seconds(last, HOUR)))
             .select("*", hour)
-            .join(touched, group, "semi")
-            .groupBy(*group, "status", "yyyymmdd")
-            .agg(
-                F.count("*").alias("windows"),
-                F.avg("avg_speed").alias("avg_speed_agg"),
-                F.sum("vehicle_count").alias("total_vehicles"),
-            )
+            .join(revisions.select(hour, "segment_id").distinct(), _GROUP, "semi")
+        )
+        fresh = latest_revisions(logged).groupBy(hour, "segment_id", "status", day).agg(
+            F.count("*").alias("windows"),
+            F.avg("avg_speed").alias("avg_speed_agg"),
+            F.sum("vehicle_count").alias("total_vehicles"),
         )
-        self.rewrite(lambda stored: stored.join(touched, group, "anti").unionByName(fresh), days, epoch.label)
+        with cached(fresh) as rows:
+            self.upsert(rows, epoch.label)

@@ -20,8 +20,9 @@ from roadpulse.sinks.history import HistoryTable
 from roadpulse.sinks.state import StateStore
 from roadpulse.sinks.table import EpochTable
 from roadpulse.sources.formats import MessageFormat
+from roadpulse.streaming.clock import EventClock
 from roadpulse.streaming.feeds import SnapshotFeed, StateWatcher, StatusChangeFeed
-from roadpulse.streaming.runner import StreamRun
+from roadpulse.streaming.runner import EndOfInput, StreamRun
 
 DEFAULT_TRIGGER_SECONDS = 90
 
@@ -56,9 +57,12 @@ class TrafficStores:
         return [self.state, self.history, self.archive] if archive else [self.state, self.history]
 
 
-def live_status(matched: DataFrame, rules: StatusRules = DEFAULT_RULES, **extra: Column) -> DataFrame:
+def live_status(
+    matched: DataFrame, rules: StatusRules = DEFAULT_RULES, end: EndOfInput | None = None, **extra: Column
+) -> DataFrame:
     """``window_status`` for a stream. Only matched pings move the watermark, so a stray tracker's clock cannot."""
-    return window_status(matched.withWatermark("event_time", f"{rules.lateness_seconds} seconds"), rules, **extra)
+    clock = EventClock(rules.lateness_seconds, rules.slide_seconds, end)
+    return clock.restored(window_status(clock.watermarked(matched), rules, **extra), "window_start", "window_end")
 
 
 def start_traffic_job(

@@ -10,7 +10,8 @@ from roadpulse.operators.cleaning import has_vehicle, keep_on_globe
 from roadpulse.operators.matching import RoadIndex
 from roadpulse.operators.tracks import TRIP_GAP_SECONDS
 from roadpulse.sinks.epochs import Epoch
-from roadpulse.sinks.table import EpochTable
+from roadpulse.sinks.keyed import KeyedTable
+from roadpulse.streaming.clock import EventClock
 from roadpulse.streaming.runner import EndOfInput
 
 SESSION = "vehicle_id string, session_start timestamp, last_ping timestamp, pings bigint, avg_speed double"
@@ -20,8 +21,9 @@ def sessions(
     pings: DataFrame, end: EndOfInput, lateness_seconds: int, gap_seconds: int = TRIP_GAP_SECONDS
 ) -> DataFrame:
     """Each spell in which a vehicle's pings are at most the gap apart, once it is over; for append mode."""
-    return (
-        end.watermark(pings.where(has_vehicle()), "event_time", lateness_seconds)
+    clock = EventClock(lateness_seconds, end=end)
+    spells = (
+        clock.watermarked(pings.where(has_vehicle()))
         .groupBy("vehicle_id", F.session_window("event_time", f"{gap_seconds} seconds"))
         .agg(
             F.min("event_time").alias("session_start"),
@@ -31,6 +33,7 @@ def sessions(
         )
         .drop("session_window")
     )
+    return clock.restored(spells, "session_start", "last_ping")
 
 
 def latest_pings(pings: DataFrame) -> DataFrame:
@@ -40,13 +43,13 @@ def latest_pings(pings: DataFrame) -> DataFrame:
     return usable.groupBy("vehicle_id").agg(newest.alias("ping")).select("vehicle_id", "ping.*").drop("received_at")
 
 
-class VehiclePositions(EpochTable):
+class VehiclePositions(KeyedTable):
     """Keeps ``latest_pings`` with their roads. Only one ping per vehicle and batch is matched."""
 
     def __init__(self, spark: SparkSession, path: str, roads: RoadIndex) -> None:
         reading = "vehicle_id string, event_time timestamp, latitude double, longitude double, speed float"
-        super().__init__(spark, path, f"{reading}, segment_id string")
+        super().__init__(spark, path, f"{reading}, segment_id string", ["vehicle_id"])
         self.roads = roads
 
     def write_epoch(self, latest: DataFrame, epoch: Epoch) -> None:
-        self.upsert(self.roads.match(latest).drop("distance_km"), ["vehicle_id"], epoch.label)
+        self.upsert(self.roads.match(latest), epoch.label)

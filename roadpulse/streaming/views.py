@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -41,12 +42,12 @@ class View:
     def start(self, run: StreamRun) -> StreamingQuery:
         return run.start(self.rows, self.table.write_epoch, self.output_mode)
 
-    def finish(self, run: StreamRun) -> None:
+    def finish(self, run: StreamRun, wait: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination) -> None:
         """Work off the backlog, in however many batches, and then close for good all that is still open."""
         once = replace(run, trigger_seconds=None)
-        self.start(once).awaitTermination()
+        wait(self.start(once))
         once.end_of_input(self.rows.sparkSession).announce()
-        self.start(once).awaitTermination()
+        wait(self.start(once))
 
 
 class PingViews:
@@ -87,7 +88,7 @@ class PingViews:
     def closed_windows(self) -> View:
         """Each window once, when the watermark has made it final."""
         final = EpochTable(self.spark, f"{self.root}/closed_windows", schemas.STATUS)
-        return View(live_status(self._matched, self.rules), final)
+        return View(live_status(self._matched, self.rules, self.end), final)
 
     def dedup_status(self) -> View:
         """Each window once, when it is final, without the pings that were sent twice."""

@@ -1,11 +1,15 @@
 import json
 import sys
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from roadpulse import schemas
 from roadpulse.cli import build_parser, main
+from roadpulse.sinks.database import embedded_database
+from roadpulse.sinks.key_value import FolderClient
+from roadpulse.sources.formats import SCHEMA_FILES
 from tests.comparing import assert_same_table, defined_result
 from tests.made_up import at, json_record, rows_of, table, write_data_folder
 
@@ -64,24 +68,35 @@ def test_the_json_job_starts_at_the_end_and_keeps_no_archive(spark, tmp_path, co
     assert "2025-01-01 00:01:00" in capsys.readouterr().out
 
 
-def test_the_job_also_feeds_external_stores(spark, tmp_path, command, monkeypatch):
-    class FileClient:
-        def mset(self, entries):
-            (tmp_path / "server.json").write_text(json.dumps(entries))
+def test_external_stores_are_fed_and_answer_requests(spark, tmp_path, command, monkeypatch):
+    monkeypatch.setitem(sys.modules, "clients", SimpleNamespace(connect=partial(FolderClient, tmp_path / "server")))
+    roads, client = "--segments @/road_segments.parquet", "--key-value-client clients:connect"
+    command("publish-pings --pings @/pings.parquet --topic @/topic")
+    with embedded_database(spark) as url:
+        job = "avro-job --topic @/topic --stores @/stores --checkpoints @/checkpoints --once --no-archive"
+        command(f"{job} {roads} {client} --jdbc-url {url}")
+        command(f"summary --jdbc-url {url} --start 2024-12-31 --end 2025-01-02 --level day --output @/summary")
+    command(f"board {roads} {client} --output @/board")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/board"), "segment_id", "status") == [("a", "congested")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/summary"), "total_vehicles") == [(1,), (1,), (2,)]
+
+
+def test_landing_caps_messages_and_reads_a_topic_of_mixed_schemas(spark, tmp_path, command):
+    versions = "--schema-versions " + json.dumps(SCHEMA_FILES, separators=(",", ":"))
+    for options in ("", versions):
+        command(f"publish-pings --pings @/pings.parquet --topic @/topic {options}")
+    command(f"land --topic @/topic --stores @/stores --checkpoints @/checkpoints --once --max-per-batch 2 {versions}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/stores/landed/batches"), "messages") == [(1,), (2,), (2,)]
+    assert spark.read.parquet(f"{tmp_path}/stores/landed/pings").count() == 4
 
-        def close(self):
-            pass
 
-    monkeypatch.setitem(sys.modules, "clients", SimpleNamespace(connect=FileClient))
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:job;create=true"
+def test_the_end_of_input_closes_the_last_windows(spark, tmp_path, command):
     command("publish-pings --pings @/pings.parquet --topic @/topic")
     command(
-        "avro-job --topic @/topic --segments @/road_segments.parquet --stores @/stores --checkpoints @/checkpoints"
-        f" --once --no-archive --key-value-client clients:connect --jdbc-url {url}"
+        "live-view closed_windows --topic @/topic --segments @/road_segments.parquet --stores @/stores"
+        " --checkpoints @/checkpoints --input-ended"
     )
-    assert list(json.loads((tmp_path / "server.json").read_text())) == ["segment:a"]
-    assert spark.read.jdbc(url, "status_history").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/stores/closed_windows").count() == 3
 
 
 def test_further_jobs_on_a_topic(spark, tmp_path, command):

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.operators.matching import RoadIndex
+from roadpulse.operators.windows import window_status
 from roadpulse.plans.streams import stream_rate_limited_catch_up
 from roadpulse.sinks.epochs import Epoch
 from roadpulse.sinks.table import EpochTable
 from roadpulse.sources.formats import AvroFormat
 from roadpulse.streaming import alerts, feeds, status, summary, topics, vehicles
-from roadpulse.streaming.replay import Replay, replay_capped
+from roadpulse.streaming.paced import catch_up
+from roadpulse.streaming.progress import ProgressLog
+from roadpulse.streaming.replay import Replay
 from roadpulse.streaming.runner import NEVER_LATE_SECONDS, EndOfInput, StreamRun
 from roadpulse.streaming.traffic import TrafficStores, live_status, start_traffic_job
 from tests.made_up import FRAME, NAN, at, avro_record, rows_of, table, window
@@ -286,17 +289,46 @@ def test_status_changes_continue_from_the_last_status_not_the_seed(spark, tmp_pa
 
 def test_capped_batches_keep_each_partition_in_order(spark, tmp_path):
     positions = [(0, n * n) for n in range(20)] + [(1, 10**12 + n) for n in range(3)] + [(2, n) for n in range(7)]
-    replay = replay_capped(
-        table(spark, [(None, None, *position) for position in positions], schemas.MESSAGE), 8, f"{tmp_path}/input"
-    )
     batches = []
 
     def record(batch, epoch):
         batches.append(rows_of(batch, "msg_partition", "msg_offset"))
 
-    replay.play(StreamRun("capped", str(tmp_path), 0).start(replay.stream(), record))
+    catch_up(table(spark, [(None, None, *position) for position in positions], schemas.MESSAGE), 8, str(tmp_path), record)
     assert list(map(len, batches)) == [8, 8, 8, 6]
     assert sorted(itertools.chain(*batches), key=lambda position: position[0]) == positions
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_paced_backlog_lands_once_despite_a_stop_midway(spark, tmp_path):
+    def backlog(size):
+        return table(spark, [message(n, 1.0, offset=3 * n) for n in range(size)], schemas.MESSAGE)
+
+    def stop_after_the_second(batch, epoch):
+        landing.write_epoch(batch, epoch)
+        if epoch.number == 1:
+            raise OSError("failure made up for the test")
+
+    landing = topics.Landing(spark, f"{tmp_path}/landed", AvroFormat.from_file())
+    with pytest.raises(OSError):
+        catch_up(backlog(12), 5, f"{tmp_path}/checkpoint", stop_after_the_second)
+    for _ in range(2):
+        catch_up(backlog(16), 4, f"{tmp_path}/checkpoint", landing.write_epoch)
+    assert rows_of(landing.pings.read(), "msg_offset") == [(3 * n,) for n in range(16)]
+    assert rows_of(landing.batches.read(), "batch_id", "messages") == [(0, 5), (1, 5), (2, 4), (3, 2)]
+
+
+def test_times_before_1970_count_as_in_a_batch_and_late_rows_are_recorded(spark, tmp_path, inbox):
+    log, progress = EpochTable(spark, f"{tmp_path}/log", schemas.STATUS), ProgressLog(spark, f"{tmp_path}/progress")
+    first_batch = [ping(10), ping(-56 * 366 * 86400 + 7)]
+    for batch in (first_batch, [ping(-600)]):
+        inbox.put(*batch)
+        run = StreamRun("job", str(tmp_path), state_partitions=3)
+        progress.follow(query := run.start(live_status(inbox.stream), log.write_epoch, "update"))
+    assert rows_of(log.read()) == rows_of(window_status(table(spark, first_batch, MATCHED)))
+    assert rows_of(progress.read(), "epoch_id", "input_rows", "late_rows") == [(0, 2, 0), (1, 1, 2)]
+    state = query.lastProgress.stateOperators[0]
+    assert state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics
 
 
 def test_the_cap_changes_nothing_but_the_batches(spark, data_root):
