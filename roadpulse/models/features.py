@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.numbers import clamp
@@ -27,6 +27,10 @@ _PRIOR_WINDOWS = 10
 _SATURDAY = 5
 
 
+def time_of_day(time: str) -> dict[str, Column]:
+    return {"hour_of_day": F.hour(time), "is_weekend": F.weekday(time) >= _SATURDAY}
+
+
 def with_usual_speed(windows: DataFrame, train_before: datetime | str) -> DataFrame:
     """Add ``speed``, held within a sane range, and ``usual_speed``, learnt from windows before a moment.
 
@@ -39,8 +43,7 @@ def with_usual_speed(windows: DataFrame, train_before: datetime | str) -> DataFr
         windows.withColumns(
             {
                 "speed": clamp("avg_speed", 1.0, PLAUSIBLE_BELOW),
-                "hour_of_day": F.hour("window_start"),
-                "is_weekend": F.weekday("window_start") >= _SATURDAY,
+                **time_of_day("window_start"),
                 "date": F.to_date("window_start"),
             }
         ),

@@ -1,71 +1,105 @@
 """Tell sudden incidents from ordinary congestion, without labelled incidents to learn from.
 
-A rush-hour jam is about as slow as its road usually is at that hour, and traffic was slow before it
-too. An incident falls from free flow to far below the usual speed. A mixture of two Gaussians over
-these two measures finds both kinds among earlier jams, and judges later ones.
+Earlier days show how often and how deeply each road jams at each hour, and how far speeds normally stray. A later
+jam is an incident only if none of three ordinary explanations is likely, so there may well be no incident at all:
+
+- habit: the road often jams about that deeply at that hour;
+- drift: traffic around the jam was hardly faster, and merely crossed the limit;
+- noise: the jam is so short that a bad ping or two can have made it.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.times import instant
-from roadpulse.models.features import with_recent_speeds, with_usual_speed
-from roadpulse.models.fitting import as_vector
+from roadpulse.functions.status import CONGESTED
+from roadpulse.functions.times import MINUTE, instant, period_number
+from roadpulse.models.features import time_of_day, with_usual_speed
 from roadpulse.operators.congestion import episodes
 from roadpulse.operators.history import is_measured
 from roadpulse.session import materialise_and_measure
 
-# One bad ping drags down the two windows that it lies in, so shorter jams prove nothing.
-MIN_WINDOWS = 3
-MIN_TRAINING_JAMS = 10
-_MEASURES = ("surprise", "suddenness")
+# A jam is an incident when its ordinary explanations together are less likely than this.
+SIGNIFICANCE = 0.15
+
+_LEAST_SPREAD = 0.2
+_MEDIAN_TO_DEVIATION = 1.4826
+_SURROUNDING_SECONDS = 5 * MINUTE
+# One bad ping drags down the two windows that it lies in. Each further window makes noise this much less likely.
+_NOISE_WINDOWS, _NOISE_DECAY = 2, 0.3
 
 
-def detect_incidents(windows: DataFrame, segments: DataFrame, train_before: datetime | str, seed: int = 7) -> DataFrame:
-    """Every jam from a moment on, with its ``incident_probability`` and its ``kind``.
+def detect_incidents(windows: DataFrame, segments: DataFrame, train_before: datetime | str) -> DataFrame:
+    """Every jam from a moment on, with its ``incident_probability`` and its ``kind``: incident, blip or recurring.
 
-    ``surprise`` and ``suddenness`` are the logarithms of how many times faster the road usually is, and
-    was in the minutes before. The kind is 'incident' or 'recurring'; 'blip' for a jam too short to judge;
-    and 'unknown' if there were too few earlier jams to learn from.
+    ``usual_jam_rate`` is about the share of earlier days on which the road jammed at that hour. ``suddenness`` is the
+    logarithm of how many times faster traffic was around the jam, or else usually is.
     """
-    measured = with_recent_speeds(with_usual_speed(windows.where(is_measured()), train_before)).select(
-        *windows.columns,
-        F.log(F.col("usual_speed") / F.col("speed")).alias("surprise"),
-        F.log(F.col("best_of_10_minutes") / F.col("speed")).alias("suddenness"),
-        F.lit(1).alias("measured"),
-    )
-    # A window without a usable speed is part of its jam, but adds nothing to the measures.
-    rows = measured.unionByName(
-        windows.where(~is_measured()).withColumn("measured", F.lit(0)), allowMissingColumns=True
-    )
-    means = {name: F.try_divide(name, "measured") for name in _MEASURES}
-    is_long, is_earlier = F.col("measured") >= MIN_WINDOWS, F.col("episode_start") < instant(train_before)
-    jams, training_jams = materialise_and_measure(
-        episodes(rows, [*_MEASURES, "measured"]).withColumns(means), F.count_if(is_long & is_earlier)
+    is_earlier, level = F.col("window_start") < instant(train_before), F.col("level")
+    logs = {"level": F.log("speed"), "usual_level": F.log("usual_speed"), "measured": F.lit(1)}
+    measured, straying = materialise_and_measure(
+        with_usual_speed(windows.where(is_measured()), train_before).withColumns(logs),
+        F.percentile_approx(F.when(is_earlier, F.abs(level - F.col("usual_level"))), 0.5),
     )
+    spread = max(_LEAST_SPREAD, _MEDIAN_TO_DEVIATION * (straying or 0))
+
+    def as_low_by_chance(expected_level: Column) -> Column:
+        return F.exp(-F.pow(F.greatest(expected_level - level, F.lit(0)) / spread, 2) / 2)
 
-    points = jams.select("*", as_vector([F.zeroifnull(name) for name in _MEASURES]))
-    scored, chance = points.where(~is_earlier), F.lit(None).cast("double")
-    if training_jams >= MIN_TRAINING_JAMS:
-        mixture = GaussianMixture(k=2, seed=seed, tol=1e-4 * training_jams).fit(points.where(is_long & is_earlier))
-        steeper = max(range(2), key=lambda part: sum(mixture.gaussians[part].mean))
-        scored, chance = mixture.transform(scored), vector_to_array("probability")[steeper]
+    # A window without a usable speed is part of its jam, but adds nothing to its measures.
+    rows = measured.unionByName(windows.where(~is_measured()), allowMissingColumns=True)
+    jams = episodes(rows, list(logs)).where(F.col("episode_start") >= instant(train_before))
+    means = {name: F.try_divide(name, "measured") for name in ("level", "usual_level")}
+    jams = _with_surroundings(jams.withColumns(means | time_of_day("episode_start")), measured)
+    jams = jams.join(_habits(measured.where(is_earlier)), ["segment_id", *time_of_day("episode_start")], "left")
 
-    kind = F.when(~is_long, "blip").when(chance > 0.5, "incident").when(chance <= 0.5, "recurring").otherwise("unknown")
-    return scored.join(segments.select("segment_id", "segment_name", "district"), "segment_id", "left").select(
+    expected, rate = F.coalesce("surrounding_level", "usual_level"), F.zeroifnull("usual_jam_rate")
+    recurring = rate * as_low_by_chance(F.col("usual_jam_level")) + as_low_by_chance(expected)
+    noise = F.pow(_NOISE_DECAY, F.greatest(F.col("measured") - _NOISE_WINDOWS, F.lit(0)))
+    chance = SIGNIFICANCE / (SIGNIFICANCE + recurring + noise)
+    return jams.join(segments.select("segment_id", "segment_name", "district"), "segment_id", "left").select(
         "segment_id",
         "segment_name",
         "district",
         "episode_start",
         "episode_end",
         "min_speed",
-        *_MEASURES,
-        F.when(is_long, chance).alias("incident_probability"),
-        kind.alias("kind"),
+        rate.alias("usual_jam_rate"),
+        (expected - level).alias("suddenness"),
+        chance.alias("incident_probability"),
+        F.when(chance > 0.5, "incident").when(noise > recurring, "blip").otherwise("recurring").alias("kind"),
+    )
+
+
+def _habits(windows: DataFrame) -> DataFrame:
+    """Per road and time of day, how often it jams and at what level. A single day may itself have been an incident."""
+    hour = ["segment_id", *time_of_day("window_start")]
+    return (
+        windows.withColumns(time_of_day("window_start"))
+        .groupBy(*hour, F.to_date("window_start"))
+        .agg(F.avg(F.when(F.col("status") == CONGESTED, F.col("level"))).alias("jam_level"))
+        .groupBy(hour)
+        .agg(
+            (F.greatest(F.count("jam_level") - 1, F.lit(0)) / F.count("*")).alias("usual_jam_rate"),
+            F.median("jam_level").alias("usual_jam_level"),
+        )
+    )
+
+
+def _with_surroundings(jams: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add ``surrounding_level``: that of the road's moving traffic near the jam's start and end, if there was any."""
+    moving = (
+        windows.where(F.col("status") != CONGESTED)
+        .groupBy("segment_id", period_number("window_start", _SURROUNDING_SECONDS).alias("period"))
+        .agg(F.sum("level").alias("total"), F.count("*").alias("count"))
+    )
+    first, last = (period_number(time, _SURROUNDING_SECONDS) for time in ("episode_start", "episode_end"))
+    return (
+        jams.withColumn("period", F.explode(F.array_distinct(F.array(first - 1, first, last, last + 1))))
+        .join(moving, ["segment_id", "period"], "left")
+        .groupBy(jams.columns)
+        .agg((F.sum("total") / F.sum("count")).alias("surrounding_level"))
     )

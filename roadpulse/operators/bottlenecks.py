@@ -11,7 +11,7 @@ from roadpulse.functions.times import MINUTE, seconds_between
 from roadpulse.operators.congestion import episodes
 from roadpulse.operators.network import by_running_period, by_starting_period, jam_node, with_component
 from roadpulse.operators.ordered import SLICE, with_position
-from roadpulse.operators.quantiles import value_bin
+from roadpulse.operators.quantiles import exact_quantiles, value_bin
 from roadpulse.rules import DEFAULT_RULES, StatusRules
 from roadpulse.session import materialise
 
@@ -22,8 +22,7 @@ def jams_with_delay(windows: DataFrame, rules: StatusRules = DEFAULT_RULES) -> D
     Free flow is the road's 85th percentile speed, and no less than the limit of congestion.
     """
     windows, speed = materialise(windows), F.col("avg_speed")
-    fast = F.percentile_approx(speed, 0.85, 1000).alias("fast")
-    roads = windows.where(is_plausible(speed)).groupBy("segment_id").agg(fast)
+    roads = exact_quantiles(windows.where(is_plausible(speed)), ["segment_id"], speed, {"fast": 0.85})
     free_flow = F.greatest("fast", F.lit(rules.slow_above))
     lost = F.when(is_finite(speed), clamp(1 - speed / free_flow, 0.0, 1.0)).otherwise(0.0)
     delay = lost * rules.slide_seconds * F.greatest("vehicle_count", F.lit(0))
@@ -44,6 +43,7 @@ def trace_spread(
         .union(links.select("to_segment", "from_segment", "moves"))
         .groupBy(F.col("from_segment").alias("segment_id"), F.col("to_segment").alias("cause_segment"))
         .agg(F.sum("moves").alias("moves"))
+        .where(F.col("moves") > 0)
     )
     causes = by_running_period(nodes).select("period", "node", "segment_id", "episode_start", "episode_end")
     lag = seconds_between("cause_start", "episode_start")

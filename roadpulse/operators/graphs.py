@@ -81,28 +81,37 @@ def _label_block(edges: pa.RecordBatch) -> pa.RecordBatch:
 def cheapest_routes(links: DataFrame, budget: int) -> DataFrame:
     """All pairs ``origin``, ``destination`` within a budget, with the least ``cost`` and the fewest ``hops`` at it.
 
-    Links go from ``source`` to ``target`` at a whole ``cost`` of 0 or more. Step n extends only the routes
-    of n hops that beat every shorter one, so the work follows the size of the result.
+    Links go from ``source`` to ``target`` at a whole ``cost`` of 0 or more. Each hop extends only the frontier: the
+    routes that the hop before found, without those that earlier passes had beaten. The known routes are regrouped once
+    per pass, and an origin whose frontier is empty is retired, so later passes do not move its routes.
     """
     # Cost and hops share one number, ``length``, so that the best route is a plain minimum.
-    length, limit = F.col("length"), (budget + 1) * _HOPS_PER_COST
-    weighted = links.where(F.col("cost") <= budget).withColumn("toll", F.col("cost").cast("long") * _HOPS_PER_COST + 1)
-    links = materialise(weighted.select("source", "target", "toll"))
-    routes = links.toDF("origin", "destination", "length")
-    for hops in count(1):
-        extends = (F.col("destination") == F.col("source")) & (length % _HOPS_PER_COST == hops)
-        routes = (
-            routes.join(links, extends & (length + F.col("toll") < limit), "left")
-            .selectExpr("origin", "stack(2, destination, length, target, length + toll) AS (destination, length)")
-            .where(F.col("origin") != F.col("destination"))
-            .groupBy("origin", "destination")
-            .agg(F.min(length).alias("length"))
-        )
-        if hops % _HOPS_PER_PASS == 0:
-            routes, extended = materialise_and_measure(routes, F.count_if(length % _HOPS_PER_COST > hops))
-            if not extended:
-                parts = (f"length DIV {_HOPS_PER_COST} AS cost", f"int(length % {_HOPS_PER_COST}) AS hops")
-                return routes.selectExpr("origin", "destination", *parts)
+    length, limit, pair = F.col("length"), (budget + 1) * _HOPS_PER_COST, ["origin", "destination"]
+    toll = (F.col("cost").cast("long") * _HOPS_PER_COST + 1).alias("toll")
+    links = materialise(links.where(F.col("cost") <= budget).select(F.col("source").alias("destination"), "target", toll))
+
+    def best(routes: DataFrame) -> DataFrame:
+        return routes.where("origin != destination").groupBy(pair).agg(F.min(length).alias("length"))
+
+    known = frontier = best(links.toDF(*pair, "length"))
+    retired = []
+    for hops in count(1 + _HOPS_PER_PASS, _HOPS_PER_PASS):
+        found = [known]
+        for _ in range(_HOPS_PER_PASS):
+            longer = frontier.join(links, "destination").select("origin", "target", length + F.col("toll"))
+            offers = best(longer.toDF(*pair, "length").where(length < limit))
+            frontier = offers.join(known.toDF(*pair, "known"), pair, "left").where("known IS NULL OR length < known")
+            found.append(frontier := frontier.drop("known"))
+        is_open = length % _HOPS_PER_COST == hops
+        routes, open_routes = materialise_and_measure(best(reduce(DataFrame.union, found)), F.count_if(is_open))
+        if not open_routes:
+            release(links)
+            parts = (f"length DIV {_HOPS_PER_COST} AS cost", f"int(length % {_HOPS_PER_COST}) AS hops")
+            return reduce(DataFrame.union, retired, routes).selectExpr(*pair, *parts)
+        frontier = routes.where(is_open)
+        unfinished = frontier.select("origin").distinct()
+        retired.append(routes.join(unfinished, "origin", "anti"))
+        known = routes.join(unfinished, "origin", "semi")
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
@@ -122,6 +131,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     # Where nothing leaks away, this is the mean score, so little is left to travel far.
     scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
     while True:
+        last_pass = scores
         for _ in range(_RANK_STEPS_PER_PASS - 1):
             scores = step(scores)
         scores, change, total = materialise_and_measure(
@@ -129,7 +139,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
             F.max(F.abs(F.col("score") - F.col("before"))),
             F.sum("score"),
         )
+        release(last_pass)
         if not total or change <= tolerance:
+            release(links)
             return scores.select("node", (F.col("score") / total).alias("rank"))
 
 
@@ -137,10 +149,12 @@ def spread_in_waves(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` that the seeds can reach a ``wave`` and the mean ``value`` of its earlier neighbours.
 
     Links lead from ``source`` to ``target`` with a ``weight``. A node next to any earlier wave but the last
-    would be filled already, so only the last wave hands its values on.
+    would be filled already, so only the last wave hands its values on. After each pass the filled nodes are set
+    aside, and so are the links that lead to them.
     """
     links = materialise(links.select("source", "target", "weight"))
     filled = seeds.select("node", "value", F.lit(0).alias("wave"))
+    passes = []
     for wave in count(1):
         settled = F.max(F.when(F.col("wave") < wave, F.col("value")))
         filled = (
@@ -153,4 +167,9 @@ def spread_in_waves(seeds: DataFrame, links: DataFrame) -> DataFrame:
         if wave % _HOPS_PER_PASS == 0:
             filled, reached = materialise_and_measure(filled, F.count_if(F.col("wave") == wave))
             if not reached:
-                return filled
+                release(links)
+                return reduce(DataFrame.union, passes, filled)
+            passes.append(filled.where(F.col("wave") < wave))
+            open_links = materialise(links.join(filled.select(F.col("node").alias("target")), "target", "anti"))
+            release(links)
+            links, filled = open_links, filled.where(F.col("wave") == wave)

@@ -43,6 +43,20 @@ def within(history: DataFrame, start: datetime | str, end: datetime | str) -> Da
     return history.where((F.col("window_start") >= instant(start)) & (F.col("window_end") <= instant(end)))
 
 
+def latest_within(history: DataFrame, start: datetime | str, end: datetime | str) -> DataFrame:
+    """The latest revisions that lie wholly inside the range. Only windows with some revision there are grouped.
+
+    Revisions share their window's start, so both bounds reach the scan. A malformed window that ends inside the range
+    but starts after it is looked up apart; file statistics usually show at once that there is none.
+    """
+    starts = F.col("window_start")
+    backwards = within(history, start, end).where(starts > instant(end)).select(*WINDOW_KEY)
+    candidates = history.where(starts.between(instant(start), instant(end)))
+    if not backwards.isEmpty():
+        candidates = candidates.unionByName(history.join(backwards, list(WINDOW_KEY), "semi"))
+    return within(latest_revisions(candidates), start, end)
+
+
 def for_segment(history: DataFrame, segment_id: str | None) -> DataFrame:
     """One road's rows; None and the empty text mean all roads."""
     return history.where(F.col("segment_id") == segment_id) if segment_id else history
@@ -67,7 +81,7 @@ def summarise(
     rows = for_segment(history, segment_id)
     speed = weighted_mean("avg_speed", "vehicle_count") if weighted else F.avg("avg_speed")
     return (
-        within(latest_revisions(rows) if latest_only else rows, start, end)
+        (latest_within if latest_only else within)(rows, start, end)
         .groupBy(agg_time, "segment_id", "status")
         .agg(round_to_hundredths(speed).alias("avg_speed_agg"), F.sum("vehicle_count").alias("total_vehicles"))
         .orderBy("agg_time", "segment_id", "status")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import arc_km, haversine_sql
@@ -65,8 +65,9 @@ class RoadIndex:
     """Finds the nearest road strictly inside the radius; the smallest ``ord`` wins a tie.
 
     The lists are computed once, into the shared folder. No candidate is dropped for lack of room:
-    a crowded cell is split into a further layer of smaller cells. A layer is broadcast only if its
-    measured size is within the limit, and joined by shuffle otherwise.
+    a crowded cell is split into a further layer of smaller cells. Layers are broadcast as long as
+    their measured sizes together are within the limit, and joined by shuffle otherwise. The limit is the
+    session's broadcast threshold if one is set.
     """
 
     def __init__(
@@ -75,10 +76,9 @@ class RoadIndex:
         radius_km: float = DEFAULT_RULES.radius_km,
         *,
         crowded_above: int = CROWDED_ABOVE,
-        broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+        broadcast_limit_bytes: int | None = None,
     ) -> None:
-        if segments.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-            broadcast_limit_bytes = -1
+        room = _broadcast_limit(segments.sparkSession) if broadcast_limit_bytes is None else broadcast_limit_bytes
         self.radius_km = radius_km
         self.layers: list[_Layer] = []
         edge_km = radius_km / 2
@@ -90,7 +90,9 @@ class RoadIndex:
             lists = _candidate_lists(copies, edge_km, crowded_above if len(self.layers) < MAX_SPLITS else None)
             is_crowded = F.col("in_cell").isNull()
             cells, size, crowded = materialise_and_measure(lists, F.sum("bytes"), F.count_if(is_crowded))
-            self.layers.append(_Layer(edge_km, cells.drop("bytes"), (size or 0) <= broadcast_limit_bytes))
+            fits = (size or 0) <= room
+            room -= (size or 0) * fits
+            self.layers.append(_Layer(edge_km, cells.drop("bytes"), fits))
             if not crowded:
                 break
             edge_km /= SPLIT_PARTS
@@ -132,6 +134,12 @@ class RoadIndex:
         )
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return BROADCAST_LIMIT_BYTES
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _from_centre(edge_km: float, point: str = "@") -> Column:
     """The squared distance from the centre of the cell."""
     return F.expr(grid.sum_over_axes(f"pow({point} - {grid.centre_sql(edge_km)}, 2)"))

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.geo import distance_km
 from roadpulse.functions.numbers import is_finite
 from roadpulse.functions.times import DAY, MINUTE, instant, period_number
 from roadpulse.operators import graphs, grid
@@ -80,18 +79,6 @@ def jam_clusters(jams: DataFrame, segments: DataFrame, within_km: float = NEIGHB
     return members.select("component", "segment_id", "episode_start").join(events, "component").drop("component")
 
 
-def local_links(volumes: DataFrame, segments: DataFrame, max_km: float = 3.0) -> DataFrame:
-    """The links between roads that lie near each other. The rest come from position jumps and shared ids."""
-    points = segments.select("segment_id", "lat", "lon")
-    length = distance_km("from_lat", "from_lon", "to_lat", "to_lon")
-    return (
-        volumes.join(points.toDF("from_segment", "from_lat", "from_lon"), "from_segment")
-        .join(points.toDF("to_segment", "to_lat", "to_lon"), "to_segment")
-        .where(length <= max_km)
-        .select(volumes.columns)
-    )
-
-
 def reach(flows: DataFrame, budget_seconds: int = 5 * MINUTE, min_vehicles: int = 2) -> DataFrame:
     """The roads within a travel time of each road, over links that several vehicles have driven."""
     links = flows.where(F.col("vehicles") >= min_vehicles).select(

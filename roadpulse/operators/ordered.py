@@ -122,7 +122,7 @@ def collapse_runs(
     """One row per longest run of a key's successive rows that share a label.
 
     Times must be unique within a key, and labels not null. Besides the keys and the label, a run has
-    ``first`` (a struct of the time, the label and ``columns`` in its first row), ``last_time``,
+    ``first`` (a struct of the time, the label and ``columns`` in its first row), likewise ``last``,
     ``row_count`` and ``following``, which is the ``first`` of the key's next run.
     """
     single_rows = rows.select(
@@ -131,7 +131,7 @@ def collapse_runs(
         time,
         label,
         F.struct(time, label, *columns).alias("first"),
-        F.col(time).alias("last_time"),
+        F.struct(time, *columns).alias("last"),
         F.lit(1).alias("row_count"),
     )
     in_slice, in_key = Window.partitionBy(*keys, SLICE).orderBy(time), Window.partitionBy(*keys).orderBy(time)

@@ -9,12 +9,9 @@ then unfolded through the same blocks. The result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, islice
-from math import inf
-
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators import grid
@@ -30,10 +27,6 @@ SWITCH_COST_KM = 0.2
 BLOCK_SIZE = 512
 _OPTION = ("position", "entry", "exit", "cost")
 
-Option = tuple[int, int, int, float]
-# A way through a block: its cost, and the indexes of its options as nested (last, earlier) pairs.
-Way = tuple[float, tuple | None]
-
 
 def match_trips(
     points: DataFrame,
@@ -66,8 +59,7 @@ def match_trips(
         if not last_block:
             break
         levels.append(blocks)
-        folded = blocks.select(*TRIP, F.col("block").alias("position"), F.inline(_fold(switch_cost)))
-        options = folded.select(*TRIP, block.alias("block"), F.struct(*_OPTION).alias("option"))
+        options = _fold(blocks, switch_cost).select(*TRIP, block.alias("block"), F.struct(*_OPTION).alias("option"))
 
     free = F.lit(None).cast("long")
     chosen = _unfold(blocks.withColumns({"entry": free, "exit": free, "trip_cost": free}), switch_cost)
@@ -76,67 +68,93 @@ def match_trips(
     return chosen.select(*TRIP, "event_time", "segment_id", "trip_cost")
 
 
-def _fold(switch_cost: float) -> Column:
-    """The options of a whole block."""
-    kind = pa.list_(pa.struct([("entry", pa.int64()), ("exit", pa.int64()), ("cost", pa.float64())]))
-
-    def fold(blocks: pa.Array) -> pa.Array:
-        return pa.array(
-            [
-                [
-                    (first_road, last_road, cost)
-                    for first_road in {entry for position, entry, _, _ in options if position == options[0][0]}
-                    for last_road, (cost, _) in _cheapest_ways(options, first_road, switch_cost).items()
-                ]
-                for options in _option_lists(blocks)
-            ],
-            kind,
-        )
+def _fold(blocks: DataFrame, switch_cost: float) -> DataFrame:
+    """The options of whole blocks, each of which now stands at the ``position`` of its number."""
 
-    return F.arrow_udf(fold, "array<struct<entry: bigint, exit: bigint, cost: double>>")("options")
+    @F.arrow_udf("array<struct<exit: bigint, cost: double>>")
+    def exits(options: pa.Array, entries: pa.Array) -> pa.Array:
+        ways = _Ways(options, entries, switch_cost)
+        ends = ways.ends[np.isfinite(ways.total[ways.ends])]
+        found = pa.StructArray.from_arrays([ways.exit[ends], ways.total[ends]], ["exit", "cost"])
+        return _lists(ways.block[ends], found, len(options))
+
+    first_roads = F.expr("array_distinct(filter(options, option -> option.position = options[0].position).entry)")
+    entered = blocks.withColumn("entry", F.explode(first_roads))
+    return entered.select(*TRIP, F.col("block").alias("position"), "entry", F.inline(exits("options", "entry")))
 
 
 def _unfold(blocks: DataFrame, switch_cost: float) -> DataFrame:
     """The options on the cheapest way through each block, from its ``entry`` to its ``exit``; null leaves them free."""
-    kind = pa.struct([("cost", pa.float64()), ("indexes", pa.list_(pa.int32()))])
-
-    def choose(blocks: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
-        choices = []
-        for options, first_road, last_road in zip(_option_lists(blocks), entries.to_pylist(), exits.to_pylist()):
-            ways = _cheapest_ways(options, first_road, switch_cost)
-            cost, trail = min(ways.values()) if last_road is None else ways[last_road]
-            indexes = []
-            while trail:
-                index, trail = trail
-                indexes.append(index)
-            choices.append((cost, indexes))
-        return pa.array(choices, kind)
-
-    way = F.arrow_udf(choose, "cost double, indexes array<int>")("options", "entry", "exit")
-    return blocks.withColumn("way", way).select(
+
+    @F.arrow_udf("cost double, indexes array<int>")
+    def choose(options: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
+        ways = _Ways(options, entries, switch_cost)
+        last = np.empty(len(options), np.int64)
+        ways.keep_cheapest(ways.ends[_allows(exits, ways.block[ways.ends], ways.exit[ways.ends])], ways.block, last)
+        trail = ways.trail(last)
+        indexes = (trail - np.searchsorted(ways.block, ways.block[trail])).astype(np.int32)
+        parts = [ways.total[last], _lists(ways.block[trail], indexes, len(options))]
+        return pa.StructArray.from_arrays(parts, ["cost", "indexes"])
+
+    return blocks.withColumn("way", choose("options", "entry", "exit")).select(
         *TRIP,
         F.coalesce("trip_cost", "way.cost").alias("trip_cost"),
         F.inline(F.transform("way.indexes", lambda index: F.col("options")[index])),
     )
 
 
-def _option_lists(blocks: pa.Array) -> Iterator[list[Option]]:
-    flat = blocks.flatten()
-    options = zip(*(flat.field(name).to_numpy().tolist() for name in _OPTION))
-    return (list(islice(options, size)) for size in blocks.value_lengths().to_pylist())
-
-
-def _cheapest_ways(options: list[Option], first_road: int | None, switch_cost: float) -> dict[int, Way]:
-    """For each road of exit, the cheapest way through a block that begins on the given road, or on any."""
-    ways: dict[int, Way] = {} if first_road is None else {first_road: (0.0, None)}
-    after_switch: Way = (0.0 if first_road is None else inf, None)
-    for _, stretch in groupby(enumerate(options), key=lambda numbered: numbered[1][0]):
-        reached: dict[int, Way] = {}
-        for index, (_, entry, exit_road, cost) in stretch:
-            so_far, trail = ways[entry] if entry in ways and ways[entry][0] <= after_switch[0] else after_switch
-            if so_far + cost < reached.get(exit_road, (inf,))[0]:
-                reached[exit_road] = (so_far + cost, (index, trail))
-        ways = reached
-        least, trail = min(ways.values())
-        after_switch = (least + switch_cost, trail)
-    return ways
+class _Ways:
+    """For every option of a batch of blocks, the ``total`` of the cheapest way that ends with it.
+
+    The n-th stretches of all blocks are solved together. ``ends`` are the options that end a block most cheaply on
+    each road. One more index than there are options stands for no option, at an infinite total.
+    """
+
+    def __init__(self, options: pa.Array, first_roads: pa.Array, switch_cost: float) -> None:
+        position, entry, self.exit, cost = (options.flatten().field(name).to_numpy() for name in _OPTION)
+        lengths = options.value_lengths().to_numpy()
+        self.block, none = np.repeat(np.arange(len(options)), lengths), len(cost)
+        stretch = np.cumsum((np.diff(self.block, prepend=0) != 0) | (np.diff(position, prepend=position[0]) != 0))
+        step = stretch - stretch[lengths.cumsum() - lengths][self.block]
+
+        # A state is a stretch and a road on which it is left. An option can stay in the state that it enters from.
+        roads, (entry_no, exit_no) = np.unique([entry, self.exit], return_inverse=True)
+        states, state = np.unique(stretch * len(roads) + exit_no, return_inverse=True)
+        entered_from = (stretch - 1) * len(roads) + entry_no
+        found = np.searchsorted(states, entered_from)
+        same_road = np.where(states[found] == entered_from, found, len(states))
+
+        self.total, self._previous = np.full(none + 1, np.inf), np.full(none, none)
+        best_in_state, best_in_stretch = np.full(len(states) + 1, none), np.full(stretch[-1] + 1, none)
+        for number, own in enumerate(np.split(np.argsort(step, kind="stable"), np.bincount(step).cumsum()[:-1])):
+            if number:
+                staying, switching = best_in_state[same_road[own]], best_in_stretch[stretch[own] - 1]
+                stays = self.total[staying] <= self.total[switching] + switch_cost
+                self._previous[own] = np.where(stays, staying, switching)
+                self.total[own] = self.total[self._previous[own]] + ~stays * switch_cost + cost[own]
+            else:
+                self.total[own] = np.where(_allows(first_roads, self.block[own], entry[own]), cost[own], np.inf)
+            self.keep_cheapest(own, state, best_in_state)
+            self.keep_cheapest(own, stretch, best_in_stretch)
+        self.ends = best_in_state[:-1][np.isin(states // len(roads), stretch[lengths.cumsum() - 1])]
+
+    def keep_cheapest(self, options: np.ndarray, group: np.ndarray, best: np.ndarray) -> None:
+        """Note in ``best`` the cheapest of these options in each group, the first of them on a tie."""
+        dearest_first = options[np.argsort(self.total[options], kind="stable")[::-1]]
+        best[group[dearest_first]] = dearest_first
+
+    def trail(self, last: np.ndarray) -> np.ndarray:
+        """All options on the ways that end with these, in order."""
+        on_way = np.zeros(len(self._previous), bool)
+        while len(last := last[last < len(on_way)]):
+            on_way[last] = True
+            last = self._previous[last]
+        return np.flatnonzero(on_way)
+
+
+def _allows(required: pa.Array, block: np.ndarray, road: np.ndarray) -> np.ndarray:
+    return np.asarray(required.is_null())[block] | (required.fill_null(0).to_numpy()[block] == road)
+
+
+def _lists(owner: np.ndarray, values: np.ndarray | pa.Array, count: int) -> pa.Array:
+    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(count + 1)).astype(np.int32), values)

@@ -53,8 +53,12 @@ def steps(points: DataFrame, slice_seconds: int = TRIP_GAP_SECONDS) -> DataFrame
         seconds_between("previous.event_time", "event_time").alias("gap_seconds"),
         F.when(F.col("previous").isNotNull(), step).alias("step_km"),
     )
-    implied_speed = F.col("step_km") / F.col("gap_seconds") * HOUR
-    return measured.withColumn("is_jump", F.coalesce(implied_speed >= PLAUSIBLE_BELOW, F.lit(False)))
+    return measured.withColumn("is_jump", is_jump(F.col("step_km"), F.col("gap_seconds")))
+
+
+def is_jump(km: Column, seconds: Column) -> Column:
+    """No car is that fast. False if there is no step."""
+    return (km / seconds * HOUR >= PLAUSIBLE_BELOW).eqNullSafe(True)
 
 
 def trips(points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
@@ -101,8 +105,8 @@ def stops(points: DataFrame, roads: RoadIndex, min_seconds: int = MINUTE) -> Dat
     still = runs.where("standing").select(
         "vehicle_id",
         F.col("first.event_time").alias("stop_start"),
-        F.col("last_time").alias("stop_end"),
-        seconds_between("first.event_time", "last_time").alias("stop_seconds"),
+        F.col("last.event_time").alias("stop_end"),
+        seconds_between("first.event_time", "last.event_time").alias("stop_seconds"),
         F.col("row_count").alias("points"),
         "first.latitude",
         "first.longitude",
@@ -113,19 +117,24 @@ def stops(points: DataFrame, roads: RoadIndex, min_seconds: int = MINUTE) -> Dat
 def passages(points: DataFrame, roads: RoadIndex) -> DataFrame:
     """One row per run of a trip's matched points on one road, with the time until the next road.
 
-    ``entry`` is a struct with the columns of the passage's first point.
+    ``entry`` is a struct with the columns of the passage's first point, and ``next_entry`` has the time and road
+    of the next passage's. The move there is ``driven`` unless the step from this passage's last point is a jump.
     """
     details = [name for name in points.columns if name not in ("vehicle_id", "event_time")]
     matched = roads.matched(with_trip_number(points))
+    step_km = distance_km("last.latitude", "last.longitude", "following.latitude", "following.longitude")
+    jumps = is_jump(step_km, seconds_between("last.event_time", "following.event_time"))
     return collapse_runs(matched, TRIP, "event_time", "segment_id", [*details, "distance_km"]).select(
         *TRIP,
         "segment_id",
         F.col("first.event_time").alias("entered_at"),
-        F.col("last_time").alias("last_seen_at"),
+        F.col("last.event_time").alias("last_seen_at"),
         F.col("row_count").alias("points"),
         F.col("following.segment_id").alias("next_segment_id"),
         seconds_between("first.event_time", "following.event_time").alias("travel_seconds"),
         F.col("first").alias("entry"),
+        F.struct("following.event_time", "following.segment_id").alias("next_entry"),
+        (F.col("following").isNotNull() & ~jumps).alias("driven"),
     )
 
 
@@ -136,6 +145,7 @@ def moves(passages: DataFrame) -> DataFrame:
         F.col("next_segment_id").alias("to_segment"),
         "vehicle_id",
         "travel_seconds",
+        "driven",
     )
 
 
@@ -144,6 +154,12 @@ def flow_volumes(moves: DataFrame) -> DataFrame:
     return moves.groupBy("from_segment", "to_segment").agg(F.count("*").alias("moves"))
 
 
+def driven_volumes(moves: DataFrame) -> DataFrame:
+    """Per link, the ``moves`` that were really driven, and the ``jumps`` that come from bad fixes and shared ids."""
+    counts = (F.count_if("driven").alias("moves"), F.count_if(~F.col("driven")).alias("jumps"))
+    return moves.groupBy("from_segment", "to_segment").agg(*counts)
+
+
 def with_share(links: DataFrame) -> DataFrame:
     """Add each link's share of all the moves that leave its road."""
     leaving = links.groupBy("from_segment").agg(F.sum("moves").alias("leaving"))

@@ -2,48 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.session import materialise, materialise_and_measure
+from roadpulse.session import materialise, materialise_and_measure, release
+
+_PASSES_PER_RENAMING = 6
 
 
 def communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each ``node`` of the links (``a``, ``b``, ``weight``) with its ``community``, by greedy modularity.
 
-    In each pass every community picks the neighbour that it gains most from joining. Of two that pick
-    each other the lesser stays, and takes in all that picked either. The graph is then contracted, so
-    passes get cheaper; they end when no merger gains. Communities are always connected.
+    In each pass every community picks the neighbour that it gains most from joining, and at least a quarter of them,
+    on average, do join. The graph is then contracted, so passes are few and get cheaper; they end when no merger
+    gains. Communities are always connected.
     """
     graph, total = materialise_and_measure(
         _summed(links.select("a", "b", "weight").union(links.select("b", "a", "weight"))), F.sum("weight")
     )
     members = graph.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
-    while total:
-        volumes = graph.groupBy("a").agg(F.sum("weight").cast("double").alias("volume"))
-        expected = resolution * F.col("a_volume") * F.col("b_volume") / total
-        choices = (
-            graph.where(F.col("a") != F.col("b"))
-            .join(volumes.toDF("a", "a_volume"), "a")
-            .join(volumes.toDF("b", "b_volume"), "b")
-            .withColumn("gain", F.col("weight") - expected)
-            .where(F.col("gain") > 0)
-            .groupBy("a")
-            .agg(F.max_by("b", F.struct("gain", "b")).alias("choice"))
-        )
-        choices, remaining = materialise_and_measure(choices, F.count("*"))
+    behind_members = []
+    for number in count(1):
+        choices, remaining = materialise_and_measure(_choices(graph, resolution / (total or 1)), F.count("*"))
         if not remaining:
-            break
-        mergers = (
-            choices.join(choices.toDF("choice", "second"), "choice")
-            .join(choices.toDF("second", "third"), "second")
-            .where(F.col("third") == F.col("choice"))
-            .select("a", F.least("choice", "second"))
-        )
-        mergers = materialise(mergers.toDF("old", "new"))
+            return members
+        mergers = materialise(_mergers(choices, number))
+        behind_members += [graph, choices, mergers]
         graph = materialise(_summed(_renamed(_renamed(graph, "a", mergers), "b", mergers)))
         members = _renamed(members, "community", mergers)
-    return members
+        if number % _PASSES_PER_RENAMING == 0:
+            members = materialise(members)
+            release(*behind_members)
+            behind_members = [members]
+
+
+def _choices(graph: DataFrame, expected_per_volumes: float) -> DataFrame:
+    volumes = graph.groupBy("a").agg(F.sum("weight").cast("double").alias("volume"))
+    return (
+        graph.where(F.col("a") != F.col("b"))
+        .join(volumes.toDF("a", "a_volume"), "a")
+        .join(volumes.toDF("b", "b_volume"), "b")
+        .withColumn("gain", F.col("weight") - expected_per_volumes * (F.col("a_volume") * F.col("b_volume")))
+        .where(F.col("gain") > 0)
+        .groupBy("a")
+        .agg(F.max_by("b", F.struct("gain", "b")).alias("choice"))
+    )
+
+
+def _mergers(choices: DataFrame, pass_number: int) -> DataFrame:
+    """Which ``old`` community joins which ``new`` one. None both joins and is joined.
+
+    Of two that pick each other the lesser stays, and takes in all that picked either. The others toss a hashed coin,
+    and tails join their choice if that shows heads; so a long chain of choices shrinks all along its length.
+    """
+
+    def heads(community: str) -> Column:
+        return F.xxhash64(community, F.lit(pass_number)) < 0
+
+    to_pair = F.when(F.col("third") == F.col("choice"), F.least("choice", "second")).alias("pair")
+    chains = choices.join(choices.toDF("choice", "second"), "choice").join(choices.toDF("second", "third"), "second")
+    plans = chains.select("a", "choice", to_pair)
+    by_coin = F.when(F.col("pair_of_choice").isNull() & ~heads("a") & heads("choice"), F.col("choice"))
+    both = plans.join(plans.select("a", "pair").toDF("choice", "pair_of_choice"), "choice")
+    return both.select(F.col("a").alias("old"), F.coalesce("pair", by_coin).alias("new")).dropna()
 
 
 def _summed(graph: DataFrame) -> DataFrame:
@@ -56,14 +79,15 @@ def _renamed(rows: DataFrame, column: str, mergers: DataFrame) -> DataFrame:
 
 
 def traffic_zones(links: DataFrame, segments: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """Every listed road with its zone, from links between roads with their ``moves``.
+    """Every listed road with its zone, from links between roads with their ``moves`` and ``jumps``.
 
     A zone is named after its first listed road; a road without moves is a zone of its own. A higher
     resolution gives smaller zones. ``zone_moves`` counts the moves that start in the zone, and
-    ``internal_share`` is the part of them that also ends there.
+    ``internal_share`` is the part of them that also ends there. ``zone_jumps`` counts the jumps that start
+    in it, which play no other part.
     """
-    links = materialise(links.select("from_segment", "to_segment", "moves").toDF("a", "b", "weight"))
-    found = communities(links, resolution).withColumnRenamed("node", "segment_id")
+    links = materialise(links.select("from_segment", "to_segment", "moves", "jumps").toDF("a", "b", "weight", "jumps"))
+    found = communities(links.where(F.col("weight") > 0), resolution).withColumnRenamed("node", "segment_id")
     roads = segments.select("segment_id", "district", "ord").join(found, "segment_id", "left")
     members = materialise(roads.withColumn("community", F.coalesce("community", "segment_id")))
     labels = members.select("segment_id", "community")
@@ -72,11 +96,16 @@ def traffic_zones(links: DataFrame, segments: DataFrame, resolution: float = 1.0
         links.join(labels.toDF("a", "community"), "a")
         .join(labels.toDF("b", "reached"), "b")
         .groupBy("community")
-        .agg(F.sum("weight").alias("zone_moves"), (F.sum(inside) / F.sum("weight")).alias("internal_share"))
+        .agg(
+            F.sum("weight").alias("zone_moves"),
+            F.try_divide(F.sum(inside), F.sum("weight")).alias("internal_share"),
+            F.sum("jumps").alias("zone_jumps"),
+        )
     )
     zones = members.groupBy("community").agg(
         F.min_by("segment_id", "ord").alias("zone_id"), F.count("*").alias("zone_segments")
     )
-    return members.join(zones.join(driving, "community", "left").fillna({"zone_moves": 0}), "community").select(
-        "segment_id", "district", "zone_id", "zone_segments", "zone_moves", "internal_share"
+    zones = zones.join(driving, "community", "left").fillna({"zone_moves": 0, "zone_jumps": 0})
+    return members.join(zones, "community").select(
+        "segment_id", "district", "zone_id", "zone_segments", "zone_moves", "internal_share", "zone_jumps"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import congestion, history, quality, speeds
+from roadpulse.operators import congestion, history, incident_log, quality, speeds
 from roadpulse.plans.inputs import Inputs
 
 SEASON_START, SEASON_END = "2024-09-01T00:00", "2025-01-01T00:00"
@@ -186,3 +186,13 @@ def speed_volume_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     One least-squares line per road that has 10 windows and more than one volume.
     """
     return speeds.volume_fit(Inputs(spark, data_dir).measured_windows)
+
+
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status feed held against the incident log: which incidents it showed, how early, and with what delay.
+
+    One row per report. ``lead_seconds`` is positive if the feed was first, and ``delay`` is the seconds that the
+    overlapping jams lost against free flow, once for every ping.
+    """
+    inputs = Inputs(spark, data_dir)
+    return incident_log.incident_impact(inputs.table("incident_reports"), inputs.latest_windows)

@@ -30,7 +30,8 @@ def congestion_onset_risk(spark: SparkSession, data_dir: str, *, train_before: s
 def incident_detection(spark: SparkSession, data_dir: str, *, train_before: str = HELD_OUT_MONTH) -> DataFrame:
     """Jams sorted into sudden incidents, such as crashes and closures, and recurring congestion.
 
-    One row per held-out jam, with the probability of an incident and the two measures that it rests on.
+    One row per held-out jam, with the probability of an incident and the measures that it rests on. Only jams
+    that are improbable for their road and hour are called incidents.
     """
     inputs = Inputs(spark, data_dir)
     return incidents.detect_incidents(inputs.latest_windows, inputs.segments, train_before)

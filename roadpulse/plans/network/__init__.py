@@ -17,18 +17,15 @@ def jam_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.jam_clusters(congestion.episodes(inputs.latest_windows), inputs.segments)
 
 
-def _local_links(inputs: Inputs) -> DataFrame:
-    return network.local_links(tracks.flow_volumes(inputs.moves), inputs.segments)
-
-
 def jam_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every jam with its delay, the jam that it spread from and the jam that began it all.
 
-    One row per jam of a listed road. Jams spread only between roads that vehicles drive between.
+    One row per jam of a listed road. Jams spread only between roads that vehicles drive between, however far
+    apart they are; a position jump is no driving.
     """
     inputs = Inputs(spark, data_dir)
     jams = bottlenecks.jams_with_delay(inputs.latest_windows)
-    return bottlenecks.trace_spread(jams, _local_links(inputs), inputs.segments)
+    return bottlenecks.trace_spread(jams, tracks.driven_volumes(inputs.moves), inputs.segments)
 
 
 def jam_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +39,11 @@ def jam_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_zones(spark: SparkSession, data_dir: str, *, resolution: float = 1.0) -> DataFrame:
     """Every road with its zone: a part of the network within which most driving stays.
 
-    Zones are communities of the driven road graph; a higher ``resolution`` makes them smaller.
+    Zones are communities of the driven road graph; a higher ``resolution`` makes them smaller. Moves that no car
+    could make are left out, and counted in ``zone_jumps``.
     """
     inputs = Inputs(spark, data_dir)
-    return zones.traffic_zones(_local_links(inputs), inputs.segments, resolution)
+    return zones.traffic_zones(tracks.driven_volumes(inputs.moves), inputs.segments, resolution)
 
 
 def travel_time_reach(spark: SparkSession, data_dir: str, *, budget_seconds: int = 300) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import tracks
+from roadpulse.operators import routes, tracks
 from roadpulse.plans.inputs import Inputs
 from roadpulse.session import materialise
 
@@ -39,7 +39,7 @@ def segment_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per stay of a trip on one road. Unmatched points are passed over and break nothing.
     """
-    return Inputs(spark, data_dir).passages.drop("entry")
+    return Inputs(spark, data_dir).passages.drop("entry", "next_entry", "driven")
 
 
 def segment_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,11 @@ def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     return tracks.origins_and_destinations(inputs.track_points, inputs.roads)
+
+
+def frequent_routes(spark: SparkSession, data_dir: str, *, min_vehicles: int = routes.MIN_VEHICLES) -> DataFrame:
+    """The corridors of three or more roads that many vehicles drive from end to end, and how long each takes.
+
+    One row per route that is not part of a longer frequent one, with its road ids joined by '>'.
+    """
+    return routes.frequent_routes(Inputs(spark, data_dir).passages, min_vehicles)

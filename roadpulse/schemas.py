@@ -26,6 +26,7 @@ HISTORY = f"{STATUS}, processing_time timestamp"
 UPDATE = f"epoch_id bigint, {STATUS}"
 STATE_ENTRY = "state_key string, state_value string"
 STATE_POLL = f"polled_at timestamp, {STATE_ENTRY}"
+INCIDENT_REPORT = "report_id bigint, segment_id string, started_at timestamp, ended_at timestamp, kind string"
 STATE_DOCUMENT = "avg_speed double, vehicle_count int, status string, window_end string"
 
 STATUS_COLUMNS = ("segment_id", "window_start", "window_end", "avg_speed", "vehicle_count", "status")
@@ -44,4 +45,5 @@ TABLES = {
     "status_updates": UPDATE,
     "state_entries": STATE_ENTRY,
     "state_polls": STATE_POLL,
+    "incident_reports": INCIDENT_REPORT,
 }

@@ -26,7 +26,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ids = [road[0] for road in roads[:12]] + [BRIDGE] * 6 + ["twin", "nowhere", "unlisted"]
     pings = _pings(dice, roads)
     entries = {f"segment:{road}": _document(dice) for road in ids} | {"Segment:twin": "{}", "lock:1": "held"}
-    return {
+    tables = {
         "road_segments": roads,
         "pings": pings,
         "avro_messages": _topic(dice, pings, _framed, [b"{}"]),
@@ -36,6 +36,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "state_entries": list(entries.items()),
         "state_polls": _polls(dice, entries),
     }
+    tables["pings"] = pings + _commuters(dice, roads)
+    return tables | {"incident_reports": _reports(dice, tables["status_history"])}
 
 
 def _roads(dice):
@@ -67,6 +69,26 @@ def _pings(dice, roads):
     return pings
 
 
+def _commuters(dice, roads):
+    """Vehicles that share stretches of one route, some with a loop or a jump in it."""
+    pings = []
+    for vehicle in range(14):
+        clock, route = -600, roads[dice.randint(0, 1) : dice.randint(4, ROADS_PER_TOWN)] * dice.randint(1, 2)
+        for road in route:
+            clock += dice.sometimes(dice.choice([120, 150.5]), 1)
+            pings.append((f"commuter{vehicle}", at(clock).isoformat(), *road[2:4], 40.0, road[0], at(int(clock) + 1)))
+    return pings
+
+
+def _reports(dice, history):
+    reports = []
+    for number, (road, start, end, *_) in enumerate(dice.sample(history, 200)):
+        started = dice.choice([start, end, start - timedelta(minutes=15), start + timedelta(hours=3)])
+        ended = dice.sometimes(start, None, started, started + timedelta(days=40), at(9e10), rate=0.5)
+        reports.append((7 * number, dice.sometimes(road, None, f"{road} "), started, ended, dice.choice(["crash", None])))
+    return reports
+
+
 def _reading(dice, clock, road, pace):
     text = dice.sometimes(at(clock).isoformat(), f"{at(clock + 7200)}+02:00", "2025-02-30", "12:30", "2024", None)
     lat, lon = dice.sometimes(near(dice, *road[2:4], 0.4), near(dice, 10, 10, 0.2), (0.0, 0.0), rate=0.1)

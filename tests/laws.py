@@ -43,7 +43,34 @@ def publish_pings(result, data_dir):
     assert len(set(values(result, "key_hex", "msg_partition"))) == len(set(values(result, "key_hex")))
 
 
-def initial_state_message(result, data_dir):
+def avro_schema_upgrade(result, data_dir):
+    def optional(value):
+        return b"\x00" if value is None else b"\x02" + avro_record(value)
+
+    sql = """
+        SELECT 2 AS version, * EXCLUDE (received_at), epoch_us(received_at) AS received_micros FROM pings
+        UNION ALL SELECT 1, * EXCLUDE (msg_partition, msg_offset), NULL FROM ${avro_ingest}
+    """
+    assert_columns(result, sql, data_dir)
+    old = rows("SELECT msg_value FROM avro_messages SEMI JOIN ${avro_ingest} USING (msg_partition, msg_offset)", data_dir)
+    new = [
+        (bytes.fromhex("0000000002") + b"".join(map(optional, ping)) + avro_record(micros),)
+        for version, *ping, micros in rows(sql, data_dir)
+        if version == 2
+    ]
+    assert Counter(result["value_hex"].to_pylist()) == Counter(value.hex() for (value,) in old + new)
+
+
+def paged_state_messages(result, data_dir):
+    found = {}
+    for district, _, count, message in sorted(values(result, *result.column_names)):
+        data = json.loads(message)["data"]
+        assert count == len(data) <= 500 and not data.keys() & found.setdefault(district, {}).keys()
+        found[district] |= data
+    assert found == documents_by_district(data_dir)
+
+
+def documents_by_district(data_dir):
     sql = """
         SELECT coalesce(district, 'unknown'), segment_id, state_value
         FROM ${state_decode} JOIN state_entries ON state_key = 'segment:' || segment_id
@@ -52,6 +79,11 @@ def initial_state_message(result, data_dir):
     expected = {}
     for district, road, value in rows(sql, data_dir):
         expected.setdefault(district, {})[road] = json.loads(value)
+    return expected
+
+
+def initial_state_message(result, data_dir):
+    expected = documents_by_district(data_dir)
     assert {row["district"]: (row["segments"], json.loads(row["message"])) for row in result.to_pylist()} == {
         district: (len(data), {"type": "initial_state", "data": data}) for district, data in expected.items()
     }
@@ -124,16 +156,12 @@ def traffic_zones(result, data_dir):
     zone = dict(values(result, "segment_id", "zone_id"))
     assert dict(values(result, "zone_id", "zone_segments")) == Counter(zone.values())
     assert all(zone[name] == name for name in zone.values()) and max(Counter(zone.values()).values()) < len(zone) / 3
-    # A shared id that hops between towns is no driving.
-    sql = """
-        SELECT from_segment, to_segment, moves FROM ${segment_flows}
-        JOIN (SELECT segment_id AS from_segment, lat AS latitude, lon AS longitude FROM road_segments)
-            USING (from_segment)
-        JOIN road_segments ON to_segment = segment_id
-        WHERE ${great_circle_km} < 100
-    """
-    flows = rows(sql, data_dir)
-    assert sum(moves for a, b, moves in flows if zone[a] == zone[b]) > 0.75 * sum(moves for _, _, moves in flows)
+    sql = "SELECT segment_id, next_segment_id, driven FROM ${passage_moves} WHERE next_segment_id IS NOT NULL"
+    moves = rows(sql, data_dir)
+    started = Counter((zone[a], driven) for a, _, driven in moves)
+    for name, driven, jumps in values(result, "zone_id", "zone_moves", "zone_jumps"):
+        assert (driven, jumps) == (started[name, True], started[name, False])
+    assert np.mean([zone[a] == zone[b] for a, b, driven in moves if driven]) > 0.75
 
 
 def jam_propagation(result, data_dir):
@@ -179,7 +207,7 @@ def incident_detection(result, data_dir):
     sql = "SELECT * EXCLUDE (duration_seconds, windows) FROM ${congestion_episodes} WHERE episode_start >= '2024-12-01'"
     assert_columns(result, sql, data_dir)
     for kind, chance in values(result, "kind", "incident_probability"):
-        assert kind == ("blip" if chance is None else "incident" if chance > 0.5 else "recurring")
+        assert 0 < chance <= 1 and (kind == "incident") == (chance > 0.5)
 
 
 def travel_time_model(result, data_dir):

@@ -5,11 +5,13 @@ import numpy as np
 import pytest
 
 from roadpulse import schemas
-from roadpulse.operators import bottlenecks, graphs, network, zones
+from roadpulse.operators import bottlenecks, graphs, network, routes, zones
+from roadpulse.plans import network as network_plans
+from roadpulse.plans.inputs import Inputs
 from tests.laws import solve_page_rank
-from tests.made_up import at, rows_of, table, window
+from tests.made_up import at, rows_of, table, window, write_data_folder
 
-LINKS = "from_segment string, to_segment string, moves bigint"
+LINKS = "from_segment string, to_segment string, moves bigint, jumps bigint"
 
 
 def listed(spark, ids):
@@ -46,6 +48,15 @@ def test_cheapest_routes_equal_floyd_warshall(spark):
     assert rows_of(routes) == sorted((a, b, *route) for (a, b), route in best.items() if a != b and route[0] <= 8)
 
 
+def test_routes_and_waves_go_on_over_several_passes(spark):
+    links = [(a, b, 1, 1) for n in range(13) for a, b in ((n, n + 1), (n + 1, n))]
+    links = table(spark, links, "source int, target int, cost int, weight int")
+    pairs = itertools.permutations(range(14), 2)
+    assert rows_of(graphs.cheapest_routes(links, 99)) == [(a, b, abs(a - b), abs(a - b)) for a, b in pairs]
+    filled = graphs.spread_in_waves(table(spark, [(1, 5.0)], "node int, value double"), links)
+    assert rows_of(filled) == [(n, 5.0, abs(n - 1)) for n in range(14)]
+
+
 def test_page_rank_with_a_trap_a_hub_and_dead_ends(spark):
     links = [(n, 0, 1.0) for n in range(5, 30)] + [(0, 1, 0.9), (0, 3, 0.1), (1, 2, 1.0), (2, 1, 1.0)]
     ranks = graphs.page_rank(
@@ -123,3 +134,28 @@ def test_jams_are_traced_back_to_the_road_where_they_began(spark):
     # Each window has two pings that lose three quarters of its 30 seconds.
     ranking = bottlenecks.rank_bottlenecks(traced, roads).drop("segment_name", "district")
     assert rows_of(ranking) == [(1, "bridge", 1, 2, 2, 20 * 45.0, (12 + 4) * 45.0)]
+
+
+def test_a_long_corridor_of_rising_volume_is_zoned_in_few_passes(spark, monkeypatch):
+    passes, mergers = [], zones._mergers
+    monkeypatch.setattr(zones, "_mergers", lambda choices, number: passes.append(number) or mergers(choices, number))
+    links = table(spark, [(n, n + 1, 100 + n) for n in range(999)], "a int, b int, weight bigint")
+    along = [community for _, community in rows_of(zones.communities(links), "node", "community")]
+    assert len(passes) < 40
+    assert 10 < len(set(along)) == len(list(itertools.groupby(along))) < 60
+
+
+def test_a_motorway_with_roads_far_apart_is_driven_and_passes_jams_on(spark, tmp_path):
+    """Twenty cars pass roads 4 km apart at 96 km/h. One more tracker hops along them in seconds."""
+    roads = [(f"m{n}", n, 0.0, 0.036 * n, "Motorway") for n in range(7)]
+    paces = {f"car{n}": 150 for n in range(20)} | {"hopper": 2}
+    pings = [(car, at(pace * n).isoformat(), *roads[n][2:4], 96.0) for car, pace in paces.items() for n in range(7)]
+    jams = [window(road, start, 5.0) for road, first in (("m2", 0), ("m1", 120)) for start in range(first, 600, 30)]
+    folder = write_data_folder(tmp_path, road_segments=roads, pings=pings, status_history=jams)
+
+    totals = set(rows_of(network_plans.traffic_zones(spark, folder), "zone_id", "zone_moves", "zone_jumps"))
+    assert [sum(column) for column in list(zip(*totals))[1:]] == [120, 6]
+    traced = network_plans.jam_propagation(spark, folder)
+    assert rows_of(traced, "segment_id", "cause_segment") == [("m1", "m2"), ("m2", None)]
+    corridors = routes.frequent_routes(Inputs(spark, folder).passages, moves_per_pass=2)
+    assert rows_of(corridors) == [("m0>m1>m2>m3>m4>m5>m6", 7, 20, 20, 900.0)]

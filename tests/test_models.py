@@ -16,6 +16,9 @@ from roadpulse.plans.inputs import Inputs
 from tests.comparing import defined_result
 from tests.made_up import INF, NAN, at, rows_of, table, window
 
+# A report may be noted a little before the feed shows its jam.
+SLACK = pd.Timedelta(minutes=10)
+
 
 def squared_error(predicted, actual):
     return ((predicted - actual) ** 2).mean()
@@ -132,15 +135,41 @@ def test_learned_limits_are_as_good_as_the_best_of_all_pairs(spark):
         assert row.squared_error <= 1.01 * min(map(error, itertools.combinations(np.unique(values)[:-1], 2))) + 1e-9
 
 
+def daily_rush(rng, days):
+    """Every road is jammed at eight each morning, and flows freely before and after."""
+    for road, day, n in itertools.product("abc", days, range(-10, 22)):
+        yield window(road, day * 86400 + 8 * 3600 + 30 * n, rng.uniform(10, 18) if 0 <= n < 12 else rng.uniform(50, 70))
+
+
+def kinds_of_jams(spark, rows):
+    found = incidents.detect_incidents(table(spark, rows, schemas.HISTORY), table(spark, [], schemas.SEGMENT), at(0))
+    return {(row.segment_id, row.episode_start): row.kind for row in found.collect()}
+
+
+def test_a_history_of_rush_hours_alone_has_no_incident(spark):
+    assert list(kinds_of_jams(spark, daily_rush(random.Random(3), range(-20, 20))).values()) == ["recurring"] * 60
+
+
 def test_planted_incidents_are_told_from_the_daily_rush(spark):
-    """Every road is jammed at eight each morning. On some days it also collapses at noon."""
-    rng, rows, expected = random.Random(3), [], {}
-    for road, day in itertools.product("abc", range(-20, 5)):
-        morning, noon = day * 86400 + 8 * 3600, day * 86400 + 12 * 3600
-        kind, length = rng.choice([("incident", 8), ("blip", 1)])
-        rows += [window(road, morning + 30 * n, rng.uniform(12, 18)) for n in range(12)]
-        rows += [window(road, noon + 30 * n, rng.uniform(5, 15) if 0 <= n < length else 60.0) for n in range(-15, 15)]
+    """Besides its rush hour, every road collapses once a day at some later hour, for minutes or for an instant."""
+    rng, days = random.Random(3), range(-20, 5)
+    rows, expected = list(daily_rush(rng, days)), {}
+    for road, day in itertools.product("abc", days):
+        (kind, length), collapse = rng.choice([("incident", 8), ("blip", 1)]), 10 + day % 13
+        for hour, n in itertools.product(range(10, 23), range(-5, 15)):
+            speed = rng.uniform(5, 15) if hour == collapse and 0 <= n < length else 60.0
+            rows.append(window(road, day * 86400 + hour * 3600 + 30 * n, speed))
         if day >= 0:
-            expected |= {(road, at(morning)): "recurring", (road, at(noon)): kind}
-    found = incidents.detect_incidents(table(spark, rows, schemas.HISTORY), table(spark, [], schemas.SEGMENT), at(0))
-    assert {(row.segment_id, row.episode_start): row.kind for row in found.collect()} == expected
+            expected[road, at(day * 86400 + 8 * 3600)] = "recurring"
+            expected[road, at(day * 86400 + collapse * 3600)] = kind
+    assert kinds_of_jams(spark, rows) == expected
+
+
+def test_detected_incidents_agree_with_the_incident_log(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    jams = learning.incident_detection(spark, folder).toPandas().reset_index()
+    pairs = jams.merge(Inputs(spark, folder).table("incident_reports").toPandas(), on="segment_id")
+    logged = jams.index.isin(pairs.query("episode_start - @SLACK <= started_at < episode_end")["index"])
+    flagged = jams.kind == "incident"
+    precision, recall = logged[flagged].mean(), flagged[logged].mean()
+    assert min(precision, recall) >= 0.8, (precision, recall)

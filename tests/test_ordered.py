@@ -43,7 +43,7 @@ def test_runs(spark, seconds):
         runs = [list(run) for _, run in groupby(points, lambda point: point[1])]
         expected += [(key, run[0], run[-1][0], len(run), after[0]) for run, after in zip(runs, [*runs[1:], [None]])]
     runs = ordered.collapse_runs(sliced(spark, seconds), ["key"], "time", "label")
-    assert rows_of(runs, "key", "first", "last_time", "row_count", "following") == sorted(expected)
+    assert rows_of(runs, "key", "first", "last.time", "row_count", "following") == sorted(expected)
 
 
 @pytest.mark.parametrize("seconds", [1, 8])

@@ -25,16 +25,18 @@ def steps(frame, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan_of(frame), re.MULTILINE))
 
 
-def test_road_status_takes_one_shuffle_no_python_and_four_columns(spark, data_root):
-    frame = status.segment_window_status(spark, f"{data_root}/sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_road_status_takes_one_shuffle_no_python_and_four_columns(spark, data_root, scale):
+    frame = status.segment_window_status(spark, f"{data_root}/{scale}")
     plan = plan_of(frame)
     assert (steps(frame, "Exchange"), steps(frame, "BroadcastHashJoin")) == (1, 1)
     assert "Python" not in plan and "partial_avg" in plan and plan.count("RLIKE") == 1
     assert "ReadSchema: struct<timestamp_text:string,latitude:double,longitude:double,speed:double>" in plan
 
 
-def test_each_message_is_decoded_once_without_a_shuffle(spark, data_root):
-    avro, json = (ingest(spark, f"{data_root}/sf0.001") for ingest in (feeds.avro_ingest, feeds.json_ingest))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_each_message_is_decoded_once_without_a_shuffle(spark, data_root, scale):
+    avro, json = (ingest(spark, f"{data_root}/{scale}") for ingest in (feeds.avro_ingest, feeds.json_ingest))
     assert steps(avro, "ArrowEvalPython") == plan_of(json).count("from_json") == 1
     assert steps(avro, "Exchange") == steps(json, "Exchange") == 0
 
@@ -52,6 +54,17 @@ def test_history_requests_reach_the_scan(spark, sample_dir, tmp_path):
     assert ">= 202411" in pruned and "<= 202412" in pruned
 
 
+def test_a_request_for_latest_revisions_groups_only_its_own_range(spark, sample_dir):
+    one_day = history.history_summary_corrected(spark, sample_dir, start="2024-11-05", end="2024-11-06")
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(one_day))
+    assert "GreaterThanOrEqual(window_start" in pushed and "LessThanOrEqual(window_start" in pushed
+
+
+def test_the_road_index_heeds_the_sessions_broadcast_threshold(spark):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert not RoadIndex(table(spark, [("a", 1, 0.0, 0.0)], schemas.SEGMENT)).layers[0].broadcast
+
+
 def test_a_hot_cell_is_split_when_the_index_is_too_large_to_broadcast(spark):
     roads = RoadIndex(table(spark, [("bridge", 1, 0.0, 0.0)], schemas.SEGMENT), broadcast_limit_bytes=0)
     spread = F.when(F.col("id") % 4 > 0, 1e-4).otherwise(80.0)
