@@ -54,9 +54,10 @@ class ByteBpe:
         return docs.withColumn("token_ids", self._encoded(lambda ids, _: ids, "array<int>"))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
-        """Add ``tokens``: the ``packed`` ids, as little-endian unsigned 32-bit numbers, and the bytes ``decoded`` from them.
+        """Add ``tokens``: the ``packed`` ids of the text, and the bytes ``decoded`` from them.
 
-        Training jobs read ids in this form. Both steps run in one worker, so the ids leave Python only once.
+        Ids are packed as little-endian unsigned 32-bit numbers, the form in which training jobs read them. Both steps
+        run in one worker, so the ids leave Python only once.
         """
 
         def there_and_back(ids: pa.Array, token_bytes: pa.Array) -> pa.Array:

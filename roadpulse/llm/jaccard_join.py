@@ -92,7 +92,8 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, the least ``component_id`` that links reach, and ``component_size``."""
         grouped = self._grouped_members()
-        names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
+        facts = (F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
+        names = grouped.groupBy("group").agg(*facts)
         return grouped.join(names, "group").select("doc_id", "n_shingles", "component_id", "component_size")
 
     def keep_one(self) -> DataFrame:

@@ -43,7 +43,8 @@ def top_inner_products(
 
     Ties go to the smaller id, and a query never finds its own id. With fewer candidates, all are returned. Rows take
     no part if the id or the vector is null, a component is null or not finite, or the vector is so long that scores
-    could overflow 64 bits. Missing components of a shorter vector are 0. Of rows with one id, the greatest vector counts.
+    could overflow 64 bits. Missing components of a shorter vector are 0. Of rows with one id, the greatest vector
+    counts.
     """
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:

@@ -133,8 +133,8 @@ class Mixer:
     """A corpus, measured in words and ready to be mixed by its ``source`` column.
 
     ``sizes`` holds the words of each source, in code point order; null is a source of its own and comes last. Null
-    and blank texts have no words and are never taken. Every row counts, whatever its id: a repeated row is packed twice.
-    Results depend on the rows and the seed, but not on their order or partitioning.
+    and blank texts have no words and are never taken. Every row counts, whatever its id: a repeated row is packed
+    twice. Results depend on the rows and the seed, but not on their order or partitioning.
     """
 
     def __init__(self, docs: DataFrame, seed: int = 0, max_sources: int = MAX_SOURCES) -> None:
@@ -191,7 +191,7 @@ class Mixer:
         )
 
     def usage(self, pieces: DataFrame, targets: Mapping[Source, float]) -> DataFrame:
-        """Per row: ``doc_id``, its ``size``, the ``source_size`` and ``target`` of its source, and the words ``taken``."""
+        """Per row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and the words ``taken``."""
         taken = pieces.groupBy("row_key", "offset").agg(F.sum("length").alias("taken"))
         sources = self._per_source(
             source_size=pa.array(self.sizes.values(), pa.int64()),
@@ -205,7 +205,7 @@ class Mixer:
         )
 
     def blocks(self, pieces: DataFrame) -> DataFrame:
-        """Each ``shard`` and ``slot`` with the ``doc_ids`` in its block and their words as ``text``, a piece to a line."""
+        """Each ``shard`` and ``slot`` with the ``doc_ids`` and the ``text`` of its block, a piece to a line."""
         passages = self._with_text(pieces.withColumn("spans", F.array(F.array("start", "length"))))
         in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", "passage")))
         blocks = passages.groupBy("shard", "slot").agg(in_order.alias("pieces"))

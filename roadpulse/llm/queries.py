@@ -80,7 +80,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, window_words: int = 20
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score, ``predicted`` at the default threshold and ``flagged`` at that of its language."""
+    """Each document's toxicity score, ``predicted`` at the default threshold and ``flagged`` at its language's."""
     labels = training_labels(corpus.read(spark, data_dir, "labels"), "toxic")
     flagged = toxicity.flag_toxic(corpus.read(spark, data_dir, "documents"), labels)
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")

@@ -55,9 +55,8 @@ _CONTEXTS = (
 # Variables, templates and calls name a secret without holding it.
 _INDIRECT = re.compile(r"\$\{|\$\(|\$[A-Z_]+$|\{|<.*>$|%\(|\[[A-Z]+\]|[A-Za-z_][\w.]*(?:\(.*\)|[(\[])$")
 
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64(), "made_of": pa.string()})
-)
+_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64(), "made_of": pa.string()}
+_SPANS = pa.list_(pa.struct(_SPAN))
 
 
 def find_secrets(

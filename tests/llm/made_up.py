@@ -3,6 +3,8 @@
 import random
 import re
 
+from tests.made_up import table
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their own columns.
@@ -44,7 +46,7 @@ def documents(spark, rows, clashing=True):
     padded = [(*row, None, None)[:4] for row in rows]
     full = [(doc_id, text, lang, source, text and len(text) or None) for doc_id, text, source, lang in padded]
     extra = [f"'extra' AS `{name}`" for name in CLASHING if clashing]
-    return spark.createDataFrame(full, DOCUMENTS).coalesce(3).selectExpr("*", *extra)
+    return table(spark, full, DOCUMENTS).coalesce(3).selectExpr("*", *extra)
 
 
 def in_any_order(rows):

@@ -17,7 +17,8 @@ INSULTS = ("grumblewit", "snarfhead", "dullard")
 
 
 def labels(spark, rows):
-    return training_labels(spark.createDataFrame(rows, "doc_id long, mark int").withColumn("label", F.lit("extra")), "mark")
+    marks = spark.createDataFrame(rows, "doc_id long, mark int")
+    return training_labels(marks.withColumn("label", F.lit("extra")), "mark")
 
 
 def junk(rng, text):

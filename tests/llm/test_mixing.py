@@ -60,7 +60,8 @@ def test_the_mix_meets_its_targets_in_blocks_of_the_documents_own_words(spark, r
     blocks = mixer.blocks(pieces).collect()
     assert sorted(40 * row.shard + row.slot for row in blocks) == list(range(len(blocks)))
     assert sum(len(words_of(row.text)) != 32 for row in blocks) <= 3 * len(targets)
-    assert Counter(w for row in blocks for w in words_of(row.text)) == Counter(w for r in mixed for w in words_of(r.text))
+    in_blocks, in_documents = (words_of(" ".join(row.text for row in some)) for some in (blocks, mixed))
+    assert sorted(in_blocks) == sorted(in_documents)
 
 
 def test_the_order_of_rows_does_not_matter_but_the_seed_does(spark):

@@ -12,7 +12,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     # The junk and the password are made up for the test.
     junk = [(i, "### ".join(words_of(prose(rng, 100))), "a") for i in range(200, 240)]
     original = prose(rng, 250)
-    planted = [(300, original), (301, original), (302, edited(rng, original, 1)), (303, f"{clean[0][1][:99]} pwd=Zq8x3Lw")]
+    planted = [(300, original), (301, original), (302, edited(rng, original, 1))]
+    planted.append((303, f"{clean[0][1][:99]} pwd=Zq8x3Lw"))
     marks = [(row[0], 1) for row in clean] + [(row[0], 0) for row in junk]
     spark.createDataFrame(marks, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
 
@@ -38,7 +39,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_null_and_blank_texts_pass_every_stage_but_the_mix(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = documents(spark, [(1, None), (2, ""), (3, " "), (None, None)])
-    assert [stage(spark, docs, str(tmp_path)).toArrow().num_rows for _, stage in corpus_pipeline.STAGES] == [4, 4, 4, 0, 4]
+    results = [stage(spark, docs, str(tmp_path)).collect() for _, stage in corpus_pipeline.STAGES]
+    assert list(map(len, results)) == [4, 4, 4, 0, 4]
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

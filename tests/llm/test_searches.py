@@ -45,7 +45,7 @@ def recall(found, expected):
     distances = {(query, i): distance for query, _, i, distance in expected}
     hits = [row for row in found if (row.query_id, row.vec_id) in distances]
     assert len(found) == len(expected)
-    assert [row.score for row in hits] == pytest.approx([distances[row.query_id, row.vec_id] for row in hits], rel=1e-12)
+    assert all(row.score == pytest.approx(distances[row.query_id, row.vec_id], rel=1e-12) for row in hits)
     return len(hits) / len(expected)
 
 

@@ -15,6 +15,7 @@ from roadpulse.llm.secret_scan import find_secrets, redacted
 from tests.llm.made_up import documents, in_any_order, odd_rows
 
 GUESSER = Guesser()
+PASSWORD_PARTS = ["pass", "word", "1987", "asdf", "xx", "Q", "7", "é", "12/03/"]
 ACCESS_KEY = "AKIA" + "MADEUP7" * 3
 
 
@@ -34,7 +35,7 @@ def test_values_are_cut_into_their_patterns(value, parts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["pass", "word", "1987", "asdf", "xx", "Q", "7", "é", "12/03/"]), min_size=1, max_size=6))
+@given(st.lists(st.sampled_from(PASSWORD_PARTS), min_size=1, max_size=6))
 def test_no_segmentation_is_cheaper_than_the_one_found(parts):
     value = "".join(parts)
     matches = [segment for ending in GUESSER.patterns(value) for segment in ending]
@@ -84,7 +85,8 @@ def test_spans_found_by_shape_match_plain_patterns(spark, tmp_path):
 
     parts = ["Token=", "token", "API_key", "ſecret", "passwd", *"=:'\"  \n😀é", "AKIA", "MADEUP77", "0123456789ab", "x"]
     rng = random.Random(0)
-    rows = [*((i, "".join(rng.choices(parts, k=30))) for i in range(1500)), *odd_rows(2000), (3000, "token=" + "c4" * 20_000)]
+    rows = [*((i, "".join(rng.choices(parts, k=30))) for i in range(1500)), *odd_rows(2000)]
+    rows.append((3000, "token=" + "c4" * 20_000))
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.secret_spans(spark, str(tmp_path)).collect()
     assert in_any_order(row[:5] for row in found) == in_any_order(expected(*row) for row in rows)

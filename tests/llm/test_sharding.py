@@ -50,8 +50,9 @@ def test_an_empty_table_gives_no_rows_and_bad_weights_are_refused(spark):
 def test_the_report_on_the_sample_keeps_its_law_without_python(spark, sample_dir):
     report = queries.document_shards(spark, sample_dir)
     found = report.collect()
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
-    assert in_any_order(row[:3] for row in found) == in_any_order((i, len(t) + 1, zlib.crc32(t)) for i, t in texts.items())
+    stored = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    texts = zip(stored["doc_id"], map(str.encode, stored["text"]))
+    assert {row[:3] for row in found} == {(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts}
     assert {row.shard for row in found} == set(range(8))
     assert all(row.grown_shard in (row.shard, 8) for row in found)
     assert_gapless(found)
