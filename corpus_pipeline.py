@@ -16,7 +16,10 @@ from roadpulse.session import materialise, release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a ranker learnt from ``labels.quality`` rejects. Equal texts share a verdict; without labels all stay."""
+    """Drop what a ranker learnt from ``labels.quality`` rejects.
+
+    Equal texts share a verdict, whatever their ids. Without labels of both kinds, all rows stay.
+    """
     labels = training_labels(corpus.read(spark, sf_dir, "labels"), "quality")
     return quality.keep_good(docs.select(*corpus.DOCUMENT_COLUMNS), labels)
 
