@@ -88,7 +88,8 @@ def cheapest_routes(links: DataFrame, budget: int) -> DataFrame:
     # Cost and hops share one number, ``length``, so that the best route is a plain minimum.
     length, limit, pair = F.col("length"), (budget + 1) * _HOPS_PER_COST, ["origin", "destination"]
     toll = (F.col("cost").cast("long") * _HOPS_PER_COST + 1).alias("toll")
-    links = materialise(links.where(F.col("cost") <= budget).select(F.col("source").alias("destination"), "target", toll))
+    affordable = links.where(F.col("cost") <= budget)
+    links = materialise(affordable.select(F.col("source").alias("destination"), "target", toll))
 
     def best(routes: DataFrame) -> DataFrame:
         return routes.where("origin != destination").groupBy(pair).agg(F.min(length).alias("length"))

@@ -17,7 +17,8 @@ reports AS (
     SELECT *, if(ended_at > started_at, ended_at, started_at + INTERVAL 15 MINUTE) AS over_at FROM incident_reports
 ),
 observed AS (
-    SELECT report_id FROM reports JOIN latest USING (segment_id) WHERE window_start < over_at AND started_at < window_end
+    SELECT report_id FROM reports JOIN latest USING (segment_id)
+    WHERE window_start < over_at AND started_at < window_end
 )
 SELECT report_id, report.segment_id, kind,
     CASE WHEN count(episode_start) > 0 THEN 'jam' WHEN report_id IN (FROM observed) THEN 'no_jam' ELSE 'no_data'

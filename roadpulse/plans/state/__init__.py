@@ -47,7 +47,9 @@ def initial_state_message(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.snapshot_messages(inputs.table("state_entries"), inputs.segments).drop("page")
 
 
-def paged_state_messages(spark: SparkSession, data_dir: str, *, roads_per_page: int = state.ROADS_PER_PAGE) -> DataFrame:
+def paged_state_messages(
+    spark: SparkSession, data_dir: str, *, roads_per_page: int = state.ROADS_PER_PAGE
+) -> DataFrame:
     """The snapshot for a newly connected client in messages of bounded size, keyed by district and page.
 
     Every road's document is in exactly one message, and all pages of a district but the last are full.

@@ -36,7 +36,7 @@ class Archive(EpochTable):
             self.quarantine.rewrite(lambda _: strays, [(epoch.number,)])
 
     def file_counts(self) -> DataFrame:
-        """The number of data ``files`` in each hour's folder, and of the ``writes`` that left them, from the listing."""
+        """The number of data ``files`` in each hour's folder, and of the ``writes`` that left them."""
         listing = self.spark.read.format("binaryFile").load(self.folder.path if self.folder.exists() else [])
         # An archive without files has no partition columns.
         missing = {name: F.lit(None).cast("int") for name in HOUR_FOLDERS if name not in listing.columns}

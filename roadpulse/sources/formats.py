@@ -155,8 +155,8 @@ class AvroVersions(MessageFormat):
     def _records(self, value: Column) -> Column:
         def as_version(version: AvroFormat) -> Column:
             def widened(record: Column) -> Column:
-                own = {name: record[name] for name in version.field_types()}
-                return F.struct(*(own.get(n, F.lit(None)).cast(kind).alias(n) for n, kind in self.field_types().items()))
+                own, wanted = {name: record[name] for name in version.field_types()}, self.field_types().items()
+                return F.struct(*(own.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in wanted))
 
             records = version._records(F.when(F.col("version") == version.schema_id, value))
             return F.transform(F.array_compact(records), widened)

@@ -42,7 +42,9 @@ class View:
     def start(self, run: StreamRun) -> StreamingQuery:
         return run.start(self.rows, self.table.write_epoch, self.output_mode)
 
-    def finish(self, run: StreamRun, wait: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination) -> None:
+    def finish(
+        self, run: StreamRun, wait: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination
+    ) -> None:
         """Work off the backlog, in however many batches, and then close for good all that is still open."""
         once = replace(run, trigger_seconds=None)
         wait(self.start(once))

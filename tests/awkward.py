@@ -85,7 +85,8 @@ def _reports(dice, history):
     for number, (road, start, end, *_) in enumerate(dice.sample(history, 200)):
         started = dice.choice([start, end, start - timedelta(minutes=15), start + timedelta(hours=3)])
         ended = dice.sometimes(start, None, started, started + timedelta(days=40), at(9e10), rate=0.5)
-        reports.append((7 * number, dice.sometimes(road, None, f"{road} "), started, ended, dice.choice(["crash", None])))
+        noted_road = dice.sometimes(road, None, f"{road} ")
+        reports.append((7 * number, noted_road, started, ended, dice.choice(["crash", None])))
     return reports
 
 

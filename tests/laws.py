@@ -52,7 +52,7 @@ def avro_schema_upgrade(result, data_dir):
         UNION ALL SELECT 1, * EXCLUDE (msg_partition, msg_offset), NULL FROM ${avro_ingest}
     """
     assert_columns(result, sql, data_dir)
-    old = rows("SELECT msg_value FROM avro_messages SEMI JOIN ${avro_ingest} USING (msg_partition, msg_offset)", data_dir)
+    old = rows("SELECT msg_value FROM avro_messages JOIN ${avro_ingest} USING (msg_partition, msg_offset)", data_dir)
     new = [
         (bytes.fromhex("0000000002") + b"".join(map(optional, ping)) + avro_record(micros),)
         for version, *ping, micros in rows(sql, data_dir)

@@ -74,7 +74,8 @@ def test_optional_fields_and_longs_are_exact_too(spark, rows):
 
 def test_the_id_in_a_frame_picks_the_schema(spark):
     newer = bytes.fromhex("0000000002") + b"".join(b"\x02" + avro_record(value) for value in PING) + avro_record(2**40)
-    bad = [newer[:size] for size in range(len(newer))] + [newer[:5] + branch + newer[6:] for branch in (b"\x01", b"\x04")]
+    bad = [newer[:size] for size in range(len(newer))]
+    bad += [newer[:5] + branch + newer[6:] for branch in (b"\x01", b"\x04")]
     found = AvroVersions().decode(messages(spark, [newer, FRAME + PING_BYTES, bytes(5) + PING_BYTES, *bad]))
     assert rows_of(found, "msg_offset", "version", "received_micros") == [(0, 2, 2**40), (1, 1, None), (2, 1, None)]
     assert set(rows_of(found, *PING_COLUMNS.values())) == {PING}

@@ -294,7 +294,8 @@ def test_capped_batches_keep_each_partition_in_order(spark, tmp_path):
     def record(batch, epoch):
         batches.append(rows_of(batch, "msg_partition", "msg_offset"))
 
-    catch_up(table(spark, [(None, None, *position) for position in positions], schemas.MESSAGE), 8, str(tmp_path), record)
+    backlog = table(spark, [(None, None, *position) for position in positions], schemas.MESSAGE)
+    catch_up(backlog, 8, str(tmp_path), record)
     assert list(map(len, batches)) == [8, 8, 8, 6]
     assert sorted(itertools.chain(*batches), key=lambda position: position[0]) == positions
     assert not list(tmp_path.rglob("*.parquet"))
