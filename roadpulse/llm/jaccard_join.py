@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm import corpus
 from roadpulse.llm.arrays import bounds_of, list_array, opens_run
 from roadpulse.llm.parcels import BLOCK_BYTES, FAN_OUT, PARCELS, Route, bucket_count
-from roadpulse.llm.tasks import in_even_tasks
+from roadpulse.llm.tasks import in_even_tasks, join_summary
 from roadpulse.llm.words import Words, gram_hashes
 from roadpulse.operators.graphs import connected_components
 from roadpulse.session import materialise
@@ -66,7 +66,7 @@ class JaccardJoin:
 
         firsts = ordered.groupBy("digest").agg(F.min("set_id").alias("first"))
         self._members = materialise(
-            ordered.join(firsts, "digest", "left").select(
+            join_summary(ordered, firsts, "digest", "left").select(
                 "doc_id", "content", F.col("size").alias("n_shingles"), F.coalesce("first", "set_id").alias("set_id")
             )
         )
@@ -87,14 +87,14 @@ class JaccardJoin:
         both_ways = self.links().selectExpr("stack(2, a, b, b, a) AS (own, set_id)")
         partners = both_ways.join(copies, "set_id").select("own", "count")
         totals = copies.union(partners).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
-        return self._members.join(totals, "set_id").select("doc_id", "n_links")
+        return join_summary(self._members, totals, "set_id").select("doc_id", "n_links")
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, the least ``component_id`` that links reach, and ``component_size``."""
         grouped = self._grouped_members()
         facts = (F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
         names = grouped.groupBy("group").agg(*facts)
-        return grouped.join(names, "group").select("doc_id", "n_shingles", "component_id", "component_size")
+        return join_summary(grouped, names, "group").select("doc_id", "n_shingles", "component_id", "component_size")
 
     def keep_one(self) -> DataFrame:
         """The documents, with all their columns, of which only the one with the least id stays in each component."""
@@ -139,7 +139,8 @@ class JaccardJoin:
     def _stars(self) -> DataFrame:
         typical = F.struct((F.col("rest") / F.col("size")).alias("share"), "set_id", "size", "rest")
         centres = self._postings.groupBy("shingle").agg(F.max(typical).alias("other"))
-        return self._postings.join(centres, "shingle").where(self._may_link() & F.expr("set_id != other.set_id"))
+        meetings = join_summary(self._postings, centres, "shingle")
+        return meetings.where(self._may_link() & F.expr("set_id != other.set_id"))
 
     def _candidates(self, postings: DataFrame) -> DataFrame:
         """Each posting with every ``other`` one of its shingle that is in another ``group`` and may link with it.
@@ -154,7 +155,7 @@ class JaccardJoin:
             .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("total"))
             .where("largest.count < total")
         )
-        contested = postings.join(crowds, "shingle").withColumns(
+        contested = join_summary(postings, crowds, "shingle").withColumns(
             {"home": F.expr("group = largest.group"), "lanes": F.ceil(F.col("total") / self._postings_per_lane)}
         )
         larger = contested.withColumns(

@@ -1,4 +1,4 @@
-"""How work reaches Python tasks."""
+"""How work is spread over tasks, and how it reaches Python there."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 READ_AHEAD_BYTES = 256 << 20
 
 _TASKS_PER_CORE = 64
+_ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
 def in_even_tasks(rows: DataFrame, number: str, groups: int) -> GroupedData:
@@ -21,6 +22,14 @@ def in_even_tasks(rows: DataFrame, number: str, groups: int) -> GroupedData:
     return dealt.groupBy("task", number)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by the same key, such that Spark can split a hot key over several tasks.
+
+    It cannot while the aggregate lies in the join's own stage. Forgetting the partitioning moves it out.
+    """
+    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), key, how)
+
+
 def read_ahead(batches: Iterator, limit: int = READ_AHEAD_BYTES) -> Iterator:
     """The same Arrow batches or tuples of arrays, each given out only when the limit is read beyond it, or all.
 
