@@ -63,7 +63,8 @@ class Ranker:
         return cls(knots, tuple(np.append(0, np.cumsum(rise)) for rise in rises))
 
     def strengths(self, features: np.ndarray) -> np.ndarray:
-        return sum(map(np.interp, features.T, self.knots, self.values), np.zeros(len(features)))
+        """Rounded to six decimals, which bounds the distinct values that an exact quantile has to sort."""
+        return sum(map(np.interp, features.T, self.knots, self.values), np.zeros(len(features))).round(6)
 
 
 def rank(docs: DataFrame, ranker: Ranker) -> DataFrame:

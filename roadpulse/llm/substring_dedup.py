@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm import corpus
 from roadpulse.llm.arrays import mix, opens_run, ranges
 from roadpulse.llm.parcels import BLOCK_BYTES, FAN_OUT, PARCELS, Route, bucket_count
-from roadpulse.llm.tasks import bulky_udf, read_ahead
+from roadpulse.llm.tasks import bulky_udf, join_summary, read_ahead
 from roadpulse.llm.words import Words, gram_hashes, text_portions
 from roadpulse.session import materialise, materialise_and_measure, release
 
@@ -205,7 +205,7 @@ def _span_digests(texts: DataFrame, spans: DataFrame) -> DataFrame:
     spans = spans.distinct()
     lanes = spans.groupBy("doc_id").agg(F.ceil(F.count("*") / _SPANS_PER_ROW).alias("lanes"))
     wanted = materialise(
-        spans.join(lanes, "doc_id")
+        join_summary(spans, lanes, "doc_id")
         .groupBy("doc_id", F.pmod(F.xxhash64("start", "length"), "lanes").alias("lane"))
         .agg(F.collect_list(F.array("start", "length")).alias("spans"))
     )
@@ -243,7 +243,8 @@ def _match_by_words(texts: DataFrame, paths: DataFrame, k: int) -> DataFrame:
     edges = _span_digests(texts, spans.withColumns({"start": F.explode(starts), "length": F.lit(k)}))
     place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
     firsts = edges.groupBy("digest").agg(F.min(place).alias("first"))
-    return edges.join(firsts, "digest").where(place != F.col("first")).select(*_SPAN, "first.*", "variant")
+    later = join_summary(edges, firsts, "digest").where(place != F.col("first"))
+    return later.select(*_SPAN, "first.*", "variant")
 
 
 def _cut(text: bytes, spans: list[dict] | None) -> tuple[int, int, list[tuple[int, int]], bytes]:
