@@ -65,9 +65,8 @@ class JdbcHistory:
         else:
             rows = self._stored(spark)
         if segment_id:
-            # The database may ignore case or trailing spaces, so its answer is checked byte by byte.
-            road = F.col("segment_id")
-            rows = rows.where((road == segment_id) & (road.cast("binary") == F.lit(segment_id.encode())))
+            # The database may ignore case or trailing spaces, so Spark checks again, in a form it cannot push down.
+            rows = rows.where((F.col("segment_id") == segment_id) & F.array_contains(F.array("segment_id"), segment_id))
         speed = F.coalesce(F.col("odd_speed").try_cast("float"), F.col("avg_speed").cast("float"))
         restored = {name: F.timestamp_micros(stored) for name, stored in _TIMES.items()} | {"avg_speed": speed}
         # A task that is lost just after its commit runs again, and inserts the same rows once more.
