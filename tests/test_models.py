@@ -169,7 +169,8 @@ def test_detected_incidents_agree_with_the_incident_log(spark, data_root):
     folder = f"{data_root}/sf0.1"
     jams = learning.incident_detection(spark, folder).toPandas().reset_index()
     pairs = jams.merge(Inputs(spark, folder).table("incident_reports").toPandas(), on="segment_id")
-    logged = jams.index.isin(pairs.query("episode_start - @SLACK <= started_at < episode_end")["index"])
+    during = pairs.started_at.between(pairs.episode_start - SLACK, pairs.episode_end)
+    logged = jams.index.isin(pairs["index"][during])
     flagged = jams.kind == "incident"
     precision, recall = logged[flagged].mean(), flagged[logged].mean()
-    assert min(precision, recall) >= 0.8, (precision, recall)
+    assert min(precision, recall) >= 0.8
