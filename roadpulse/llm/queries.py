@@ -6,7 +6,9 @@ Each applies one operator to a whole table, and sums up bulky outputs such as te
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import cycle
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,12 @@ from roadpulse.llm.labels import held_out, training_labels
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 
+def definition(report: Callable) -> str | None:
+    """Plain DuckDB SQL for what a report returns with its default settings, where SQL can state that."""
+    file = Path(__file__).with_name(f"{report.__name__}.sql")
+    return file.read_text(encoding="utf-8") if file.exists() else None
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its secrets as ``kind:start:end``, with counts and a digest of those found by shape."""
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 READ_AHEAD_BYTES = 256 << 20
 
 _TASKS_PER_CORE = 64
+_MOST_GROUPS_PER_TASK = 128
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
 def in_even_tasks(rows: DataFrame, number: str, groups: int) -> GroupedData:
     """Group rows by a number below ``groups``. The groups cost about the same, so they are dealt out in turn."""
-    tasks = min(groups, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(groups, max(_TASKS_PER_CORE * cores, groups // _MOST_GROUPS_PER_TASK))
     dealt = rows.withColumn("task", (F.col(number) % tasks).cast("int")).repartitionById(tasks, "task")
     return dealt.groupBy("task", number)
 

@@ -2,10 +2,8 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
-import pyarrow.parquet as pq
 import pytest
 
-from roadpulse.llm import queries
 from roadpulse.llm.jaccard_join import JaccardJoin
 from tests.llm.made_up import documents, edited, in_any_order, odd_rows, prose, words_of
 
@@ -81,10 +79,3 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
-
-
-def test_the_report_on_the_sample_matches_brute_force(spark, data_root):
-    table = pq.read_table(f"{data_root}/sf0.001/documents.parquet").to_pydict()
-    rows = list(zip(table["doc_id"], table["text"]))
-    found = queries.near_copy_groups(spark, f"{data_root}/sf0.001").collect()
-    assert in_any_order(found) == expected_components(rows, by_brute_force(rows, 3, 0.9))

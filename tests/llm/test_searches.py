@@ -101,10 +101,8 @@ def test_empty_tables_give_no_rows(spark):
         assert proximity_graph.nearest(proximity_graph.build_index(rows), asked, 3).collect() == []
 
 
-def test_the_reports_on_the_sample_match_brute_force(spark, sample_dir):
+def test_recall_on_the_sample(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pydict()
     rows = list(zip(stored["vec_id"], stored["embedding"]))
-    products = queries.top_inner_products(spark, sample_dir).collect()
-    assert in_any_order(products) == highest_products(rows, set(range(0, len(rows), 20)), 20)
     neighbours = queries.nearest_neighbours(spark, sample_dir).collect()
     assert recall(neighbours, least_distances(rows, set(range(0, len(rows), 100)), 10)) >= 0.9

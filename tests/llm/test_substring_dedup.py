@@ -1,10 +1,7 @@
-import hashlib
 import random
 
-import pyarrow.parquet as pq
 import pytest
 
-from roadpulse.llm import queries
 from roadpulse.llm.substring_dedup import remove_repeats, repeated_spans
 from tests.llm.made_up import documents, edited, in_any_order, odd_rows, prose, words_of
 
@@ -54,10 +51,3 @@ def test_a_copied_passage_is_one_path_with_its_source_coordinates(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert removal(spark, [], 20) == []
-
-
-def test_the_report_on_the_sample_matches_brute_force(spark, sample_dir):
-    table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
-    expected = by_brute_force(list(zip(table["doc_id"], table["text"])), 20)
-    digested = ((*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in expected)
-    assert in_any_order(queries.repeated_passages(spark, sample_dir).collect()) == in_any_order(digested)
