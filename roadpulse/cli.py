@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse import schemas
+from roadpulse.files import Folder
 from roadpulse.functions.times import SUMMARY_LEVELS, as_utc
 from roadpulse.operators import history, state
 from roadpulse.operators.cleaning import clean
@@ -69,7 +70,7 @@ def _run_job(spark: SparkSession, args: Namespace, wire_format: MessageFormat) -
         (args.console, ConsolePreview()),
     )
     sinks = [*stores.sinks(archive=args.archive), *(sink for wanted, sink in optional_sinks if wanted)]
-    roads, run = RoadIndex(_segments(spark, args), rules.radius_km), _stream_run(args, args.command.__name__)
+    roads, run = _roads(spark, args), _stream_run(args, args.command.__name__)
     messages = _messages(spark, args, run, args.topic)
     query = start_traffic_job(messages, wire_format, roads, sinks, run, rules, plausible_only=args.plausible_only)
     _follow(spark, args, query)
@@ -169,7 +170,7 @@ def _database(args: Namespace) -> JdbcHistory:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of the history from stored pings."""
     rules = _rules(args)
-    matched = RoadIndex(_segments(spark, args), rules.radius_km).matched(clean(_pings(spark, args)))
+    matched = _roads(spark, args).matched(clean(_pings(spark, args)))
     TrafficStores(spark, args.stores).history.backfill(window_status(matched, rules), args.start, args.end)
 
 
@@ -247,6 +248,17 @@ def _segments(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.SEGMENT).parquet(args.segments)
 
 
+def _roads(spark: SparkSession, args: Namespace) -> RoadIndex:
+    if not args.road_index:
+        return RoadIndex(_segments(spark, args), args.radius_km)
+    if not Folder(spark, args.road_index).exists():
+        RoadIndex(_segments(spark, args), args.radius_km).save(args.road_index)
+    roads = RoadIndex.load(spark, args.road_index)
+    if roads.radius_km != args.radius_km:
+        raise ValueError(f"{args.road_index} was built for a radius of {roads.radius_km} km")
+    return roads
+
+
 def _pings(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.PING).parquet(args.pings)
 
@@ -267,6 +279,10 @@ def _add_segments(parser: ArgumentParser) -> None:
     parser.add_argument("--segments", required=True, help="Parquet table of road segments")
 
 
+def _add_road_index(parser: ArgumentParser) -> None:
+    parser.add_argument("--road-index", help="folder that keeps the index between runs; name a new one for new roads")
+
+
 def _add_pings(parser: ArgumentParser) -> None:
     parser.add_argument("--pings", required=True, help="Parquet table of pings")
 
@@ -326,7 +342,7 @@ def _add_jdbc(parser: ArgumentParser) -> None:
 
 
 def _add_job(parser: ArgumentParser) -> None:
-    for add in (_add_stream, _add_segments, _add_rules, _add_jdbc, _add_key_value):
+    for add in (_add_stream, _add_segments, _add_road_index, _add_rules, _add_jdbc, _add_key_value):
         add(parser)
     parser.add_argument("--state-policy", choices=state.POLICIES, default=state.LAST_WRITE)
     parser.add_argument("--plausible-only", action="store_true", help="leave out implausible speeds")
@@ -376,7 +392,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--type", choices=(state.INITIAL_STATE, state.TRAFFIC_UPDATE), default=state.INITIAL_STATE)
     options.add_argument("--roads-per-page", type=int, default=state.ROADS_PER_PAGE, help="0: a whole district")
 
-    command(backfill, _add_stores, _add_pings, _add_segments, _add_range, _add_rules)
+    command(backfill, _add_stores, _add_pings, _add_segments, _add_road_index, _add_range, _add_rules)
     options = command(expire, _add_stores)
     options.add_argument("--run-date", required=True, type=date.fromisoformat)
     options.add_argument("--months", type=int, default=RETENTION_MONTHS)

@@ -6,11 +6,13 @@ joins the list of its own cell and picks from it, so it stays one row and is nev
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadpulse.files import Folder
 from roadpulse.functions.geo import arc_km, haversine_sql
 from roadpulse.functions.status import or_unknown
 from roadpulse.operators import grid
@@ -29,6 +31,7 @@ MAX_SPLITS = 5
 
 BROADCAST_LIMIT_BYTES = 256 << 20
 _CANDIDATE_BYTES = 96
+_INDEX_FACTS = "index.json"
 # Streams get no adaptive skew handling, so a shuffled lookup spreads each cell over this many tasks.
 _STREAM_SALTS = 16
 # Spark interprets array lambdas, several times slower than generated code. Most lists are this short.
@@ -47,6 +50,7 @@ class _Layer:
 
     edge_km: float
     cells: DataFrame
+    size: int
     broadcast: bool
 
     def look_up(self, pings: DataFrame) -> DataFrame:
@@ -78,9 +82,7 @@ class RoadIndex:
         crowded_above: int = CROWDED_ABOVE,
         broadcast_limit_bytes: int | None = None,
     ) -> None:
-        room = _broadcast_limit(segments.sparkSession) if broadcast_limit_bytes is None else broadcast_limit_bytes
-        self.radius_km = radius_km
-        self.layers: list[_Layer] = []
+        self._start(segments.sparkSession, radius_km, broadcast_limit_bytes)
         edge_km = radius_km / 2
         # Each road becomes some 35 rows, so the few tasks that read the list should not do all the copying.
         cores = segments.sparkSession.sparkContext.defaultParallelism
@@ -90,9 +92,7 @@ class RoadIndex:
             lists = _candidate_lists(copies, edge_km, crowded_above if len(self.layers) < MAX_SPLITS else None)
             is_crowded = F.col("in_cell").isNull()
             cells, size, crowded = materialise_and_measure(lists, F.sum("bytes"), F.count_if(is_crowded))
-            fits = (size or 0) <= room
-            room -= (size or 0) * fits
-            self.layers.append(_Layer(edge_km, cells.drop("bytes"), fits))
+            self._add_layer(edge_km, cells.drop("bytes"), size or 0)
             if not crowded:
                 break
             edge_km /= SPLIT_PARTS
@@ -102,6 +102,30 @@ class RoadIndex:
             leaders = parts.groupBy(*grid.CELL).agg(leader.alias("leader"))
             copies = materialise(parts.join(leaders, [*grid.CELL]).where(_can_beat_leader(edge_km)).drop("leader"))
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that later jobs need not build it again."""
+        for number, layer in enumerate(self.layers):
+            layer.cells.write.parquet(f"{path}/layer-{number}")
+        facts = {"radius_km": self.radius_km, "layers": [(layer.edge_km, layer.size) for layer in self.layers]}
+        Folder(self.layers[0].cells.sparkSession, path).write_text(_INDEX_FACTS, json.dumps(facts))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, broadcast_limit_bytes: int | None = None) -> RoadIndex:
+        facts, index = json.loads(Folder(spark, path).read_text(_INDEX_FACTS)), cls.__new__(cls)
+        index._start(spark, facts["radius_km"], broadcast_limit_bytes)
+        for number, (edge_km, size) in enumerate(facts["layers"]):
+            index._add_layer(edge_km, spark.read.parquet(f"{path}/layer-{number}"), size)
+        return index
+
+    def _start(self, spark: SparkSession, radius_km: float, broadcast_limit_bytes: int | None) -> None:
+        self.radius_km = radius_km
+        self.layers: list[_Layer] = []
+        self._room = _broadcast_limit(spark) if broadcast_limit_bytes is None else broadcast_limit_bytes
+
+    def _add_layer(self, edge_km: float, cells: DataFrame, size: int) -> None:
+        taken = sum(layer.size for layer in self.layers if layer.broadcast)
+        self.layers.append(_Layer(edge_km, cells, size, taken + size <= self._room))
+
     def match(self, pings: DataFrame) -> DataFrame:
         """Every ping with ``segment_id`` and ``distance_km``; 'unknown' and null if no road is near."""
         found = F.col("distance_km") < self.radius_km

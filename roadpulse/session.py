@@ -6,11 +6,12 @@ import sys
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.files import WorkFolder
 
@@ -132,6 +133,14 @@ def materialise_and_measure(rows: DataFrame, *measures: Column) -> tuple:
     return stored, *(values[f"m{i}"] for i in range(len(measures)))
 
 
+def count_while(write: Callable[[DataFrame], object], rows: DataFrame, condition: Column) -> int:
+    """Have rows written, and count in the same pass those that meet a condition."""
+    observation = Observation()
+    write(rows.observe(observation, F.count_if(condition).alias("count")))
+    # Spark forgets what it observed in a branch that it has pruned for being empty.
+    return observation.get["count"] if observation._jo.getRow().length() else rows.where(condition).count()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the length of a ``with`` block. What an executor loses is computed again."""

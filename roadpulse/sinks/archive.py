@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.functions.times import calendar_parts
+from roadpulse.session import count_while
 from roadpulse.sinks.epochs import Epoch
 from roadpulse.sinks.table import EpochTable, ParquetTable, Partition
 
@@ -29,9 +30,15 @@ class Archive(EpochTable):
     def write_epoch(self, updates: DataFrame, epoch: Epoch) -> None:
         """Store a batch once, and its identical rows as one."""
         rows, has_hour = updates.select(*schemas.STATUS_COLUMNS), F.col("window_start").isNotNull()
-        folders = {"epoch_id": F.lit(epoch.number), **calendar_parts("window_start")}
-        self.append(rows.where(has_hour).distinct().withColumns(folders), epoch.label)
-        if not rows.where(~has_hour).isEmpty():
+
+        def write(batch: DataFrame) -> None:
+            folders = {"epoch_id": F.lit(epoch.number), **calendar_parts("window_start")}
+            self.append(batch.where(has_hour).distinct().withColumns(folders), epoch.label)
+
+        # A batch that comes again may have been cut off before its quarantine was written.
+        is_repeat = self.has_applied(epoch.label)
+        stray_count = rows.where(~has_hour).count() if is_repeat else count_while(write, rows, ~has_hour)
+        if stray_count:
             strays = rows.where(~has_hour).distinct().withColumn("epoch", F.lit(epoch.number))
             self.quarantine.rewrite(lambda _: strays, [(epoch.number,)])
 

@@ -12,7 +12,7 @@ from roadpulse import schemas
 from roadpulse.functions.times import instant, month_key
 from roadpulse.operators import history
 from roadpulse.operators.state import newest_windows
-from roadpulse.session import materialise
+from roadpulse.session import count_while, materialise
 from roadpulse.sinks.epochs import Epoch
 from roadpulse.sinks.table import EpochTable, ParquetTable
 
@@ -48,9 +48,14 @@ class HistoryTable(EpochTable):
 
     def write_epoch(self, updates: DataFrame, epoch: Epoch, now: datetime | None = None) -> int:
         """Append a batch once, its identical rows as one, and return how many of its rows are rejected."""
-        revisions = as_stored(updates.select(*schemas.STATUS_COLUMNS).distinct(), now)
-        self.append(_by_month(revisions).withColumn("epoch_id", F.lit(epoch.number)), epoch.label)
-        rejected = updates.where(~is_storable()).count()
+        if self.has_applied(epoch.label):
+            return updates.where(~is_storable()).count()
+
+        def write(rows: DataFrame) -> None:
+            revisions = as_stored(rows.select(*schemas.STATUS_COLUMNS).distinct(), now)
+            self.append(_by_month(revisions).withColumn("epoch_id", F.lit(epoch.number)), epoch.label)
+
+        rejected = count_while(write, updates, ~is_storable())
         if rejected:
             log.warning("epoch %d: rejected %d rows that lack a required column", epoch.number, rejected)
         return rejected

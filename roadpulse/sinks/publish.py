@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.session import count_while
 from roadpulse.sources.formats import AvroFormat
 from roadpulse.sources.topics import FolderTopic, KafkaTopic
 
@@ -24,16 +25,13 @@ def publish(
     pings: DataFrame, topic: FolderTopic | KafkaTopic, wire_format: AvroFormat, partitions: int = TOPIC_PARTITIONS
 ) -> int:
     """Send each ping as it is, keyed by vehicle, and return how many lacked a required field."""
-    checked = Observation()
-    accepted = pings.observe(checked, F.count_if(~wire_format.is_encodable()).alias("rejected"))
-    messages = wire_format.encode(accepted.where(wire_format.is_encodable())).select(
-        F.col("vehicle_id").cast("binary").alias("msg_key"),
-        "msg_value",
-        F.pmod(F.hash("vehicle_id"), F.lit(partitions)).alias("msg_partition"),
-        "received_at",
-    )
-    topic.write(messages)
-    rejected = checked.get["rejected"]
+
+    def send(rows: DataFrame) -> None:
+        key, partition = F.col("vehicle_id").cast("binary"), F.pmod(F.hash("vehicle_id"), F.lit(partitions))
+        messages = wire_format.encode(rows.where(wire_format.is_encodable()))
+        topic.write(messages.select(key.alias("msg_key"), "msg_value", partition.alias("msg_partition"), "received_at"))
+
+    rejected = count_while(send, pings, ~wire_format.is_encodable())
     if rejected:
         log.warning("rejected %d pings that lack a required field", rejected)
     return rejected

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
-from roadpulse.functions.times import MINUTE
+from roadpulse.functions.times import DAY, MINUTE, into_period
 from roadpulse.operators.cleaning import clean, has_vehicle
 from roadpulse.rules import DEFAULT_RULES
 from roadpulse.sinks.epochs import Epoch
@@ -18,6 +18,7 @@ PAIR = (
     "vehicle_id string, event_time timestamp, json_partition int, json_offset bigint, avro_partition int, "
     "avro_offset bigint, same_reading boolean"
 )
+_DATE_SALTS = 16
 
 
 class Landing:
@@ -65,11 +66,15 @@ def pair_topics(
     A JSON ping that found none is emitted then.
     """
 
-    def side(pings: DataFrame, name: str) -> DataFrame:
+    # A shared id that sends only dates has a single key all day, so such keys are salted.
+    salts = F.when(into_period("event_time", DAY) == 0, _DATE_SALTS).otherwise(1)
+    own_salt, every_salt = F.pmod(F.hash("msg_offset"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+
+    def side(pings: DataFrame, name: str, salt: Column) -> DataFrame:
         keyed = pings.where(has_vehicle()).select(
-            "vehicle_id", "event_time", "received_at", "msg_partition", "msg_offset", "latitude", "longitude", "speed"
+            *schemas.READING_COLUMNS, "received_at", "msg_partition", "msg_offset", salt.alias("salt")
         )
-        no_key = {"vehicle_id": F.lit(""), "event_time": F.timestamp_seconds(F.lit(0))}
+        no_key = {"vehicle_id": F.lit(""), "event_time": F.timestamp_seconds(F.lit(0)), "salt": F.lit(0)}
         return end.watermark(keyed, "received_at", lateness_seconds, **no_key).alias(name)
 
     def equal(*columns: str) -> Column:
@@ -79,11 +84,12 @@ def pair_topics(
     partners = (
         (F.col("json.vehicle_id") == F.col("avro.vehicle_id"))
         & (F.col("json.event_time") == F.col("avro.event_time"))
+        & (F.col("json.salt") == F.col("avro.salt"))
         & F.col("avro.received_at").between(arrival - allowance, arrival + allowance)
     )
     return (
-        side(json_pings, "json")
-        .join(side(avro_pings, "avro"), partners, "left")
+        side(json_pings, "json", own_salt)
+        .join(side(avro_pings, "avro", every_salt), partners, "left")
         .select(
             "json.vehicle_id",
             "json.event_time",

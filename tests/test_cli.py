@@ -32,11 +32,13 @@ def test_from_publishing_to_expiry(spark, tmp_path, command, capsys):
     roads, stores = "--segments @/road_segments.parquet", "--stores @/stores"
     for _ in range(2):
         command("publish-pings --pings @/pings.parquet --topic @/topic")
-        command(f"avro-job --topic @/topic {roads} {stores} --checkpoints @/checkpoints --once --metrics --changes")
+        options = "--checkpoints @/checkpoints --road-index @/index --once --metrics --changes"
+        command(f"avro-job --topic @/topic {roads} {stores} {options}")
     command(f"compact-archive {stores}")
     command(f"board {stores} {roads}")
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("rejected 1 pings", "compacted 2 hours", "High Street", "red"))
+    assert f"bytes of replaced files are kept in {tmp_path}/stores/archive/_replaced" in printed
     assert stored("stores/metrics", "epoch_id", "row_count") == [(0, 3), (1, 3)]
     assert stored("stores/changes/feed", "epoch_id", "old_status", "new_status") == [(0, "unknown", "congested")]
 

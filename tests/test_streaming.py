@@ -243,6 +243,14 @@ def test_topics_pair_across_batches_and_release_what_is_settled(spark, tmp_path,
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_pings_with_only_a_date_find_all_their_partners(spark, tmp_path, inbox, run, end):
+    avro, log = Inbox(spark, tmp_path / "avro"), EpochTable(spark, f"{tmp_path}/log", topics.PAIR)
+    inbox.put(*(ping(0, offset=n) for n in range(20)))
+    avro.put(ping(0, offset=0), ping(0, offset=1))
+    run.start(topics.pair_topics(inbox.stream, avro.stream, end), log.write_epoch).awaitTermination()
+    assert rows_of(log.read(), "json_offset", "avro_offset") == list(itertools.product(range(20), range(2)))
+
+
 def test_the_hourly_summary_forgets_what_was_revised_away(spark, tmp_path, run):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.HISTORY)
     batches = [
