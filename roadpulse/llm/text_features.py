@@ -32,6 +32,7 @@ FEATURES = (
     "long_words",
     "distinct_words",
     "commonest_word",
+    "doubled_words",
     "repeated_trigrams",
     "repeated_lines",
     "closed_lines",
@@ -64,6 +65,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
             per_text(lengths >= 20, words) / n_words,
             distinct_words / n_words,
             commonest / n_words,
+            per_text(~opens_run(hashes, owners(words.counts)), words) / n_words,
             (n_trigrams - _variety(trigrams, n_trigrams)[0]) / np.maximum(n_trigrams, 1),
             (lines.counts - _variety(lines.hashes(), lines.counts)[0]) / n_lines,
             per_text(np.isin(data[lines.ends - 1], list(b'.!?"')), lines) / n_lines,
