@@ -42,7 +42,7 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
 
 
 def list_array(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
 def list_lengths(lists: pa.Array) -> np.ndarray:

@@ -8,18 +8,19 @@ them: placeholders are cheap and left alone, and the rest are ``weak`` or ``stro
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from roadpulse.llm import corpus
 from roadpulse.llm.guess_cost import COMMON_WORDS, Guesser
+from roadpulse.llm.tasks import bulky_udf
 
 SHAPE_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPE_KINDS, "weak", "strong")
@@ -51,6 +52,7 @@ _CONTEXTS = (
     Rule(r"(?i:authorization: (?:bearer|basic)) ([A-Za-z0-9+/_.~=-]+)", 8),
     Rule(r"://[^\s/:@]+:([^\s/@]+)@", 4),
 )
+_ANY_RULE = "|".join(rule.pattern for rule in (*_SHAPES.values(), *_CONTEXTS))
 
 # Variables, templates and calls name a secret without holding it.
 _INDIRECT = re.compile(r"\$\{|\$\(|\$[A-Z_]+$|\{|<.*>$|%\(|\[[A-Z]+\]|[A-Za-z_][\w.]*(?:\(.*\)|[(\[])$")
@@ -59,61 +61,69 @@ _SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa
 _SPANS = pa.list_(pa.struct(_SPAN))
 
 
-def find_secrets(
-    docs: DataFrame, words: Sequence[str] = COMMON_WORDS, weak_bits: float = 12.0, strong_bits: float = 50.0
-) -> DataFrame:
-    """Add ``secrets``: the spans found in the whole text, ordered by start, then kind, then end.
+class Scanner:
+    """A value in a credential context is a secret from ``weak_bits`` on, and a strong one from ``strong_bits``."""
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the ``bits`` that it costs to guess
-    and the patterns that it is ``made_of``. A value in a credential context becomes a span from ``weak_bits`` on,
-    and a strong one from ``strong_bits``; spans of different kinds may overlap. Null and empty texts have none.
-    Each row is scanned by itself, so repeated rows and null ids are treated like any others.
-    """
-    corpus.prepare(docs.sparkSession)
-    guesser = Guesser(words)
-    any_rule = "|".join(rule.pattern for rule in (*_SHAPES.values(), *_CONTEXTS))
+    def __init__(self, words: Sequence[str] = COMMON_WORDS, weak_bits: float = 12.0, strong_bits: float = 50.0) -> None:
+        self._guesser, self._weak_bits, self._strong_bits = Guesser(words), weak_bits, strong_bits
 
-    def scan(text: str) -> list[tuple]:
+    def scan(self, text: str) -> list[tuple]:
+        """The text's spans, with the fields of ``find_secrets`` and in its order."""
         spans = [(start, end, kind) for kind, rule in _SHAPES.items() for start, end in rule.spans(text)]
         in_context = {span for rule in _CONTEXTS for span in rule.spans(text) if not _INDIRECT.match(text, *span)}
         costs = {}
         for value in {text[start:end] for start, end, *_ in (*spans, *in_context)}:
-            bits, segments = guesser.cheapest(value)
+            bits, segments = self._guesser.cheapest(value)
             costs[value] = bits, "+".join(segment.pattern for segment in segments)
         for start, end in in_context:
-            if (bits := costs[text[start:end]][0]) >= weak_bits:
-                spans.append((start, end, "strong" if bits >= strong_bits else "weak"))
+            if (bits := costs[text[start:end]][0]) >= self._weak_bits:
+                spans.append((start, end, "strong" if bits >= self._strong_bits else "weak"))
         spans.sort(key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
         return [(kind, start, end, *costs[text[start:end]]) for start, end, kind in spans]
 
+    def redact(self, text: str, marker: str) -> str:
+        """The text with one marker for each unbroken stretch that its spans cover."""
+        parts, covered = [], 0
+        for _, start, end, *_ in self.scan(text):
+            if not parts or start > covered:
+                parts.append(text[covered:start])
+            covered = max(covered, end)
+        return marker.join([*parts, text[covered:]])
+
+
+DEFAULT_SCANNER = Scanner()
+
+
+def find_secrets(docs: DataFrame, scanner: Scanner = DEFAULT_SCANNER) -> DataFrame:
+    """Add ``secrets``: the spans found in the whole text, ordered by start, then kind, then end.
+
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the ``bits`` that it costs to guess
+    and the patterns that it is ``made_of``. Spans of different kinds may overlap. Null and empty texts have none.
+    Each row is scanned by itself, so repeated rows and null ids are treated like any others.
+    """
+
     @F.arrow_udf(from_arrow_type(_SPANS))
     def secrets(texts: pa.Array) -> pa.Array:
-        # One pass of Arrow's automaton over the batch leaves few texts for Python to look at.
-        found = [[]] * len(texts)
-        for row in np.flatnonzero(pc.match_substring_regex(texts, any_rule)):
-            found[row] = scan(texts[row].as_py())
-        return pa.array(found, _SPANS)
+        return pa.array(_for_suspects(scanner.scan, texts, otherwise=[]), _SPANS)
 
+    corpus.prepare(docs.sparkSession)
     return docs.withColumn("secrets", secrets(F.make_valid_utf8(corpus.text())))
 
 
-def redacted(marker: str = "[SECRET]") -> Column:
-    """The ``text`` with a marker for each stretch that its ``secrets`` cover. A text without any stays as it is."""
+def redact_secrets(docs: DataFrame, scanner: Scanner = DEFAULT_SCANNER, marker: str = "[SECRET]") -> DataFrame:
+    """The documents with a marker in place of what ``find_secrets`` finds. Other rows, null texts too, stay."""
 
-    @F.arrow_udf("string")
-    def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), secrets.to_pylist())
-        return pa.array([text and marker.join(_between(text, spans)) for text, spans in pairs], pa.string())
+    @bulky_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        return pa.array(_for_suspects(lambda text: scanner.redact(text, marker), texts, otherwise=None), pa.string())
 
-    leaking = F.when(F.size("secrets") > 0, F.make_valid_utf8(corpus.text()))
-    return F.coalesce(redact(leaking, "secrets"), F.col("text"))
+    corpus.prepare(docs.sparkSession)
+    return corpus.with_text(docs, F.coalesce(redacted(F.make_valid_utf8(corpus.text())), "text"))
 
 
-def _between(text: str, spans: list[dict]) -> list[str]:
-    """The parts of the text around the stretches that the spans cover, which come in order of their starts."""
-    parts, covered = [], 0
-    for span in spans:
-        if not parts or span["start"] > covered:
-            parts.append(text[covered : span["start"]])
-        covered = max(covered, span["end"])
-    return [*parts, text[covered:]]
+def _for_suspects(work: Callable[[str], object], texts: pa.Array, otherwise: object) -> list:
+    """Apply a function to the texts that some rule matches. One pass of Arrow's automaton rules out all others."""
+    results = [otherwise] * len(texts)
+    for row in np.flatnonzero(pc.match_substring_regex(texts, _ANY_RULE)):
+        results[row] = work(texts[row].as_py())
+    return results

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -39,15 +40,19 @@ def read_ahead(batches: Iterator, limit: int = READ_AHEAD_BYTES) -> Iterator:
     TCP can stall for good in that state. This takes in a partition of the usual size before the first result.
     """
     waiting, held = deque(), 0
-    for batch in batches:
-        size = sum(part.nbytes for part in (batch if isinstance(batch, tuple) else [batch]))
-        waiting.append((batch, size))
-        held += size
-        while held > limit:
-            held -= waiting[0][1]
-            yield waiting.popleft()[0]
-    while waiting:
-        yield waiting.popleft()[0]
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            waiting.append(batch)
+            held += _size(batch)
+        while waiting and (batch is None or held > limit):
+            held -= _size(waiting[0])
+            yield waiting.popleft()
+            # Arrow would otherwise keep its peak for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+
+
+def _size(batch: pa.RecordBatch | pa.Array | tuple[pa.Array, ...]) -> int:
+    return sum(part.nbytes for part in batch) if isinstance(batch, tuple) else batch.nbytes
 
 
 def bulky_udf(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:

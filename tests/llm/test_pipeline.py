@@ -3,9 +3,14 @@ from collections import Counter
 
 import corpus_pipeline
 from roadpulse.llm.corpus import DOCUMENT_COLUMNS
+from roadpulse.llm.mixing import capped_targets
 from tests.llm.made_up import documents, edited, odd_rows, prose, words_of
 
 
+def words_by_source(rows):
+    return Counter(row.source for row in rows for _ in words_of(row.text))
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(0)
     clean = [(i, prose(rng, rng.randint(40, 300)), "abb"[i % 3]) for i in range(150)]
@@ -31,7 +36,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     [changed] = set(after["secrets"]) - set(after["near_copies"])
     assert (changed.doc_id, changed.text[99:], changed.n_chars) == (303, " pwd=[SECRET]", len(changed.text))
     assert ids["secrets"] == ids["near_copies"]
-    assert {ids["mixing"][row[0]] for row in clean} == {3}
+    sizes = words_by_source(after["secrets"])
+    targets = capped_targets(sizes, {"a": 1, "b": 2, None: 3}, sizes.total(), max_epochs=3)
+    assert words_by_source(after["mixing"]) == {source: round(target) for source, target in targets.items()} != sizes
     assert ids["tokens"] == ids["mixing"]
     assert all(row.round_trip and 4 * row.n_tokens == len(row.token_ids) for row in after["tokens"])
 

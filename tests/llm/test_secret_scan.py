@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from roadpulse.llm import queries
 from roadpulse.llm.guess_cost import SEGMENT_BITS, Guesser, bits_per_character
-from roadpulse.llm.secret_scan import find_secrets, redacted
+from roadpulse.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.made_up import documents, in_any_order, odd_rows
 
 GUESSER = Guesser()
@@ -61,8 +61,9 @@ def test_guess_cost_adds_credentials_and_passes_over_placeholders(spark):
     }
     harmless = ["pwd=changeme pwd=xxxxxxxx pwd=${DB_PWD}", "the password is incorrect", "password=[SECRET]", "", None]
     cases |= {text: ([], text) for text in harmless}
-    found = find_secrets(documents(spark, list(enumerate(cases)))).select("text", "secrets.kind", redacted())
-    assert {text: (kinds, safe) for text, kinds, safe in found.collect()} == cases
+    docs = documents(spark, list(enumerate(cases)))
+    found = zip(find_secrets(docs).select("text", "secrets.kind").collect(), redact_secrets(docs).collect())
+    assert {text: (kinds, safe.text) for (text, kinds), safe in found} == cases
 
 
 def test_spans_found_by_shape_match_plain_patterns(spark, tmp_path):
@@ -94,4 +95,4 @@ def test_spans_found_by_shape_match_plain_patterns(spark, tmp_path):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert find_secrets(documents(spark, [])).select(redacted()).collect() == []
+    assert find_secrets(documents(spark, [])).collect() == redact_secrets(documents(spark, [])).collect() == []
