@@ -70,7 +70,7 @@ def _view_of_backlog(
 def _view_of_deliveries(inputs: Inputs, build: Callable[[PingViews], View]) -> DataFrame:
     """The table of a view that has been given the stored pings in six-hour deliveries, by their arrival."""
     run, root = _replay_run(inputs.spark, build.__name__)
-    replay = Replay(inputs.table("pings"), period_number("received_at", DELIVERY_SECONDS), f"{root}/input")
+    replay = Replay(inputs.table("pings"), period_number("received_at", DELIVERY_SECONDS))
     view = build(PingViews(clean(replay.stream()), inputs.segments, root, run.end_of_input(inputs.spark), inputs.rules))
     replay.play(view.start(run))
     return view.table.read()
@@ -113,7 +113,7 @@ def traffic_job_restart(spark: SparkSession, data_dir: str, *, stop_at: str = "2
     """
     inputs = Inputs(spark, data_dir)
     run, root = _backlog_run(spark, "restarted_traffic")
-    replay = Replay(inputs.table("avro_messages"), F.col("received_at") >= instant(stop_at), f"{root}/input")
+    replay = Replay(inputs.table("avro_messages"), F.col("received_at") >= instant(stop_at))
 
     def run_once(delivery: int) -> list[int]:
         """Start the job afresh, let it work off a delivery and stop; return the epochs that it ran."""
@@ -255,7 +255,7 @@ def state_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     polls = Inputs(spark, data_dir).table("state_polls")
     run, root = _replay_run(spark, "snapshot_feed")
-    replay = Replay(polls, F.unix_micros("polled_at"), f"{root}/input")
+    replay = Replay(polls, F.unix_micros("polled_at"))
     feed = feeds.SnapshotFeed(spark, root)
     replay.play(run.start(replay.stream(), feed.write_epoch))
     return feed.read()
@@ -268,7 +268,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     run, root = _replay_run(spark, "status_changes")
-    replay = Replay(inputs.table("status_updates"), F.col("epoch_id"), f"{root}/input")
+    replay = Replay(inputs.table("status_updates"), F.col("epoch_id"))
     feed = feeds.StatusChangeFeed(spark, root)
     feed.seed(inputs.states)
     replay.play(run.start(replay.stream(), feed.write_epoch))

@@ -105,6 +105,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a written table tells Spark its true size, so later joins broadcast it only
     when it really is small. The table is removed by ``release``, or else when the application ends.
+    Given such a table, this returns a view of it and writes nothing.
     """
     if rows in _written_tables:
         return rows.select("*")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.files import WorkFolder
+from roadpulse.session import scratch_folder
 
 
 class Replay:
@@ -14,11 +15,11 @@ class Replay:
     A delivery is a folder of any number of files. One move makes all of them visible together.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column, path: str) -> None:
+    def __init__(self, rows: DataFrame, delivery: Column) -> None:
         self._rows = rows
-        self._folder = WorkFolder(rows.sparkSession, path)
+        self._folder = WorkFolder(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
         numbered = rows.withColumn("delivery", delivery.cast("long"))
-        numbered.write.partitionBy("delivery").parquet(f"{path}/waiting")
+        numbered.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
         self._folder.create("delivered")
 
     def waiting(self) -> list[int]:

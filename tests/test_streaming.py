@@ -80,7 +80,7 @@ def test_revisions_and_late_pings_in_one_running_query(spark, tmp_path, roads):
         [message(-40, 5.0), (None, b"junk made up for the test")],
     ]
     rows = table(spark, [(n, *row) for n, batch in enumerate(batches) for row in batch], f"n int, {schemas.MESSAGE}")
-    replay, stores = Replay(rows, F.col("n"), f"{tmp_path}/input"), TrafficStores(spark, str(tmp_path))
+    replay, stores = Replay(rows, F.col("n")), TrafficStores(spark, str(tmp_path))
     sinks = [*stores.sinks(), stores.metrics, stores.snapshots]
     query = start_traffic_job(replay.stream(), AvroFormat.from_file(), roads, sinks, StreamRun("job", str(tmp_path), 0))
     replay.play(query)
