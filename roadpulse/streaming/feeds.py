@@ -43,8 +43,10 @@ class SnapshotFeed(EpochTable):
         # The memory moves last, so a repeated batch starts from the same one.
         if self.last_sent.has_applied(epoch.label):
             return
-        with cached(state.decode(polls)) as states:
-            sent = self._sent_polls(states)
+        with cached(state.decode(polls)) as states, cached(self._sent_polls(states)) as sent:
+            remembered = 1 if self.last_sent.exists() else 0
+            if sent.count() == remembered:
+                return
             messages = states.join(sent, "polled_at").withColumn("message_type", F.lit(state.TRAFFIC_UPDATE))
             self.append(messages, epoch.label)
             self.last_sent.rewrite(lambda _: sent.orderBy(F.desc("message_no")).limit(1), label=epoch.label)
