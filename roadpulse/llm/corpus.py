@@ -12,6 +12,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Texts are long, and a task holds several batches on their way to Python and back.
 _BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 
+_KEY_BYTES = 16
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's settings, and keep Arrow batches small unless the session says otherwise."""
@@ -40,8 +42,13 @@ def with_text(docs: DataFrame, new_text: Column) -> DataFrame:
     return changed.withColumns({"n_chars": n_chars, "text": F.col("new_text")}).drop("new_text")
 
 
+def row_bytes() -> Column:
+    """The bytes of the text and of what names it, so that empty texts fill a block too."""
+    return F.octet_length(text()).cast("long") + _KEY_BYTES
+
+
 def text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.octet_length(text()))).first()[0] or 0
+    return docs.agg(F.sum(row_bytes())).first()[0] or 0
 
 
 def row_key(content: Column | None = None) -> Column:

@@ -17,11 +17,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadpulse.llm import corpus
 from roadpulse.llm.arrays import bounds_of, list_array, opens_run
+from roadpulse.llm.crowds import number_crowds
 from roadpulse.llm.parcels import BLOCK_BYTES, FAN_OUT, PARCELS, Route, bucket_count
 from roadpulse.llm.tasks import in_even_tasks, join_summary
 from roadpulse.llm.words import Words, gram_hashes
@@ -61,7 +62,7 @@ class JaccardJoin:
         self._docs, self._postings_per_lane = docs, postings_per_lane
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         route = Route(bucket_count(corpus.text_bytes(docs), block_bytes), (_COUNT,), fan_out)
-        ordered = _in_global_order(docs, shingle_words, self._threshold, route)
+        ordered = _in_global_order(_blocks(docs, route.buckets, block_bytes), shingle_words, self._threshold, route)
         ordered = materialise(ordered.withColumn("set_id", F.monotonically_increasing_id()))
 
         firsts = ordered.groupBy("digest").agg(F.min("set_id").alias("first"))
@@ -203,7 +204,15 @@ def _regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "group", "left").withColumn("group", F.coalesce("merged", "group")).drop("merged")
 
 
-def _in_global_order(docs: DataFrame, n: int, threshold: Fraction, route: Route) -> DataFrame:
+def _blocks(docs: DataFrame, count: int, block_bytes: int) -> GroupedData:
+    """The texts in so many groups of about equal size. Copies are spread, even where they share their id."""
+    texts = docs.select(corpus.doc_id(), corpus.row_key()["content"].alias("content"), corpus.text().alias("text"))
+    texts = number_crowds(texts, F.struct("doc_id", "content"), block_bytes, corpus.row_bytes())
+    address = F.pmod(F.xxhash64("doc_id", "content", "copy"), F.lit(count))
+    return in_even_tasks(texts.withColumn("address", address).drop("copy"), "address", count)
+
+
+def _in_global_order(blocks: GroupedData, n: int, threshold: Fraction, route: Route) -> DataFrame:
     """Per row, the ``size`` and ``digest`` of its set, and in the global order its ``shared`` shingles.
 
     Blocks of documents report each shingle once, with a count, to the shingle's bucket, so a common shingle is no
@@ -234,9 +243,6 @@ def _in_global_order(docs: DataFrame, n: int, threshold: Fraction, route: Route)
         described = _describe(ranks, bounds, threshold)
         return pa.table({"doc_id": block["doc_id"], "content": block["content"], **described})
 
-    address = F.pmod(F.xxhash64("doc_id", "content"), F.lit(route.buckets))
-    texts = docs.select(corpus.doc_id(), corpus.row_key()["content"].alias("content"), corpus.text().alias("text"))
-    blocks = in_even_tasks(texts.withColumn("address", address), "address", route.buckets)
     answers = route.deliver(blocks.applyInArrow(report, PARCELS)).applyInArrow(add_up, PARCELS)
     return blocks.cogroup(route.deliver(answers)).applyInArrow(put_in_order, _ORDERED)
 

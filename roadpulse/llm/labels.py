@@ -32,7 +32,7 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
 
 def balanced_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[list[int], list[int]]:
     """The ids of at most so many documents with label 0 and with label 1, each in a fixed random order."""
-    present = labels.join(docs.select(corpus.doc_id()), "doc_id", "left_semi")
+    present = labels.join(docs.select(corpus.doc_id()).distinct(), "doc_id", "left_semi")
 
     def drawn(label: int) -> list[int]:
         rows = present.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)

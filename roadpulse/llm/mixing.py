@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import corpus
 from roadpulse.llm.arrays import mix, owners, ranges
+from roadpulse.llm.crowds import CROWD_ROWS, number_crowds
 from roadpulse.llm.tasks import bulky_udf
 from roadpulse.llm.words import Words, in_portions, text_portions
 from roadpulse.operators.ordered import before_here
@@ -134,17 +135,21 @@ class Mixer:
 
     ``sizes`` holds the words of each source, in code point order; null is a source of its own and comes last. Null
     and blank texts have no words and are never taken. Every row counts, whatever its id: a repeated row is packed
-    twice. Results depend on the rows and the seed, but not on their order or partitioning.
+    twice, and one that comes more than ``crowd_rows`` times is scattered over its source. Results depend on the rows
+    and the seed, but not on their order or partitioning.
     """
 
-    def __init__(self, docs: DataFrame, seed: int = 0, max_sources: int = MAX_SOURCES) -> None:
+    def __init__(
+        self, docs: DataFrame, seed: int = 0, max_sources: int = MAX_SOURCES, crowd_rows: int = CROWD_ROWS
+    ) -> None:
         @F.arrow_udf("long")
         def word_count(texts: pa.Array) -> pa.Array:
             return in_portions(lambda some: Words.of(some).counts, texts)
 
-        self._docs, self._seed, self._spark = docs, seed, corpus.prepare(docs.sparkSession)
+        self._seed, self._spark = seed, corpus.prepare(docs.sparkSession)
+        self._docs = number_crowds(docs, F.struct(corpus.doc_id(), corpus.text(), "source"), crowd_rows)
         source = F.col("source").cast("string")
-        sized = materialise(docs.select(self._key(), source, word_count(corpus.text()).alias("size")))
+        sized = materialise(self._docs.select(self._key(), source, word_count(corpus.text()).alias("size")))
         found = sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(max_sources + 1).collect()
         if len(found) > max_sources:
             raise ValueError(f"there are more than {max_sources} sources; group them, or raise max_sources")
@@ -221,7 +226,7 @@ class Mixer:
 
     @staticmethod
     def _key() -> Column:
-        return corpus.row_key(F.xxhash64(corpus.text(), "source"))
+        return corpus.row_key(F.xxhash64(corpus.text(), "source", "copy"))
 
     def _per_source(self, **columns: pa.Array) -> DataFrame:
         table = pa.table({"source_number": np.arange(len(self.sizes)), **columns})

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm import corpus
 from roadpulse.llm.arrays import list_array
 from roadpulse.llm.labels import balanced_sample
+from roadpulse.llm.tasks import join_summary
 from roadpulse.llm.text_features import FEATURES, text_features
 from roadpulse.llm.words import in_portions
 from roadpulse.operators.quantiles import exact_quantiles, value_bin
@@ -117,7 +118,7 @@ def tuned_quantile(ranked: DataFrame, labels: DataFrame) -> float:
 
     Of equally good cuts the middle one is taken. Unless both labels occur, it is 0, which rejects nothing.
     """
-    labelled = ranked.select(corpus.doc_id(), "strength").join(labels, "doc_id", "left")
+    labelled = join_summary(ranked.select(corpus.doc_id(), "strength"), labels, "doc_id", "left")
     counts = (F.count("*"), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0))
     # Bins widen with the strength, so there are a few hundred.
     bins = sorted(labelled.groupBy(value_bin("strength")).agg(*counts).collect())

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.llm.crowds import CROWD_ROWS, number_crowds
 from roadpulse.operators.ordered import before_here
 
 # All shards together are numbered in about this many slices, each of which one task sorts.
@@ -40,22 +41,25 @@ def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, weights: Mapping[int, float], key: str = "doc_id", order: str = "doc_id", slices: int = SLICES
+    rows: DataFrame,
+    weights: Mapping[int, float],
+    key: str = "doc_id",
+    order: str = "doc_id",
+    slices: int = SLICES,
+    crowd_rows: int = CROWD_ROWS,
 ) -> DataFrame:
     """Add each row's ``shard``, which its key decides, and its ``slot`` there, gapless from 0.
 
     Slots follow a hash of ``order``, so a shard is shuffled, the same way in every run, and a key that many rows
     share does not land in one task. Rows that tie in ``order``, as repeated rows and null ids do, get neighbouring
-    slots in no set order. Other columns pass through.
+    slots in no set order; more than ``crowd_rows`` of them are scattered over the shard. Other columns pass through.
     """
     per_shard = max(1, slices // max(1, len(weights)))
-    draw = F.shiftrightunsigned(F.xxhash64(F.col(order).cast("string")), 32)
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        rendezvous_shard(F.col(key), weights).alias("shard"),
-        F.shiftright(draw * per_shard, 32).alias("slice"),
-        draw.alias("draw"),
-        F.col(order).alias("tie"),
+    shard, tie = rendezvous_shard(F.col(key), weights), F.col(order).cast("string")
+    sharded = rows.select(F.struct("*").alias("row"), shard.alias("shard"), tie.alias("tie"))
+    draw = F.shiftrightunsigned(F.xxhash64("tie", "copy"), 32)
+    placed = number_crowds(sharded, F.col("tie"), crowd_rows).withColumns(
+        {"slice": F.shiftright(draw * per_shard, 32), "draw": draw}
     )
     earlier = F.sum("count").over(before_here(Window.partitionBy("shard").orderBy("slice")))
     # One row per slice, whatever the size of the table.

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, **tuning: int) -> Da
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"), "variant")
     spans = repeated_spans(docs, window_words, **tuning).groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
     unnamed = docs.where(corpus.doc_id().isNull()).select(corpus.doc_id(), corpus.text().alias("text"))
-    marked = _named_texts(docs).join(spans.hint("shuffle_hash"), "doc_id", "left")
+    marked = join_summary(_named_texts(docs), spans.hint("shuffle_hash"), "doc_id", "left")
     own = F.filter(F.sort_array("spans"), lambda found: found["variant"] == F.col("variant"))
 
     @bulky_udf("n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text string")
@@ -116,7 +117,7 @@ def _repeated_edges(texts: DataFrame, k: int, route: Route, block_bytes: int, fi
     """Tiles of all visits to an edge that has an earlier one."""
 
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in read_ahead(batches):
+        for batch in map(_without_repeated_rows, read_ahead(batches)):
             for rows in text_portions(batch["text"], block_bytes):
                 yield from _lay_block(batch[rows], k, route, fingerprint_bits).to_batches()
 
@@ -138,6 +139,14 @@ def _repeated_edges(texts: DataFrame, k: int, route: Route, block_bytes: int, fi
     return tiles.groupBy(*_ALIGNMENT, "tile").agg(F.bit_or("mask").alias("mask"))
 
 
+def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A row that equals the one before makes the same visits, and would only crowd their buckets."""
+    fresh = opens_run(batch["doc_id"].to_numpy())
+    same_id = np.flatnonzero(~fresh)
+    fresh[same_id] = pc.not_equal(batch["text"].take(same_id), batch["text"].take(same_id - 1))
+    return batch if fresh.all() else batch.filter(fresh)
+
+
 def _lay_block(block: pa.RecordBatch, k: int, route: Route, fingerprint_bits: int) -> pa.Table:
     """Parcels with the first visit to each edge of a block. Its other visits find their source here.
 

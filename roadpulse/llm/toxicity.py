@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm import corpus
 from roadpulse.llm.arrays import bounds_of, list_array, list_lengths
 from roadpulse.llm.labels import balanced_sample
-from roadpulse.llm.tasks import bulky_udf
+from roadpulse.llm.tasks import bulky_udf, join_summary
 from roadpulse.llm.text_cnn import TextCnn, word_codes
 from roadpulse.llm.words import in_portions
 from roadpulse.operators.ordered import before_here
@@ -78,7 +78,7 @@ def language_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
     Moving away from the default has a small price, so a language with few labels stays near it.
     """
     step, price = F.col("step"), 2 * _ERRORS_TO_MOVE / _THRESHOLD_STEPS
-    labelled = scored.select(corpus.doc_id(), "lang", "score").join(labels, "doc_id")
+    labelled = join_summary(scored.select(corpus.doc_id(), "lang", "score"), labels, "doc_id")
     # Raising the threshold past a toxic document adds an error, and past a clean one removes one.
     changes = labelled.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")).agg(
         F.sum(2 * F.col("label") - 1).alias("change")

@@ -9,7 +9,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their own columns.
 CLASHING = """row row_key size score strength predicted secrets spans shard slot slice draw token_ids offsets
-    decoded_bytes variant start length content address label turn group set_id new_text passage offset rank""".split()
+    decoded_bytes variant start length content address label turn group set_id new_text passage offset rank
+    copy key part serial weight""".split()
 
 _SYLLABLES = "ba co de fi ga ho ki lu me no pa ri so tu ve zé ñu ör".split()
 
