@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.status import UNKNOWN, or_unknown
 from roadpulse.functions.times import instant
 from roadpulse.operators import state
-from roadpulse.operators.ordered import count_so_far
 from roadpulse.session import cached
 from roadpulse.sinks.epochs import Epoch
 from roadpulse.sinks.snapshots import SnapshotTable
 from roadpulse.sinks.table import EpochTable
 
 
+class _Sent(NamedTuple):
+    message_no: int
+    digest: list[int] | None
+
+
 def _snapshot_digest() -> Column:
     """Aggregate: 128 bits of SHA-256 that stand for a set of road states, whatever their order."""
     fields = F.struct("segment_id", F.col("avg_speed") + 0.0, "vehicle_count", "status", F.unix_micros("window_end"))
@@ -27,7 +33,8 @@ def _snapshot_digest() -> Column:
 class SnapshotFeed(EpochTable):
     """Takes successive readings of the state store, and appends the whole snapshot whenever it has changed.
 
-    An empty snapshot is neither sent nor remembered. Of the last one sent, only its digest is kept.
+    An empty snapshot is neither sent nor remembered. The feed is its own memory: after a restart, the last message
+    in it says what was sent. So a batch makes one write at most, and none if nothing has changed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -36,34 +43,36 @@ class SnapshotFeed(EpochTable):
             "vehicle_count int, status string, window_end timestamp"
         )
         super().__init__(spark, f"{path}/feed", schema)
-        sent = "polled_at timestamp, digest array<bigint>, message_no int"
-        self.last_sent = SnapshotTable(spark, f"{path}/last_sent", sent)
+        self._remembered: _Sent | None = None
 
     def write_epoch(self, polls: DataFrame, epoch: Epoch) -> None:
-        # The memory moves last, so a repeated batch starts from the same one.
-        if self.last_sent.has_applied(epoch.label):
+        if self.has_applied(epoch.label):
             return
-        with cached(state.decode(polls)) as states, cached(self._sent_polls(states)) as sent:
-            remembered = 1 if self.last_sent.exists() else 0
-            if sent.count() == remembered:
-                return
-            messages = states.join(sent, "polled_at").withColumn("message_type", F.lit(state.TRAFFIC_UPDATE))
-            self.append(messages, epoch.label)
-            self.last_sent.rewrite(lambda _: sent.orderBy(F.desc("message_no")).limit(1), label=epoch.label)
-
-    def _sent_polls(self, states: DataFrame) -> DataFrame:
-        """The poll that was sent last, and those of this batch that are to be sent, with their numbers."""
-        digests = states.groupBy("polled_at").agg(_snapshot_digest().alias("digest"))
-        # One row per poll of this batch, however many roads there are.
-        along = Window.orderBy("polled_at")
-        sent_before = F.zeroifnull(F.max("message_no").over(along))
-        return (
-            self.last_sent.read()
-            .unionByName(digests, allowMissingColumns=True)
-            .withColumn("unchanged", F.col("digest").eqNullSafe(F.lag("digest").over(along)))
-            .where(~F.col("unchanged"))
-            .withColumn("message_no", sent_before + count_so_far(F.col("message_no").isNull(), along))
-        )
+        last, numbers = self._last_sent(), {}
+        with cached(state.decode(polls).withColumn("poll", F.unix_micros("polled_at"))) as states:
+            # One row per poll of this batch, however many roads there are.
+            for poll, digest in sorted(states.groupBy("poll").agg(_snapshot_digest()).collect()):
+                if digest != last.digest:
+                    last = _Sent(last.message_no + 1, digest)
+                    numbers[poll] = last.message_no
+            if numbers:
+                sent = states.sparkSession.createDataFrame(
+                    pa.table({"poll": list(numbers), "message_no": list(numbers.values())})
+                )
+                messages = states.join(sent, "poll").withColumn("message_type", F.lit(state.TRAFFIC_UPDATE))
+                # If the write fails, only the feed can tell whether it took effect.
+                self._remembered = None
+                self.append(messages, epoch.label)
+        self._remembered = last
+
+    def _last_sent(self) -> _Sent:
+        if self._remembered:
+            return self._remembered
+        feed = self.read()
+        number = feed.agg(F.max("message_no")).first()[0] if self.folder.exists() else None
+        if number is None:
+            return _Sent(0, None)
+        return _Sent(number, feed.where(F.col("message_no") == number).agg(_snapshot_digest()).first()[0])
 
 
 class StateWatcher:

@@ -285,6 +285,24 @@ def test_snapshots_are_sent_only_when_they_differ(spark, tmp_path, polls_per_bat
     ]
 
 
+@pytest.mark.parametrize("failing_step", ["write_text", "move_remaining"])
+def test_a_snapshot_whose_write_failed_is_sent_once(spark, tmp_path, monkeypatch, failing_step):
+    def poll(second, speed):
+        return table(spark, [(at(second), "segment:a", f'{{"avg_speed": {speed}}}')], schemas.STATE_POLL)
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    feed = feeds.SnapshotFeed(spark, str(tmp_path))
+    feed.write_epoch(poll(0, 10), Epoch(0))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(feed.folder, failing_step, fail)
+        feed.write_epoch(poll(1, 20), Epoch(1))
+    for second, speed in [(1, 20), (2, 20), (3, 10)]:
+        feed.write_epoch(poll(second, speed), Epoch(second))
+    assert rows_of(feed.read(), "message_no", "polled_at") == [(1, at(0)), (2, at(1)), (3, at(3))]
+
+
 def test_status_changes_continue_from_the_last_status_not_the_seed(spark, tmp_path, run):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.UPDATE)
     for epoch, speed in enumerate([50.0, 60.0, 30.0]):
