@@ -14,13 +14,27 @@ CROWD_ROWS = 4096
 _MOST_CROWDS = 1 << 18
 
 
-def number_crowds(rows: DataFrame, key: Column, limit: int = CROWD_ROWS, weight: Column | None = None) -> DataFrame:
+def number_crowds(
+    rows: DataFrame,
+    key: Column,
+    limit: int = CROWD_ROWS,
+    weight: Column | None = None,
+    narrow_part: Column | None = None,
+) -> DataFrame:
     """Add ``copy``: from 1 on, without gaps, in rows that share a key and together weigh more than the limit.
 
     A row weighs 1 by default. All rows stay, and those outside a crowd are not shuffled. Their ``copy`` is null,
     which Spark's hash functions skip, so hashing a key together with it spreads the crowds and moves nothing else.
     Null is a key like any other. Which row gets which number is arbitrary, but holds when a task runs again.
+
+    Where a ``narrow_part`` of the key, such as the id beside a text, rules out any crowd, the rest is not read.
     """
+    uncrowded = rows.withColumn("copy", F.lit(None).cast("long"))
+    if narrow_part is not None:
+        repeats = rows.groupBy(narrow_part.alias("part")).count()
+        if repeats.where(F.col("count") > (limit if weight is None else 1)).isEmpty():
+            return uncrowded
+
     weight = F.lit(1) if weight is None else weight
     keyed = rows.select(F.struct("*").alias("row"), F.xxhash64(key).alias("key"), weight.alias("weight"))
     totals = keyed.groupBy("key").agg(F.sum("weight").alias("total"), F.count("*").alias("rows"))
@@ -28,7 +42,7 @@ def number_crowds(rows: DataFrame, key: Column, limit: int = CROWD_ROWS, weight:
     crowds = materialise(heavy.orderBy(F.desc("total"), "key").limit(_MOST_CROWDS).select("key"))
     if crowds.isEmpty():
         release(crowds)
-        return rows.withColumn("copy", F.lit(None).cast("long"))
+        return uncrowded
 
     place = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     members = materialise(keyed.join(F.broadcast(crowds), "key", "semi").withColumns(place))

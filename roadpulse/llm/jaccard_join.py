@@ -207,7 +207,8 @@ def _regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _blocks(docs: DataFrame, count: int, block_bytes: int) -> GroupedData:
     """The texts in so many groups of about equal size. Copies are spread, even where they share their id."""
     texts = docs.select(corpus.doc_id(), corpus.row_key()["content"].alias("content"), corpus.text().alias("text"))
-    texts = number_crowds(texts, F.struct("doc_id", "content"), block_bytes, corpus.row_bytes())
+    key = F.struct("doc_id", "content")
+    texts = number_crowds(texts, key, block_bytes, corpus.row_bytes(), narrow_part=F.col("doc_id"))
     address = F.pmod(F.xxhash64("doc_id", "content", "copy"), F.lit(count))
     return in_even_tasks(texts.withColumn("address", address).drop("copy"), "address", count)
 

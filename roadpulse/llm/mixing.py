@@ -147,7 +147,8 @@ class Mixer:
             return in_portions(lambda some: Words.of(some).counts, texts)
 
         self._seed, self._spark = seed, corpus.prepare(docs.sparkSession)
-        self._docs = number_crowds(docs, F.struct(corpus.doc_id(), corpus.text(), "source"), crowd_rows)
+        content = F.struct(corpus.doc_id(), corpus.text(), "source")
+        self._docs = number_crowds(docs, content, crowd_rows, narrow_part=corpus.doc_id())
         source = F.col("source").cast("string")
         sized = materialise(self._docs.select(self._key(), source, word_count(corpus.text()).alias("size")))
         found = sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(max_sources + 1).collect()

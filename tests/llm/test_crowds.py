@@ -34,6 +34,15 @@ def test_only_crowds_are_numbered_and_null_is_a_key(spark):
     assert number_crowds(documents(spark, []), F.col("doc_id")).collect() == []
 
 
+@pytest.mark.parametrize("weighted", [False, True])
+def test_texts_are_not_read_where_the_ids_rule_out_a_crowd(spark, weighted):
+    unreadable = F.raise_error("the text was read").cast("string")
+    docs = documents(spark, OTHERS).withColumn("text", unreadable)
+    weight = F.length("text") if weighted else None
+    numbered = number_crowds(docs, F.struct("doc_id", "text"), 10, weight, narrow_part=F.col("doc_id"))
+    assert in_any_order(numbered.select("doc_id", "copy").collect()) == in_any_order((row[0], None) for row in OTHERS)
+
+
 def test_a_crowd_is_scattered_over_its_shard(docs):
     found = assign_shards(docs, equal_weights(2), slices=16, crowd_rows=10).collect()
     [shard] = {row.shard for row in found if row.doc_id == 7}
