@@ -1,6 +1,6 @@
 """Finding and redacting credentials in texts.
 
-Three shapes always count: an assigned value (``assign``), a cloud access key id (``access``) and a long
+Three shapes always count: a name with its value (``assign``), a cloud access key id (``access``) and a long
 hexadecimal number (``hex``). Values in a wider range of credential contexts are judged by what it costs to guess
 them: placeholders are cheap and left alone, and the rest are ``weak`` or ``strong`` credentials.
 """
@@ -33,9 +33,10 @@ class Rule:
     pattern: str
     shortest: int
 
-    def spans(self, text: str) -> list[tuple[int, int]]:
-        found = (match.span(match.lastindex) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in found if end - start >= self.shortest]
+    def spans(self, text: str) -> list[tuple[int, int, int]]:
+        """For each match whose value is long enough: where the match starts, and where its value starts and ends."""
+        found = ((match.start(), *match.span(match.lastindex)) for match in re.finditer(self.pattern, text, re.ASCII))
+        return [(start, value_start, end) for start, value_start, end in found if end - value_start >= self.shortest]
 
 
 _SHAPES = {
@@ -57,7 +58,14 @@ _ANY_RULE = "|".join(rule.pattern for rule in (*_SHAPES.values(), *_CONTEXTS))
 # Variables, templates and calls name a secret without holding it.
 _INDIRECT = re.compile(r"\$\{|\$\(|\$[A-Z_]+$|\{|<.*>$|%\(|\[[A-Z]+\]|[A-Za-z_][\w.]*(?:\(.*\)|[(\[])$")
 
-_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64(), "made_of": pa.string()}
+_SPAN = {
+    "kind": pa.string(),
+    "start": pa.int32(),
+    "end": pa.int32(),
+    "bits": pa.float64(),
+    "made_of": pa.string(),
+    "value_start": pa.int32(),
+}
 _SPANS = pa.list_(pa.struct(_SPAN))
 
 
@@ -69,22 +77,23 @@ class Scanner:
 
     def scan(self, text: str) -> list[tuple]:
         """The text's spans, with the fields of ``find_secrets`` and in its order."""
-        spans = [(start, end, kind) for kind, rule in _SHAPES.items() for start, end in rule.spans(text)]
-        in_context = {span for rule in _CONTEXTS for span in rule.spans(text) if not _INDIRECT.match(text, *span)}
+        spans = [(kind, *span) for kind, rule in _SHAPES.items() for span in rule.spans(text)]
+        values = {(start, end) for rule in _CONTEXTS for _, start, end in rule.spans(text)}
+        in_context = [span for span in values if not _INDIRECT.match(text, *span)]
         costs = {}
-        for value in {text[start:end] for start, end, *_ in (*spans, *in_context)}:
+        for value in {text[start:end] for *_, start, end in (*spans, *in_context)}:
             bits, segments = self._guesser.cheapest(value)
             costs[value] = bits, "+".join(segment.pattern for segment in segments)
         for start, end in in_context:
             if (bits := costs[text[start:end]][0]) >= self._weak_bits:
-                spans.append((start, end, "strong" if bits >= self._strong_bits else "weak"))
-        spans.sort(key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
-        return [(kind, start, end, *costs[text[start:end]]) for start, end, kind in spans]
+                spans.append(("strong" if bits >= self._strong_bits else "weak", start, start, end))
+        found = [(kind, start, end, *costs[text[value:end]], value) for kind, start, value, end in spans]
+        return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
     def redact(self, text: str, marker: str) -> str:
-        """The text with one marker for each unbroken stretch that its spans cover."""
+        """The text with one marker for each unbroken stretch that the values of its spans cover."""
         parts, covered = [], 0
-        for _, start, end, *_ in self.scan(text):
+        for start, end in sorted((value_start, end) for _, _, end, *_, value_start in self.scan(text)):
             if not parts or start > covered:
                 parts.append(text[covered:start])
             covered = max(covered, end)
@@ -97,8 +106,9 @@ DEFAULT_SCANNER = Scanner()
 def find_secrets(docs: DataFrame, scanner: Scanner = DEFAULT_SCANNER) -> DataFrame:
     """Add ``secrets``: the spans found in the whole text, ordered by start, then kind, then end.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the ``bits`` that it costs to guess
-    and the patterns that it is ``made_of``. Spans of different kinds may overlap. Null and empty texts have none.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the ``bits`` that its value costs to
+    guess and the patterns that this is ``made_of``. The value begins at ``value_start``: after the name in an
+    assignment, and at ``start`` otherwise. Spans of different kinds may overlap. Null and empty texts have none.
     Each row is scanned by itself, so repeated rows and null ids are treated like any others.
     """
 
@@ -111,7 +121,7 @@ def find_secrets(docs: DataFrame, scanner: Scanner = DEFAULT_SCANNER) -> DataFra
 
 
 def redact_secrets(docs: DataFrame, scanner: Scanner = DEFAULT_SCANNER, marker: str = "[SECRET]") -> DataFrame:
-    """The documents with a marker in place of what ``find_secrets`` finds. Other rows, null texts too, stay."""
+    """The documents with a marker for each value that ``find_secrets`` finds. Other rows, null texts too, stay."""
 
     @bulky_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

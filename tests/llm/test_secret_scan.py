@@ -75,7 +75,7 @@ def test_spans_found_by_shape_match_plain_patterns(spark, tmp_path):
 
     def expected(doc_id, text):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, shortest) in shapes.items()
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
@@ -94,5 +94,13 @@ def test_spans_found_by_shape_match_plain_patterns(spark, tmp_path):
     assert all(row.spans.count("assign") == row.n_assign for row in found)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_redacted(spark):
+    docs = documents(spark, [(1, "😀 Token = 'aaaaaa' token=aaa"), (2, "0" * 24 + "api_key=aaaaaa")])
+    found = [[(s.kind, s.start, s.value_start, s.end) for s in row.secrets] for row in find_secrets(docs).collect()]
+    assert found == [[("assign", 2, 11, 17)], [("hex", 0, 0, 25), ("assign", 24, 32, 38)]]
+    redacted = [row.text for row in redact_secrets(docs).collect()]
+    assert redacted == ["😀 Token = '[SECRET]' token=aaa", "[SECRET]pi_key=[SECRET]"]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_secrets(documents(spark, [])).collect() == redact_secrets(documents(spark, [])).collect() == []
