@@ -17,6 +17,8 @@ from roadpulse.session import materialise, materialise_and_measure, release, sen
 send_with_tasks(__name__)
 
 EDGES_PER_BLOCK = 1_000_000
+ORIGINS_PER_BLOCK = 1024
+_ROUTES_AT_ONCE = 1_000_000
 _RANK_STEPS_PER_PASS = 10
 _HOPS_PER_PASS = 5
 _HOPS_PER_COST = 1 << 31
@@ -78,41 +80,96 @@ def _label_block(edges: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns, ["node", "label"])
 
 
-def cheapest_routes(links: DataFrame, budget: int) -> DataFrame:
+def cheapest_routes(links: DataFrame, budget: int, origins_per_block: int = ORIGINS_PER_BLOCK) -> DataFrame:
     """All pairs ``origin``, ``destination`` within a budget, with the least ``cost`` and the fewest ``hops`` at it.
 
-    Links go from ``source`` to ``target`` at a whole ``cost`` of 0 or more. Each hop extends only the frontier: the
-    routes that the hop before found, without those that earlier passes had beaten. The known routes are regrouped once
-    per pass, and an origin whose frontier is empty is retired, so later passes do not move its routes.
+    Links go from ``source`` to ``target`` at a whole ``cost`` of 0 or more. Origins are dealt into bounded blocks.
+    Joins find the links that each block can reach within the budget, and a task searches just those from each of the
+    block's origins, so the pairs themselves are never shuffled. If links name the ``area`` of their source, a block
+    holds origins of one area, which share most of their surroundings. Results do not depend on the blocks.
     """
     # Cost and hops share one number, ``length``, so that the best route is a plain minimum.
-    length, limit, pair = F.col("length"), (budget + 1) * _HOPS_PER_COST, ["origin", "destination"]
+    limit = (budget + 1) * _HOPS_PER_COST
     toll = (F.col("cost").cast("long") * _HOPS_PER_COST + 1).alias("toll")
-    affordable = links.where(F.col("cost") <= budget)
-    links = materialise(affordable.select(F.col("source").alias("destination"), "target", toll))
+    area = (F.xxhash64("area") if "area" in links.columns else F.lit(0)).alias("area")
+    useful = links.where((F.col("cost") <= budget) & (F.col("source") != F.col("target")))
+    links = materialise(useful.select(F.col("source").alias("node"), "target", toll, area))
+
+    origins = links.groupBy("node").agg(F.min("area").alias("area"))
+    areas = origins.groupBy("area").agg(F.ceil(F.count("*") / origins_per_block).alias("blocks"))
+    block = F.xxhash64("area", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    starts = materialise(origins.join(areas, "area").select(block, "node", F.lit(0).cast("long").alias("length")))
+    links = links.drop("area")
+    in_reach = _surroundings(starts, links, limit).join(links, "node").where(F.col("length") + F.col("toll") < limit)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _search_block(pa.concat_batches(list(batches)), limit)
+
+    node_type = links.schema["node"].dataType.simpleString()
+    return (
+        in_reach.select("block", "node", "target", "toll", (F.col("length") == 0).alias("from_origin"))
+        # Few links give many routes, so partitions must not be merged for being small.
+        .repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+        .groupBy("block")
+        .applyInArrow(search, f"origin {node_type}, destination {node_type}, cost bigint, hops int")
+    )
+
+
+def _search_block(links: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """The best routes from a block's origins, a few origins at a time. Each hop extends the routes just improved."""
+    ends = pa.concat_arrays([links["node"], links["target"]]).dictionary_encode()
+    nodes, (source, target) = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+    origins = np.unique(source[np.asarray(links["from_origin"])])
+    by_source, degree = np.argsort(source), np.bincount(source, minlength=len(nodes))
+    target, toll, last_link = target[by_source], links["toll"].to_numpy()[by_source], degree.cumsum()
+    at_once = max(1, _ROUTES_AT_ONCE // len(links))
+    for some in np.split(origins, range(at_once, len(origins), at_once)):
+        best = np.full(len(some) * len(nodes), limit, np.int64)
+        frontier = np.arange(len(some)) * len(nodes) + some
+        best[frontier] = 0
+        while len(frontier):
+            at = frontier % len(nodes)
+            route = np.repeat(frontier, degree[at])
+            link = np.arange(len(route)) + np.repeat(last_link[at] - degree[at].cumsum(), degree[at])
+            longer, length = route - route % len(nodes) + target[link], best[route] + toll[link]
+            better = length < best[longer]
+            np.minimum.at(best, longer[better], length[better])
+            frontier = np.unique(longer[better])
+        found = np.flatnonzero((best > 0) & (best < limit))
+        (origin, destination), (cost, hops) = np.divmod(found, len(nodes)), np.divmod(best[found], _HOPS_PER_COST)
+        columns = [nodes.take(some[origin]), nodes.take(destination), cost, hops.astype(np.int32)]
+        yield pa.record_batch(columns, ["origin", "destination", "cost", "hops"])
+
+
+def _surroundings(starts: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+    """Each ``node`` that a ``block`` reaches below the limit, with the least ``length`` from any of its starts.
+
+    Each hop extends only the frontier: the routes that the hop before found, without those that earlier passes had
+    beaten. The known routes are regrouped once per pass, and a block whose frontier is empty is retired, so later
+    passes do not move its routes.
+    """
+    length, pair = F.col("length"), ["block", "node"]
 
     def best(routes: DataFrame) -> DataFrame:
-        return routes.where("origin != destination").groupBy(pair).agg(F.min(length).alias("length"))
+        return routes.groupBy(pair).agg(F.min(length).alias("length"))
 
-    known = frontier = best(links.toDF(*pair, "length"))
+    known = frontier = starts
     retired = []
-    for hops in count(1 + _HOPS_PER_PASS, _HOPS_PER_PASS):
+    for hops in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
         found = [known]
         for _ in range(_HOPS_PER_PASS):
-            longer = frontier.join(links, "destination").select("origin", "target", length + F.col("toll"))
+            longer = frontier.join(links, "node").select("block", "target", length + F.col("toll"))
             offers = best(longer.toDF(*pair, "length").where(length < limit))
             frontier = offers.join(known.toDF(*pair, "known"), pair, "left").where("known IS NULL OR length < known")
             found.append(frontier := frontier.drop("known"))
         is_open = length % _HOPS_PER_COST == hops
         routes, open_routes = materialise_and_measure(best(reduce(DataFrame.union, found)), F.count_if(is_open))
         if not open_routes:
-            release(links)
-            parts = (f"length DIV {_HOPS_PER_COST} AS cost", f"int(length % {_HOPS_PER_COST}) AS hops")
-            return reduce(DataFrame.union, retired, routes).selectExpr(*pair, *parts)
+            return reduce(DataFrame.union, retired, routes)
         frontier = routes.where(is_open)
-        unfinished = frontier.select("origin").distinct()
-        retired.append(routes.join(unfinished, "origin", "anti"))
-        known = routes.join(unfinished, "origin", "semi")
+        unfinished = frontier.select("block").distinct()
+        retired.append(routes.join(unfinished, "block", "anti"))
+        known = routes.join(unfinished, "block", "semi")
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:

@@ -79,13 +79,27 @@ def jam_clusters(jams: DataFrame, segments: DataFrame, within_km: float = NEIGHB
     return members.select("component", "segment_id", "episode_start").join(events, "component").drop("component")
 
 
-def reach(flows: DataFrame, budget_seconds: int = 5 * MINUTE, min_vehicles: int = 2) -> DataFrame:
-    """The roads within a travel time of each road, over links that several vehicles have driven."""
+def reach(
+    flows: DataFrame,
+    budget_seconds: int = 5 * MINUTE,
+    min_vehicles: int = 2,
+    *,
+    segments: DataFrame | None = None,
+    area_km: float = 20.0,
+) -> DataFrame:
+    """The roads within a travel time of each road, over links that several vehicles have driven.
+
+    Given the ``segments``, the roads of an area are searched together. That saves work and changes no result.
+    """
     links = flows.where(F.col("vehicles") >= min_vehicles).select(
         F.col("from_segment").alias("source"),
         F.col("to_segment").alias("target"),
         F.ceil("median_seconds").alias("cost"),
     )
+    if segments is not None:
+        sites = segments.select("segment_id", "lat", "lon").toDF("source", "latitude", "longitude")
+        areas = grid.with_own_cell(sites, area_km).select("source", F.struct(*grid.CELL).alias("area"))
+        links = links.join(areas, "source", "left")
     return graphs.cheapest_routes(links, budget_seconds).withColumnRenamed("cost", "seconds")
 
 

@@ -52,7 +52,8 @@ def travel_time_reach(spark: SparkSession, data_dir: str, *, budget_seconds: int
     One row per pair of roads, with the quickest route's seconds and links. A link must have been driven by two
     vehicles.
     """
-    return network.reach(tracks.timed_flows(Inputs(spark, data_dir).moves), budget_seconds)
+    inputs = Inputs(spark, data_dir)
+    return network.reach(tracks.timed_flows(inputs.moves), budget_seconds, segments=inputs.segments)
 
 
 def segment_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,24 @@ def test_routes_and_waves_go_on_over_several_passes(spark):
     assert rows_of(filled) == [(n, 5.0, abs(n - 1)) for n in range(14)]
 
 
+@pytest.mark.parametrize("origins_per_block", [1, 100])
+def test_routes_leave_their_block_and_area(spark, monkeypatch, origins_per_block):
+    monkeypatch.setattr(graphs, "_ROUTES_AT_ONCE", 30)
+    ring = [(n, (n + 1) % 20, 2, n // 5 or None) for n in range(20)]
+    useless = [(0, 1, 3, 7), (4, 4, 0, 0), (None, 1, 0, 0), (1, None, 0, 0), (2, 9, None, 0), (0, 19, 15, 0)]
+    links = table(spark, ring + useless, "source int, target int, cost int, area int")
+    expected = sorted((n, (n + hops) % 20, 2 * hops, hops) for n in range(20) for hops in range(1, 8))
+    assert rows_of(graphs.cheapest_routes(links, 14, origins_per_block)) == expected
+    assert rows_of(graphs.cheapest_routes(links, 1, origins_per_block)) == []
+
+
+def test_the_tables_behind_routes_grow_with_the_links_and_not_with_the_pairs(spark):
+    star = [(*pair, 1) for n in range(1, 100) for pair in ((0, n), (n, 0))]
+    routes = graphs.cheapest_routes(table(spark, star, "source int, target int, cost int"), 2)
+    assert routes.count() == 100 * 99
+    assert spark.read.parquet(*routes.inputFiles()).count() <= 2 * len(star)
+
+
 def test_page_rank_with_a_trap_a_hub_and_dead_ends(spark):
     links = [(n, 0, 1.0) for n in range(5, 30)] + [(0, 1, 0.9), (0, 3, 0.1), (1, 2, 1.0), (2, 1, 1.0)]
     ranks = graphs.page_rank(
