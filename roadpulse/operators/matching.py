@@ -30,10 +30,12 @@ SPLIT_PARTS = 4
 MAX_SPLITS = 5
 
 BROADCAST_LIMIT_BYTES = 256 << 20
+# A stream collects and broadcasts its static side anew for every batch.
+STREAM_BROADCAST_LIMIT_BYTES = 10 << 20
 _CANDIDATE_BYTES = 96
 _INDEX_FACTS = "index.json"
-# Streams get no adaptive skew handling, so a shuffled lookup spreads each cell over this many tasks.
-_STREAM_SALTS = 16
+# Streams get no adaptive skew handling, so a shuffled lookup spreads each cell over up to this many tasks.
+_MAX_STREAM_SALTS = 16
 # Spark interprets array lambdas, several times slower than generated code. Most lists are this short.
 _UNROLLED = 8
 
@@ -52,16 +54,19 @@ class _Layer:
     cells: DataFrame
     size: int
     broadcast: bool
+    broadcast_to_streams: bool
 
     def look_up(self, pings: DataFrame) -> DataFrame:
         """Fill ``candidates`` for the pings that lie in one of this layer's cells."""
         pings = grid.with_own_cell(pings, self.edge_km)
         keys, cells = [*grid.CELL], self.cells
-        if pings.isStreaming and not self.broadcast:
+        broadcast = self.broadcast_to_streams if pings.isStreaming else self.broadcast
+        if pings.isStreaming and not broadcast:
             keys.append("salt")
-            pings = pings.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(_STREAM_SALTS)))
-            cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
-        joined = pings.join(F.broadcast(cells) if self.broadcast else cells.hint("shuffle_hash"), keys, "left")
+            salts = _stream_salts(pings.sparkSession)
+            pings = pings.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
+            cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        joined = pings.join(F.broadcast(cells) if broadcast else cells.hint("shuffle_hash"), keys, "left")
         return joined.withColumn("candidates", F.coalesce("candidates", "in_cell")).drop("in_cell", *keys)
 
 
@@ -71,7 +76,7 @@ class RoadIndex:
     The lists are computed once, into the shared folder. No candidate is dropped for lack of room:
     a crowded cell is split into a further layer of smaller cells. Layers are broadcast as long as
     their measured sizes together are within the limit, and joined by shuffle otherwise. The limit is the
-    session's broadcast threshold if one is set.
+    session's broadcast threshold if one is set, and for streams at most ``STREAM_BROADCAST_LIMIT_BYTES``.
     """
 
     def __init__(
@@ -124,7 +129,8 @@ class RoadIndex:
 
     def _add_layer(self, edge_km: float, cells: DataFrame, size: int) -> None:
         taken = sum(layer.size for layer in self.layers if layer.broadcast)
-        self.layers.append(_Layer(edge_km, cells, size, taken + size <= self._room))
+        fits = taken + size <= self._room
+        self.layers.append(_Layer(edge_km, cells, size, fits, fits and taken + size <= STREAM_BROADCAST_LIMIT_BYTES))
 
     def match(self, pings: DataFrame) -> DataFrame:
         """Every ping with ``segment_id`` and ``distance_km``; 'unknown' and null if no road is near."""
@@ -164,6 +170,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _stream_salts(spark: SparkSession) -> int:
+    """Each salt costs a copy of the layer per batch. These spread a cell with a quarter of all pings evenly."""
+    return min(_MAX_STREAM_SALTS, max(2, -(-spark.sparkContext.defaultParallelism // 4)))
+
+
 def _from_centre(edge_km: float, point: str = "@") -> Column:
     """The squared distance from the centre of the cell."""
     return F.expr(grid.sum_over_axes(f"pow({point} - {grid.centre_sql(edge_km)}, 2)"))

@@ -361,3 +361,16 @@ def test_times_before_1970_count_as_in_a_batch_and_late_rows_are_recorded(spark,
 def test_the_cap_changes_nothing_but_the_batches(spark, data_root):
     whole, capped = (stream_rate_limited_catch_up(spark, f"{data_root}/sf0.001", cap=cap) for cap in (None, 200))
     assert rows_of(capped) == rows_of(whole.withColumn("largest_batch", F.lit(200)))
+
+
+def test_a_large_index_is_not_broadcast_again_for_every_batch(spark, tmp_path, run):
+    sites = [(f"{n}:{'long name' * 2000}", n, 1.0 + n, 2.0) for n in range(40)]
+    roads = RoadIndex(table(spark, sites, schemas.SEGMENT))
+    assert roads.layers[0].size > 10 << 20 and roads.layers[0].broadcast
+    pings, log = Inbox(spark, tmp_path / "pings", schemas.LANDED_PING), EpochTable(spark, f"{tmp_path}/log", MATCHED)
+    pings.put(ping(0)[:-1])
+    query = run.start(roads.matched(pings.stream), log.write_epoch)
+    query.awaitTermination()
+    assert rows_of(log.read(), "segment_id") == [sites[0][:1]]
+    plan = query._jsq.explainInternal(False)
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
