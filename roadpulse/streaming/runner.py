@@ -21,7 +21,10 @@ BatchHandler = Callable[[DataFrame, Epoch], object]
 NEVER_LATE_SECONDS = 10_001 * 366 * DAY
 _END_OF_TIME_SECONDS = 3 * NEVER_LATE_SECONDS
 
-CLUSTER_STATE_PARTITIONS = 512
+# Every stateful task reports a metric for each state partition, so a batch's reports grow with the square of these.
+_STATE_PARTITIONS_PER_CORE = 4
+_MIN_CLUSTER_PARTITIONS = 32
+_NO_HEADROOM_ABOVE = 512
 
 _FIRST_START = "first_started_at"
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -58,7 +61,7 @@ class StreamRun:
     Without ``trigger_seconds`` the query works off what is available and ends. State is kept in RocksDB
     unless the session names another provider. The first run fixes the number of state partitions for good:
     ``state_partitions``, else ``spark.sql.shuffle.partitions`` if set. Failing both it is one per core on a
-    single machine, and on a cluster, whose size can change, at least ``CLUSTER_STATE_PARTITIONS``.
+    single machine. A cluster can grow, so it gets four per core within 32 to 512, and never fewer than its cores.
     """
 
     name: str
@@ -104,9 +107,11 @@ class StreamRun:
             return writer.start(checkpointLocation=self.checkpoint)
 
     def _partitions(self, spark: SparkSession) -> str:
-        least = 1 if spark.sparkContext.master.startswith("local") else CLUSTER_STATE_PARTITIONS
+        cores = spark.sparkContext.defaultParallelism
+        with_headroom = min(_NO_HEADROOM_ABOVE, max(_MIN_CLUSTER_PARTITIONS, _STATE_PARTITIONS_PER_CORE * cores))
+        least = 1 if spark.sparkContext.master.startswith("local") else with_headroom
         chosen = self.state_partitions or spark.conf.get(_PARTITIONS, None)
-        return str(chosen or max(least, spark.sparkContext.defaultParallelism))
+        return str(chosen or max(least, cores))
 
 
 class EndOfInput:

@@ -374,3 +374,21 @@ def test_a_large_index_is_not_broadcast_again_for_every_batch(spark, tmp_path, r
     assert rows_of(log.read(), "segment_id") == [sites[0][:1]]
     plan = query._jsq.explainInternal(False)
     assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """Makes the session look like one on a cluster of so many cores, with no number of partitions set."""
+
+    def of_size(cores):
+        monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        spark.conf.unset("spark.sql.shuffle.partitions")
+
+    return of_size
+
+
+@pytest.mark.parametrize("cores, partitions", [(2, 32), (12, 48), (200, 512), (1000, 1000)])
+def test_state_partitions_follow_the_size_of_the_cluster(spark, run, cluster, cores, partitions):
+    cluster(cores)
+    assert run._partitions(spark) == str(partitions)
