@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import MICROS, period_number, plus_seconds, seconds_between
-from roadpulse.session import materialise
+from roadpulse.session import materialise, small_tasks
 
 SLICE = "slice"
 
@@ -125,19 +125,22 @@ def collapse_runs(
     ``first`` (a struct of the time, the label and ``columns`` in its first row), likewise ``last``,
     ``row_count`` and ``following``, which is the ``first`` of the key's next run.
     """
-    single_rows = rows.select(
+    in_slice, in_key = Window.partitionBy(*keys, SLICE).orderBy(time), Window.partitionBy(*keys).orderBy(time)
+    # The first window does the sorting, so it comes before the structs that hold every column twice.
+    single_rows = rows.withColumn("continues", F.col(label) == F.lag(label).over(in_slice)).select(
         *keys,
         SLICE,
         time,
         label,
+        "continues",
         F.struct(time, label, *columns).alias("first"),
         F.struct(time, *columns).alias("last"),
         F.lit(1).alias("row_count"),
     )
-    in_slice, in_key = Window.partitionBy(*keys, SLICE).orderBy(time), Window.partitionBy(*keys).orderBy(time)
-    pieces = _join_pieces(single_rows, in_slice, F.col(label) == F.lag(label).over(in_slice))
+    pieces = _join_pieces(single_rows, in_slice, F.col("continues")).drop("continues")
     surroundings = {"opens_slice": F.lag(time).over(in_slice).isNull(), "following": F.lead("first").over(in_slice)}
-    pieces = materialise(pieces.withColumns(surroundings))
+    with small_tasks(rows.sparkSession):
+        pieces = materialise(pieces.withColumns(surroundings))
     on_edge = F.col("opens_slice") | F.col("following").isNull()
     edges = pieces.where(on_edge).withColumn("following", F.coalesce("following", F.lead("first").over(in_key)))
     stitched = _join_pieces(edges, in_key, F.col("opens_slice") & (F.col(label) == F.lag(label).over(in_key)))

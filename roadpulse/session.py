@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import weakref
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -80,6 +80,15 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a ``with`` block whose tasks sort their rows, which then take many times the room that they did in a shuffle.
+
+    Spark merges fewer shuffle partitions into one task, unless the session has been told a size of its own.
+    """
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    return overriding(spark, {key: spark.conf.get(key, None) or "16m"})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -100,3 +100,19 @@ def test_quantiles_are_exact(spark):
     found = {row[0]: row[1:] for row in exact_quantiles(rows, ["key"], F.col("x"), shares).collect()}
     for key, values in groups.items():
         assert found[key] == pytest.approx((len(values), *np.quantile(values, list(shares.values()))), rel=1e-12)
+
+
+def test_runs_are_found_by_sorting_plain_rows_in_small_tasks(spark, monkeypatch):
+    task_size, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+
+    def recording(rows):
+        seen.append((rows._jdf.queryExecution().executedPlan().toString(), spark.conf.get(task_size, None)))
+        return rows
+
+    monkeypatch.setattr(ordered, "materialise", recording)
+    rows = table(spark, [("k", at(0), "a", 1.0)], "key string, time timestamp, label string, speed double")
+    ordered.collapse_runs(ordered.slice_by_time(rows, "time", 60), ["key"], "time", "label", ["speed"])
+    ((plan, size),) = seen
+    _, sorted_input = plan.split("Sort [")
+    assert "struct(time" not in sorted_input
+    assert size == "16m" and spark.conf.get(task_size, None) is None
