@@ -21,12 +21,16 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, cosines: str | Non
     return f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + {cosines} * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
 
 
-def arc_km(haversine: str) -> Column:
+def arc_sql(haversine: str) -> str:
     """The length of the arc with that haversine, which arithmetic can push just outside 0 to 1.
 
     Null and NaN give half the globe's circumference, which is inside no radius.
     """
-    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least(abs({haversine}), 1)))")
+    return f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least(abs({haversine}), 1)))"
+
+
+def arc_km(haversine: str) -> Column:
+    return F.expr(arc_sql(haversine))
 
 
 def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:

@@ -105,15 +105,32 @@ def with_session_number(rows: DataFrame, keys: Sequence[str], time: str, gap_sec
     Slices must be no longer than the gap. Then no session starts in the middle of one, and the first
     and last time of each slice decide everything.
     """
+    sessions = _sessions_of_slices(rows, keys, time, gap_seconds, name).drop("row_count")
+    # Joining by shuffle leaves the rows partitioned by slice, as further ordered work needs them.
+    return rows.join(sessions.hint("shuffle_hash"), [*keys, SLICE])
+
+
+def with_session_position(
+    rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, session: str, name: str, size: str
+) -> DataFrame:
+    """``with_session_number`` that also numbers each session's rows from 0 and adds its ``size``, in one shuffle."""
+    earlier = F.sum("row_count").over(before_here(Window.partitionBy(*keys, session).orderBy(SLICE)))
+    slices = _sessions_of_slices(rows, keys, time, gap_seconds, session).withColumn(name, F.zeroifnull(earlier))
+    slices = slices.withColumn(size, F.sum("row_count").over(Window.partitionBy(*keys, session)))
+    in_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(time)) - 1
+    placed = rows.join(slices.drop("row_count").hint("shuffle_hash"), [*keys, SLICE])
+    return placed.withColumn(name, F.col(name) + in_slice)
+
+
+def _sessions_of_slices(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, name: str) -> DataFrame:
+    """Each slice with its ``row_count`` and the number of its session."""
     along = Window.partitionBy(*keys).orderBy(SLICE)
     continues = seconds_between(F.lag("last").over(along), "first") <= gap_seconds
-    sessions = (
+    return (
         rows.groupBy(*keys, SLICE)
-        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        .select(*keys, SLICE, count_so_far(~continues.eqNullSafe(True), along).cast("int").alias(name))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("row_count"))
+        .select(*keys, SLICE, "row_count", count_so_far(~continues.eqNullSafe(True), along).cast("int").alias(name))
     )
-    # Joining by shuffle leaves the rows partitioned by slice, as further ordered work needs them.
-    return rows.join(sessions.hint("shuffle_hash"), [*keys, SLICE])
 
 
 def collapse_runs(

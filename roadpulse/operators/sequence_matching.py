@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.geo import arc_sql, distance_km, haversine_sql
 from roadpulse.operators import grid
+from roadpulse.operators.evaluation import with_costly_column
 from roadpulse.operators.matching import distinct_sites
-from roadpulse.operators.ordered import with_position
-from roadpulse.operators.tracks import TRIP, with_trip_number
+from roadpulse.operators.tracks import TRIP, with_trip_position
 from roadpulse.rules import DEFAULT_RULES
-from roadpulse.session import materialise, materialise_and_measure, send_with_tasks
+from roadpulse.session import materialise, materialise_and_measure, send_with_tasks, small_tasks
 
 send_with_tasks(__name__)
 
@@ -37,37 +38,58 @@ def match_trips(
 ) -> DataFrame:
     """Each track point that has a road inside the radius, with its ``segment_id`` and its ``trip_cost``."""
     block = F.floor(F.col("position") / block_size)
-    numbered = with_position(materialise(with_trip_number(points.drop("speed"))), TRIP, ["event_time"], "position")
-    sites = distinct_sites(segments.select("ord", "segment_id", "lat", "lon"))
-    candidates = grid.join_within(numbered, sites, radius_km).withColumns(
-        {"block": block, "entry": F.col("ord"), "exit": F.col("ord"), "cost": F.col("distance_km")}
-    )
+    numbered = with_trip_position(points.drop("speed")).withColumn("is_long", F.col("trip_points") > block_size)
     # Two changes of road lead to the nearest candidate and back, so nothing further off can be best.
-    nearest = F.min("cost").over(Window.partitionBy(*TRIP, "block", "position"))
+    candidates = _with_candidates(numbered.drop("trip_points"), segments, radius_km, 2 * switch_cost)
+    cost = distance_km("latitude", "longitude", "lat", "lon")
+    # Successive points have the same roads, which compress well. Distances do not, so they are taken again afterwards.
     options = (
-        candidates.repartition(*TRIP, "block")
-        .withColumn("nearest", nearest)
-        .where(F.col("cost") <= F.col("nearest") + 2 * switch_cost)
-        .select(*TRIP, "block", F.struct(*_OPTION, "event_time", "segment_id").alias("option"))
+        candidates.withColumn("block", block)
+        .repartition(*TRIP, "block")
+        .select("*", F.inline("roads"))
+        .withColumns({"entry": F.col("ord"), "exit": F.col("ord"), "cost": cost})
+        .select(*TRIP, "block", "is_long", F.struct(*_OPTION, "event_time", "segment_id").alias("option"))
     )
+    blocks, last_block = _gather(options)
+    # Most trips fit into one block, and are solved where they lie.
+    short_trips, blocks = blocks.where(~F.col("is_long")), blocks.where("is_long")
 
     levels = []
-    while True:
-        blocks, last_block = materialise_and_measure(
-            options.groupBy(*TRIP, "block").agg(F.sort_array(F.collect_list("option")).alias("options")), F.max("block")
-        )
-        if not last_block:
-            break
+    while last_block:
         levels.append(blocks)
         options = _fold(blocks, switch_cost).select(*TRIP, block.alias("block"), F.struct(*_OPTION).alias("option"))
+        blocks, last_block = _gather(options)
 
-    free = F.lit(None).cast("long")
-    chosen = _unfold(blocks.withColumns({"entry": free, "exit": free, "trip_cost": free}), switch_cost)
+    free = dict.fromkeys(("entry", "exit", "trip_cost"), F.lit(None).cast("long"))
+    chosen = _unfold(blocks.withColumns(free), switch_cost)
     for blocks in reversed(levels):
         chosen = _unfold(blocks.join(chosen.withColumnRenamed("position", "block"), [*TRIP, "block"]), switch_cost)
+    chosen = chosen.unionByName(_unfold(short_trips.withColumns(free), switch_cost))
     return chosen.select(*TRIP, "event_time", "segment_id", "trip_cost")
 
 
+def _gather(options: DataFrame) -> tuple[DataFrame, int | None]:
+    """A table of each block's ``options`` in order, and the greatest number of a block."""
+    keys = options.drop("option").columns
+    blocks = options.groupBy(keys).agg(F.sort_array(F.collect_list("option")).alias("options"))
+    with small_tasks(options.sparkSession):
+        return materialise_and_measure(blocks, F.max("block"))
+
+
+def _with_candidates(points: DataFrame, segments: DataFrame, radius_km: float, margin_km: float) -> DataFrame:
+    """The points that have roads inside the radius, with those ``roads`` that are within a margin of the nearest."""
+    sites = distinct_sites(segments.select("ord", "segment_id", "lat", "lon"))
+    cells = grid.cells_in_reach(sites, radius_km, radius_km).groupBy(*grid.CELL)
+    lists = materialise(cells.agg(F.sort_array(F.collect_list(F.struct(*sites.columns))).alias("in_cell")))
+    km = arc_sql(haversine_sql("latitude", "longitude", "road.lat", "road.lon"))
+    rows = grid.with_own_cell(points, radius_km).join(lists, [*grid.CELL])
+    rows = with_costly_column(rows, "kms", F.expr(f"transform(in_cell, road -> {km})"))
+    rows = with_costly_column(rows, "nearest", F.array_min("kms"))
+    kms, nearest = F.col("kms"), F.col("nearest")
+    roads = F.filter("in_cell", lambda _, index: (kms[index] < radius_km) & (kms[index] <= nearest + margin_km))
+    return with_costly_column(rows.where(nearest < radius_km), "roads", roads).select(*points.columns, "roads")
+
+
 def _fold(blocks: DataFrame, switch_cost: float) -> DataFrame:
     """The options of whole blocks, each of which now stands at the ``position`` of its number."""
 

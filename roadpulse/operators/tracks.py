@@ -22,6 +22,7 @@ from roadpulse.operators.ordered import (
     slice_by_time,
     with_previous,
     with_session_number,
+    with_session_position,
 )
 from roadpulse.operators.quantiles import exact_quantiles
 from roadpulse.session import materialise
@@ -97,6 +98,14 @@ def with_trip_number(points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) ->
     return with_session_number(sliced, ["vehicle_id"], "event_time", gap_seconds, "trip_no")
 
 
+def with_trip_position(points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """Add ``trip_no``, the number of ``trip_points``, and each point's ``position`` among them, from 0."""
+    sliced = slice_by_time(points, "event_time", gap_seconds)
+    return with_session_position(
+        sliced, ["vehicle_id"], "event_time", gap_seconds, "trip_no", "position", "trip_points"
+    ).drop(SLICE)
+
+
 def stops(points: DataFrame, roads: RoadIndex, min_seconds: int = MINUTE) -> DataFrame:
     """Where and for how long vehicles stood still, matched to a road by each stop's first point."""
     standing = (F.col("speed") >= 0) & (F.col("speed") < STANDING_BELOW)

@@ -1,13 +1,16 @@
 import itertools
 import math
 import random
+import re
 
 import pytest
 
 from roadpulse import schemas
+from roadpulse.operators import sequence_matching
 from roadpulse.operators.matching import RoadIndex, neighbours
 from roadpulse.operators.polylines import match_to_course
 from roadpulse.operators.sequence_matching import match_trips
+from roadpulse.session import materialise_and_measure
 from roadpulse.sinks.table import EpochTable
 from roadpulse.streaming.runner import StreamRun
 from tests.made_up import INF, NAN, at, great_circle_km, near, rows_of, table
@@ -141,3 +144,18 @@ def test_trips_get_the_cheapest_of_all_assignments(spark, block_size):
         least, rows = min(map(cost, itertools.product(*candidates))), [row for row in found if row[:2] == key]
         assert cost([row[3] for row in rows]) == pytest.approx(least)
         assert [row[4] for row in rows] == pytest.approx([least] * len(candidates))
+
+
+def test_a_point_is_shuffled_to_its_trip_once_however_many_roads_are_near(spark, monkeypatch):
+    plans = []
+
+    def recording(rows, *measures):
+        rows.collect()
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return materialise_and_measure(rows, *measures)
+
+    monkeypatch.setattr(sequence_matching, "materialise_and_measure", recording)
+    points = table(spark, [("v", at(10 * n), 0.0, 0.0) for n in range(200)], TRACK)
+    roads = table(spark, [(f"r{n}", n, n * 1e-4, 0.0) for n in range(4)], schemas.SEGMENT)
+    assert rows_of(match_trips(points, roads), "segment_id", "trip_cost") == [("r0", 0.0)] * 200
+    assert max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plans[0]))) == 200
