@@ -392,3 +392,13 @@ def cluster(spark, monkeypatch):
 def test_state_partitions_follow_the_size_of_the_cluster(spark, run, cluster, cores, partitions):
     cluster(cores)
     assert run._partitions(spark) == str(partitions)
+
+
+def test_batch_metrics_on_a_small_cluster_come_from_few_state_partitions(spark, tmp_path, inbox, run, cluster):
+    cluster(2)
+    metrics = TrafficStores(spark, str(tmp_path)).metrics
+    inbox.put(ping(10), ping(40))
+    query = run.start(live_status(inbox.stream), metrics.write_epoch, "update")
+    query.awaitTermination()
+    assert rows_of(metrics.read(), "row_count", "segments_updated") == [(3, 1)]
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 32
