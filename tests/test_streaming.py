@@ -402,3 +402,14 @@ def test_batch_metrics_on_a_small_cluster_come_from_few_state_partitions(spark,
     query.awaitTermination()
     assert rows_of(metrics.read(), "row_count", "segments_updated") == [(3, 1)]
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 32
+
+
+def test_revisions_keep_their_state_partitions_when_the_cluster_grows(spark, tmp_path, inbox, run, cluster):
+    log = EpochTable(spark, f"{tmp_path}/log", schemas.STATUS)
+    for cores in (2, 12):
+        cluster(cores)
+        inbox.put(ping(10))
+        query = run.start(live_status(inbox.stream), log.write_epoch, "update")
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 32
+    assert rows_of(log.read(), "window_start", "vehicle_count") == [(at(s), n) for s in (-30, 0) for n in (1, 2)]
