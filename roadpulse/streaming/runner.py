@@ -21,13 +21,14 @@ BatchHandler = Callable[[DataFrame, Epoch], object]
 NEVER_LATE_SECONDS = 10_001 * 366 * DAY
 _END_OF_TIME_SECONDS = 3 * NEVER_LATE_SECONDS
 
-# Every stateful task reports a metric for each state partition, so a batch's reports grow with the square of these.
 _STATE_PARTITIONS_PER_CORE = 4
 _MIN_CLUSTER_PARTITIONS = 32
 _NO_HEADROOM_ABOVE = 512
+_STATEFUL_TASKS_PER_CORE = 4
 
 _FIRST_START = "first_started_at"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -87,11 +88,10 @@ class StreamRun:
         """Call ``handle`` with every batch that has rows. An error in it stops the query."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            session = batch.sparkSession
+            session, merged = batch.sparkSession, _with_merged_state_tasks(batch)
             # Stateful queries switch adaptive execution off, but the work on a finished batch needs it.
-            with overriding(session, {"spark.sql.adaptive.enabled": "true"}):
-                # Spark 4.1 cannot cache a batch that claims a sort order. This drops the claim and merges nothing.
-                with cached(batch.coalesce(_ANY_NUMBER_OF_PARTITIONS)) as rows:
+            with overriding(session, {_ADAPTIVE: "true"}):
+                with cached(merged) as rows:
                     if rows.count():
                         handle(rows, Epoch(number, session.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
@@ -114,6 +114,20 @@ class StreamRun:
         return str(chosen or max(least, cores))
 
 
+def _with_merged_state_tasks(batch: DataFrame) -> DataFrame:
+    """The batch, with its state partitions dealt out to a few tasks per core that work them off in turn.
+
+    Every task over a stateful batch reports a metric for each state partition. With one task per partition, these
+    reports would grow with the square of their number. A batch without state keeps its tasks.
+    """
+    session = batch.sparkSession
+    # Every query starts with adaptive execution, and Spark switches it off for those with state.
+    has_state = session.conf.get(_ADAPTIVE) == "false"
+    tasks = _STATEFUL_TASKS_PER_CORE * session.sparkContext.defaultParallelism
+    # Spark 4.1 cannot cache a batch that claims a sort order. This drops the claim even where it merges nothing.
+    return batch.coalesce(tasks if has_state else _ANY_NUMBER_OF_PARTITIONS)
+
+
 class EndOfInput:
     """Lets a stream with a finite input finish: announcing the end closes all that is still open.
 

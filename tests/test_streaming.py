@@ -413,3 +413,28 @@ def test_revisions_keep_their_state_partitions_when_the_cluster_grows(spark, tmp
         query.awaitTermination()
         assert query.lastProgress.stateOperators[0].numShufflePartitions == 32
     assert rows_of(log.read(), "window_start", "vehicle_count") == [(at(s), n) for s in (-30, 0) for n in (1, 2)]
+
+
+def test_many_state_partitions_are_worked_off_by_few_tasks(spark, tmp_path, inbox, run, cluster):
+    def record(batch, epoch):
+        tasks.append(batch.rdd.getNumPartitions())
+        metrics.write_epoch(batch, epoch)
+
+    cluster(1)
+    spark.conf.set("spark.sql.shuffle.partitions", "14")
+    metrics, tasks = TrafficStores(spark, str(tmp_path)).metrics, []
+    for seconds in (range(0, 900, 30), range(870, 1200, 30)):
+        inbox.put(*map(ping, seconds))
+        query = run.start(live_status(inbox.stream), record, "update")
+        query.awaitTermination()
+    assert rows_of(metrics.read(), "epoch_id", "row_count", "segments_updated") == [(0, 31, 1), (1, 12, 1)]
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 14
+    assert tasks == [4, 4]
+
+
+def test_a_stream_without_state_keeps_all_its_tasks(inbox, run, cluster):
+    cluster(1)
+    spread, tasks = inbox.stream.repartition(14), []
+    inbox.put(*map(ping, range(30)))
+    run.start(spread, lambda batch, _: tasks.append(batch.rdd.getNumPartitions())).awaitTermination()
+    assert tasks == [14]
