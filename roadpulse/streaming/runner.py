@@ -88,11 +88,12 @@ class StreamRun:
         """Call ``handle`` with every batch that has rows. An error in it stops the query."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            session, merged = batch.sparkSession, _with_merged_state_tasks(batch)
-            # Stateful queries switch adaptive execution off, but the work on a finished batch needs it.
-            with overriding(session, {_ADAPTIVE: "true"}):
-                with cached(merged) as rows:
-                    if rows.count():
+            session = batch.sparkSession
+            with cached(_with_merged_state_tasks(batch)) as rows:
+                # Counting fills the cache. Adaptive execution would make two passes of that, each with its reports.
+                if rows.count():
+                    # Stateful queries switch adaptive execution off, but the work on a finished batch needs it.
+                    with overriding(session, {_ADAPTIVE: "true"}):
                         handle(rows, Epoch(number, session.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
         spark = configure(stream.sparkSession)

@@ -438,3 +438,18 @@ def test_a_stream_without_state_keeps_all_its_tasks(inbox, run, cluster):
     inbox.put(*map(ping, range(30)))
     run.start(spread, lambda batch, _: tasks.append(batch.rdd.getNumPartitions())).awaitTermination()
     assert tasks == [14]
+
+
+def test_revisions_are_cached_and_counted_in_one_pass(spark, tmp_path, inbox, run):
+    def record(batch, epoch):
+        batch.sparkSession.sparkContext.setJobGroup(f"after-{epoch.label}", "the work on a finished batch")
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        log.write_epoch(batch, epoch)
+
+    log, adaptive = EpochTable(spark, f"{tmp_path}/log", schemas.STATUS), []
+    inbox.put(ping(10))
+    query = run.start(live_status(inbox.stream), record, "update")
+    query.awaitTermination()
+    assert rows_of(log.read(), "window_start", "vehicle_count") == [(at(-30), 1), (at(0), 1)]
+    assert adaptive == ["true"] and query.lastProgress.stateOperators[0].numRowsUpdated == 2
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 1
