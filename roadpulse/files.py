@@ -22,6 +22,11 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def mounted_path(self) -> str | None:
+        """Where programs other than Spark find the folder; None on HDFS or an object store."""
+        uri = self._fs.makeQualified(self._resolve("")).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 

@@ -15,7 +15,7 @@ from roadpulse.plans.inputs import Inputs
 from roadpulse.schemas import HISTORY_COLUMNS, STATUS_COLUMNS
 from roadpulse.session import materialise, scratch_folder
 from roadpulse.sinks.archive import HOUR_FOLDERS, Archive
-from roadpulse.sinks.database import JdbcHistory, embedded_database
+from roadpulse.sinks.database import history_at, scratch_database
 from roadpulse.sinks.epochs import epochs_of
 from roadpulse.sinks.history import RETENTION_MONTHS, HistoryTable, WindowTable, starts_in
 
@@ -68,11 +68,12 @@ def sql_history_job(
     """Keep the history in a SQL database, and answer a history request from there.
 
     The history is loaded and each batch of updates is appended; the last comes twice, as after a restart, and is
-    stored once. Without a JDBC ``url`` the database is an embedded one, which serves a single machine only.
+    stored once. ``url`` is a JDBC address, to which ``options`` apply, or ``sqlite:PATH``. By default the database is a
+    new SQLite file in the shared folder, which on a cluster must then be on a mounted file system with working locks.
     """
     inputs = Inputs(spark, data_dir)
-    with nullcontext(url) if url else embedded_database(spark) as address:
-        database = JdbcHistory(address, table, options or {})
+    with nullcontext(url) if url else scratch_database(spark) as address:
+        database = history_at(address, table, options)
         database.load(inputs.history)
         epochs = list(epochs_of(inputs.table("status_updates")))
         for updates, epoch in epochs + epochs[-1:]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
@@ -13,31 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.files import WorkFolder
 from roadpulse.functions.numbers import is_finite
 from roadpulse.functions.times import as_utc
-from roadpulse.session import configure, materialise, release
+from roadpulse.session import configure, materialise, release, scratch_folder
 from roadpulse.sinks.epochs import Epoch
 from roadpulse.sinks.history import as_stored
+from roadpulse.sinks.sqlite import SqliteTable
 
 _TIMES = {"window_start": "start_micros", "window_end": "end_micros", "processing_time": "stored_micros"}
 # Left to itself, Spark would make these large objects, which some databases cannot compare.
 _TEXT_TYPES = "batch VARCHAR(200), segment_id VARCHAR(4000), status VARCHAR(4000), odd_speed VARCHAR(10)"
 _DEFAULT_OPTIONS = {"createTableColumnTypes": _TEXT_TYPES, "numPartitions": "4", "batchsize": "10000"}
+_SQLITE_PREFIX = "sqlite:"
+_STORED = (
+    "batch string, segment_id string, start_micros bigint, end_micros bigint, stored_micros bigint, "
+    "avg_speed double, odd_speed string, vehicle_count int, status string, copy_no bigint"
+)
 
 
-@dataclass(frozen=True)
-class JdbcHistory:
-    """A table of revisions, created when it is first written. ``options`` are those of Spark's JDBC source.
+class SqlHistory(ABC):
+    """A table of revisions, created when it is first written.
 
     Only what every database keeps unchanged is stored: instants as microseconds since 1970, and a speed that is not
     finite as the text ``odd_speed``. Each row names its ``batch``, and ``copy_no`` tells equal rows of one batch
     apart. So a batch that comes again, after a whole or a partial write, adds only the rows that are missing.
     """
 
-    url: str
-    table: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-
     def load(self, revisions: DataFrame, label: str = "initial") -> None:
         """Add revisions that were stamped elsewhere, repeats included, once for each label."""
         self._add(revisions.select(*schemas.HISTORY_COLUMNS), label)
@@ -57,26 +60,25 @@ class JdbcHistory:
 
         The database applies the conditions, and a range is fetched in parts by several tasks.
         """
-        if start and end:
-            first, last = ((as_utc(at) - as_utc("1970-01-01")) // timedelta(microseconds=1) for at in (start, end))
-            parts = {"partitionColumn": "start_micros", "lowerBound": str(first), "upperBound": str(max(first, last))}
-            in_range = f"start_micros >= {first} AND (start_micros <= {last} OR end_micros <= {last})"
-            rows = self._stored(spark, **parts).where(in_range)
-        else:
-            rows = self._stored(spark)
+        span = (_micros(start), _micros(end)) if start and end else None
         if segment_id:
+            rows = self._stored(spark, span, segment_id=segment_id)
             # The database may ignore case or trailing spaces, so Spark checks again, in a form it cannot push down.
-            rows = rows.where((F.col("segment_id") == segment_id) & F.array_contains(F.array("segment_id"), segment_id))
+            rows = rows.where(F.array_contains(F.array("segment_id"), segment_id))
+        else:
+            rows = self._stored(spark, span)
         speed = F.coalesce(F.col("odd_speed").try_cast("float"), F.col("avg_speed").cast("float"))
         restored = {name: F.timestamp_micros(stored) for name, stored in _TIMES.items()} | {"avg_speed": speed}
         # A task that is lost just after its commit runs again, and inserts the same rows once more.
         return rows.distinct().withColumns(restored).select(*schemas.HISTORY_COLUMNS)
 
-    def _stored(self, spark: SparkSession, **more: str) -> DataFrame:
-        return configure(spark).read.jdbc(self.url, self.table, properties={**_DEFAULT_OPTIONS, **self.options, **more})
+    @abstractmethod
+    def _stored(self, spark: SparkSession, span: tuple[int, int] | None = None, **equal: str) -> DataFrame:
+        """The rows that the database finds in a span of microseconds and with these values, as they are stored."""
 
+    @abstractmethod
     def _insert(self, rows: DataFrame) -> None:
-        rows.write.jdbc(self.url, self.table, "append", {**_DEFAULT_OPTIONS, **self.options})
+        """Create the table if it is missing, and add the rows; raise if that fails."""
 
     def _add(self, revisions: DataFrame, label: str, *differs_on_retry: str) -> None:
         finite = is_finite("avg_speed")
@@ -91,13 +93,88 @@ class JdbcHistory:
             F.explode(F.sequence(F.lit(1), "count")).alias("copy_no"),
         )
         self._insert(rows.limit(0))
-        present = self._stored(rows.sparkSession).where(F.col("batch") == label)
+        present = self._stored(rows.sparkSession, batch=label)
         # What is missing is settled before the first insert, which would change the answer.
         missing = materialise(rows.join(present, rows.drop(*differs_on_retry).columns, "anti"))
         self._insert(missing)
         release(missing)
 
 
+@dataclass(frozen=True)
+class JdbcHistory(SqlHistory):
+    """History behind a JDBC address. ``options`` are those of Spark's JDBC source."""
+
+    url: str
+    table: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _stored(self, spark: SparkSession, span: tuple[int, int] | None = None, **equal: str) -> DataFrame:
+        options = {**_DEFAULT_OPTIONS, **self.options}
+        if span:
+            options |= {"partitionColumn": "start_micros", "lowerBound": str(span[0]), "upperBound": str(max(span))}
+        rows = configure(spark).read.jdbc(self.url, self.table, properties=options).where(_in_span(span))
+        for name, value in equal.items():
+            rows = rows.where(F.col(name) == value)
+        return rows
+
+    def _insert(self, rows: DataFrame) -> None:
+        rows.write.jdbc(self.url, self.table, "append", {**_DEFAULT_OPTIONS, **self.options})
+
+
+@dataclass(frozen=True)
+class SqliteHistory(SqlHistory):
+    """History in a SQLite file, on a file system with working locks that every executor has mounted."""
+
+    path: str
+    table: str
+
+    def _stored(self, spark: SparkSession, span: tuple[int, int] | None = None, **equal: str) -> DataFrame:
+        return self._table().read(configure(spark), _in_span(span), **equal)
+
+    def _insert(self, rows: DataFrame) -> None:
+        self._table().append(rows)
+
+    def _table(self) -> SqliteTable:
+        return SqliteTable(self.path, self.table, _STORED, indexed="batch")
+
+
+def _micros(at: datetime | str) -> int:
+    return (as_utc(at) - as_utc("1970-01-01")) // timedelta(microseconds=1)
+
+
+def _in_span(span: tuple[int, int] | None) -> str:
+    if span is None:
+        return "TRUE"
+    first, last = span
+    return f"start_micros >= {first} AND (start_micros <= {last} OR end_micros <= {last})"
+
+
+def history_at(url: str, table: str, jdbc_options: Mapping[str, str] | None = None) -> SqlHistory:
+    """The history table behind a JDBC address, or in the file that ``sqlite:PATH`` names."""
+    if url.startswith(_SQLITE_PREFIX):
+        return SqliteHistory(url.removeprefix(_SQLITE_PREFIX), table)
+    return JdbcHistory(url, table, jdbc_options or {})
+
+
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """The address of an empty database that needs no server, and is dropped after the ``with`` block.
+
+    It is a file in the shared folder. If that is not a mounted one, it is in memory, and serves one machine only.
+    """
+    folder = WorkFolder(spark, scratch_folder(spark, "database"))
+    path = folder.mounted_path()
+    if path is None:
+        with embedded_database(spark) as url:
+            yield url
+        return
+    folder.create()
+    try:
+        yield f"{_SQLITE_PREFIX}{path}/history.db"
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """The address of an empty database in this process's memory, which is dropped after the ``with`` block."""

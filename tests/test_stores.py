@@ -1,29 +1,33 @@
 import json
+import sqlite3
 import uuid
+from contextlib import closing
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.files import Folder
 from roadpulse.operators import state
 from roadpulse.operators.history import summarise
+from roadpulse.plans.stores import sql_history_job
 from roadpulse.session import materialise, overriding, release
 from roadpulse.sinks.archive import Archive
-from roadpulse.sinks.database import JdbcHistory, embedded_database
+from roadpulse.sinks.database import JdbcHistory, embedded_database, history_at, scratch_database
 from roadpulse.sinks.epochs import Epoch
 from roadpulse.sinks.history import HistoryTable, WindowTable
 from roadpulse.sinks.key_value import FolderClient, KeyValueState
 from roadpulse.sinks.keyed import KeyedTable
 from roadpulse.sinks.snapshots import KEPT_VERSIONS
+from roadpulse.sinks.sqlite import SqliteTable
 from roadpulse.sinks.state import StateStore
 from roadpulse.sinks.table import ParquetTable
-from tests.made_up import INF, MIDNIGHT, NAN, at, rows_of, table, window
+from tests.made_up import INF, MIDNIGHT, NAN, at, rows_of, table, window, write_data_folder
 
 DAY = 86400
 
@@ -345,3 +349,63 @@ def test_a_database_stores_a_retried_batch_once_and_filters_requests_itself(spar
         assert rows_of(summarise(requested, at(0), at(DAY), "day", "a")) == [(at(0), "a", "clear", 55.5, 3)]
         plan = spark._jvm.PythonSQLUtils.explainString(requested._jdf.queryExecution(), "formatted")
         assert "*EqualTo(segment_id,a)" in plan and "*GreaterThanOrEqual(start_micros" in plan
+
+
+def test_the_sql_history_needs_no_server_on_a_cluster(spark, tmp_path, monkeypatch):
+    def revision(road, start, speed, status):
+        return road, at(start), at(start + 60), speed, 1, status
+
+    history = [(*revision("a", start, 50.0, "clear"), at(0)) for start in (0, 0, 2 * DAY)]
+    batches = [(0, *revision("a", 30, 80.0, "clear")), (0, *revision("a", 60, None, "clear"))]
+    batches += [(1, *revision("A", 0, 10.0, None))] * 2
+    folder = write_data_folder(tmp_path, status_history=history, status_updates=batches)
+    # The address is made up for the test; nothing connects to it.
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    assert rows_of(sql_history_job(spark, folder)) == [(at(0), "A", "", 10.0, 1), (at(0), "a", "clear", 60.0, 3)]
+
+
+def test_a_database_file_keeps_values_exactly_and_completes_a_failed_batch_once(spark, tmp_path):
+    roads = ["a", "A", "a ", "\u00e9", "e\u0301", "1", "01", "o'clock"]
+    rows = [(road, at(0.000001), at(60), 50.5, 1, "") for road in roads]
+    rows += [("b", at(2 * DAY), at(2 * DAY + 60), speed, n, "slow") for n, speed in enumerate((NAN, INF, -INF))]
+    database = history_at(f"sqlite:{tmp_path}/road history?.db", "order")
+    database.write_epoch(updates(spark, *rows[:2]), Epoch(0))
+    with closing(sqlite3.connect(tmp_path / "road history?.db")) as file:
+        file.execute("CREATE TRIGGER full BEFORE INSERT ON [order] BEGIN SELECT RAISE(ABORT, 'no room'); END")
+        with pytest.raises(PythonException, match="no room"):
+            database.write_epoch(updates(spark, *rows[:3]), Epoch(0))
+        file.execute("DROP TRIGGER full")
+        for _ in range(2):
+            database.write_epoch(updates(spark, *rows), Epoch(0))
+        assert file.execute("SELECT count(*) FROM [order]").fetchall() == [(len(rows),)]
+
+    assert sorted(map(repr, rows_of(database.read(spark), *schemas.STATUS_COLUMNS))) == sorted(map(repr, rows))
+    assert database.read(spark, at(0), at(DAY)).count() == len(roads)
+    for road in roads:
+        assert rows_of(database.read(spark, at(0), at(DAY), road), "segment_id") == [(road,)]
+
+
+def test_many_tasks_write_and_read_one_database_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadpulse.sinks.sqlite.ROWS_PER_TASK", 3000)
+    numbers = SqliteTable(f"{tmp_path}/numbers.db", "staged", "id bigint, digit string", indexed="digit")
+    numbers.append(spark.range(10_000, numPartitions=16).withColumn("digit", (F.col("id") % 10).cast("string")))
+    stored = numbers.read(spark)
+    assert rows_of(stored, "id") == [(number,) for number in range(10_000)]
+    assert rows_of(stored.groupBy(F.spark_partition_id()).count(), "count") == [(1000,), (3000,), (3000,), (3000,)]
+    assert rows_of(numbers.read(spark, "id < 20", digit="7")) == [(7, "7"), (17, "7")]
+    assert numbers.read(spark, digit="none").isEmpty()
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        missing = spark.range(20_000).join(stored, "id", "anti")
+        assert "Broadcast" not in missing._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_scratch_database_is_dropped_and_is_in_memory_without_a_mounted_folder(spark, monkeypatch):
+    with scratch_database(spark) as url:
+        history_at(url, "windows").write_epoch(updates(spark, window("a", 0, 50.0)), Epoch(0))
+        file = Path(url.removeprefix("sqlite:"))
+        assert file.exists()
+    assert not file.parent.exists()
+
+    monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
+    with scratch_database(spark) as url:
+        assert url.startswith("jdbc:derby:memory:")
