key_value_dashboard_job: stop writing a file for every key

Symptom: The job spent most of its CPU in Python, storing road states in its default key-value store.
Evidence: At ten times sf0.1, Python took 18.1 of 25.0 CPU seconds. A profile of FolderClient shows the time going to creating and renaming one file per key.
Fix: FolderClient keeps its entries in one SQLite file, with one transaction per call. The folder now needs working file locks, writers take turns, and a folder in the old layout must be loaded again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 521 -> 328 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2246 -> 661 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 51 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 497 -> 287 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
-import uuid
+import sqlite3
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from itertools import islice
 from pathlib import Path
@@ -22,6 +21,8 @@ from roadpulse.sinks.epochs import Epoch
 
 send_with_tasks(__name__)
 
+_LOCK_WAIT_SECONDS = 3600
+
 
 class KeyValueClient(Protocol):
     """Setting a key replaces its value in one step. Getting a key that is not there gives None."""
@@ -34,27 +35,37 @@ class KeyValueClient(Protocol):
 
 
 class FolderClient:
-    """A store without a server: one file per key, in a folder that is mounted on every executor."""
+    """A store without a server: a SQLite file in a folder that every executor has mounted, with working file locks.
+
+    Each call is one transaction, so a write sets all of its keys or none. Writers take turns call by call.
+    """
 
     def __init__(self, path: str) -> None:
-        self._folder = Path(path)
+        self._file = Path(path, "entries.sqlite")
 
     def mset(self, entries: Mapping[str, str]) -> None:
-        self._folder.mkdir(parents=True, exist_ok=True)
-        draft = self._folder / f"draft-{uuid.uuid4().hex}"
-        for key, value in entries.items():
-            draft.write_bytes(value.encode())
-            draft.replace(self._file(key))
+        self._file.parent.mkdir(parents=True, exist_ok=True)
+        # As bytes, keys compare exactly, in case, white space and Unicode form.
+        encoded = [(key.encode(), value.encode()) for key, value in entries.items()]
+        with self._transaction() as store:
+            store.executemany("INSERT OR REPLACE INTO entries VALUES (?, ?)", encoded)
 
     def mget(self, keys: Sequence[str]) -> list[bytes | None]:
-        return [file.read_bytes() if file.exists() else None for file in map(self._file, keys)]
+        if not self._file.exists():
+            return [None] * len(keys)
+        value_or_null = "SELECT (SELECT value FROM entries WHERE key = ?)"
+        with self._transaction() as store:
+            return [store.execute(value_or_null, (key.encode(),)).fetchone()[0] for key in keys]
 
     def close(self) -> None:
         """Nothing is held open."""
 
-    def _file(self, key: str) -> Path:
-        # File systems fold case and Unicode forms, and keys must not.
-        return self._folder / hashlib.sha256(key.encode()).hexdigest()
+    @contextmanager
+    def _transaction(self) -> Iterator[sqlite3.Connection]:
+        with closing(sqlite3.connect(self._file, timeout=_LOCK_WAIT_SECONDS)) as store, store:
+            store.execute("CREATE TABLE IF NOT EXISTS entries (key BLOB PRIMARY KEY, value BLOB) WITHOUT ROWID")
+            store.execute("BEGIN")
+            yield store
 
 
 @dataclass(frozen=True)

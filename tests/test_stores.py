@@ -1,6 +1,7 @@
 import json
 import sqlite3
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import date, datetime
 from functools import partial
@@ -335,6 +336,44 @@ def test_an_interrupted_key_value_write_leaves_every_road_an_entry(spark, tmp_pa
     assert rows_of(state.decode(store.entries(roads)), "segment_id", "avg_speed") == [("A", 50), ("a", 5), ("a ", 50)]
 
 
+def test_the_folder_store_does_not_make_a_file_for_each_key(tmp_path):
+    entries = {f"segment:{number}": str(number) for number in range(2000)}
+    FolderClient(tmp_path).mset(entries)
+    assert len(list(tmp_path.iterdir())) == 1
+    assert FolderClient(tmp_path).mget(list(entries)) == [value.encode() for value in entries.values()]
+
+
+def test_the_folder_store_keeps_odd_keys_and_values_exactly(tmp_path):
+    keys = ["", "a", "A", "a ", "a\0", "a\0b", "\u00e9", "e\u0301", "1", "1.0", "01", "'", "../a", "long" * 5000]
+    client = FolderClient(tmp_path / "new? #folder")
+    assert client.mget(keys) == [None] * len(keys) and not list(tmp_path.iterdir())
+    client.mset({})
+    client.mset(dict.fromkeys(keys, "old"))
+    client.mset(dict(zip(keys, keys)))
+    assert client.mget([*keys, "missing", "a"]) == [*map(str.encode, keys), None, b"a"]
+    assert client.mget([]) == []
+
+
+def test_null_and_repeated_rows_in_a_key_value_store(spark, tmp_path):
+    store = KeyValueState(partial(FolderClient, tmp_path))
+    for entries in ([], [("segment:a", "1"), ("segment:a", "1"), ("segment:", ""), (None, "2")], [("segment:a", None)]):
+        store.load(table(spark, entries, schemas.STATE_ENTRY))
+    roads = table(spark, [("a",), ("a",), ("",), ("b",)], "segment_id string")
+    assert rows_of(store.entries(roads)) == [("segment:", ""), ("segment:a", "1"), ("segment:a", "1")]
+
+
+def test_clients_of_one_folder_write_and_read_side_by_side(tmp_path):
+    def work(writer):
+        client, keys = FolderClient(tmp_path / "store"), [f"{writer}:{number}" for number in range(50)]
+        for value in "abcde":
+            client.mset(dict.fromkeys(["shared", *keys], value))
+            shared, *own = client.mget(["shared", *keys])
+            assert shared and set(own) == {value.encode()}
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(work, range(8)))
+
+
 def test_a_database_stores_a_retried_batch_once_and_filters_requests_itself(spark):
     rows = [window("a", 0, 50.0), window("a", 30, 61.0, 2), window("a ", 0, NAN), window("b", 2 * DAY, -INF), ("c",)]
     with embedded_database(spark) as url:
