avro_schema_upgrade: publish stored pings without a staged copy

Symptom: Publishing to a folder topic wrote every message twice, and the job read 3.5 rows for each row of input.
Evidence: At ten times sf0.1, 4.8 of the 10.1 million rows read came from two scans of a temporary copy, made only to number the messages.
Fix: Messages that come row by row from files are numbered directly, in small input splits; the counting pass reads two columns and encodes nothing. Only the topic's last offsets are staged, and messages that could differ between two readings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 729 -> 723 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.14 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 3353 -> 3154 s, shuffle 9.85 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 12.90 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 236 -> 236 MB; with hot keys, at 1 GB of input CPU 685 -> 679 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.10 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -135,6 +135,18 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """``materialise`` for rows that must be the same when read twice.
+
+    Rows that each follow from one row of a file are so already, and give a view without being written.
+    """
+    plan = source = rows._jdf.queryExecution().analyzed()
+    while source.nodeName() in ("Project", "Filter", "CollectMetrics"):
+        source = source.child()
+    from_files = source.nodeName() == "LogicalRelation" and rows.inputFiles()
+    return rows.select("*") if from_files and plan.deterministic() else materialise(rows)
+
+
 def materialise_and_measure(rows: DataFrame, *measures: Column) -> tuple:
     """``materialise``, followed by the values of some aggregates that were taken in the same pass."""
     observation = Observation()

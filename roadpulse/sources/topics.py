@@ -12,10 +12,11 @@ from roadpulse import schemas
 from roadpulse.files import Folder
 from roadpulse.functions.times import instant, period_number
 from roadpulse.operators.ordered import SLICE, with_position
-from roadpulse.session import configure, materialise, release
+from roadpulse.session import configure, materialise, overriding, release, repeatable
 
 START_POSITIONS = ("earliest", "latest")
 _SLICE_SECONDS = 10
+_BYTES_PER_TASK = "spark.sql.files.maxPartitionBytes"
 
 
 @dataclass(frozen=True)
@@ -88,12 +89,16 @@ class FolderTopic:
 
     def write(self, messages: DataFrame) -> None:
         """Append messages. Each partition's offsets go on from its last, in the order of arrival."""
-        spark, fresh = messages.sparkSession, materialise(messages)
+        # Numbering reads its input twice, but counts by partition and arrival alone, so no value is encoded twice.
+        spark, fresh = messages.sparkSession, repeatable(messages)
         stored = self.read(spark) if Folder(spark, self.path).exists() else spark.read.schema(schemas.MESSAGE).parquet()
-        next_offsets = stored.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
+        # Once written, these few rows are known to be small, and are broadcast however large the topic is.
+        next_offsets = materialise(stored.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset")))
         sliced = fresh.withColumn(SLICE, F.zeroifnull(period_number("received_at", _SLICE_SECONDS)))
         numbered = with_position(sliced, ["msg_partition"], ["received_at", "msg_value"], "position")
         offset = F.zeroifnull("next_offset") + F.col("position")
         placed = numbered.join(next_offsets, "msg_partition", "left").withColumn("msg_offset", offset)
-        placed.select(stored.columns).write.parquet(self.path, mode="append")
-        release(fresh)
+        # Messages take several times the room of the stored rows that they are made from.
+        with overriding(spark, {_BYTES_PER_TASK: spark.conf.get(_BYTES_PER_TASK, None) or "32m"}):
+            placed.select(stored.columns).write.parquet(self.path, mode="append")
+        release(fresh, next_offsets)

@@ -1,15 +1,18 @@
 """Wire formats and topics. All messages here, the corrupt ones too, are made up for the tests."""
 
 import json
+import random
 import struct
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.operators.quality import triage
-from roadpulse.sinks.publish import publish
+from roadpulse.session import materialise
+from roadpulse.sinks.publish import publish, with_received_micros
 from roadpulse.sinks.triage import TriagedMessages
 from roadpulse.sources.formats import PING_COLUMNS, AvroFormat, AvroVersions, JsonFormat
 from roadpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
@@ -152,6 +155,29 @@ def test_offsets_in_a_folder_follow_arrival_and_go_on_from_the_last(spark, tmp_p
     assert rows_of(topic.read(spark), "msg_offset", "received_at") == list(enumerate(map(at, (0, 20, 50, 60, 70))))
 
 
+def test_stored_pings_with_nulls_and_repeats_get_unbroken_offsets(spark, tmp_path):
+    nameless, wire_format = (None, None, NAN, None, None, ""), AvroVersions()
+    rows = [(*PING, at(50)), PING, *[(*PING, at(1))] * 2, (*nameless, at(2)), (*nameless, at(-20))]
+    pings, topic = materialise(table(spark, rows, schemas.PING)), FolderTopic(str(tmp_path / "topic"))
+    for some, rejected in ((pings.where("false"), 0), (pings.where("received_at IS NULL"), 1), (pings, 1)):
+        assert publish(with_received_micros(some), topic, wire_format.versions[-1], partitions=1) == rejected
+    assert rows_of(wire_format.decode(topic.read(spark)), "msg_offset", "vehicle_id", "received_at") == [
+        (0, None, at(-20)),
+        (1, "v1", at(1)),
+        (2, "v1", at(1)),
+        (3, None, at(2)),
+        (4, "v1", at(50)),
+    ]
+
+
+def test_messages_that_differ_between_readings_get_unbroken_offsets(spark, tmp_path):
+    any_second = F.udf(lambda: random.randrange(10**6), "long").asNondeterministic()
+    stored, topic = materialise(messages(spark, [b"a"] * 50)), FolderTopic(str(tmp_path / "topic"))
+    topic.write(stored)
+    topic.write(stored.withColumn("received_at", F.timestamp_seconds(any_second())))
+    assert rows_of(topic.read(spark), "msg_offset") == [(offset,) for offset in range(100)]
+
+
 def test_kafka_settings_and_columns(spark):
     assert KafkaTopic("broker.invalid:9092", "pings", "latest", 10_000).read_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",

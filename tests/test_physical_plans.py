@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
@@ -25,6 +26,19 @@ def steps(frame, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan_of(frame), re.MULTILINE))
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written as Parquet during a test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return frames
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_road_status_takes_one_shuffle_no_python_and_four_columns(spark, data_root, scale):
     frame = status.segment_window_status(spark, f"{data_root}/{scale}")
@@ -41,6 +55,13 @@ def test_each_message_is_decoded_once_without_a_shuffle(spark, data_root, scale)
     assert steps(avro, "Exchange") == steps(json, "Exchange") == 0
 
 
+def test_stored_pings_are_encoded_once_and_written_once(spark, data_root, written):
+    feeds.avro_schema_upgrade(spark, f"{data_root}/sf0.001")
+    (topic,) = [frame for frame in written if "msg_value" in frame.columns]
+    assert steps(topic, "ArrowEvalPython") == 1
+    assert "ReadSchema: struct<vehicle_id:string,received_at:timestamp>" in plan_of(topic)
+
+
 def test_history_requests_reach_the_scan(spark, sample_dir, tmp_path):
     (pushed,) = re.findall("PushedFilters: .*", plan_of(history.history_summary_minute(spark, sample_dir)))
     assert all(
