stream_late_pings: find the next watermark while writing late pings

Symptom: After storing a batch's late pings, the job read the batch and its saved progress again only to move the watermark.
Evidence: At ten times sf0.1, four batches took 11 scans of cached batches, 19 file scans and 39 stages.
Fix: The newest event time is measured in the pass that writes the late pings. A first batch, or one resumed after that write, still takes a pass of its own.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 475 -> 598 s, shuffle 2.78 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.10 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1878 -> 1727 s, shuffle 17.90 -> 17.15 GB, spill 0.00 -> 0.00 GB, read 32.62 -> 18.96 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 545 -> 519 s, shuffle 2.80 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.08 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -163,6 +163,13 @@ def count_while(write: Callable[[DataFrame], object], rows: DataFrame, condition
     return observation.get["count"] if observation._jo.getRow().length() else rows.where(condition).count()
 
 
+def measure_while(write: Callable[[DataFrame], object], rows: DataFrame, measure: Column) -> object:
+    """Like ``count_while``, for the value of any aggregate."""
+    observation = Observation()
+    write(rows.observe(observation, measure.alias("value")))
+    return observation.get["value"] if observation._jo.getRow().length() else rows.agg(measure).first()[0]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the length of a ``with`` block. What an executor loses is computed again."""

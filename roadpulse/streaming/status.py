@@ -11,7 +11,7 @@ from roadpulse.operators.cleaning import keep_plausible
 from roadpulse.operators.windows import sliding_window, speed_and_volume, status_columns
 from roadpulse.rules import DEFAULT_RULES, StatusRules
 from roadpulse.schemas import WINDOW_KEY
-from roadpulse.session import materialise
+from roadpulse.session import materialise, measure_while
 from roadpulse.sinks.epochs import Epoch
 from roadpulse.sinks.keyed import KeyedTable
 from roadpulse.sinks.snapshots import SnapshotTable
@@ -53,11 +53,24 @@ class LatePings(EpochTable):
         # The watermark moves last, so a repeated batch is judged by the same one.
         if self.progress.has_applied(epoch.label):
             return
-        if progress := self.progress.read().select(F.unix_micros("newest")).first():
-            watermark = F.timestamp_micros(F.lit(progress[0] - self.rules.lateness_seconds * MICROS))
-            self.append(self._late(matched.withColumn("watermark", watermark)), epoch.label)
-        times = matched.select("event_time")
-        self.progress.rewrite(lambda seen: seen.union(times).agg(F.max("newest").alias("newest")), label=epoch.label)
+        progress = self.progress.read().select(F.unix_micros("newest")).first()
+        if progress and not self.has_applied(epoch.label):
+            newest = self._append_late(matched, progress[0], epoch.label)
+            self.progress.rewrite(lambda _: newest, epoch.label)
+        else:
+            # A first batch has no late pings, and one that was cut off after its append has stored them already.
+            times = matched.select("event_time")
+            self.progress.rewrite(lambda seen: seen.union(times).agg(F.max("newest").alias("newest")), epoch.label)
+
+    def _append_late(self, matched: DataFrame, newest_micros: int, label: str) -> DataFrame:
+        """Store the late pings, and return the next row of ``progress``, which is found in the same pass."""
+        watermark = F.timestamp_micros(F.lit(newest_micros - self.rules.lateness_seconds * MICROS))
+        newest = measure_while(
+            lambda pings: self.append(self._late(pings.withColumn("watermark", watermark)), label),
+            matched,
+            F.greatest(F.max(F.unix_micros("event_time")), F.lit(newest_micros)),
+        )
+        return self.spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(newest)).alias("newest"))
 
     def _late(self, pings: DataFrame) -> DataFrame:
         last_start = period_start("event_time", self.rules.slide_seconds)

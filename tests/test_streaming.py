@@ -170,6 +170,45 @@ def test_late_pings_are_kept_with_the_windows_they_lost(spark, tmp_path, inbox,
     ]
 
 
+def test_late_pings_and_the_next_watermark_come_from_one_reading_of_the_batch(spark, tmp_path):
+    late, rows_read = status.LatePings(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    late.write_epoch(table(spark, [ping(150)], MATCHED), Epoch(0))
+    late.write_epoch(table(spark, [ping(29), ping(900.000001)], MATCHED).mapInArrow(counted, MATCHED), Epoch(1))
+    assert rows_of(late.read(), "event_time") == [(at(29),)] and rows_of(late.progress.read()) == [(at(900.000001),)]
+    assert rows_read.value == 2
+
+
+def test_old_empty_and_timeless_batches_leave_the_watermark_where_it_is(spark, tmp_path):
+    late, old = status.LatePings(spark, str(tmp_path)), table(spark, [ping(0, vehicle=None)] * 2, MATCHED)
+    emptied = old.repartition(2).where("speed < 0")
+    batches = [table(spark, [ping(900)], MATCHED), old.limit(0), emptied, table(spark, [(0, 0, "v")], MATCHED), old]
+    for number, batch in enumerate(batches):
+        late.write_epoch(batch, Epoch(number))
+        assert rows_of(late.progress.read()) == [(at(900),)]
+    assert rows_of(late.read(), "watermark", "vehicle_id", "windows_lost") == [(at(780), None, 2)] * 2
+
+
+def test_a_batch_cut_off_after_its_late_pings_still_moves_the_watermark(spark, tmp_path, monkeypatch):
+    def fail(*arguments, **options):
+        raise OSError("failure made up for the test")
+
+    late, batch = status.LatePings(spark, str(tmp_path)), table(spark, [ping(29), ping(900)], MATCHED)
+    late.write_epoch(table(spark, [ping(150)], MATCHED), Epoch(0))
+    monkeypatch.setattr(late.progress, "rewrite", fail)
+    with pytest.raises(OSError, match="made up"):
+        late.write_epoch(batch, Epoch(1))
+    for _ in range(2):
+        status.LatePings(spark, str(tmp_path)).write_epoch(batch, Epoch(1))
+    assert rows_of(late.read(), "watermark", "event_time") == [(at(30), at(29))]
+    assert rows_of(late.progress.read()) == [(at(900),)]
+
+
 def test_live_speeds_are_revised_in_place(spark, tmp_path, inbox, run):
     usual = table(spark, [("a", 0, 40.0)], "segment_id string, hour_of_day int, usual_speed double")
     speeds = status.SpeedComparison(spark, f"{tmp_path}/speeds", usual)
