stream_late_pings: carry only the columns that are stored

Symptom: Every batch read, shuffled and cached columns that the table of late pings does not hold.
Evidence: Spark cannot prune columns across a batch handler, so the sender's road label went through the shuffle, and positions and distances into the cache. At ten times sf0.1 the job shuffled 229 MB.
Fix: The view selects the five columns that it stores before it hands a batch on.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 475 -> 598 s, shuffle 2.78 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.10 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1878 -> 1727 s, shuffle 17.90 -> 17.15 GB, spill 0.00 -> 0.00 GB, read 32.62 -> 18.96 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 545 -> 519 s, shuffle 2.80 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.08 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -85,7 +85,9 @@ class PingViews:
 
     def late_pings(self) -> View:
         """The pings that come too late for a window."""
-        return View(self._matched, status.LatePings(self.spark, f"{self.root}/late_pings", self.rules))
+        # Spark cannot see which columns a batch's handler uses, and would read, shuffle and cache them all.
+        pings = self._matched.select("received_at", "vehicle_id", "event_time", "speed", "segment_id")
+        return View(pings, status.LatePings(self.spark, f"{self.root}/late_pings", self.rules))
 
     def closed_windows(self) -> View:
         """Each window once, when the watermark has made it final."""

@@ -19,6 +19,7 @@ from roadpulse.streaming.progress import ProgressLog
 from roadpulse.streaming.replay import Replay
 from roadpulse.streaming.runner import NEVER_LATE_SECONDS, EndOfInput, StreamRun
 from roadpulse.streaming.traffic import TrafficStores, live_status, start_traffic_job
+from roadpulse.streaming.views import PingViews
 from tests.made_up import FRAME, NAN, at, avro_record, rows_of, table, window
 
 MATCHED = f"{schemas.LANDED_PING}, segment_id string"
@@ -209,6 +210,16 @@ def test_a_batch_cut_off_after_its_late_pings_still_moves_the_watermark(spark, t
     assert rows_of(late.progress.read()) == [(at(900),)]
 
 
+def test_batches_of_the_late_pings_view_carry_only_columns_that_are_stored(spark, tmp_path, run, end):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.LANDED_PING)
+    view = PingViews(inbox.stream, table(spark, [("a", 1, 1.0, 2.0)], schemas.SEGMENT), str(tmp_path), end).late_pings()
+    assert set(view.rows.columns) < set(view.table.read().columns)
+    for batch in ([ping(150)], [ping(29, vehicle=None)] * 2):
+        inbox.put(*batch)
+        view.start(run).awaitTermination()
+    assert rows_of(view.table.read()) == [(at(0), at(30), None, at(29), 10.0, "a", 1)] * 2
+
+
 def test_live_speeds_are_revised_in_place(spark, tmp_path, inbox, run):
     usual = table(spark, [("a", 0, 40.0)], "segment_id string, hour_of_day int, usual_speed double")
     speeds = status.SpeedComparison(spark, f"{tmp_path}/speeds", usual)
