avro_schema_upgrade: sort messages once to number them

Symptom: The tasks that give messages their offsets sorted every message twice and held both sort buffers at once.
Evidence: The plan sorted for the join with the counts of earlier time slices, and again for the window inside each slice. At ten times sf0.1 one task took 118 MB.
Fix: with_running computes the window first, and the join reuses its order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 729 -> 723 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.14 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 3353 -> 3154 s, shuffle 9.85 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 12.90 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 236 -> 236 MB; with hot keys, at 1 GB of input CPU 685 -> 679 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.10 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -69,7 +69,9 @@ def with_running(
         .withColumn("carried", aggregate("carried").over(earlier_slices))
     )
     in_slice = aggregate(value).over(before_here(Window.partitionBy(*keys, SLICE).orderBy(*order)))
-    return rows.join(carried, [*keys, SLICE]).withColumn(name, combine(F.col("carried"), in_slice)).drop("carried")
+    # The window comes first, since its order serves the join too. The other way round, the rows are sorted twice.
+    joined = rows.withColumn("in_slice", in_slice).join(carried, [*keys, SLICE])
+    return joined.withColumn(name, combine(F.col("carried"), F.col("in_slice"))).drop("carried", "in_slice")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

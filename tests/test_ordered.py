@@ -36,6 +36,15 @@ def test_previous_rows_and_positions(spark, seconds):
     )
 
 
+def test_positions_of_null_and_repeated_rows(spark):
+    values = [("a", 1, 5), ("a", 0, 2), ("a", 0, 2), ("a", 0, None), ("", 0, 1), (None, 0, 1), ("a", None, 1)]
+    rows = table(spark, values, f"key string, {ordered.SLICE} int, value int")
+    # Rows without a key or a slice are left out, though the latter count as their key's first.
+    numbered = [("", 0, 1, 0), ("a", 0, None, 1), ("a", 0, 2, 2), ("a", 0, 2, 3), ("a", 1, 5, 4)]
+    assert rows_of(ordered.with_position(rows, ["key"], ["value"], "n")) == numbered
+    assert rows_of(ordered.with_position(rows.limit(0), ["key"], ["value"], "n")) == []
+
+
 @slicings
 def test_runs(spark, seconds):
     expected = []

@@ -62,6 +62,13 @@ def test_stored_pings_are_encoded_once_and_written_once(spark, data_root, writte
     assert "ReadSchema: struct<vehicle_id:string,received_at:timestamp>" in plan_of(topic)
 
 
+def test_published_messages_are_sorted_once(spark, data_root, written):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        feeds.avro_schema_upgrade(spark, f"{data_root}/sf0.001")
+        plan = plan_of(written[-1].select("msg_value", "msg_offset"))
+    assert len(re.findall(r"^\(\d+\) Sort\n.*msg_value.*\n.*slice", plan, re.MULTILINE)) == 1
+
+
 def test_history_requests_reach_the_scan(spark, sample_dir, tmp_path):
     (pushed,) = re.findall("PushedFilters: .*", plan_of(history.history_summary_minute(spark, sample_dir)))
     assert all(
